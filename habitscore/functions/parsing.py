@@ -1,7 +1,7 @@
-"""Strict parsing of text fields.
+"""Strict parsing of the fields of a comma-separated line.
 
 Spark's casts are lenient: they trim spaces and accept ``55.5d``, ``inf`` or half a date. A field therefore has
-to match its type's pattern before it is cast.
+to match its type's pattern as well.
 """
 
 from pyspark.sql import Column
@@ -17,9 +17,22 @@ _PATTERNS = {
 }
 
 
-def parsed(name: str, kind: T.DataType) -> Column:
-    """The text column as a value of ``kind``; null if it is empty or does not fit."""
-    if kind == T.StringType():
-        return F.expr(f"nullif(`{name}`, '')")
-    fits = rf"`{name}` RLIKE r'\A(?:{_PATTERNS[kind]})\z'"
-    return F.expr(f"if({fits}, try_cast(`{name}` AS {kind.simpleString()}), null)")
+def _cast(field: T.StructField) -> str:
+    return f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
+
+
+def fields_fit(schema: T.StructType) -> Column:
+    """Whether each of the schema's columns, held as text without commas, is empty or a value of its type."""
+    checked = [field for field in schema if field.dataType in _PATTERNS]
+    joined = f"concat_ws(',', {', '.join(f'`{field.name}`' for field in checked)})"
+    pattern = ",".join(f"(?:{_PATTERNS[field.dataType]})?" for field in checked)
+    # A pattern cannot tell an overflow or the 30th of February, but the cast can.
+    in_range = (
+        f"(`{field.name}` = '' OR {_cast(field)} IS NOT NULL)" for field in checked if field.dataType != T.DoubleType()
+    )
+    return F.expr(" AND ".join([rf"{joined} RLIKE r'\A{pattern}\z'", *in_range]))
+
+
+def typed_fields(schema: T.StructType, fitting: str) -> dict[str, Column]:
+    """The schema's columns, converted from text in the rows where the condition ``fitting`` holds. Empty is null."""
+    return {field.name: F.expr(f"if({fitting} AND `{field.name}` != '', {_cast(field)}, null)") for field in schema}

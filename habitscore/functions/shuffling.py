@@ -1,10 +1,12 @@
 """Pseudo-random choices that depend only on a key and a seed, never on row order or cluster size."""
 
-from pyspark.sql import Column
+import random
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 2022
-_SWAP_PASSES = 24
+_SWAP_PASSES = 16
 
 
 def draw(name: str, seed: int) -> Column:
@@ -12,17 +14,16 @@ def draw(name: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), name)
 
 
-def permuted(number: Column, size: int, seed: int) -> Column:
+def with_permutation(rows: DataFrame, source: str, target: str, size: int, seed: int) -> DataFrame:
     """Map the numbers 0 to ``size - 1`` onto themselves in pseudo-random order, without a sort or a join.
 
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012): every pass pairs the numbers up, and a
     coin that both partners agree on says whether they trade places.
     """
-    modulus = F.lit(max(size, 1))
-
-    def swap(place: Column, turn: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), turn)
-        partner = F.pmod(F.pmod(key, modulus) - place, modulus)
-        return F.when(F.xxhash64(key, F.greatest(place, partner)) < 0, partner).otherwise(place)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_PASSES)), number.cast("long"), swap)
+    keys = random.Random(seed)
+    rows = rows.withColumn(target, F.col(source).cast("long"))
+    for _ in range(_SWAP_PASSES if size > 1 else 0):
+        partner = f"pmod({keys.randrange(size)}L - `{target}`, {size:d}L)"
+        coin = f"xxhash64({keys.getrandbits(63)}L, greatest(`{target}`, {partner})) < 0"
+        rows = rows.withColumn(target, F.expr(f"if({coin}, {partner}, `{target}`)"))
+    return rows

@@ -1,38 +1,28 @@
-"""Jobs that sort incoming visits into usable tables and quarantines. A rerun replaces their outputs."""
-
-from functools import partial
+"""Jobs that sort visits into two tables in a single pass. A rerun replaces both together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from habitscore.operators.exports import EXPORTED_COLUMNS, parse_exports
-from habitscore.operators.splits import SIDES, visits_on_side
-from habitscore.operators.validation import separate_unusable
-from habitscore.session import cached, concurrently
-from habitscore.sources.versions import replace_table
-
-
-def replace_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
-    """Write each table to the subfolder of its name, side by side, and return them as read back."""
-    writes = [partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return list(concurrently(next(iter(tables.values())).sparkSession, writes))
+from habitscore.operators.splits import SIDES
+from habitscore.operators.validation import with_broken_rules
+from habitscore.sources.versions import replace_tables
 
 
 def load_exports(exports: DataFrame, folder: str) -> list[DataFrame]:
-    """Parse exported lines once. Writes and returns the typed ``visits`` and the ``quarantine`` of refused lines."""
-    with cached(parse_exports(exports)) as lines:
-        return replace_tables(
-            folder,
-            visits=lines.where("status = 'ok'").select("line_id", *EXPORTED_COLUMNS),
-            quarantine=lines.where("status != 'ok'").select(*exports.columns, "status"),
-        )
+    """Write and return the exported lines that fit as typed ``visits``, and the ``quarantine`` of all others."""
+    columns = {"visits": ["line_id", *EXPORTED_COLUMNS], "quarantine": [*exports.columns, "status"]}
+    return replace_tables(parse_exports(exports), folder, F.expr("if(status = 'ok', 'visits', 'quarantine')"), columns)
 
 
 def quarantine_visits(visits: DataFrame, folder: str) -> list[DataFrame]:
     """Write and return the usable ``visits``, unchanged, and the ``quarantine`` with the rules that its rows break."""
-    usable, unusable = separate_unusable(visits)
-    return replace_tables(folder, visits=usable, quarantine=unusable)
+    columns = {"visits": visits.columns, "quarantine": [*visits.columns, "broken_rules"]}
+    table = F.expr("if(broken_rules IS NULL, 'visits', 'quarantine')")
+    return replace_tables(with_broken_rules(visits), folder, table, columns)
 
 
 def write_split(labelled: DataFrame, clients: DataFrame, folder: str) -> list[DataFrame]:
     """Write and return the ``train`` and ``test`` visits of a client split."""
-    return replace_tables(folder, **{side: visits_on_side(labelled, clients, side) for side in SIDES})
+    sided = labelled.join(clients.select("client_id", "side"), "client_id")
+    return replace_tables(sided.withColumnRenamed("side", "table"), folder, F.col("table"), dict.fromkeys(SIDES, labelled.columns))

@@ -1,11 +1,23 @@
-"""The one entry point for both kinds of model."""
+"""The one entry point for both kinds of model, and for the feature table that they read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.jobs import selection, sequence, trees, tuning
 from habitscore.jobs.settings import Settings
 
+
+def _build_features(spark: SparkSession, settings: Settings) -> DataFrame:
+    table = settings.feature_table(spark)
+    table.build(settings.table(spark, "checkins"), settings.table(spark, "members"))
+    return table.visits.read()
+
+
+def _refresh_features(spark: SparkSession, settings: Settings) -> DataFrame:
+    return settings.feature_table(spark).refresh(settings.table(spark, "checkins"), settings.table(spark, "members"))
+
+
 MODES = {
+    "features": {"build": _build_features, "refresh": _refresh_features},
     "tree": {"train": trees.train, "inference": trees.score},
     "sequence": {
         "search": selection.search_layouts,

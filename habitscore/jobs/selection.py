@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from habitscore.errors import NoExamplesError
 from habitscore.functions.probabilities import most_probable_class
 from habitscore.jobs import sequence, trees
+from habitscore.jobs.intake import write_split
 from habitscore.jobs.settings import Settings
 from habitscore.jobs.tuning import run_epochs
 from habitscore.models.inference import with_probabilities
@@ -21,9 +22,9 @@ from habitscore.models.shards import Shards, dealt
 from habitscore.operators.extracts import client_histories, labelled_visits, with_enough_history
 from habitscore.operators.metrics import summary
 from habitscore.operators.sequences import visit_examples
-from habitscore.operators.splits import SIDES, stratified_split, visits_on_side
+from habitscore.operators.splits import stratified_split
 from habitscore.session import cached, concurrently, small_frame
-from habitscore.sources.workspace import materialize
+from habitscore.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +38,11 @@ _LAYOUT_SCORES = """candidate int, cell string, units int, static_units int, dro
     test_macro_f1 double, is_best boolean"""
 
 
-def _long_histories(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The labelled visits of the clients with enough of them."""
+def _visits_and_split(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The labelled visits of the clients with enough of them, and those clients' sides."""
     histories = with_enough_history(client_histories(labelled_visits(settings.visits(spark))), settings.min_history)
-    return materialize(histories.rows().drop("client_visits"), "long-histories")
-
-
-def _train_and_test(visits: DataFrame, settings: Settings) -> list[DataFrame]:
-    clients = stratified_split(visits, settings.test_share, settings.seed)
-    writes = [partial(materialize, visits_on_side(visits, clients, side), f"{side}-visits") for side in SIDES]
-    return list(concurrently(visits.sparkSession, writes))
+    visits = materialize(histories.rows().drop("client_visits"), "long-histories")
+    return visits, stratified_split(visits, settings.test_share, settings.seed)
 
 
 def _shortened(examples: DataFrame, length: int) -> DataFrame:
@@ -59,7 +55,7 @@ def search_layouts(spark: SparkSession, settings: Settings, layouts: Sequence[La
     The best has the highest macro F1 on the test clients, the first on ties. All layouts share one set of scalers
     and one cached set of examples, built for the longest sequence. Returns one row per layout.
     """
-    train_visits, test_visits = _train_and_test(_long_histories(spark, settings), settings)
+    train_visits, test_visits = write_split(*_visits_and_split(spark, settings), new_folder(spark, "sides"))
     if test_visits.isEmpty():
         raise NoExamplesError("no clients are held out to compare the layouts on")
     scalers, size = sequence.fit_scalers(train_visits)
@@ -98,14 +94,13 @@ class Comparison:
 
 def compare_kinds(spark: SparkSession, settings: Settings) -> Comparison:
     """Train trees and the network on the same clients, and let both predict the visits of the others."""
-    visits = _long_histories(spark, settings)
+    visits, split = _visits_and_split(spark, settings)
 
     def by_trees() -> DataFrame:
-        return trees.train_on(visits, settings).predictions().withColumnRenamed("prediction", "tree_prediction")
+        return trees.train_on(visits, settings, split).predictions().withColumnRenamed("prediction", "tree_prediction")
 
     def by_network() -> DataFrame:
-        # The split depends only on the visits and the seed, so this is the one that the trees use.
-        train_visits, test_visits = _train_and_test(visits, settings)
+        train_visits, test_visits = write_split(visits, split, new_folder(spark, "sides"))
         scores = sequence.train_on(train_visits, settings).model.score_visits(test_visits)
         return scores.select("visit_id", most_probable_class().alias("sequence_prediction"))
 

@@ -1,5 +1,6 @@
 """The typed settings that all modes share, and the inputs and outputs that they name."""
 
+import hashlib
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.functions.encoding import CLASS_WEIGHTS, parse_class_weights
 from habitscore.functions.shuffling import SEED
+from habitscore.jobs.features import VisitFeatures
 from habitscore.models.store import ModelStore
 from habitscore.models.trees import FAMILIES, Grid
 from habitscore.operators.extracts import at_gyms, until
@@ -20,7 +22,7 @@ from habitscore.sources.database import Database, DatabaseScoreHistory
 from habitscore.sources.history import ScoreHistory
 from habitscore.sources.tables import read_table
 
-KINDS = ("tree", "sequence")
+KINDS = ("features", "tree", "sequence")
 FOLD_UNITS = ("visit", "client")
 
 _LOWEST = {
@@ -46,6 +48,8 @@ class Settings:
 
     Attributes:
         data: A folder of Parquet tables, or the JDBC address of a database that holds them.
+        features: The folder of the feature table that is built from the door log. If it is given, the models read
+            their visits from there.
         model_dir, model_label: Where models are saved, and under which name.
         scores: The score history: a Parquet folder or a JDBC address.
         jdbc_options: Further JDBC options, such as ``user``.
@@ -65,6 +69,7 @@ class Settings:
     """
 
     data: str
+    features: str | None = None
     model_dir: str
     model_label: str = "current"
     scores: str | None = None
@@ -127,8 +132,10 @@ class Settings:
         return cls(**{**values, **sections.get(kind, {}).get(mode, {})})
 
     def fingerprint(self, *names: str) -> dict[str, Any]:
-        """The named settings as JSON values, to tell whether saved progress belongs to this run."""
+        """The named settings and the source of the visits, to tell whether saved progress belongs to this run."""
         values = {name: getattr(self, name) for name in names}
+        # A JDBC address may hold a password, so only a digest of the source is saved.
+        values["data"] = hashlib.sha256((self.features or self.data).encode()).hexdigest()
         return {name: value.isoformat() if isinstance(value, datetime) else value for name, value in values.items()}
 
     @property
@@ -146,6 +153,8 @@ class Settings:
 
     def visits(self, spark: SparkSession) -> DataFrame:
         """The dated visits of known clients, up to the cutoff."""
+        if self.features:
+            return until(self.feature_table(spark).visits.read(), self.cutoff)
         if _is_database(self.data) and self.cutoff:
             return until(Database(spark, self.data, self.jdbc_options).read_visits(self.cutoff), None)
         return until(self.table(spark, "visits"), self.cutoff)
@@ -156,6 +165,11 @@ class Settings:
             raise ValueError("this mode needs gym_labels")
         return at_gyms(self.visits(spark), self.table(spark, "gyms"), self.gym_labels)
 
+    def feature_table(self, spark: SparkSession) -> VisitFeatures:
+        if not self.features:
+            raise ValueError("this mode needs features, the folder of the feature table")
+        return VisitFeatures(spark, self.features)
+
     def models(self, spark: SparkSession) -> ModelStore:
         return ModelStore(spark, self.model_dir, self.model_label)
 

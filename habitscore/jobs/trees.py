@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -53,45 +53,53 @@ class Experiment:
     """One feature matrix, client split and set of folds, on which families are searched and compared.
 
     The matrix and all finished candidates are kept in the progress folder. An experiment that is opened on the same
-    folder again goes on from there without reading the visits.
+    folder again goes on from there without reading the visits. ``split`` can supply a ready ``stratified_split``.
     """
 
-    def __init__(self, labelled: DataFrame, settings: Settings):
+    def __init__(self, labelled: DataFrame, settings: Settings, split: DataFrame | None = None):
         self._spark, self._settings = labelled.sparkSession, settings
         shared_folder(self._spark)
         self._progress = settings.progress_dir or new_folder(self._spark, "tree-training")
         folder = VersionedFolder(self._spark, f"{self._progress}/tree_matrix")
         made_with = settings.fingerprint("cutoff", "first_lag", "lag_count", "test_share", "seed")
-        self._saved_matrix = folder.resume(made_with) or folder.save(self._build_matrix(labelled), settings=made_with)
+        self._saved_matrix = folder.resume(made_with) or folder.save(self._build_matrix(labelled, split), settings=made_with)
         self.matrix = folder.read(self._saved_matrix)
 
-    def _build_matrix(self, labelled: DataFrame) -> DataFrame:
+    def _build_matrix(self, labelled: DataFrame, split: DataFrame | None) -> DataFrame:
         settings = self._settings
         with_lags = partial(lagged_histories, labelled, settings.lags)
-        if settings.test_share:
-            split = partial(stratified_split, labelled, settings.test_share, settings.seed)
-            histories, clients = concurrently(self._spark, [with_lags, split])
-            histories = histories.join(clients.select("client_id", "side"))
+        if split is None and settings.test_share:
+            new_split = partial(stratified_split, labelled, settings.test_share, settings.seed)
+            histories, split = concurrently(self._spark, [with_lags, new_split])
         else:
-            histories = with_lags().with_columns({"side": F.lit("train")})
+            histories = with_lags()
+        if split is None:
+            histories = histories.with_columns({"side": F.lit("train")})
+        else:
+            histories = histories.join(split.select("client_id", "side"))
         return as_numbers(histories.rows(), settings.lags).select(*_KEYS, "side", *settings.lags.features)
 
     def side(self, side: str) -> DataFrame:
         """The ``train`` or ``test`` rows of the matrix."""
         return self.matrix.where(F.col("side") == side)
 
+    def fitting(self, train: DataFrame, *keep: str) -> AbstractContextManager[DataFrame]:
+        """Train rows as vectors, kept on the executors for the length of the block."""
+        size = self.side("train").count()
+        if not size:
+            raise NoExamplesError("no labelled visits are left to train on")
+        return cached(fitting_rows(train, self._settings.lags, size, keep))
+
     @contextmanager
     def folds(self) -> Iterator[Folds]:
-        """The train visits in folds, kept on the executors for the length of the block."""
+        """The train visits in folds, for the length of the block."""
         settings, train = self._settings, self.side("train")
-        size = train.count()
-        if not size:
-            raise NoExamplesError("no labelled visits are left to train on")
         if settings.fold_unit == "visit":
             folded = with_visit_folds(train, settings.folds)
         else:
-            folded = train.join(client_folds(train, settings.folds, settings.seed).select("client_id", "fold"), "client_id")
-        with cached(fitting_rows(folded, settings.lags, size, keep=["fold"])) as rows:
+            clients = client_folds(train, settings.folds, settings.seed)
+            folded = train.join(clients.select("client_id", "fold"), "client_id")
+        with self.fitting(folded, "fold") as rows:
             sizes = dict.fromkeys(range(settings.folds), 0) | dict(rows.groupBy("fold").count().collect())
             yield Folds(rows, sizes, f"{settings.folds} by {settings.fold_unit} of {self._saved_matrix.name}")
 
@@ -106,9 +114,9 @@ class Experiment:
             max_candidates=max_candidates,
         )
 
-    def refit(self, folds: Folds, family: str, best: Candidate) -> TrainedFamily:
-        """Fit a candidate on all train visits, measure it on the test visits, and save it with that report."""
-        model = _learner(self._settings, family).fit(folds.rows, best.params)
+    def refit(self, rows: DataFrame, family: str, best: Candidate) -> TrainedFamily:
+        """Fit a candidate on all train ``rows``, measure it on the test visits, and save it with that report."""
+        model = _learner(self._settings, family).fit(rows, best.params)
         holdout = summary(model.predict(self.side("test")).withColumnRenamed("category_id", "label"))
         report = {
             "grid": _grid(self._settings, family),
@@ -139,21 +147,26 @@ class TreeTraining:
         return tested.unionByName(self.experiment.side("train").select(columns), allowMissingColumns=True)
 
 
-def train_on(labelled: DataFrame, settings: Settings) -> TreeTraining:
+def train_on(labelled: DataFrame, settings: Settings, split: DataFrame | None = None) -> TreeTraining:
     """Search, refit and save each requested family, and mark the best one for scoring.
 
     With one candidate in all there is nothing to choose, and cross-validation is skipped.
     """
-    experiment = Experiment(labelled, settings)
+    spark, experiment = labelled.sparkSession, Experiment(labelled, settings, split)
     families = [family for family in FAMILIES if family in settings.families]
-    only_params, *alternatives = (params for family in families for params in candidates(_grid(settings, family)))
-    trained = []
-    with experiment.folds() as folds:
-        for family in families:
-            best = best_candidate(experiment.search(folds, family)) if alternatives else Candidate(0, only_params, 1, [])
-            trained.append(experiment.refit(folds, family, best))
+    first_params, *alternatives = (params for family in families for params in candidates(_grid(settings, family)))
+
+    def search_and_refit(folds: Folds, family: str) -> TrainedFamily:
+        return experiment.refit(folds.rows, family, best_candidate(experiment.search(folds, family)))
+
+    if alternatives:
+        with experiment.folds() as folds:
+            trained = list(concurrently(spark, [partial(search_and_refit, folds, family) for family in families]))
+    else:
+        with experiment.fitting(experiment.side("train")) as rows:
+            trained = [experiment.refit(rows, families[0], Candidate(0, first_params, attempt=1, fold_scores=[]))]
     training = TreeTraining(experiment, trained)
-    settings.models(labelled.sparkSession).serve_trees(training.served.saved)
+    settings.models(spark).serve_trees(training.served.saved)
     return training
 
 

@@ -2,6 +2,7 @@
 
 A cell takes the projected input ``a``, the projected state ``b``, the state ``h`` and the memory ``c``. It returns
 the new state and memory, and a function that turns their gradients into those of ``a``, ``b``, ``h`` and ``c``.
+Examples run along the last axis, which makes every gate's block of ``a`` and ``b`` one contiguous array.
 """
 
 from collections.abc import Callable
@@ -11,38 +12,41 @@ import numpy as np
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    # The tanh form cannot overflow on scaled padding values, which reach the tens of thousands.
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """The logistic function, in place. The tanh form cannot overflow on scaled padding, which reaches 100,000."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
 def _gru(a, b, h, c):
     """Gated recurrent unit (Cho et al., 2014), with the reset gate applied after the projection."""
-    units = h.shape[1]
-    gates = _sigmoid(a[:, : 2 * units] + b[:, : 2 * units])
-    update, reset, recalled = gates[:, :units], gates[:, units:], b[:, 2 * units :]
-    candidate = np.tanh(a[:, 2 * units :] + reset * recalled)
+    update, reset = _sigmoid(a[:2] + b[:2])
+    recalled = reset * b[2]
+    candidate = np.tanh(a[2] + recalled)
     kept = update * (h - candidate)
 
     def backward(d_h, d_c):
-        d_open = d_h * (1 - update)
+        d_direct = d_h * update
+        d_open = d_h - d_direct
         d_candidate = d_open * (1 - candidate * candidate)
-        d_recalled = d_candidate * reset
-        d_gates = (d_open * kept, d_recalled * recalled * (1 - reset))
-        return np.hstack((*d_gates, d_candidate)), np.hstack((*d_gates, d_recalled)), d_h * update, d_c
+        d_gates = (d_open * kept, d_candidate * recalled * (1 - reset))
+        return np.concatenate((*d_gates, d_candidate)), np.concatenate((*d_gates, d_candidate * reset)), d_direct, d_c
 
     return candidate + kept, c, backward
 
 
 def _lstm(a, b, h, c):
     """Long short-term memory (Hochreiter and Schmidhuber, 1997), with a forget gate."""
-    blocks = np.hsplit(a + b, 4)
-    admit, keep, candidate, show = _sigmoid(blocks[0]), _sigmoid(blocks[1]), np.tanh(blocks[2]), _sigmoid(blocks[3])
+    blocks = a + b
+    (admit, keep), candidate, show = _sigmoid(blocks[:2]), np.tanh(blocks[2]), _sigmoid(blocks[3])
     memory = keep * c + admit * candidate
     squashed = np.tanh(memory)
 
     def backward(d_h, d_c):
         d_memory = d_c + d_h * show * (1 - squashed * squashed)
-        d_blocks = np.hstack(
+        d_blocks = np.concatenate(
             (
                 d_memory * candidate * admit * (1 - admit),
                 d_memory * c * keep * (1 - keep),

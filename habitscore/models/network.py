@@ -16,7 +16,7 @@ from habitscore.schema import CLASSES, STATIC_FEATURES, STEP_FEATURES
 LEAK = 0.05
 
 # Few enough rows for a step's intermediate arrays to stay in the processor's cache.
-_CHUNK_ROWS = 128
+_CHUNK_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -94,23 +94,31 @@ class Network:
     def moved(self, change: np.ndarray) -> Self:
         return type(self)(self.layout, self.weights + change)
 
-    def _forward(self, static: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, list]:
+    def astype(self, precision: type) -> Self:
+        """A copy that computes in another floating-point type."""
+        return type(self)(self.layout, self.weights.astype(precision))
+
+    def _forward(self, static: np.ndarray, steps: np.ndarray, tape: list | None = None) -> np.ndarray:
+        """The output layer's input. ``tape`` collects each step's incoming state and backward function."""
         kernel, recurrent_kernel, bias, static_kernel, static_bias, _, _ = self.tensors.values()
-        cell = CELLS[self.layout.cell].step
-        state = memory = np.zeros((len(steps), self.layout.units), self.weights.dtype)
-        tape = []
-        for step in steps.transpose(1, 0, 2):
-            recalled = state @ recurrent_kernel + bias[1] if tape else bias[1:]
-            new_state, memory, backward = cell(step @ kernel + bias[0], recalled, state, memory)
-            tape.append((step, state, backward))
+        cell, blocks = CELLS[self.layout.cell]
+        shape = (blocks, self.layout.units, len(steps))
+        input_bias, recurrent_bias = np.repeat(bias[:, :, None], len(steps), axis=2)
+        state = memory = np.zeros(shape[1:], kernel.dtype)
+        for position, step in enumerate(np.ascontiguousarray(steps.transpose(1, 2, 0), kernel.dtype)):
+            projected = kernel.T @ step + input_bias
+            recalled = recurrent_kernel.T @ state + recurrent_bias if position else recurrent_bias
+            new_state, memory, backward = cell(projected.reshape(shape), recalled.reshape(shape), state, memory)
+            if tape is not None:
+                tape.append((state, backward))
             state = new_state
-        dense = static @ static_kernel + static_bias
-        return np.hstack((state, np.maximum(dense, LEAK * dense))), tape
+        dense = static.astype(kernel.dtype) @ static_kernel + static_bias
+        return np.hstack((state.T, np.maximum(dense, LEAK * dense)))
 
     def features(self, static: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """What the output layer sees: the last recurrent state, then the dense outputs."""
         chunks = (slice(start, start + _CHUNK_ROWS) for start in range(0, len(steps), _CHUNK_ROWS))
-        return np.vstack([self._forward(static[chunk], steps[chunk])[0] for chunk in chunks])
+        return np.vstack([self._forward(static[chunk], steps[chunk]) for chunk in chunks])
 
     def _classify(self, features: np.ndarray) -> np.ndarray:
         return log_softmax(features @ self.tensors["output_kernel"] + self.tensors["output_bias"])
@@ -128,32 +136,30 @@ class Network:
     ) -> tuple[float, np.ndarray]:
         """The batch's ``weighted_loss`` and its gradient. Dropout applies only if a generator is given."""
         _, recurrent_kernel, _, _, _, output_kernel, _ = self.tensors.values()
-        units, rate = self.layout.units, self.layout.dropout
-        features, tape = self._forward(static, steps)
-        mask = 1 if dropout is None else (dropout.random((len(steps), units)) >= rate).astype(features.dtype) / (1 - rate)
+        units, rate, precision = self.layout.units, self.layout.dropout, self.weights.dtype
+        static, steps, weights = (np.asarray(values, precision) for values in (static, steps, weights))
+        tape = []
+        features = self._forward(static, steps, tape)
+        mask = 1 if dropout is None else (dropout.random((len(steps), units)) >= rate).astype(precision) / (1 - rate)
         features[:, :units] *= mask
         log_probabilities = self._classify(features)
 
         d_logits = logit_gradient(log_probabilities, labels, weights)
         d_features = d_logits @ output_kernel.T
         d_dense = np.where(features[:, units:] < 0, LEAK * d_features[:, units:], d_features[:, units:])
-        d_state, d_memory, unrolled = d_features[:, :units] * mask, 0, []
+        d_state, d_memory = (d_features[:, :units] * mask).T.copy(), 0
+        d_kernel = d_input_bias = d_recurrent_bias = 0
+        d_recurrent_kernel, ones = np.zeros_like(recurrent_kernel), np.ones_like(weights)
         while tape:
-            step, state, backward = tape.pop()
-            d_input, d_recalled, d_direct, d_memory = backward(d_state, d_memory)
-            unrolled.append((step, state, d_input, d_recalled))
+            state, backward = tape.pop()
+            d_projected, d_recalled, d_direct, d_memory = backward(d_state, d_memory)
+            d_kernel += (d_projected @ steps[:, len(tape)]).T
+            d_input_bias += d_projected @ ones
+            d_recurrent_bias += d_recalled @ ones
             if tape:
-                d_state = d_direct + d_recalled @ recurrent_kernel.T
-        inputs, states, d_inputs, d_recalled = map(np.vstack, zip(*unrolled, strict=True))
-
-        parts = (
-            inputs.T @ d_inputs,
-            states.T @ d_recalled,
-            d_inputs.sum(axis=0),
-            d_recalled.sum(axis=0),
-            static.T @ d_dense,
-            d_dense.sum(axis=0),
-            features.T @ d_logits,
-            d_logits.sum(axis=0),
-        )
-        return weighted_loss(log_probabilities, labels, weights), np.concatenate(parts, axis=None)
+                d_recurrent_kernel += state @ d_recalled.T
+                d_state = recurrent_kernel @ d_recalled + d_direct
+
+        recurrent_parts = (d_kernel, d_recurrent_kernel, d_input_bias, d_recurrent_bias)
+        dense_parts = (static.T @ d_dense, ones @ d_dense, features.T @ d_logits, ones @ d_logits)
+        return weighted_loss(log_probabilities, labels, weights), np.concatenate(recurrent_parts + dense_parts, axis=None)

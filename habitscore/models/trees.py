@@ -156,7 +156,7 @@ class TreeLearner:
         def dichotomy(label: int) -> Callable[[], GBTClassificationModel | None]:
             at_or_above = rows.where(F.col("category_id") >= label)
             examples = at_or_above.select("features", _label(F.col("category_id") > label, 2), weight)
-            booster = GBTClassifier(**options, probabilityCol=f"above_{label}").setRawPredictionCol("")
+            booster = GBTClassifier(**options).setProbabilityCol(f"above_{label}").setRawPredictionCol("")
             return lambda: None if label != CLASSES[0] and examples.isEmpty() else booster.fit(examples)
 
         if family.boosted:

@@ -10,10 +10,11 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MIN_PIECE_ROWS = "spark.habitscore.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 10_000
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 16
 _MAX_SAMPLE_ROWS = 1_000_000
 
 # Each cut is three bounds in a row: where the later piece's overlap begins, the cut, and where the earlier
@@ -37,24 +38,41 @@ def row_key(by: Sequence[str], order: Sequence[Column]) -> Column:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted row keys at which groups are cut, as an array literal, and the hashes of those groups."""
+    """The sorted row keys at which groups are cut, as the levels of a search tree, and the hashes of those groups."""
 
-    bounds: Column
-    size: int
+    levels: list[Column]
     group_hashes: list[int]
 
     def affect(self, group: Column) -> Column:
         """A quick test that is true for every group that is cut."""
         return F.xxhash64(group).isin(self.group_hashes)
 
-    def count(self, group: Column, holds: Callable[[Column], Column]) -> Column:
-        """How many leading bounds satisfy ``holds``, by binary search; 0 for a group that is not cut."""
-        strides = [2**power for power in reversed(range(self.size.bit_length()))]
+    def with_bounds_passed(
+        self, rows: DataFrame, name: str, group: Column, value: Column, passes: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Add the number of leading bounds for which ``passes(value, bound)`` holds; 0 in a group that is not cut.
 
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(holds(F.try_element_at(self.bounds, found + stride)), found + stride).otherwise(found)
+        The binary search is one projection per level, which keeps it inside generated code.
+        """
+        node = F.col(name)
+        rows = rows.withColumns({"_searched": F.when(self.affect(group), value), name: F.lit(0)})
+        for level in self.levels:
+            rows = rows.withColumn(name, 2 * node + F.when(passes(F.col("_searched"), F.get(level, node)), 1).otherwise(0))
+        return rows.drop("_searched")
 
-        return F.when(self.affect(group), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+
+def _text_type(kind: T.DataType) -> T.DataType:
+    """The same nesting of structs with every value as a string, in which form keys of any type survive JSON."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(field.name, _text_type(field.dataType)) for field in kind])
+    return T.StringType()
+
+
+def _tree_levels(bounds: list[str], key_type: T.DataType) -> list[Column]:
+    """Sorted bounds as one array literal per level of a balanced search tree, the root first."""
+    strides = (2**power for power in reversed(range(len(bounds).bit_length())))
+    texts = (f"[{','.join(bounds[stride - 1 :: 2 * stride])}]" for stride in strides)
+    return [F.from_json(F.lit(text), T.ArrayType(_text_type(key_type))).cast(f"array<{key_type.simpleString()}>") for text in texts]
 
 
 def plan_cuts(rows: DataFrame, key: Column, before: int, after: int) -> Cuts | None:
@@ -76,13 +94,11 @@ def plan_cuts(rows: DataFrame, key: Column, before: int, after: int) -> Cuts | N
 
     keys = rows.select(key.alias("key"))
     key_type = keys.schema["key"].dataType
-    text_fields = (f"{part.name}:struct<{','.join(f'{name}:string' for name in part.dataType.names)}>" for part in key_type)
-    text_type = f"struct<{','.join(text_fields)}>"
     sample = (
         keys.sample(min(samples_per_piece / piece_rows, 1.0), seed=0)
         .orderBy("key")
         .limit(2 * most_pieces * samples_per_piece)
-        .select(F.xxhash64("key.group"), F.to_json(F.col("key").cast(text_type)))
+        .select(F.xxhash64("key.group"), F.to_json(F.col("key").cast(_text_type(key_type))))
         .collect()
     )
 
@@ -95,7 +111,4 @@ def plan_cuts(rows: DataFrame, key: Column, before: int, after: int) -> Cuts | N
             bounds += [texts[cut - before], texts[cut], texts[cut + after]]
         if pieces > 1:
             group_hashes.append(group_hash)
-    if not bounds:
-        return None
-    literal = F.from_json(F.lit(f"[{','.join(bounds)}]"), f"array<{text_type}>")
-    return Cuts(literal.cast(f"array<{key_type.simpleString()}>"), len(bounds), group_hashes)
+    return Cuts(_tree_levels(bounds, key_type), group_hashes) if bounds else None

@@ -2,36 +2,50 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from habitscore.functions.missing import nans_to_null
-from habitscore.functions.parsing import parsed
+from habitscore.functions.parsing import fields_fit, typed_fields
 from habitscore.schema import VISITS
 
-EXPORTED_COLUMNS = tuple(name for name in VISITS.names if name != "visit_id")
+_EXPORTED = T.StructType([field for field in VISITS if field.name != "visit_id"])
+EXPORTED_COLUMNS = tuple(_EXPORTED.names)
+
+
+def _header_fits() -> str:
+    """Whether each visit column is named exactly once. Mentions are counted only if some name repeats at all."""
+    wanted, count = ", ".join(map(repr, EXPORTED_COLUMNS)), len(EXPORTED_COLUMNS)
+    mentions = rf"regexp_count(header_text, r'(?:\A|,)(?:{'|'.join(EXPORTED_COLUMNS)})(?=,|\z)')"
+    return f"""size(array_intersect(names, array({wanted}))) <=> {count}
+        AND (size(array_distinct(names)) = size(names) OR {mentions} = {count})"""
+
+
+def _judged(exports: DataFrame) -> DataFrame:
+    split = exports.selectExpr("*", "split(header_text, ',') AS names", "split(line_text, ',') AS fields")
+    texts = split.selectExpr(
+        "*", *(f"get(fields, int(array_position(names, '{name}')) - 1) AS `{name}`" for name in EXPORTED_COLUMNS)
+    )
+    status = (
+        F.when(~F.expr(_header_fits()), "bad_header")
+        .when(F.expr("line_text IS NULL OR size(fields) != size(names)"), "bad_width")
+        .when(~fields_fit(_EXPORTED), "bad_value")
+        .when(F.col("client_id") == "", "no_client")
+        .otherwise("ok")
+    )
+    return texts.select(*exports.columns, status.alias("status"), *EXPORTED_COLUMNS)
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
-    """Add a ``status`` to every line, and its typed visit columns if that status is ``ok``.
+    """Give every line a ``status``. An ``ok`` line becomes typed visit columns; any other keeps its text instead.
 
     Fields are bound by header name. A line is refused for the first of these that applies: ``bad_header`` (a visit
     column is not named exactly once), ``bad_width``, ``bad_value`` and ``no_client``. No line raises an error.
     """
-    wanted = f"array({', '.join(map(repr, EXPORTED_COLUMNS))})"
-    mentions = rf"regexp_count(header_text, r'(?:\A|,)(?:{'|'.join(EXPORTED_COLUMNS)})(?=,|\z)')"
-    split = exports.selectExpr("*", "split(header_text, ',') AS names", "split(line_text, ',') AS fields")
-    texts = split.selectExpr(
-        *exports.columns,
-        f"size(array_except({wanted}, names)) = 0 AND {mentions} = {len(EXPORTED_COLUMNS)} AS header_fits",
-        "line_text IS NOT NULL AND size(fields) = size(names) AS width_fits",
-        *(f"get(fields, int(array_position(names, '{name}')) - 1) AS text_{name}" for name in EXPORTED_COLUMNS),
-    )
-    typed = texts.withColumns({name: parsed(f"text_{name}", VISITS[name].dataType) for name in EXPORTED_COLUMNS})
-    misfit = " OR ".join(f"(text_{name} != '' AND `{name}` IS NULL)" for name in EXPORTED_COLUMNS)
-    status = f"""CASE
-        WHEN header_fits IS NOT TRUE THEN 'bad_header'
-        WHEN NOT width_fits THEN 'bad_width'
-        WHEN {misfit} THEN 'bad_value'
-        WHEN client_id IS NULL THEN 'no_client'
-        ELSE 'ok' END"""
-    values = (f"if(status = 'ok', `{name}`, null) AS `{name}`" for name in EXPORTED_COLUMNS)
-    return nans_to_null(typed.withColumn("status", F.expr(status)).selectExpr(*exports.columns, "status", *values))
+    tasks, cores = exports.rdd.getNumPartitions(), exports.sparkSession.sparkContext.defaultParallelism
+    if tasks < cores:
+        exports, tasks = exports.repartition(cores, "line_id"), cores
+    # The coalesce moves nothing. It keeps checking and converting in separate generated methods, because the JVM
+    # will not compile one method that is large enough for both.
+    lines = _judged(exports).coalesce(tasks)
+    texts = {name: F.expr(f"if(status = 'ok', null, {name})") for name in ("header_text", "line_text")}
+    return nans_to_null(lines.withColumns({**typed_fields(_EXPORTED, "status = 'ok'"), **texts}))

@@ -20,7 +20,15 @@ from habitscore.operators.cuts import BOUNDS_PER_CUT, Cuts, group_key, plan_cuts
 
 PIECE = "_piece"
 _PASSED = "_bounds_passed"
-_FIRST_PIECE, _OWN_PIECE, _LAST_PIECE = (f"({_PASSED} + {shift}) div {BOUNDS_PER_CUT}" for shift in range(3))
+_IS_OWN = "_is_own"
+
+
+def _piece(passed: str, shift: int = 0) -> str:
+    # Without the coalesce, Spark would infer a null check from joins and inline the whole search into it.
+    return f"coalesce(({passed} + {shift}) div {BOUNDS_PER_CUT}, 0)"
+
+
+_FIRST_PIECE, _OWN_PIECE, _LAST_PIECE = (_piece(_PASSED, shift) for shift in range(BOUNDS_PER_CUT))
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -70,10 +78,14 @@ class OrderedGroups:
             return cls(rows, by, sorting)
 
         group = group_key(by)
-        placed = rows.withColumn(_PASSED, cuts.count(group, lambda bound: bound <= key))
-        pieces = f"explode(sequence({_FIRST_PIECE}, {_LAST_PIECE}))" if before or after else _OWN_PIECE
+        placed = cuts.with_bounds_passed(rows, _PASSED, group, key, lambda own, bound: own >= bound)
         cut_rows = placed.where(cuts.affect(group)).withColumn(PIECE, F.expr(_LAST_PIECE))
-        return cls(placed.withColumn(PIECE, F.expr(pieces)), by, sorting, cuts, cut_rows)
+        if before or after:
+            copied = placed.selectExpr("*", f"explode(sequence({_FIRST_PIECE}, {_LAST_PIECE})) AS {PIECE}")
+            spread = copied.selectExpr("*", f"{PIECE} = {_OWN_PIECE} AS {_IS_OWN}")
+        else:
+            spread = placed.selectExpr("*", f"{_OWN_PIECE} AS {PIECE}", f"true AS {_IS_OWN}")
+        return cls(spread.drop(_PASSED), by, sorting, cuts, cut_rows)
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -96,10 +108,11 @@ class OrderedGroups:
         """Join a table with one row per group. A cut group's row goes to each of its pieces."""
         if self.cuts:
             group = group_key(self.by)
-            first = self.cuts.count(group, lambda bound: bound["group"] < group)
-            last = self.cuts.count(group, lambda bound: bound["group"] <= group)
-            pieces = F.sequence(F.floor(first / BOUNDS_PER_CUT), F.floor(last / BOUNDS_PER_CUT))
-            per_group = per_group.withColumn(PIECE, F.explode(pieces))
+            search = self.cuts.with_bounds_passed
+            per_group = search(per_group, "_first", group, group, lambda own, bound: own > bound["group"])
+            per_group = search(per_group, "_last", group, group, lambda own, bound: own >= bound["group"])
+            pieces = f"explode(sequence({_piece('_first')}, {_piece('_last')})) AS {PIECE}"
+            per_group = per_group.selectExpr("*", pieces).drop("_first", "_last")
         return replace(self, frame=self.frame.join(per_group, list(self.partition), how))
 
     def with_summaries(self, names: Sequence[str], summarize: Callable[[DataFrame], DataFrame]) -> Self:
@@ -169,4 +182,4 @@ class OrderedGroups:
         """Every row once, with the columns that were added."""
         if not self.cuts:
             return self.frame
-        return self.frame.where(f"{PIECE} = {_OWN_PIECE}").drop(PIECE, _PASSED)
+        return self.frame.where(_IS_OWN).drop(PIECE, _IS_OWN)

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitscore.functions.shuffling import SEED, draw, permuted
+from habitscore.functions.shuffling import SEED, draw, with_permutation
 from habitscore.operators.extracts import VISIT_ORDER
 from habitscore.operators.ordered import OrderedGroups
 from habitscore.sources.workspace import materialize
@@ -80,25 +80,16 @@ def client_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> D
     )
 
 
-def with_visit_folds(labelled: DataFrame, folds: int = FOLDS, planned_on: DataFrame | None = None) -> DataFrame:
+def with_visit_folds(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``class_rank`` and ``fold``: each class, in client and time order, is cut into equal unbroken blocks."""
-    classes = OrderedGroups.of(labelled, ["category_id"], ["client_id", *VISIT_ORDER], planned_on=planned_on)
+    classes = OrderedGroups.of(labelled, ["category_id"], ["client_id", *VISIT_ORDER])
     ranked = classes.with_counts(position="class_rank", size="class_visits").rows()
     return ranked.withColumn("fold", F.expr(f"int((class_rank - 1) * {folds:d} div class_visits)")).drop("class_visits")
 
 
-def visits_on_side(visits: DataFrame, clients: DataFrame, side: str) -> DataFrame:
-    """The visits of the clients on one side of a split."""
-    chosen = clients.where(F.col("side") == side).select("client_id")
-    return visits.join(chosen, "client_id", "left_semi").select(visits.columns)
-
-
 def with_batches(visits: DataFrame, batch_size: int, seed: int = SEED) -> DataFrame:
     """Number the visits in client and time order, and add ``batch``, ``slot`` and the batch's shuffled ``turn``."""
     batches = (visits.count() + batch_size - 1) // batch_size
     numbered = OrderedGroups.of(visits, [], ["client_id", *VISIT_ORDER]).with_counts(position="place").rows()
-    return (
-        numbered.selectExpr("*", f"(place - 1) div {batch_size:d} AS batch", f"int((place - 1) % {batch_size:d}) AS slot")
-        .withColumn("turn", permuted(F.col("batch"), batches, seed))
-        .drop("place")
-    )
+    batched = numbered.selectExpr("*", f"(place - 1) div {batch_size:d} AS batch", f"int((place - 1) % {batch_size:d}) AS slot")
+    return with_permutation(batched.drop("place"), "batch", "turn", batches, seed)

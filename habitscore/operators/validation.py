@@ -37,8 +37,7 @@ def rule_failures(visits: DataFrame, gyms: DataFrame) -> DataFrame:
     return by_row.unionByName(_count_failures(visits, {"repeated_visit": repeats}))
 
 
-def separate_unusable(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable visits, unchanged, and the others with their ``broken_rules``."""
-    unusable = F.expr(" OR ".join(f"({ROW_RULES[rule]})" for rule in QUARANTINE_RULES))
-    broken = F.array_compact(F.array(*(F.when(F.expr(ROW_RULES[rule]), rule) for rule in QUARANTINE_RULES)))
-    return visits.where(~unusable), visits.where(unusable).withColumn("broken_rules", broken)
+def with_broken_rules(visits: DataFrame) -> DataFrame:
+    """Add the quarantine rules that a visit breaks, separated by commas; null for a usable visit."""
+    broken = ", ".join(f"if({ROW_RULES[rule]}, '{rule}', null)" for rule in QUARANTINE_RULES)
+    return visits.withColumn("broken_rules", F.expr(f"nullif(concat_ws(',', {broken}), '')"))

@@ -18,7 +18,7 @@ def client_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_client_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clients 80 to 20 with exact class shares, and write each side's visits. One row per client."""
     visits = training_visits(spark, data_dir)
-    clients = materialize(stratified_split(visits), "split")
+    clients = stratified_split(visits)
     write_split(visits, clients, new_folder(spark, "sides"))
     return clients
 

@@ -119,7 +119,7 @@ def resume_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed = trees.Experiment(visits, settings)
     with resumed.folds() as folds:
         finished = resumed.search(folds, _FOREST)
-        settings.models(spark).serve_trees(resumed.refit(folds, _FOREST, best_candidate(finished)).saved)
+        settings.models(spark).serve_trees(resumed.refit(folds.rows, _FOREST, best_candidate(finished)).saved)
     return _fold_scores(spark, folds, finished).drop("criterion", "max_depth", "mean_macro_f1")
 
 

@@ -1,7 +1,7 @@
 """Streams of the door log.
 
 A record can be delivered again or late by any length of time, so no watermark is set and Spark's state store keeps
-every check-in id. The RocksDB store that ``build_session`` chooses holds them on disk, not in the heap.
+every check-in id, on disk.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

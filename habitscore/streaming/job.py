@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitscore.schema import TABLES, bind
-from habitscore.session import cached
+from habitscore.session import cached, session_defaults
 from habitscore.sources.files import Folder
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.tables import read_table
 from habitscore.sources.versions import VersionedFolder
 from habitscore.sources.workspace import new_folder
 
+# State that remembers every record id has to live on disk, not in the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_delivery: int | None = None) -> DataFrame:
     """The Parquet files that arrive under ``inbox``, as a stream in the declared schema of ``table``."""
@@ -64,7 +72,8 @@ class StreamJob(ABC):
         """Go on from the saved progress: at the interval ``every``, or else until all that has arrived is stored."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._deliver)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
+        with session_defaults(stream.sparkSession, _STATE_ON_DISK):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
 
 def replay(spark: SparkSession, job: StreamJob, folder: str, table: str, deliveries: int) -> DataFrame:
