@@ -48,7 +48,7 @@ class Settings:
 
     Attributes:
         data: A folder of Parquet tables, or the JDBC address of a database that holds them.
-        features: The folder of the feature table that is built from the door log. If it is given, the models read
+        feature_dir: The folder of the feature table that is built from the door log. If it is given, the models read
             their visits from there.
         model_dir, model_label: Where models are saved, and under which name.
         scores: The score history: a Parquet folder or a JDBC address.
@@ -69,7 +69,7 @@ class Settings:
     """
 
     data: str
-    features: str | None = None
+    feature_dir: str | None = None
     model_dir: str
     model_label: str = "current"
     scores: str | None = None
@@ -135,7 +135,7 @@ class Settings:
         """The named settings and the source of the visits, to tell whether saved progress belongs to this run."""
         values = {name: getattr(self, name) for name in names}
         # A JDBC address may hold a password, so only a digest of the source is saved.
-        values["data"] = hashlib.sha256((self.features or self.data).encode()).hexdigest()
+        values["data"] = hashlib.sha256((self.feature_dir or self.data).encode()).hexdigest()
         return {name: value.isoformat() if isinstance(value, datetime) else value for name, value in values.items()}
 
     @property
@@ -153,7 +153,7 @@ class Settings:
 
     def visits(self, spark: SparkSession) -> DataFrame:
         """The dated visits of known clients, up to the cutoff."""
-        if self.features:
+        if self.feature_dir:
             return until(self.feature_table(spark).visits.read(), self.cutoff)
         if _is_database(self.data) and self.cutoff:
             return until(Database(spark, self.data, self.jdbc_options).read_visits(self.cutoff), None)
@@ -166,9 +166,9 @@ class Settings:
         return at_gyms(self.visits(spark), self.table(spark, "gyms"), self.gym_labels)
 
     def feature_table(self, spark: SparkSession) -> VisitFeatures:
-        if not self.features:
-            raise ValueError("this mode needs features, the folder of the feature table")
-        return VisitFeatures(spark, self.features)
+        if not self.feature_dir:
+            raise ValueError("this mode needs feature_dir, the folder of the feature table")
+        return VisitFeatures(spark, self.feature_dir)
 
     def models(self, spark: SparkSession) -> ModelStore:
         return ModelStore(spark, self.model_dir, self.model_label)

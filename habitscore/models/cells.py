@@ -61,7 +61,7 @@ def _lstm(a, b, h, c):
 
 def _simple(a, b, h, c):
     """The plain recurrent cell (Elman, 1990)."""
-    state = np.tanh(a + b)
+    state = np.tanh(a[0] + b[0])
 
     def backward(d_h, d_c):
         d_sum = d_h * (1 - state * state)

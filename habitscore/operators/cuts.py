@@ -56,6 +56,8 @@ class Cuts:
         """
         node = F.col(name)
         rows = rows.withColumns({"_searched": F.when(self.affect(group), value), name: F.lit(0)})
+        # Making all fields nullable here, like those of the bounds, saves a cast at every level.
+        rows = rows.withColumn("_searched", F.col("_searched").cast(rows.schema["_searched"].dataType.simpleString()))
         for level in self.levels:
             rows = rows.withColumn(name, 2 * node + F.when(passes(F.col("_searched"), F.get(level, node)), 1).otherwise(0))
         return rows.drop("_searched")

@@ -55,7 +55,8 @@ class Database:
 
     def _scan(self, name: str) -> DataFrame:
         table = self._prefix + name
-        rows = self._reader().load(dbtable=table)
+        # Small tables are filtered in Spark, because some databases cannot compare the long text type of gym labels.
+        rows = self._reader().load(dbtable=table, pushDownPredicate=name in _RANGE_KEYS)
         stored = {column.lower(): column for column in rows.columns}
         key = stored.get(_RANGE_KEYS.get(name))
         if key is not None:
