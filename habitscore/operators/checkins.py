@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.functions.clock import calendar_parts, hour_start
-from habitscore.operators.habits import SPAN, STAY_COLUMNS, checkin_histories, with_habits
+from habitscore.operators.habits import SPAN, STAY_COLUMNS, checkin_histories, with_carried_counters, with_habits
 from habitscore.operators.ordered import OrderedGroups
 from habitscore.schema import VISITS, bind
 
@@ -43,7 +43,7 @@ def with_gym_density(log: DataFrame) -> DataFrame:
 def as_visits(stays: DataFrame, log: DataFrame, members: DataFrame, span: int = SPAN) -> DataFrame:
     """Turn ``stays``, the distinct check-ins of ``log`` with a ``gym_density``, into the members' visit rows."""
     attributes = members.select("client_id", "age_at_enrollment", "gender", "category_id")
-    features = with_habits(checkin_histories(stays, log, span), span).join(attributes).rows()
+    features = with_habits(with_carried_counters(checkin_histories(log, span, stays)), span).join(attributes).rows()
     visits = features.withColumns(
         {"visit_id": F.col("checkin_id"), "visit_date": F.col("entered_at"), **calendar_parts("entered_at")}
     )

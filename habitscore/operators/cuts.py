@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MIN_PIECE_ROWS = "spark.habitscore.minPieceRows"
-_DEFAULT_MIN_PIECE_ROWS = 10_000
+_DEFAULT_MIN_PIECE_ROWS = 5000
 _PIECES_PER_PARTITION = 16
 _MAX_SAMPLE_ROWS = 1_000_000
 

@@ -14,7 +14,9 @@ STAY_COLUMNS = ("checkin_id", "client_id", "entered_at", "left_at")
 # The week leads the order so that the per-week windows need no sort of their own.
 CHECKIN_ORDER = ("week_start", "entered_at", "checkin_id")
 
-_CARRIED = ("day", "week_start", "week_visits", "week_days", "active_days", "first_day")
+# Where a window holds only the later part of a history, these say how the counters stood before its first row.
+_COUNTERS = ("day", "week_start", "week_visits", "week_days", "active_days", "first_day")
+_CARRIED = tuple(f"carried_{name}" for name in _COUNTERS)
 
 
 def dated_stays(checkins: DataFrame) -> DataFrame:
@@ -24,14 +26,11 @@ def dated_stays(checkins: DataFrame) -> DataFrame:
     )
 
 
-def checkin_histories(stays: DataFrame, log: DataFrame, span: int = SPAN) -> OrderedGroups:
-    """Order each client's ``stays``, which are the distinct check-ins of ``log``."""
-    return OrderedGroups.of(dated_stays(stays), ["client_id"], CHECKIN_ORDER, before=span, planned_on=dated_stays(log))
-
-
-def log_histories(log: DataFrame, span: int = SPAN) -> OrderedGroups:
-    """Each client's distinct check-ins in order."""
-    return checkin_histories(log.select(*STAY_COLUMNS).distinct(), log, span)
+def checkin_histories(log: DataFrame, span: int = SPAN, stays: DataFrame | None = None) -> OrderedGroups:
+    """Each client's distinct check-ins in order. ``stays`` can supply those check-ins with further columns."""
+    stays = log.select(*STAY_COLUMNS).distinct() if stays is None else stays
+    groups = OrderedGroups.of(dated_stays(stays), ["client_id"], CHECKIN_ORDER, before=span, planned_on=dated_stays(log))
+    return groups.shuffled()
 
 
 def _moving_mean(histories: OrderedGroups, name: str, span: int) -> Column:
@@ -41,7 +40,7 @@ def _moving_mean(histories: OrderedGroups, name: str, span: int) -> Column:
 def with_skipped_days(histories: OrderedGroups, span: int = SPAN) -> OrderedGroups:
     """Add the dates strictly between the previous check-in and this one, and their moving mean."""
     gap = F.datediff("day", F.lag("day").over(histories.window))
-    return histories.with_columns({"skipped_days": gap - F.least(gap, F.lit(1))}).with_columns(
+    return histories.with_columns({"skipped_days": F.when(gap == 0, 0).otherwise(gap - 1)}).with_columns(
         {"mov_avg_skipped_days": _moving_mean(histories, "skipped_days", span)}
     )
 
@@ -53,55 +52,60 @@ def with_training_minutes(histories: OrderedGroups, span: int = SPAN) -> Ordered
     )
 
 
-def _with_counters(histories: OrderedGroups, checkins: Column) -> OrderedGroups:
-    """Count check-ins and days, per week and in all, going on from the ``carried_`` columns where those are set."""
-    history = so_far(histories.window)
-    week = so_far(Window.partitionBy(*histories.partition, "week_start").orderBy(*histories.order[1:]))
-    previous_day = F.coalesce(F.lag("day").over(histories.window), "carried_day")
-    same_week = "carried_week_start = week_start"
-    return histories.with_columns({"new_day": (~previous_day.eqNullSafe(F.col("day"))).cast("int")}).with_columns(
-        {
-            "week_visits": F.sum(checkins).over(week) + F.expr(f"if({same_week}, carried_week_visits, 0)"),
-            "week_days": (F.sum("new_day").over(week) + F.expr(f"if({same_week}, carried_week_days, 0)")).cast("int"),
-            "active_days": (F.sum("new_day").over(history) + F.zeroifnull("carried_active_days")).cast("int"),
-            "first_day": F.coalesce("carried_first_day", F.min("day").over(history)),
-        }
-    )
+def _with_counters(started: OrderedGroups, checkins: Column) -> OrderedGroups:
+    """Count check-ins and days, per week and in all. ``checkins`` is how many check-ins a row stands for."""
+    history = so_far(started.window)
+    week = so_far(Window.partitionBy(*started.partition, "week_start").orderBy(*started.order[1:]))
+    previous_day = F.coalesce(F.lag("day").over(started.window), "carried_day")
+
+    def this_week(name: str) -> Column:
+        return F.expr(f"if(carried_week_start = week_start, carried_{name}, 0)")
+
+    counters = {
+        "week_visits": F.sum(checkins).over(week) + this_week("week_visits"),
+        "week_days": (F.count_if("is_new_day").over(week) + this_week("week_days")).cast("int"),
+        "active_days": (F.count_if("is_new_day").over(history) + F.zeroifnull("carried_active_days")).cast("int"),
+        "first_day": F.coalesce("carried_first_day", F.min("day").over(history)),
+    }
+    flagged = started.with_columns({"is_new_day": ~previous_day.eqNullSafe(F.col("day"))})
+    return flagged.with_columns(counters).without("is_new_day", *_CARRIED)
 
 
 def _counters_before_pieces(cut_rows: DataFrame) -> DataFrame:
-    """Where the counters stand when each piece begins, counted over one row per piece and calendar day."""
+    """How the counters stand when each piece begins, counted over one row per piece and calendar day."""
     days = cut_rows.groupBy("client_id", PIECE, "week_start", "day").count()
-    calendar = OrderedGroups.bounded(days, ["client_id"], ["week_start", "day", PIECE])
-    from_start = calendar.with_columns({f"carried_{name}": F.lit(None) for name in _CARRIED})
+    calendar = OrderedGroups.bounded(days, ["client_id"], ["week_start", "day", PIECE]).shuffled()
     return (
-        _with_counters(from_start, F.col("count"))
+        _with_counters(calendar.with_columns(dict.fromkeys(_CARRIED, F.lit(None))), F.col("count"))
         .with_columns({"next_piece": F.lead(PIECE).over(calendar.window)})
         .rows()
         .where(f"next_piece > {PIECE}")
-        .selectExpr("client_id", f"next_piece AS {PIECE}", *(f"{name} AS carried_{name}" for name in _CARRIED))
+        .select("client_id", "next_piece", *_COUNTERS)
+        .toDF("client_id", PIECE, *_CARRIED)
     )
 
 
-def with_attendance(histories: OrderedGroups, span: int = SPAN, checkins: Column | None = None) -> OrderedGroups:
+def with_carried_counters(histories: OrderedGroups) -> OrderedGroups:
+    """Tell each piece of a busy client's history how the counters stood before it."""
+    return histories.with_summaries(_CARRIED, _counters_before_pieces)
+
+
+def with_attendance(started: OrderedGroups, span: int = SPAN) -> OrderedGroups:
     """Add check-ins and days so far this week, their moving means, and the share of all days with a check-in.
 
-    ``checkins`` says how many check-ins a row stands for, if that is not one.
+    The histories must have their ``carried_`` columns, as ``with_carried_counters`` adds them.
     """
-    carried = [f"carried_{name}" for name in _CARRIED]
-    started = histories.with_summaries(carried, _counters_before_pieces)
-    counted = _with_counters(started, F.lit(1) if checkins is None else checkins)
     elapsed_days = F.expr("datediff(day, first_day) + 1")
-    return counted.with_columns(
+    return _with_counters(started, F.lit(1)).with_columns(
         {
-            "mov_avg_training_times_per_week": _moving_mean(histories, "week_visits", span),
-            "mov_avg_client_week_discipline": _moving_mean(histories, "week_days", span) / 7,
+            "mov_avg_training_times_per_week": _moving_mean(started, "week_visits", span),
+            "mov_avg_client_week_discipline": _moving_mean(started, "week_days", span) / 7,
             "elapsed_days": elapsed_days,
             "attendance_ratio": F.col("active_days") / elapsed_days,
         }
-    ).without(*carried, "new_day", "first_day")
+    )
 
 
-def with_habits(histories: OrderedGroups, span: int = SPAN, checkins: Column | None = None) -> OrderedGroups:
+def with_habits(started: OrderedGroups, span: int = SPAN) -> OrderedGroups:
     """Add all five habit features. They share one shuffle and one sort."""
-    return with_attendance(with_training_minutes(with_skipped_days(histories, span), span), span, checkins)
+    return with_attendance(with_training_minutes(with_skipped_days(started, span), span), span)

@@ -36,6 +36,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows. It keeps the window's order, so that it shares a sort with the other frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows that are grouped and ordered for window functions. Add columns, then call ``rows()``."""
@@ -97,6 +102,10 @@ class OrderedGroups:
         """The window for functions that look no further than ``before`` and ``after``."""
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
+    def shuffled(self) -> Self:
+        """Shuffle by piece now, so that windows over finer partitions do not choose a shuffle of their own."""
+        return replace(self, frame=self.frame.repartition(*self.partition))
+
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         return replace(self, frame=self.frame.withColumns(dict(columns)))
 
@@ -120,7 +129,8 @@ class OrderedGroups:
 
         ``summarize`` receives the rows of the cut groups, each once and tagged with the last piece that sees it, so
         the rows that lie before a piece are those with a lower tag. It returns at most one row per piece, which
-        bounds the broadcast by the number of cuts.
+        bounds the broadcast by the number of cuts. Called after the rows have been shuffled, the summaries are
+        computed meanwhile and do not travel with them.
         """
         if not self.cuts:
             return self.with_columns(dict.fromkeys(names, F.lit(None)))
@@ -144,36 +154,34 @@ class OrderedGroups:
                 .withColumn("_rows_in_all", F.sum("count").over(Window.partitionBy(*self.by)))
             )
 
-        columns = {}
+        in_piece, in_group = {}, {}
         if position:
-            columns[position] = F.expr("coalesce(_rows_before, 0L)") + F.count("*").over(so_far(self.window))
+            in_piece[position] = F.count("*").over(so_far(self.window))
+            in_group[position] = F.col(position) + F.zeroifnull("_rows_before")
         if size:
-            whole_piece = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            columns[size] = F.coalesce("_rows_in_all", F.count("*").over(whole_piece))
-        helpers = ["_rows_before", "_rows_in_all"]
-        return self.with_summaries(helpers, summarize).with_columns(columns).without(*helpers)
+            in_piece[size] = F.count("*").over(whole(self.window))
+            in_group[size] = F.coalesce("_rows_in_all", size)
+        totals = ["_rows_before", "_rows_in_all"]
+        return self.with_columns(in_piece).with_summaries(totals, summarize).with_columns(in_group).without(*totals)
 
     def with_running(self, *, sums: Mapping[str, Column], minima: Mapping[str, Column]) -> Self:
         """Add sums and minima over the group's rows up to and including the current one."""
-        carried = {name: f"_carried_{name}" for name in (*sums, *minima)}
+        totals = {name: F.sum(value) for name, value in sums.items()}
+        totals |= {name: F.min(value) for name, value in minima.items()}
+        carried = {name: f"_carried_{name}" for name in totals}
 
         def summarize(cut_rows: DataFrame) -> DataFrame:
-            totals = cut_rows.groupBy(*self.partition).agg(
-                *(F.sum(value).alias(name) for name, value in sums.items()),
-                *(F.min(value).alias(name) for name, value in minima.items()),
-            )
-            return totals.select(
+            pieces = cut_rows.groupBy(*self.partition).agg(*(total.alias(name) for name, total in totals.items()))
+            return pieces.select(
                 *self.partition,
                 *(F.sum(name).over(self._earlier_pieces).alias(carried[name]) for name in sums),
                 *(F.min(name).over(self._earlier_pieces).alias(carried[name]) for name in minima),
             )
 
-        frame = so_far(self.window)
-        columns = {
-            name: F.zeroifnull(F.sum(value).over(frame)) + F.zeroifnull(carried[name]) for name, value in sums.items()
-        }
-        columns |= {name: F.least(F.min(value).over(frame), carried[name]) for name, value in minima.items()}
-        return self.with_summaries(list(carried.values()), summarize).with_columns(columns).without(*carried.values())
+        in_piece = self.with_columns({name: total.over(so_far(self.window)) for name, total in totals.items()})
+        in_group = {name: F.zeroifnull(name) + F.zeroifnull(carried[name]) for name in sums}
+        in_group |= {name: F.least(name, carried[name]) for name in minima}
+        return in_piece.with_summaries(list(carried.values()), summarize).with_columns(in_group).without(*carried.values())
 
     def without(self, *names: str) -> Self:
         return replace(self, frame=self.frame.drop(*names))

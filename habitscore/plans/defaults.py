@@ -37,10 +37,10 @@ QUICK_GRIDS = {
         "subsamplingRate": (0.8,),
         "maxDepth": (3, 4),
     },
-    "random_forest": {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (5, 8), "impurity": ("gini",)},
+    "random_forest": {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (4, 6), "impurity": ("gini",)},
     "weighted_boosting": {"stepSize": (0.3,), "maxDepth": (2, 4), "maxIter": (5,)},
 }
-SINGLE_FOREST = {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (7,)}
+SINGLE_FOREST = {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (6,)}
 
 
 def training_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from habitscore.functions.clock import local_time
 from habitscore.jobs.features import VisitFeatures
 from habitscore.operators.checkins import enrich, with_gym_density
-from habitscore.operators.habits import log_histories, with_attendance, with_skipped_days, with_training_minutes
+from habitscore.operators.habits import (
+    checkin_histories,
+    with_attendance,
+    with_carried_counters,
+    with_skipped_days,
+    with_training_minutes,
+)
 from habitscore.operators.ordered import OrderedGroups
 from habitscore.plans.defaults import FIRST_BUILD_TIME
 from habitscore.schema import DERIVED_FEATURES
@@ -17,7 +23,11 @@ _KEYS = ("checkin_id", "client_id")
 
 
 def _histories(spark: SparkSession, data_dir: str) -> OrderedGroups:
-    return log_histories(read_table(spark, data_dir, "checkins"))
+    return checkin_histories(read_table(spark, data_dir, "checkins"))
+
+
+def _attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_attendance(with_carried_counters(_histories(spark, data_dir))).rows()
 
 
 def enrich_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +49,19 @@ def moving_training_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_times_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per check-in, how often the client has come so far that week, and the mean of that over the last four."""
-    features = with_attendance(_histories(spark, data_dir)).rows()
+    features = _attendance(spark, data_dir)
     return features.select(*_KEYS, "week_start", "week_visits", "mov_avg_training_times_per_week")
 
 
 def moving_week_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per check-in, the client's training days so far that week, and their mean share of a week over the last four."""
-    features = with_attendance(_histories(spark, data_dir)).rows()
+    features = _attendance(spark, data_dir)
     return features.select(*_KEYS, "week_days", "mov_avg_client_week_discipline")
 
 
 def running_attendance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per check-in, the share of days on which the client has come since their first."""
-    features = with_attendance(_histories(spark, data_dir)).rows()
+    features = _attendance(spark, data_dir)
     return features.select(*_KEYS, "active_days", "elapsed_days", "attendance_ratio")
 
 

@@ -1,7 +1,7 @@
 """Parquet tables that take upserts."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,25 +39,30 @@ class KeyedTable:
                 break
         return versions[::-1]
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in ``only``."""
-
-        def rows_of(version: Version) -> DataFrame:
-            rows = self._folder.read(version)
-            return rows if only is None else rows.join(only.select(self.keys), self.keys, "left_semi")
-
+    def _newest(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last of ``versions`` that has the key."""
+        layers = (self._folder.read(version).withColumn("_layer", F.lit(layer)) for layer, version in enumerate(versions))
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
+        if only is not None:
+            rows = rows.join(only.select(self.keys), self.keys)
+        if len(versions) > 1:
+            age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("_layer")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows
+
+    def read(self) -> DataFrame:
+        """The current rows, in the snapshot's columns. Only the changes are sorted, not the snapshot."""
         snapshot, *changes = self._live_versions() or [self._folder.require_latest()]
-        columns = self._folder.read(snapshot).columns
+        rows = self._folder.read(snapshot)
         if not changes:
-            return rows_of(snapshot).select(columns)
-        changed = reduce(
-            DataFrame.unionByName,
-            (rows_of(version).withColumn("_change", F.lit(number)) for number, version in enumerate(changes)),
-        )
-        newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_change"))
-        newest = changed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1") if changes[1:] else changed
-        untouched = rows_of(snapshot).join(changed.select(self.keys), self.keys, "left_anti")
-        return untouched.select(columns).unionByName(newest.select(columns))
+            return rows
+        untouched = rows.join(self._folder.read(*changes), self.keys, "left_anti")
+        return untouched.select(rows.columns).unionByName(self._newest(changes).select(rows.columns))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the distinct ``keys``. If those are cached, Spark knows whether it can broadcast them."""
+        versions = self._live_versions() or [self._folder.require_latest()]
+        return self._newest(versions, keys).select(self._folder.read(versions[0]).columns)
 
     def last_written(self) -> DataFrame:
         """The rows of the last write."""

@@ -4,16 +4,15 @@ A record can be delivered again or late by any length of time, so no watermark i
 every check-in id, on disk.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscore.operators.checkins import GYM_HOUR, checkin_status, with_hour_start
-from habitscore.operators.habits import CHECKIN_ORDER, SPAN, STAY_COLUMNS, dated_stays, with_habits
-from habitscore.operators.ordered import OrderedGroups, so_far
-from habitscore.schema import HABIT_FEATURES
+from habitscore.operators.habits import SPAN, STAY_COLUMNS, dated_stays
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.versions import VersionedFolder
-from habitscore.streaming.job import StreamJob, lacks
+from habitscore.streaming.digests import digest, merge, with_current_habits
+from habitscore.streaming.job import StreamJob, computed, lacks
 
 
 class CheckinIngest(StreamJob):
@@ -57,55 +56,23 @@ class GymDensity(StreamJob):
         return self.counts.read()
 
 
-def condense(stays: DataFrame, span: int) -> DataFrame:
-    """Shrink histories to what the newest check-in's features depend on.
-
-    The last ``span + 1`` check-ins of a client stay as they are. Older ones become one row per day, without an id,
-    whose ``checkins`` says how many it stands for. Both steps reduce rows before they shuffle.
-    """
-    newest_first = Window.partitionBy("client_id").orderBy(F.desc("entered_at"), F.desc("checkin_id"))
-    numbered = stays.where("checkin_id IS NOT NULL").withColumn("place", F.row_number().over(newest_first))
-    recent = numbered.where(f"place <= {span + 1:d}").drop("place")
-    older = (
-        stays.unionByName(recent.withColumn("checkins", -F.col("checkins")))
-        .groupBy("client_id", F.expr("cast(date(entered_at) AS timestamp_ntz) AS entered_at"))
-        .agg(F.sum("checkins").alias("checkins"))
-        .where("checkins > 0")
-    )
-    return recent.unionByName(older, allowMissingColumns=True)
-
-
-def current_habits(condensed: DataFrame, span: int) -> DataFrame:
-    """Each client's number of check-ins, and their newest check-in with its habit features."""
-    histories = OrderedGroups.bounded(dated_stays(condensed), ["client_id"], CHECKIN_ORDER)
-    window = histories.window
-    return (
-        with_habits(histories, span, F.col("checkins"))
-        .with_columns({"total": F.sum("checkins").over(so_far(window)), "next_day": F.lead("day").over(window)})
-        .rows()
-        .where("next_day IS NULL")
-        .select("client_id", F.col("total").alias("checkins"), "checkin_id", "entered_at", *HABIT_FEATURES)
-    )
-
-
 class ClientHabits(StreamJob):
-    """Keeps every client's current habit features. However busy, a client takes one stored row per active day."""
+    """Keeps every client's current habit features, each beside the digest that they are computed from."""
 
     def __init__(self, spark: SparkSession, folder: str, span: int = SPAN):
         super().__init__(folder)
         self._span = span
-        self._histories = KeyedTable(spark, f"{folder}/histories", ["client_id"])
         self.features = KeyedTable(spark, f"{folder}/features", ["client_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated_stays(stream).selectExpr(*STAY_COLUMNS, "1L AS checkins").dropDuplicates(["checkin_id"])
+        return dated_stays(stream.select(*STAY_COLUMNS)).dropDuplicates(["checkin_id"])
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        if lacks(self._histories, delivery):
-            stays = self._histories.read(only=rows).unionByName(rows) if self._histories.exists() else rows
-            self._histories.upsert(condense(stays, self._span), delivery=delivery)
-        if lacks(self.features, delivery):
-            self.features.upsert(current_habits(self._histories.last_written(), self._span), delivery=delivery)
+        if not lacks(self.features, delivery):
+            return
+        with computed(digest(rows, self._span)) as arrived:
+            digests = merge(arrived, self.features.look_up(arrived), self._span) if self.features.exists() else arrived
+            self.features.upsert(with_current_habits(digests, self._span), delivery=delivery)
 
     def result(self) -> DataFrame:
-        return self.features.read()
+        return self.features.read().drop("recent", "days")

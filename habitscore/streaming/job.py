@@ -1,6 +1,8 @@
 """What all streaming jobs share: a file source, saved progress, and writes that are safe to repeat."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,14 @@ def read_stream(spark: SparkSession, inbox: str, table: str, files_per_delivery:
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
+@contextmanager
+def computed(frame: DataFrame) -> Iterator[DataFrame]:
+    """A frame that is computed in full exactly once, and whose true size Spark therefore knows when it plans joins."""
+    with cached(frame):
+        frame.count()
+        yield frame
+
+
 def lacks(table: KeyedTable | VersionedFolder, delivery: int) -> bool:
     """Whether a delivery has yet to be written to a table. Spark repeats the last one after a stop."""
     return table.notes().get("delivery", -1) < delivery
@@ -63,9 +73,8 @@ class StreamJob(ABC):
         """The stored result so far."""
 
     def _deliver(self, rows: DataFrame, delivery: int) -> None:
-        # The count advances Spark's own state exactly once, even if ``store`` reads the rows twice or not at all.
-        with cached(rows):
-            rows.count()
+        # Spark's own state must advance once per delivery, whether ``store`` reads the rows twice or not at all.
+        with computed(rows):
             self.store(rows, delivery)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

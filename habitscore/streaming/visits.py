@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from habitscore.models.inference import SequenceModel
 from habitscore.models.trees import TreeModel
-from habitscore.operators.extracts import at_gyms, latest_visits, until
+from habitscore.operators.extracts import at_gyms, latest_visits, newest_first, until
+from habitscore.operators.ordered import whole
 from habitscore.operators.scaling import as_scales, feature_statistics, step_values
 from habitscore.schema import PROBABILITIES
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.versions import VersionedFolder
-from habitscore.streaming.job import StreamJob, lacks
+from habitscore.streaming.job import StreamJob, computed, lacks
 
 
 class RecentVisits(StreamJob):
@@ -33,12 +34,13 @@ class RecentVisits(StreamJob):
     def store(self, rows: DataFrame, delivery: int) -> None:
         if not lacks(self.recent, delivery):
             return
-        candidates = rows.selectExpr("*", "1L AS visits")
-        if self.recent.exists():
-            known = self.recent.read(only=rows).selectExpr(*rows.columns, "if(row_number = 1, visits, 0) AS visits")
-            candidates = known.unionByName(candidates)
-        totals = candidates.groupBy("client_id").agg(F.sum("visits").alias("visits"))
-        self.recent.upsert(latest_visits(candidates.drop("visits"), self._count).join(totals, "client_id"), delivery=delivery)
+        with computed(rows.groupBy("client_id").agg(F.count("*").alias("visits"))) as clients:
+            candidates = latest_visits(rows, self._count).join(clients, "client_id")
+            if self.recent.exists():
+                both = candidates.unionByName(self.recent.look_up(clients))
+                total = F.sum(F.expr("if(row_number = 1, visits, 0)")).over(whole(newest_first()))
+                candidates = latest_visits(both.withColumn("visits", total), self._count)
+            self.recent.upsert(candidates, delivery=delivery)
 
     def result(self) -> DataFrame:
         return self.recent.read()

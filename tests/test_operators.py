@@ -9,7 +9,7 @@ from habitscore.errors import SavedStateError
 from habitscore.operators import extracts, labels
 from habitscore.operators.exports import parse_exports
 from habitscore.operators.extracts import at_gyms, client_histories, latest_visits, with_enough_history
-from habitscore.operators.habits import log_histories, with_habits
+from habitscore.operators.habits import checkin_histories, with_carried_counters, with_habits
 from habitscore.operators.lags import ANCHORS, Lags, as_numbers, lagged_histories, snapshots
 from habitscore.operators.metrics import summary
 from habitscore.operators.scaling import Scalers, fit_scales, standardize
@@ -121,7 +121,8 @@ def test_a_class_that_never_occurs_is_left_out_of_the_mean(spark):
 def test_habits_over_a_span_of_two(spark):
     entries = [datetime(2024, 12, 28, 9), datetime(2024, 12, 31, 9), datetime(2024, 12, 31, 9), datetime(2025, 1, 1, 9)]
     log = frame(spark, "checkins", [{"checkin_id": n, "client_id": 1, "entered_at": at} for n, at in enumerate(entries)])
-    habits = with_habits(log_histories(log, span=2), span=2).rows().orderBy("checkin_id").toArrow().to_pydict()
+    histories = with_carried_counters(checkin_histories(log, span=2))
+    habits = with_habits(histories, span=2).rows().orderBy("checkin_id").toArrow().to_pydict()
     assert habits["mov_avg_skipped_days"] == [None, 2, 1, 0]
     assert habits["mov_avg_training_times_per_week"] == [1, 1, 1.5, 2.5]
     assert habits["mov_avg_client_week_discipline"] == pytest.approx([1 / 7, 1 / 7, 1 / 7, 1.5 / 7])

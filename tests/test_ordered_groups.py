@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from habitscore.operators.ordered import OrderedGroups, so_far
 from habitscore.session import small_frame
+from habitscore.sources.workspace import materialize
 from tests.support.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("small_pieces")
@@ -35,7 +36,8 @@ def rows(spark):
             moment = None
         return number, key, moment, draw.choice((None, draw.randrange(1000)))
 
-    return small_frame(spark, map(row, range(ROWS)), "id long, key long, moment timestamp_ntz, value long")
+    schema = "id long, key long, moment timestamp_ntz, value long"
+    return materialize(small_frame(spark, map(row, range(ROWS)), schema), "rows")
 
 
 def grouped(rows, **reach):

@@ -94,7 +94,7 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
         assert table.notes()["number"] == number
         assert_same_rows(table.last_written(), rows)
         assert_same_rows(table.read(), pairs(spark, *((key, value) for key in expected for value in expected[key])))
-    assert_same_rows(table.read(only=pairs(spark, (2, ""), (2, ""), (9, ""))), pairs(spark, (2, "h"), (2, "h")))
+    assert_same_rows(table.look_up(pairs(spark, (2, ""), (9, ""))), pairs(spark, (2, "h"), (2, "h")))
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 

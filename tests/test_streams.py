@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from habitscore.errors import SchemaError
 from habitscore.jobs.sequence import load_model
-from habitscore.operators.habits import SPAN, STAY_COLUMNS, dated_stays
+from habitscore.operators.habits import SPAN, dated_stays
 from habitscore.plans import streams, streams_sql, tree_models
 from habitscore.plans.common_sql import CHOSEN_VISITS, latest
 from habitscore.plans.defaults import GYM_LABELS, fresh_settings
 from habitscore.sources.tables import read_table
-from habitscore.streaming.checkins import CheckinIngest, ClientHabits, GymDensity, condense
+from habitscore.streaming.checkins import CheckinIngest, ClientHabits, GymDensity
+from habitscore.streaming.digests import digest
 from habitscore.streaming.job import read_stream
 from habitscore.streaming.scores import RunConfusion
 from habitscore.streaming.visits import LiveScores, RecentVisits, StepStatistics
@@ -93,8 +94,9 @@ def test_replayed_tree_scores_equal_the_batch_scores(spark, odd_dir):
 
 def test_a_busy_clients_state_grows_with_days_not_checkins(spark, odd_dir):
     stays = dated_stays(read_table(spark, odd_dir, "checkins")).where(f"client_id = {WALK_IN}").distinct()
-    state = condense(stays.selectExpr(*STAY_COLUMNS, "1L AS checkins"), SPAN).toPandas()
-    assert len(state) <= stays.select("day").distinct().count() + SPAN + 1 < stays.count() == state.checkins.sum()
+    (state,) = digest(stays, SPAN).collect()
+    assert (len(state.recent), len(state.days)) == (SPAN + 1, stays.select("day").distinct().count())
+    assert sum(state.days.values()) == stays.count()
 
 
 def test_a_stream_needs_all_declared_columns(spark, tmp_path):
