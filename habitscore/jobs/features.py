@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscore.functions.clock import local_time
-from habitscore.operators.checkins import unusable_checkins, visit_features
+from habitscore.operators.checkins import CHECKIN_COLUMNS, unusable_checkins, visit_features
 from habitscore.operators.habits import SPAN
+from habitscore.operators.joins import lookup_join
 from habitscore.operators.refresh import feature_changes
 from habitscore.session import concurrently
 from habitscore.sources.keyed import KeyedTable
@@ -18,8 +19,19 @@ def _last_received(log: DataFrame) -> str | None:
     return newest and newest.isoformat()
 
 
+def _unmerged(log: DataFrame, table: KeyedTable) -> DataFrame:
+    """The records that a table may lack. Those received exactly at its mark count, in case more of them came in."""
+    mark = table.notes().get("merged_through")
+    records = log.where(F.col("received_at") >= local_time(datetime.fromisoformat(mark))) if mark else log
+    return records.select(*CHECKIN_COLUMNS)
+
+
 class VisitFeatures:
-    """Two tables in one folder: ``visits``, in the schema that training reads, and the check-ins ``set_aside``."""
+    """Two tables in one folder: ``visits``, in the schema that training reads, and the check-ins ``set_aside``.
+
+    Each table commits its rows together with a mark of how far the log is merged, so a write that stops has not
+    happened and the next refresh makes up for it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -28,28 +40,25 @@ class VisitFeatures:
 
     def build(self, log: DataFrame, members: DataFrame, span: int = SPAN) -> None:
         """Replace both tables with what the whole log gives."""
-
-        def write_visits() -> None:
-            self.visits.replace(visit_features(log, members, span), merged_through=_last_received(log), span=span)
-
-        list(concurrently(self._spark, [write_visits, lambda: self.set_aside.replace(unusable_checkins(log, members))]))
+        mark = _last_received(log)
+        writes = [
+            lambda: self.visits.replace(visit_features(log, members, span), merged_through=mark, span=span),
+            lambda: self.set_aside.replace(unusable_checkins(log, members), merged_through=mark),
+        ]
+        concurrently(self._spark, writes)
 
     def refresh(self, log: DataFrame, members: DataFrame) -> DataFrame:
-        """Merge in what the log has received since the last write. Returns the rows that this changed.
+        """Merge in what the log has received since, and what was set aside for clients who are members by now.
 
-        The changes commit together with the mark of how far the log is merged, so a refresh that stops has not
-        happened. Records received exactly at the mark are merged again, in case more of them came in.
+        Returns the visit rows that this inserted or updated. Changes to a member's own attributes need a ``build``.
         """
-        stored, notes = self.visits.read(), self.visits.notes()
-        mark = notes["merged_through"]
-        arrived = log.where(F.col("received_at") >= local_time(datetime.fromisoformat(mark))) if mark else log
-        changes, newest, _ = concurrently(
-            self._spark,
-            [
-                lambda: feature_changes(stored, log, arrived, members, notes["span"]),
-                lambda: _last_received(arrived),
-                lambda: self.set_aside.upsert(unusable_checkins(arrived, members)),
-            ],
-        )
-        self.visits.upsert(changes, merged_through=newest or mark, span=notes["span"])
+        mark, stored, span = _last_received(log), self.visits.read(), self.visits.notes()["span"]
+        waiting = self.set_aside.read()
+        strangers = waiting.where("reason = 'unknown_member'").drop("reason")
+        enrolled = lookup_join(strangers, members.select("client_id"), ["client_id"], "checkin_id", "left_semi")
+        arrived = _unmerged(log, self.visits).unionByName(enrolled)
+        self.visits.upsert(feature_changes(stored, log, arrived, members, span), merged_through=mark, span=span)
+
+        candidates = _unmerged(log, self.set_aside).unionByName(waiting.drop("reason"))
+        self.set_aside.replace(unusable_checkins(candidates, members), merged_through=mark)
         return self.visits.last_written()

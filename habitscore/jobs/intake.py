@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.operators.exports import EXPORTED_COLUMNS, parse_exports
+from habitscore.operators.joins import lookup_join
 from habitscore.operators.splits import SIDES
 from habitscore.operators.validation import with_broken_rules
 from habitscore.sources.versions import replace_tables
@@ -12,17 +13,19 @@ from habitscore.sources.versions import replace_tables
 def load_exports(exports: DataFrame, folder: str) -> list[DataFrame]:
     """Write and return the exported lines that fit as typed ``visits``, and the ``quarantine`` of all others."""
     columns = {"visits": ["line_id", *EXPORTED_COLUMNS], "quarantine": [*exports.columns, "status"]}
-    return replace_tables(parse_exports(exports), folder, F.expr("if(status = 'ok', 'visits', 'quarantine')"), columns)
+    lines = parse_exports(exports).withColumn("table", F.expr("if(status = 'ok', 'visits', 'quarantine')"))
+    return replace_tables(lines, folder, columns)
 
 
 def quarantine_visits(visits: DataFrame, folder: str) -> list[DataFrame]:
     """Write and return the usable ``visits``, unchanged, and the ``quarantine`` with the rules that its rows break."""
     columns = {"visits": visits.columns, "quarantine": [*visits.columns, "broken_rules"]}
     table = F.expr("if(broken_rules IS NULL, 'visits', 'quarantine')")
-    return replace_tables(with_broken_rules(visits), folder, table, columns)
+    return replace_tables(with_broken_rules(visits).withColumn("table", table), folder, columns)
 
 
 def write_split(labelled: DataFrame, clients: DataFrame, folder: str) -> list[DataFrame]:
     """Write and return the ``train`` and ``test`` visits of a client split."""
-    sided = labelled.join(clients.select("client_id", "side"), "client_id")
-    return replace_tables(sided.withColumnRenamed("side", "table"), folder, F.col("table"), dict.fromkeys(SIDES, labelled.columns))
+    sides = clients.select("client_id", F.col("side").alias("table"))
+    sided = lookup_join(labelled, sides, ["client_id"], "visit_id")
+    return replace_tables(sided, folder, dict.fromkeys(SIDES, labelled.columns))

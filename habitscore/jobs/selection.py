@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ _LAYOUT_SCORES = """candidate int, cell string, units int, static_units int, dro
     test_macro_f1 double, is_best boolean"""
 
 
+class _Trial(NamedTuple):
+    network: Network
+    train_loss: float
+    test_examples: int
+    test_accuracy: float
+    test_macro_f1: float
+
+
 def _visits_and_split(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The labelled visits of the clients with enough of them, and those clients' sides."""
     histories = with_enough_history(client_histories(labelled_visits(settings.visits(spark))), settings.min_history)
@@ -66,20 +75,22 @@ def search_layouts(spark: SparkSession, settings: Settings, layouts: Sequence[La
     )
     held_out = test.select(F.col("category_id").alias("label"), "static", "steps")
 
-    def try_layout(shards: Shards, layout: Layout) -> tuple[Network, float, dict]:
+    def try_layout(shards: Shards, layout: Layout) -> _Trial:
         shortened = Shards(_shortened(shards.frame, layout.length), shards.sizes)
         state = run_epochs(shortened, Network.random(layout, settings.seed), settings)[-1][0]
         predicted = with_probabilities(_shortened(held_out, layout.length), state.network, ["label"])
-        return state.network, state.fit.loss, summary(predicted.withColumn("prediction", most_probable_class()))
+        metrics = summary(predicted.withColumn("prediction", most_probable_class()))
+        return _Trial(state.network, state.fit.loss, metrics["rows"], metrics["accuracy"], metrics["macro_f1"])
 
     with dealt(train, "visit_id", settings.seed, {0: size}) as shards, cached(held_out):
-        trials = list(concurrently(spark, [partial(try_layout, shards, layout) for layout in layouts], settings.parallel_fits))
-    best, _, _ = max(trials, key=lambda trial: trial[2]["macro_f1"])
-    settings.models(spark).save_starting_network(best)
+        attempts = [partial(try_layout, shards, layout) for layout in layouts]
+        trials = concurrently(spark, attempts, settings.parallel_fits)
+    best = max(trials, key=lambda trial: trial.test_macro_f1)
+    settings.models(spark).save_starting_network(best.network)
+    log.info("chose %s, with a test macro F1 of %.4f", best.network.layout, best.test_macro_f1)
     rows = [
-        (number, *astuple(network.layout), network.layout.size, size, loss, *scores, network is best)
-        for number, (network, loss, metrics) in enumerate(trials)
-        for scores in [(metrics["rows"], metrics["accuracy"], metrics["macro_f1"])]
+        (number, *astuple(network.layout), network.layout.size, size, *scores, network is best.network)
+        for number, (network, *scores) in enumerate(trials)
     ]
     return small_frame(spark, rows, _LAYOUT_SCORES)
 
@@ -107,6 +118,8 @@ def compare_kinds(spark: SparkSession, settings: Settings) -> Comparison:
     from_trees, from_network = concurrently(spark, [by_trees, by_network])
     predictions = materialize(from_trees.join(from_network, "visit_id", "left"), "comparison")
     tested = predictions.where("side = 'test'").withColumnRenamed("category_id", "label")
-    metrics = {kind: summary(tested.withColumnRenamed(f"{kind}_prediction", "prediction")) for kind in ("tree", "sequence")}
+    metrics = {
+        kind: summary(tested.withColumnRenamed(f"{kind}_prediction", "prediction")) for kind in ("tree", "sequence")
+    }
     log.info("compared on the test clients: %s", json.dumps(metrics))
     return Comparison(predictions, metrics)

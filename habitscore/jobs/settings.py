@@ -66,6 +66,7 @@ class Settings:
         pretrained: A folder with the tables ``saved_network`` and ``saved_scalers``. If it is given, the sequence
             modes load these instead of what the model folder holds.
         sequence_length: The steps per example in training; by default the starting network's.
+        learning_rate: Adam's step size. It is above the usual 0.001 because averaging the shards damps the noise.
     """
 
     data: str
@@ -98,7 +99,7 @@ class Settings:
     sequence_length: int | None = None
     epochs: int = 3
     batch_size: int = 32
-    learning_rate: float = 0.001
+    learning_rate: float = 0.003
 
     def __post_init__(self):
         for name, lowest in _LOWEST.items():

@@ -18,6 +18,7 @@ from habitscore.jobs.settings import Settings
 from habitscore.models.search import Candidate, Folds, best_candidate, search_grid
 from habitscore.models.trees import FAMILIES, Grid, TreeLearner, TreeModel, candidates, fitting_rows
 from habitscore.operators.extracts import labelled_visits, latest_visits, until
+from habitscore.operators.joins import lookup_join
 from habitscore.operators.lags import as_numbers, lagged_histories
 from habitscore.operators.metrics import summary
 from habitscore.operators.splits import client_folds, stratified_split, with_visit_folds
@@ -58,12 +59,13 @@ class Experiment:
 
     def __init__(self, labelled: DataFrame, settings: Settings, split: DataFrame | None = None):
         self._spark, self._settings = labelled.sparkSession, settings
+        # Long boosting runs cut their lineage with checkpoints, for which Spark ML needs the shared folder.
         shared_folder(self._spark)
         self._progress = settings.progress_dir or new_folder(self._spark, "tree-training")
         folder = VersionedFolder(self._spark, f"{self._progress}/tree_matrix")
         made_with = settings.fingerprint("cutoff", "first_lag", "lag_count", "test_share", "seed")
-        self._saved_matrix = folder.resume(made_with) or folder.save(self._build_matrix(labelled, split), settings=made_with)
-        self.matrix = folder.read(self._saved_matrix)
+        saved = folder.resume(made_with) or folder.save(self._build_matrix(labelled, split), settings=made_with)
+        self.matrix, self._matrix_version = folder.read(saved), saved.name
 
     def _build_matrix(self, labelled: DataFrame, split: DataFrame | None) -> DataFrame:
         settings = self._settings
@@ -98,10 +100,10 @@ class Experiment:
             folded = with_visit_folds(train, settings.folds)
         else:
             clients = client_folds(train, settings.folds, settings.seed)
-            folded = train.join(clients.select("client_id", "fold"), "client_id")
+            folded = lookup_join(train, clients.select("client_id", "fold"), ["client_id"], "visit_id")
         with self.fitting(folded, "fold") as rows:
             sizes = dict.fromkeys(range(settings.folds), 0) | dict(rows.groupBy("fold").count().collect())
-            yield Folds(rows, sizes, f"{settings.folds} by {settings.fold_unit} of {self._saved_matrix.name}")
+            yield Folds(rows, sizes, f"{settings.folds} by {settings.fold_unit} of {self._matrix_version}")
 
     def search(self, folds: Folds, family: str, max_candidates: int | None = None) -> list[Candidate]:
         """Cross-validate the family's grid, or ``max_candidates`` more of it, and return the finished candidates."""
@@ -161,7 +163,7 @@ def train_on(labelled: DataFrame, settings: Settings, split: DataFrame | None =
 
     if alternatives:
         with experiment.folds() as folds:
-            trained = list(concurrently(spark, [partial(search_and_refit, folds, family) for family in families]))
+            trained = concurrently(spark, [partial(search_and_refit, folds, family) for family in families])
     else:
         with experiment.fitting(experiment.side("train")) as rows:
             trained = [experiment.refit(rows, families[0], Candidate(0, first_params, attempt=1, fold_scores=[]))]

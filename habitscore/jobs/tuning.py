@@ -1,5 +1,6 @@
 """Adapting a trained sequence model to the recent visits at chosen gyms. The scalers always stay as they are."""
 
+import logging
 from dataclasses import replace
 from itertools import batched
 
@@ -15,11 +16,12 @@ from habitscore.models.output_layer import fit_output_layer
 from habitscore.models.shards import Shards, dealt
 from habitscore.models.training import TrainingState, descend, start, train_epoch
 from habitscore.operators.extracts import latest_visits
+from habitscore.operators.joins import lookup_join
 from habitscore.operators.sequences import client_examples, weighted_examples
 from habitscore.session import small_frame
 from habitscore.sources.workspace import materialize
 
-MAX_GYM_LABELS = 512
+log = logging.getLogger(__name__)
 
 # Every task of a job carries the weights of all models that train in it.
 _MODELS_PER_JOB = 32
@@ -52,6 +54,7 @@ def tune(spark: SparkSession, settings: Settings) -> DataFrame:
         before, *after = (states[0] for states in run_epochs(shards, model.network, settings))
     settings.models(spark).save_sequence_model(replace(model, network=after[-1].network))
     history = [Epoch(epoch, 1, shards.sizes[0], before.fit.loss, *state.fit) for epoch, state in enumerate(after, 1)]
+    log.info("finished %s", history[-1])
     return small_frame(spark, history, HISTORY)
 
 
@@ -80,20 +83,18 @@ def tune_per_gym_label(spark: SparkSession, settings: Settings) -> DataFrame:
     The copies train side by side in the same Spark jobs. A label with many clients gets many shards.
     """
     model = load_model(spark, settings)
-    labels = settings.table(spark, "gyms").where("gym_label IS NOT NULL").select("gym_id", "gym_label")
-    examples = _examples(settings.visits(spark).join(labels, "gym_id"), model, settings, ("gym_label", "client_id"))
-    sizes = dict(examples.groupBy("gym_label").count().take(MAX_GYM_LABELS + 1))
-    if len(sizes) > MAX_GYM_LABELS:
-        raise ValueError(f"cannot hold networks for more than {MAX_GYM_LABELS} gym labels")
-
-    networks, losses = {}, []
-    for names in batched(sorted(sizes), _MODELS_PER_JOB):
-        number = (F.array_position(F.lit(list(names)), F.col("gym_label")) - 1).cast("int")
+    gyms = settings.table(spark, "gyms").where("gym_label IS NOT NULL").select("gym_id", "gym_label")
+    visits = lookup_join(settings.visits(spark), gyms, ["gym_id"], "visit_id")
+    examples = _examples(visits, model, settings, ("gym_label", "client_id"))
+    sizes, losses = dict(examples.groupBy("gym_label").count().collect()), []
+
+    def tune_labels(labels: tuple[str, ...]) -> dict[str, Network]:
+        number = (F.array_position(F.lit(list(labels)), F.col("gym_label")) - 1).cast("int")
         numbered = examples.withColumn("model", number).where("model >= 0")
-        with dealt(numbered, "client_id", settings.seed, dict(enumerate(map(sizes.get, names)))) as shards:
+        with dealt(numbered, "client_id", settings.seed, dict(enumerate(map(sizes.get, labels)))) as shards:
             before, *_, after = run_epochs(shards, model.network, settings)
-        for position, name in enumerate(names):
-            networks[name] = after[position].network
-            losses.append((name, sizes[name], before[position].fit.loss, after[position].fit.loss))
-    settings.models(spark).save_gym_networks(model, networks)
+        losses.extend((label, sizes[label], before[at].fit.loss, after[at].fit.loss) for at, label in enumerate(labels))
+        return {label: after[at].network for at, label in enumerate(labels)}
+
+    settings.models(spark).save_gym_networks(model, map(tune_labels, batched(sorted(sizes), _MODELS_PER_JOB)))
     return small_frame(spark, losses, "gym_label string, examples long, start_loss double, end_loss double")

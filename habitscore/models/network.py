@@ -162,4 +162,5 @@ class Network:
 
         recurrent_parts = (d_kernel, d_recurrent_kernel, d_input_bias, d_recurrent_bias)
         dense_parts = (static.T @ d_dense, ones @ d_dense, features.T @ d_logits, ones @ d_logits)
-        return weighted_loss(log_probabilities, labels, weights), np.concatenate(recurrent_parts + dense_parts, axis=None)
+        gradient = np.concatenate(recurrent_parts + dense_parts, axis=None)
+        return weighted_loss(log_probabilities, labels, weights), gradient

@@ -65,7 +65,8 @@ def _losses(shards: Shards, layers: list[np.ndarray]) -> np.ndarray:
     def add_up(model: int, shard: int, blocks: Iterator[Block]) -> np.ndarray:
         sums = np.zeros(len(layers))
         for block in blocks:
-            sums += [weighted_loss(log_softmax(block["features"] @ layer), block["label"], block["weight"]) for layer in layers]
+            for position, layer in enumerate(layers):
+                sums[position] += weighted_loss(log_softmax(block["features"] @ layer), block["label"], block["weight"])
         return sums
 
     return shards.mean(add_up)

@@ -4,6 +4,7 @@ Spark ML's ``CrossValidator`` reports only means, offers no macro F1 and starts
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from habitscore.models.trees import Grid, Params, TreeLearner, candidates
 from habitscore.operators.metrics import evaluate
-from habitscore.session import concurrently
+from habitscore.session import results_in_order
 from habitscore.sources.versions import VersionedFolder
 
 
@@ -75,8 +76,8 @@ def search_grid(
 
     missing = planned[len(finished) :][:max_candidates]
     fits = [partial(folds.score, learner, params, fold) for params in missing for fold in folds.sizes]
-    scores = batched(concurrently(folds.rows.sparkSession, fits, parallel_fits), len(folds.sizes))
-    for params, fold_scores in zip(missing, scores, strict=True):
-        finished.append(Candidate(len(finished), params, attempt, list(fold_scores)))
-        progress.commit(settings=settings, finished=[asdict(candidate) for candidate in finished])
+    with closing(results_in_order(folds.rows.sparkSession, fits, parallel_fits)) as scores:
+        for params, fold_scores in zip(missing, batched(scores, len(folds.sizes)), strict=True):
+            finished.append(Candidate(len(finished), params, attempt, list(fold_scores)))
+            progress.commit(settings=settings, finished=[asdict(candidate) for candidate in finished])
     return finished

@@ -12,7 +12,7 @@
 Each of these is a versioned folder, so a stop while saving leaves the old content whole.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -60,7 +60,7 @@ class ModelStore:
 
         def write(path: str) -> None:
             saves = [partial(stage.save, f"{path}/stage-{number}") for number, stage in enumerate(model.stages)]
-            list(concurrently(self._spark, saves))
+            concurrently(self._spark, saves)
 
         notes = {"family": model.family, "lags": asdict(model.lags), "stages": len(model.stages), "report": report}
         return self._folder(f"trees/{model.family}").commit(write, **notes)
@@ -79,7 +79,7 @@ class ModelStore:
         family = saved.notes["family"]
         kind = GBTClassificationModel if FAMILIES[family].boosted else RandomForestClassificationModel
         loads = [partial(kind.load, f"{saved.path}/stage-{number}") for number in range(saved.notes["stages"])]
-        return TreeModel(family, Lags(**saved.notes["lags"]), list(concurrently(self._spark, loads)))
+        return TreeModel(family, Lags(**saved.notes["lags"]), concurrently(self._spark, loads))
 
     def save_scalers(self, scales: DataFrame) -> DataFrame:
         """Replace the saved scalers and return them as read back."""
@@ -97,12 +97,22 @@ class ModelStore:
         folder = self._folder("network" if gym_label is None else "gym_networks")
         saved = folder.require_latest()
         tensors = folder.read(saved)
-        return restore_model(tensors if gym_label is None else tensors.where(F.col("gym_label") == gym_label), saved.notes)
+        if gym_label is not None:
+            tensors = tensors.where(F.col("gym_label") == gym_label)
+        return restore_model(tensors, saved.notes)
 
-    def save_gym_networks(self, shared: SequenceModel, networks: Mapping[str, Network]) -> None:
-        """Save tuned copies of ``shared``. The label is a column, because labels may differ only in case or spaces."""
-        rows = [(label, *row) for label, network in networks.items() for row in tensor_rows(network)]
-        self._folder("gym_networks").save(small_frame(self._spark, rows, _GYM_NETWORKS), **model_notes(shared))
+    def save_gym_networks(self, shared: SequenceModel, groups: Iterable[Mapping[str, Network]]) -> None:
+        """Save tuned copies of ``shared``, a group of gym labels at a time, and commit them all together.
+
+        The label is a column and not a folder name, because labels may differ only in case or spaces.
+        """
+
+        def write(path: str) -> None:
+            for networks in groups:
+                rows = [(label, *row) for label, network in networks.items() for row in tensor_rows(network)]
+                small_frame(self._spark, rows, _GYM_NETWORKS).write.mode("append").parquet(path)
+
+        self._folder("gym_networks").commit(write, schema=_GYM_NETWORKS.jsonValue(), **model_notes(shared))
 
     def save_starting_network(self, network: Network) -> None:
         self._folder("starting_network").save(network_table(self._spark, network), layout=asdict(network.layout))

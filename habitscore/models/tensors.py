@@ -27,9 +27,9 @@ def read_network(table: DataFrame, layout: Layout) -> Network:
         raise SavedStateError(f"the network needs the tensors {list(shapes)}, not {[row.tensor for row in rows]}")
     tensors = {}
     for name, shape, weights in rows:
-        tensors[name] = np.array(weights or [], dtype=float)
-        if tuple(shape or ()) != shapes[name] or tensors[name].size != math.prod(shapes[name]):
-            raise SavedStateError(f"{name} must have the shape {shapes[name]}, not {shape} with {tensors[name].size} weights")
-        if not np.isfinite(tensors[name]).all():
+        tensors[name] = values = np.array(weights or [], dtype=float)
+        if tuple(shape or ()) != shapes[name] or values.size != math.prod(shapes[name]):
+            raise SavedStateError(f"{name} must have the shape {shapes[name]}, not {shape} with {values.size} weights")
+        if not np.isfinite(values).all():
             raise SavedStateError(f"{name} has weights that are not finite")
     return Network(layout, np.concatenate([tensors[name] for name in shapes]))

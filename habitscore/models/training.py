@@ -27,9 +27,9 @@ _GRADIENT_ROWS = 64
 class Recipe:
     """How an epoch is run."""
 
-    batch_size: int = 32
-    learning_rate: float = 0.001
-    seed: int = 0
+    batch_size: int
+    learning_rate: float
+    seed: int
 
 
 class Fit(NamedTuple):

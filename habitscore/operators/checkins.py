@@ -1,10 +1,14 @@
-"""From the raw door log to rows in the schema of ``visits``."""
+"""From the raw door log to rows in the schema of ``visits``.
+
+The log repeats records. They are removed before anything else shuffles, by an aggregation that also runs map-side.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.functions.clock import calendar_parts, hour_start
-from habitscore.operators.habits import SPAN, STAY_COLUMNS, checkin_histories, with_carried_counters, with_habits
+from habitscore.operators.habits import SPAN, checkin_histories, with_carried_counters, with_habits
+from habitscore.operators.joins import lookup_join
 from habitscore.operators.ordered import OrderedGroups
 from habitscore.schema import VISITS, bind
 
@@ -14,7 +18,7 @@ GYM_HOUR = ("gym_id", "hour_start")
 
 def checkin_status() -> Column:
     """``ok``, or the first reason why a check-in is unusable."""
-    return F.expr("CASE WHEN client_id IS NULL THEN 'no_client' WHEN entered_at IS NULL THEN 'no_time' ELSE 'ok' END")
+    return F.when(F.isnull("client_id"), "no_client").when(F.isnull("entered_at"), "no_time").otherwise("ok")
 
 
 def with_hour_start(checkins: DataFrame) -> DataFrame:
@@ -22,46 +26,38 @@ def with_hour_start(checkins: DataFrame) -> DataFrame:
 
 
 def enrich(log: DataFrame, members: DataFrame) -> DataFrame:
-    """The members' distinct check-ins, with the member's attributes and the calendar fields of the entry.
-
-    Both sides of the join are plain shuffles, which lets adaptive execution split the partition of a busy client.
-    """
-    entries = log.select("checkin_id", "client_id", "gym_id", "entered_at").distinct()
+    """The members' distinct check-ins, with the member's attributes and the calendar fields of the entry."""
+    entries = log.select("checkin_id", "client_id", "gym_id", "entered_at")
     attributes = members.select("client_id", "age_at_enrollment", "gender", "home_gym_id", "category_id")
-    joined = entries.join(attributes, "client_id").select(*entries.columns, *attributes.columns[1:])
+    joined = lookup_join(entries.distinct(), attributes, ["client_id"], "checkin_id", planned_on=entries)
     return joined.withColumns(calendar_parts("entered_at"))
 
 
 def with_gym_density(log: DataFrame) -> DataFrame:
     """The distinct rows of ``log``, with the number of entries to the same gym in the same clock hour."""
-    entries = with_hour_start(log.distinct())
-    hours = OrderedGroups.of(entries, GYM_HOUR, ["checkin_id"], planned_on=with_hour_start(log))
+    hours = OrderedGroups.of(with_hour_start(log.distinct()), GYM_HOUR, ["checkin_id"], planned_on=with_hour_start(log))
     density = F.expr("if(gym_id IS NULL OR hour_start IS NULL, null, gym_density)")
     return hours.with_counts(size="gym_density").rows().withColumn("gym_density", density)
 
 
 def as_visits(stays: DataFrame, log: DataFrame, members: DataFrame, span: int = SPAN) -> DataFrame:
     """Turn ``stays``, the distinct check-ins of ``log`` with a ``gym_density``, into the members' visit rows."""
+    histories = with_carried_counters(checkin_histories(log, span, stays))
     attributes = members.select("client_id", "age_at_enrollment", "gender", "category_id")
-    features = with_habits(with_carried_counters(checkin_histories(log, span, stays)), span).join(attributes).rows()
-    visits = features.withColumns(
-        {"visit_id": F.col("checkin_id"), "visit_date": F.col("entered_at"), **calendar_parts("entered_at")}
-    )
-    return bind(visits, VISITS, "visit features")
+    features = with_habits(histories, span).join(attributes).rows().withColumns(calendar_parts("entered_at"))
+    return bind(features.withColumnsRenamed({"checkin_id": "visit_id", "entered_at": "visit_date"}), VISITS, "features")
 
 
 def visit_features(log: DataFrame, members: DataFrame, span: int = SPAN) -> DataFrame:
     """One visit row per distinct dated check-in of a member. Everyone's check-ins count towards the density."""
-    return as_visits(with_gym_density(log.select(*STAY_COLUMNS, "gym_id").where("entered_at IS NOT NULL")), log, members, span)
+    dated = log.select(*CHECKIN_COLUMNS).where("entered_at IS NOT NULL")
+    return as_visits(with_gym_density(dated), log, members, span)
 
 
 def unusable_checkins(log: DataFrame, members: DataFrame) -> DataFrame:
     """The distinct check-ins that give no visit row, with the ``reason``."""
-    known = members.select("client_id", F.lit(True).alias("is_member"))
-    reason = F.coalesce(F.nullif(checkin_status(), F.lit("ok")), F.lit("unknown_member"))
-    return (
-        log.join(known, "client_id", "left")
-        .where("is_member IS NULL OR entered_at IS NULL")
-        .select(*CHECKIN_COLUMNS, reason.alias("reason"))
-        .distinct()
-    )
+    checkins = log.select(*CHECKIN_COLUMNS, checkin_status().alias("reason"))
+    complete, member_ids = checkins.where("reason = 'ok'"), members.select("client_id")
+    strangers = lookup_join(complete.distinct(), member_ids, ["client_id"], "checkin_id", "left_anti", complete)
+    incomplete = checkins.where("reason != 'ok'").distinct()
+    return incomplete.unionByName(strangers.withColumn("reason", F.lit("unknown_member")))

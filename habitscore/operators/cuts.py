@@ -59,7 +59,8 @@ class Cuts:
         # Making all fields nullable here, like those of the bounds, saves a cast at every level.
         rows = rows.withColumn("_searched", F.col("_searched").cast(rows.schema["_searched"].dataType.simpleString()))
         for level in self.levels:
-            rows = rows.withColumn(name, 2 * node + F.when(passes(F.col("_searched"), F.get(level, node)), 1).otherwise(0))
+            goes_right = F.when(passes(F.col("_searched"), F.get(level, node)), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * node + goes_right)
         return rows.drop("_searched")
 
 
@@ -74,7 +75,8 @@ def _tree_levels(bounds: list[str], key_type: T.DataType) -> list[Column]:
     """Sorted bounds as one array literal per level of a balanced search tree, the root first."""
     strides = (2**power for power in reversed(range(len(bounds).bit_length())))
     texts = (f"[{','.join(bounds[stride - 1 :: 2 * stride])}]" for stride in strides)
-    return [F.from_json(F.lit(text), T.ArrayType(_text_type(key_type))).cast(f"array<{key_type.simpleString()}>") for text in texts]
+    as_text, as_keys = T.ArrayType(_text_type(key_type)), f"array<{key_type.simpleString()}>"
+    return [F.from_json(F.lit(text), as_text).cast(as_keys) for text in texts]
 
 
 def plan_cuts(rows: DataFrame, key: Column, before: int, after: int) -> Cuts | None:

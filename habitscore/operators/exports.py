@@ -20,7 +20,7 @@ def _header_fits() -> str:
         AND (size(array_distinct(names)) = size(names) OR {mentions} = {count})"""
 
 
-def _judged(exports: DataFrame) -> DataFrame:
+def _with_status(exports: DataFrame) -> DataFrame:
     split = exports.selectExpr("*", "split(header_text, ',') AS names", "split(line_text, ',') AS fields")
     texts = split.selectExpr(
         "*", *(f"get(fields, int(array_position(names, '{name}')) - 1) AS `{name}`" for name in EXPORTED_COLUMNS)
@@ -46,6 +46,6 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         exports, tasks = exports.repartition(cores, "line_id"), cores
     # The coalesce moves nothing. It keeps checking and converting in separate generated methods, because the JVM
     # will not compile one method that is large enough for both.
-    lines = _judged(exports).coalesce(tasks)
+    lines = _with_status(exports).coalesce(tasks)
     texts = {name: F.expr(f"if(status = 'ok', null, {name})") for name in ("header_text", "line_text")}
     return nans_to_null(lines.withColumns({**typed_fields(_EXPORTED, "status = 'ok'"), **texts}))

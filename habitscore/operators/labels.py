@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from habitscore.functions.encoding import class_indicators, class_weight
 from habitscore.operators.extracts import VISIT_ORDER
+from habitscore.operators.joins import lookup_join
 from habitscore.operators.ordered import OrderedGroups
 from habitscore.sources.workspace import materialize
 
@@ -25,7 +26,7 @@ def with_label_codes(visits: DataFrame) -> DataFrame:
         numbered = labelled.withColumn("label_code", F.array_position(F.lit(listed), F.col("category_id")))
     else:
         ranked = OrderedGroups.of(materialize(labels, "labels"), [], ["category_id"]).with_counts(position="label_code")
-        numbered = labelled.join(ranked.rows(), "category_id")
+        numbered = lookup_join(labelled, ranked.rows(), ["category_id"], "visit_id")
     return numbered.withColumn("label_code", F.expr("int(label_code - 1)"))
 
 

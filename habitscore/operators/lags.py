@@ -47,8 +47,9 @@ def lagged_histories(visits: DataFrame, lags: Lags) -> OrderedGroups:
     """Add the lag columns to every visit of a known client. Lags count rows and never cross clients."""
     cleaned = visits.withColumns({source: without_nan(source) for source in LAG_SOURCES.values()})
     histories = client_histories(cleaned, before=max([0, *lags.offsets]), after=-min([0, *lags.offsets]))
-    window = histories.window
-    return histories.with_columns({name: F.lag(source, lag).over(window) for name, (source, lag) in lags.columns.items()})
+    return histories.with_columns(
+        {name: F.lag(source, lag).over(histories.window) for name, (source, lag) in lags.columns.items()}
+    )
 
 
 def as_numbers(lagged: DataFrame, lags: Lags, *, keep_negative_infinity: bool = False) -> DataFrame:

@@ -14,68 +14,72 @@ from habitscore.schema import CLASSES
 _SCORES = ("precision_score", "recall_score", "f1_score")
 
 
-def _cell(label: int, prediction: int) -> str:
-    return f"cell_{label}_{prediction}"
-
-
 def _share(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0d)"
 
 
+def _rows_where(condition: str) -> str:
+    """The number of rows in the confusion cells that meet a condition on ``cell``."""
+    return f"aggregate(confusion, 0L, (sum, cell) -> sum + if({condition}, cell.rows, 0))"
+
+
+def _class_mean(score: str, weight: str = "1", total: str = "size(classes)") -> str:
+    return _share(f"aggregate(classes, 0d, (sum, class) -> sum + class.{score} * {weight})", total)
+
+
 def _report_row(name: str, scores: Sequence[str], support: str) -> str:
     named = ", ".join(f"'{column}', {score}" for column, score in zip(_SCORES, scores, strict=True))
-    return f"named_struct('row_name', '{name}', {named}, 'support', {support})"
+    return f"named_struct('row_name', {name}, {named}, 'support', {support})"
 
 
-def _class_row(label: int) -> str:
-    hits = _cell(label, label)
-    labels = " + ".join(_cell(label, other) for other in CLASSES)
-    predictions = " + ".join(_cell(other, label) for other in CLASSES)
+def _class_rows() -> str:
+    """A report row for every class that occurs as a label or as a prediction."""
+    hits = _rows_where("cell.label = class AND cell.prediction = class")
+    labels, predictions = _rows_where("cell.label = class"), _rows_where("cell.prediction = class")
     scores = [_share(hits, predictions), _share(hits, labels), _share(f"2 * {hits}", f"{labels} + {predictions}")]
-    return f"if({labels} + {predictions} > 0, {_report_row(f'class {label}', scores, labels)}, null)"
-
-
-def _class_mean(score: str, weight: str, total: str) -> str:
-    return _share(f"aggregate(classes, 0d, (sum, class) -> sum + class.{score} * {weight})", total)
+    seen = f"filter(array{CLASSES}, class -> {labels} + {predictions} > 0)"
+    row = _report_row("'class ' || class", scores, labels)
+    return f"transform({seen}, class -> {row})"
 
 
 def evaluate(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with its ``rows``, ``accuracy``, ``macro_f1``, ``confusion`` cells and ``report`` rows.
 
-    The report has precision, recall, F1 and support for every class that occurs as a label or a prediction, then
-    the accuracy and the plain and support-weighted means. A share of nothing is 0.
+    The report has precision, recall, F1 and support per class, then the accuracy and the plain and support-weighted
+    means. A share of nothing is 0.
     """
-    cells = list(product(CLASSES, CLASSES))
-    counts = pairs.groupBy(*by).agg(
-        *(F.expr(f"count_if(label = {label} AND prediction = {guess}) AS {_cell(label, guess)}") for label, guess in cells)
-    )
-    total = " + ".join(_cell(*cell) for cell in cells)
-    confusion = (f"named_struct('label', {label}, 'prediction', {guess}, 'rows', {_cell(label, guess)})" for label, guess in cells)
-    per_class = counts.selectExpr(
-        *by,
-        f"{total} AS rows",
-        f"{_share(' + '.join(_cell(label, label) for label in CLASSES), total)} AS accuracy",
-        f"array({', '.join(confusion)}) AS confusion",
-        f"array_compact(array({', '.join(map(_class_row, CLASSES))})) AS classes",
+    cells = (
+        f"""named_struct('label', {label}, 'prediction', {prediction},
+            'rows', count_if(label = {label} AND prediction = {prediction}))"""
+        for label, prediction in product(CLASSES, CLASSES)
     )
     averages = (
-        _report_row("accuracy", ["accuracy"] * len(_SCORES), "rows"),
-        _report_row("macro avg", [_class_mean(score, "1", "size(classes)") for score in _SCORES], "rows"),
-        _report_row("weighted avg", [_class_mean(score, "class.support", "rows") for score in _SCORES], "rows"),
+        _report_row("'accuracy'", ["accuracy"] * len(_SCORES), "rows"),
+        _report_row("'macro avg'", [_class_mean(score) for score in _SCORES], "rows"),
+        _report_row("'weighted avg'", [_class_mean(score, "class.support", "rows") for score in _SCORES], "rows"),
     )
-    return per_class.selectExpr(
-        *by,
-        "rows",
-        "accuracy",
-        f"{_class_mean('f1_score', '1', 'size(classes)')} AS macro_f1",
-        "confusion",
-        f"concat(classes, array({', '.join(averages)})) AS report",
+    return (
+        pairs.groupBy(*by)
+        .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(cells)}) AS confusion"))
+        .selectExpr(
+            "*",
+            f"{_share(_rows_where('cell.label = cell.prediction'), 'rows')} AS accuracy",
+            f"{_class_rows()} AS classes",
+        )
+        .selectExpr(
+            *by,
+            "rows",
+            "accuracy",
+            f"{_class_mean('f1_score')} AS macro_f1",
+            "confusion",
+            f"concat(classes, array({', '.join(averages)})) AS report",
+        )
     )
 
 
 def confusion_cells(pairs: DataFrame) -> DataFrame:
     """The number of ``rows`` for every label and prediction, empty cells included."""
-    return evaluate(pairs).select(F.inline("confusion"))
+    return evaluate(pairs).select(F.inline_outer("confusion"))
 
 
 def report_rows(pairs: DataFrame) -> DataFrame:

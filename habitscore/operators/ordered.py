@@ -129,8 +129,8 @@ class OrderedGroups:
 
         ``summarize`` receives the rows of the cut groups, each once and tagged with the last piece that sees it, so
         the rows that lie before a piece are those with a lower tag. It returns at most one row per piece, which
-        bounds the broadcast by the number of cuts. Called after the rows have been shuffled, the summaries are
-        computed meanwhile and do not travel with them.
+        bounds the broadcast by the number of cuts. Call this after the first window function, so that the summaries
+        are computed while the rows shuffle and do not travel with them.
         """
         if not self.cuts:
             return self.with_columns(dict.fromkeys(names, F.lit(None)))
@@ -181,7 +181,8 @@ class OrderedGroups:
         in_piece = self.with_columns({name: total.over(so_far(self.window)) for name, total in totals.items()})
         in_group = {name: F.zeroifnull(name) + F.zeroifnull(carried[name]) for name in sums}
         in_group |= {name: F.least(name, carried[name]) for name in minima}
-        return in_piece.with_summaries(list(carried.values()), summarize).with_columns(in_group).without(*carried.values())
+        summaries = list(carried.values())
+        return in_piece.with_summaries(summaries, summarize).with_columns(in_group).without(*summaries)
 
     def without(self, *names: str) -> Self:
         return replace(self, frame=self.frame.drop(*names))

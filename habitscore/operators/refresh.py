@@ -1,10 +1,13 @@
 """What newly received check-ins change in a stored table of visit features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.operators.checkins import CHECKIN_COLUMNS, GYM_HOUR, as_visits, with_gym_density, with_hour_start
 from habitscore.operators.habits import SPAN
+from habitscore.operators.joins import fits_broadcast, lookup_join
 from habitscore.schema import DERIVED_FEATURES, VISITS
 from habitscore.session import concurrently
 from habitscore.sources.workspace import materialize
@@ -13,14 +16,22 @@ from habitscore.sources.workspace import materialize
 TOLERANCE = 1e-9
 
 
-def _sharing(log: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``log`` that share ``keys`` with an arrived check-in.
+def _sharing(log: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``log`` that share ``keys`` with an arrived check-in, found in one scan.
 
-    The keys are written out first. Spark then knows their size, broadcasts them if they are few, and otherwise
-    plans a join whose skewed partitions it can split.
+    The keys are written out first so that their size is known. If they are few, they filter the log as it is read.
     """
-    touched = materialize(arrived.select(keys).dropna().distinct(), "touched")
-    return log.join(touched, keys, "left_semi")
+    touched = materialize(arrived.select(*keys).dropna().distinct(), "touched-keys")
+    return materialize(lookup_join(log.distinct(), touched, keys, "checkin_id", "left_semi", log), "touched-checkins")
+
+
+def _packed(visits: DataFrame, name: str) -> DataFrame:
+    return visits.select("visit_id", F.struct(*VISITS.names).alias(name))
+
+
+def _moved(feature: str) -> str:
+    new, old = f"new.{feature}", f"old.{feature}"
+    return f"coalesce(abs({new} - {old}) > {TOLERANCE}, NOT {new} <=> {old})"
 
 
 def feature_changes(
@@ -28,31 +39,28 @@ def feature_changes(
 ) -> DataFrame:
     """The visit rows that differ from ``stored``, with a ``change_kind`` of ``inserted`` or ``updated``.
 
-    ``arrived`` is the part of ``log`` that is not merged yet. Habits are recomputed only for its clients and
-    densities only for its gym hours, so the rest of the log is scanned but never sorted.
+    ``arrived`` is the part of ``log`` that is not merged yet. Habits are recomputed only for its clients, and
+    densities only for its gym hours. If that is a small part, the rest of ``stored`` is not shuffled either.
     """
+    entries = with_hour_start(log.select("checkin_id", "gym_id", "entered_at"))
+    scans = [
+        lambda: _sharing(log.select(*CHECKIN_COLUMNS), arrived, ["client_id"]),
+        lambda: _sharing(entries, with_hour_start(arrived), GYM_HOUR),
+    ]
+    of_clients, in_hours = concurrently(log.sparkSession, scans)
+    habits = as_visits(of_clients.withColumn("gym_density", F.lit(None)), of_clients, members, span)
+    densities = with_gym_density(in_hours).selectExpr("checkin_id AS visit_id", "double(gym_density) AS new_density")
 
-    def new_habits() -> DataFrame:
-        of_clients = _sharing(log.select(*CHECKIN_COLUMNS), arrived, ["client_id"])
-        stays = of_clients.distinct().withColumn("gym_density", F.lit(None))
-        return as_visits(stays, of_clients, members, span).select("visit_id", F.struct(*VISITS.names).alias("new"))
-
-    def new_densities() -> DataFrame:
-        in_hours = _sharing(with_hour_start(log), with_hour_start(arrived), list(GYM_HOUR))
-        entries = with_gym_density(in_hours.select("checkin_id", "gym_id", "entered_at"))
-        return entries.selectExpr("checkin_id AS visit_id", "double(gym_density) AS new_density")
-
-    habits, densities = concurrently(log.sparkSession, [new_habits, new_densities])
-    old = stored.select("visit_id", F.struct(*VISITS.names).alias("old"))
-    merged = (
-        habits.join(densities, "visit_id", "full")
-        .join(old, "visit_id", "left")
+    touched = of_clients.select("checkin_id").union(in_hours.select("checkin_id")).toDF("visit_id")
+    if fits_broadcast(touched):
+        stored = stored.join(F.broadcast(touched), "visit_id", "left_semi")
+    density = F.coalesce("new_density", "old.gym_density")
+    return (
+        _packed(habits, "new")
+        .join(densities, "visit_id", "full")
+        .join(_packed(stored, "old"), "visit_id", "left")
         .where("new IS NOT NULL OR old IS NOT NULL")
-        .withColumn("new", F.coalesce("new", "old").withField("gym_density", F.coalesce("new_density", "old.gym_density")))
-    )
-    moved = " OR ".join(
-        f"coalesce(abs(new.{name} - old.{name}) > {TOLERANCE}, NOT new.{name} <=> old.{name})" for name in DERIVED_FEATURES
-    )
-    return merged.where(f"old IS NULL OR {moved}").selectExpr(
-        "new.*", "if(old IS NULL, 'inserted', 'updated') AS change_kind"
+        .withColumn("new", F.coalesce("new", "old").withField("gym_density", density))
+        .where(" OR ".join(["old IS NULL", *map(_moved, DERIVED_FEATURES)]))
+        .selectExpr("new.*", "if(old IS NULL, 'inserted', 'updated') AS change_kind")
     )

@@ -79,7 +79,7 @@ class Scalers:
 
     def columns(self, scaler: str, padding: float) -> dict[str, Column]:
         """The padded and standardized features of one vector, in slot order. The gender must be coded already."""
-        return {entry.feature: (padded(entry.feature, padding) - entry.mean) / entry.scale for entry in self._group(scaler)}
+        return {name: (padded(name, padding) - mean) / scale for name, _, _, mean, scale in self._group(scaler)}
 
     def vector(self, scaler: str, padding: float) -> Column:
         return F.array(*self.columns(scaler, padding).values())
@@ -122,7 +122,7 @@ def step_values() -> dict[str, Column]:
 def fit_scales(visits: DataFrame) -> DataFrame:
     """Fit both scalers in one pass. Missing step values are skipped; missing static values count as padding."""
     values = step_values() | {name: padded(name, STATIC_FIT_PADDING) for name in STATIC_FEATURES}
-    step_slot, static_slot = (F.array_position(F.lit(list(names)), F.col("feature")) for names in FEATURE_GROUPS.values())
+    step_slot, static_slot = (F.expr(f"array_position(array{names}, feature)") for names in FEATURE_GROUPS.values())
     return as_scales(feature_statistics(with_gender_code(visits), values)).select(
         "feature",
         F.when(step_slot > 0, "step").otherwise("static").alias("scaler"),

@@ -58,9 +58,8 @@ def top_clients(scores: DataFrame, members: DataFrame, probability: str, count:
 
 def transitions(history: DataFrame) -> DataFrame:
     """Per run and pair of classes, how many clients moved from their previous score, and by how much on average."""
-    histories = OrderedGroups.of(
-        valid_scores(history), ["client_id"], ["inference_date"], before=1, planned_on=history.where(has_probabilities())
-    )
+    scores, with_repeats = valid_scores(history), history.where(has_probabilities())
+    histories = OrderedGroups.of(scores, ["client_id"], ["inference_date"], before=1, planned_on=with_repeats)
     window = histories.window
     change = sum(F.abs(F.col(name) - F.lag(name).over(window)) for name in PROBABILITIES)
     pairs = histories.with_columns({"from_class": F.lag("prediction").over(window), "shift": change / 2}).rows()

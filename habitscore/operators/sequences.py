@@ -11,7 +11,13 @@ from habitscore.functions.encoding import class_indicators, class_weight, gender
 from habitscore.functions.missing import finite, nans_to_null
 from habitscore.operators.extracts import VISIT_ORDER, latest_visits, newest_first, until
 from habitscore.operators.ordered import OrderedGroups, so_far
-from habitscore.operators.scaling import SERVING_STEP_PADDING, STATIC_PADDING, TRAINING_STEP_PADDING, Scalers
+from habitscore.operators.scaling import (
+    SERVING_STEP_PADDING,
+    STATIC_PADDING,
+    TRAINING_STEP_PADDING,
+    Scalers,
+    step_values,
+)
 from habitscore.schema import STATIC_FEATURES, STEP_FEATURES
 
 
@@ -40,6 +46,13 @@ def visit_examples(histories: OrderedGroups, scalers: Scalers, length: int) -> D
     )
 
 
+def next_visits(histories: OrderedGroups) -> DataFrame:
+    """Per visit, the id and step features of the client's next visit; null if there is none or a value is missing."""
+    following = {"next_visit_id": F.col("visit_id"), **step_values()}
+    led = histories.with_columns({name: F.lead(value).over(histories.window) for name, value in following.items()})
+    return led.rows().select("visit_id", "client_id", *following)
+
+
 def client_examples(
     recent: DataFrame, scalers: Scalers, length: int, *, skip: int = 1, by: Sequence[str] = ("client_id",)
 ) -> DataFrame:
@@ -107,9 +120,9 @@ def recent_as_of(visits: DataFrame, run_times: Sequence[datetime], count: int) -
 
     window = Window.partitionBy("client_id").orderBy(*VISIT_ORDER)
     next_run = F.lead("run", default=len(run_times)).over(window)
-    stretch = F.when(next_run > F.col("run"), F.struct(F.col("run").alias("first_run"), (next_run - 1).alias("last_run")))
+    stretch = F.struct(F.col("run").alias("first_run"), (next_run - 1).alias("last_run"))
     return (
-        candidates.withColumn("stretch", stretch)
+        candidates.withColumn("stretch", F.when(next_run > F.col("run"), stretch))
         .withColumn("stretches", F.array(*(F.lead("stretch", gap).over(window) for gap in range(count))))
         .select(*visits.columns, F.inline("stretches"))
         .where("first_run IS NOT NULL")

@@ -91,5 +91,7 @@ def with_batches(visits: DataFrame, batch_size: int, seed: int = SEED) -> DataFr
     """Number the visits in client and time order, and add ``batch``, ``slot`` and the batch's shuffled ``turn``."""
     batches = (visits.count() + batch_size - 1) // batch_size
     numbered = OrderedGroups.of(visits, [], ["client_id", *VISIT_ORDER]).with_counts(position="place").rows()
-    batched = numbered.selectExpr("*", f"(place - 1) div {batch_size:d} AS batch", f"int((place - 1) % {batch_size:d}) AS slot")
+    batched = numbered.withColumns(
+        {"batch": F.expr(f"(place - 1) div {batch_size:d}"), "slot": F.expr(f"int((place - 1) % {batch_size:d})")}
+    )
     return with_permutation(batched.drop("place"), "batch", "turn", batches, seed)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.functions.encoding import GENDER_CODES
+from habitscore.operators.joins import lookup_join
 from habitscore.schema import BASE_FEATURES, CLASSES
 
 _NUMBERS = [f"double(`{name}`)" for name in BASE_FEATURES if name != "gender"]
 
-# When a visit breaks each of the rules that can be judged from its own row.
+# When a visit breaks each of the rules that can be decided from its own row.
 ROW_RULES = {
     "no_client": "client_id IS NULL",
     "no_date": "visit_date IS NULL",
@@ -22,13 +23,13 @@ QUARANTINE_RULES = ("no_client", "no_date", "bad_label")
 
 
 def _count_failures(rows: DataFrame, failed: dict[str, str]) -> DataFrame:
-    results = (f"named_struct('rule', '{rule}', 'failed', {count}, 'checked', count(*))" for rule, count in failed.items())
+    results = (f"struct('{rule}' AS rule, {count} AS failed, count(*) AS checked)" for rule, count in failed.items())
     return rows.agg(F.expr(f"array({', '.join(results)}) AS rules")).select(F.inline("rules"))
 
 
 def rule_failures(visits: DataFrame, gyms: DataFrame) -> DataFrame:
     """One row per rule, with how many visits ``failed`` it and how many were ``checked``."""
-    with_gyms = visits.join(gyms.select("gym_id", F.lit(True).alias("gym_is_known")), "gym_id", "left")
+    with_gyms = lookup_join(visits, gyms.selectExpr("gym_id", "true AS gym_is_known"), ["gym_id"], "visit_id", "left")
     conditions = {**ROW_RULES, "unknown_gym": "gym_is_known IS NULL"}
     by_row = _count_failures(with_gyms, {rule: f"count_if({condition})" for rule, condition in conditions.items()})
 

@@ -42,7 +42,8 @@ TUNING_VISITS = f"{CHOSEN_VISITS} AND visit_date <= TIMESTAMP '2024-01-28'"
 
 VALID_SCORES = """
     SELECT DISTINCT *,
-        CASE WHEN proba_0 >= proba_1 AND proba_0 >= proba_2 THEN 0 WHEN proba_1 >= proba_2 THEN 1 ELSE 2 END AS prediction
+        CASE WHEN proba_0 >= proba_1 AND proba_0 >= proba_2 THEN 0
+            WHEN proba_1 >= proba_2 THEN 1 ELSE 2 END AS prediction
     FROM client_scores
     WHERE proba_0 BETWEEN 0 AND 1 AND proba_1 BETWEEN 0 AND 1 AND proba_2 BETWEEN 0 AND 1
       AND NOT isnan(proba_0 + proba_1 + proba_2)"""

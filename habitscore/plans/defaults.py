@@ -57,8 +57,13 @@ def recent_visits(spark: SparkSession, data_dir: str, count: int, cutoff: dateti
 def fresh_settings(spark: SparkSession, data_dir: str, **values: Any) -> Settings:
     """Settings whose models, progress and score history all go to a new folder."""
     folder = new_folder(spark, "run")
-    places = {"model_dir": f"{folder}/models", "progress_dir": f"{folder}/progress", "scores": f"{folder}/client_scores"}
-    return Settings(data=data_dir, **places, **{"gym_labels": GYM_LABELS, "run_time": RUN_TIME, **values})
+    return Settings(
+        data=data_dir,
+        model_dir=f"{folder}/models",
+        progress_dir=f"{folder}/progress",
+        scores=f"{folder}/client_scores",
+        **{"gym_labels": GYM_LABELS, "run_time": RUN_TIME, **values},
+    )
 
 
 def forest_settings(spark: SparkSession, data_dir: str, grid: dict = SINGLE_FOREST, **values: Any) -> Settings:

@@ -35,6 +35,10 @@ def habits(log: str = "checkins") -> str:
         WINDOW moving AS (PARTITION BY client_id ORDER BY entered_at, checkin_id ROWS 3 PRECEDING)"""
 
 
+def _per_checkin(columns: str) -> str:
+    return f"SELECT checkin_id, client_id, {columns} FROM ({habits()})"
+
+
 def _densities(log: str) -> str:
     return f"""
         SELECT *, CASE WHEN gym_id IS NOT NULL AND hour_start IS NOT NULL
@@ -54,11 +58,11 @@ ENRICHED_CHECKINS = f"""
         {_CALENDAR}
     FROM checkins JOIN members USING (client_id)"""
 
-SKIPPED_DAYS = f"SELECT checkin_id, client_id, skipped_days, mov_avg_skipped_days FROM ({habits()})"
-TRAINING_MINUTES = f"SELECT checkin_id, client_id, minutes, mov_avg_training_period_minute FROM ({habits()})"
-TIMES_PER_WEEK = f"SELECT checkin_id, client_id, week_start, week_visits, mov_avg_training_times_per_week FROM ({habits()})"
-WEEK_DISCIPLINE = f"SELECT checkin_id, client_id, week_days, mov_avg_client_week_discipline FROM ({habits()})"
-ATTENDANCE_RATIO = f"SELECT checkin_id, client_id, active_days, elapsed_days, attendance_ratio FROM ({habits()})"
+SKIPPED_DAYS = _per_checkin("skipped_days, mov_avg_skipped_days")
+TRAINING_MINUTES = _per_checkin("minutes, mov_avg_training_period_minute")
+TIMES_PER_WEEK = _per_checkin("week_start, week_visits, mov_avg_training_times_per_week")
+WEEK_DISCIPLINE = _per_checkin("week_days, mov_avg_client_week_discipline")
+ATTENDANCE_RATIO = _per_checkin("active_days, elapsed_days, attendance_ratio")
 CHECKIN_DENSITY = _densities("checkins")
 VISIT_FEATURES = _visit_features("checkins")
 

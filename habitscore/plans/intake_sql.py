@@ -21,10 +21,12 @@ _RULES = {
     "infinite_feature": each("isinf({0}::DOUBLE)", _NUMBERS, " OR "),
     "repeated_visit": """EXISTS (
         SELECT 1 FROM visits earlier
-        WHERE earlier.client_id = v.client_id AND earlier.visit_date = v.visit_date AND earlier.visit_id < v.visit_id)""",
+        WHERE earlier.client_id = v.client_id AND earlier.visit_date = v.visit_date
+          AND earlier.visit_id < v.visit_id)""",
 }
 RULE_FAILURES = " UNION ALL ".join(
-    f"SELECT '{rule}' AS rule, count(*) AS failed, (SELECT count(*) FROM visits) AS checked FROM visits v WHERE {broken}"
+    f"""SELECT '{rule}' AS rule, count(*) AS failed, (SELECT count(*) FROM visits) AS checked
+        FROM visits v WHERE {broken}"""
     for rule, broken in _RULES.items()
 )
 
@@ -51,12 +53,13 @@ _VALUES = ", ".join(
 )
 PARSED_EXPORTS = f"""
     WITH split AS (
-        SELECT line_id, string_split(header_text, ',') AS names, string_split(line_text, ',') AS fields FROM visit_exports
+        SELECT line_id, string_split(header_text, ',') AS names, string_split(line_text, ',') AS fields
+        FROM visit_exports
     ), raw AS (
         SELECT *, {each("nullif(fields[list_position(names, '{0}')], '') AS raw_{0}", _TYPES)} FROM split
     ), typed AS (
         SELECT *, {_VALUES} FROM raw
-    ), judged AS (
+    ), checked AS (
         SELECT * {_WITHOUT_NAN}, CASE
             WHEN {each("len([name FOR name IN names IF name = '{0}']) != 1", _TYPES, " OR ")} THEN 'bad_header'
             WHEN fields IS NULL OR len(fields) != len(names) THEN 'bad_width'
@@ -65,4 +68,4 @@ PARSED_EXPORTS = f"""
             ELSE 'ok' END AS status
         FROM typed
     )
-    SELECT line_id, status, {each("CASE WHEN status = 'ok' THEN {0} END AS {0}", _TYPES)} FROM judged"""
+    SELECT line_id, status, {each("CASE WHEN status = 'ok' THEN {0} END AS {0}", _TYPES)} FROM checked"""

@@ -7,4 +7,5 @@ MONTHLY_DRIFT = f"""
         count(value) AS observed, count(*) - count(value) AS missing,
         (avg(value) - any_value(mean)) / any_value(scale) AS mean_shift,
         CASE WHEN min(value) = max(value) THEN 0 ELSE stddev_pop(value) / any_value(scale) END AS spread_ratio
-    FROM ({STEP_VALUES}) JOIN saved_scalers USING (feature) WHERE visit_date IS NOT NULL GROUP BY month_start, feature"""
+    FROM ({STEP_VALUES}) JOIN saved_scalers USING (feature)
+    WHERE visit_date IS NOT NULL GROUP BY month_start, feature"""

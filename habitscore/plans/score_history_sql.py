@@ -6,7 +6,8 @@ _PROBABILITIES = ("proba_0", "proba_1", "proba_2")
 _SCORES = ("precision_score", "recall_score", "f1_score")
 
 _CURRENT = f"""
-    SELECT * FROM ({VALID_SCORES}) QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY inference_date DESC) = 1"""
+    SELECT * FROM ({VALID_SCORES})
+    QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY inference_date DESC) = 1"""
 
 
 def _class_tallies(scores: str, group: str) -> str:

@@ -8,7 +8,14 @@ from habitscore.jobs.sequence import pretrained_scalers
 from habitscore.operators.extracts import client_histories, with_enough_history
 from habitscore.operators.ordered import OrderedGroups
 from habitscore.operators.scaling import Scalers, fit_scales, standardize
-from habitscore.operators.sequences import client_examples, first_known, step_rows, visit_examples, weighted_examples
+from habitscore.operators.sequences import (
+    client_examples,
+    first_known,
+    next_visits,
+    step_rows,
+    visit_examples,
+    weighted_examples,
+)
 from habitscore.plans.defaults import (
     MIN_HISTORY,
     SEQUENCE_LENGTH,
@@ -28,7 +35,8 @@ def _fit_and_save(spark: SparkSession, data_dir: str, histories: OrderedGroups)
 
 def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the step and static scalers on the training visits, save them, and return them as read back."""
-    return _fit_and_save(spark, data_dir, with_enough_history(client_histories(training_visits(spark, data_dir)), MIN_HISTORY))
+    histories = with_enough_history(client_histories(training_visits(spark, data_dir)), MIN_HISTORY)
+    return _fit_and_save(spark, data_dir, histories)
 
 
 def standardize_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +48,8 @@ def standardize_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Per visit and step, the padded but unscaled features of that visit and the client's next ones."""
     unscaled = Scalers.identity()
-    examples = visit_examples(client_histories(read_table(spark, data_dir, "visits"), after=length - 1), unscaled, length)
+    histories = client_histories(read_table(spark, data_dir, "visits"), after=length - 1)
+    examples = visit_examples(histories, unscaled, length)
     source = F.expr("step_visit_ids[step] AS source_visit_id")
     return step_rows(examples, unscaled).select("visit_id", "step", "client_id", source, "category_id", *STEP_FEATURES)
 
@@ -54,6 +63,11 @@ def training_examples(spark: SparkSession, data_dir: str, length: int = SEQUENCE
     return rows.select("visit_id", "step", "client_id", *STEP_FEATURES, *STATIC_FEATURES, *indicators)
 
 
+def next_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit, the step features of the client's next visit: the shift that serving sequences start with."""
+    return next_visits(client_histories(read_table(spark, data_dir, "visits"), after=1))
+
+
 def first_known_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, the earliest known value of every static feature and of the label."""
     return first_known(read_table(spark, data_dir, "visits"))
@@ -62,7 +76,7 @@ def first_known_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_sequences(
     spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH, visit_count: int = SEQUENCE_VISITS
 ) -> DataFrame:
-    """Per client of the chosen gyms and step, the unscaled features that scoring uses, gaps filled from later visits."""
+    """Per client of the chosen gyms and step, the unscaled features that scoring uses. Later visits fill gaps."""
     unscaled = Scalers.identity()
     examples = client_examples(recent_visits(spark, data_dir, visit_count), unscaled, length)
     return step_rows(examples, unscaled).select("client_id", "step", *STEP_FEATURES)

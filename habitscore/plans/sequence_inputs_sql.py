@@ -66,13 +66,20 @@ STANDARDIZED_VISITS = f"""
     )"""
 
 TRAINING_SEQUENCES = f"""
-    SELECT visit_id, step, client_id, source_visit_id, category_id, {", ".join(STEP)} FROM ({visit_steps("FROM visits")})"""
+    SELECT visit_id, step, client_id, source_visit_id, category_id, {", ".join(STEP)}
+    FROM ({visit_steps("FROM visits")})"""
 
 TRAINING_EXAMPLES = f"""
     WITH fitted AS ({FITTED_SCALERS})
-    SELECT visit_id, step, client_id, {scaled("fitted")}, {each("(category_id = {0})::INTEGER AS is_class_{0}", range(3))}
+    SELECT visit_id, step, client_id, {scaled("fitted")},
+        {each("(category_id = {0})::INTEGER AS is_class_{0}", range(3))}
     FROM ({visit_steps(LONG_HISTORIES)})"""
 
+NEXT_VISITS = f"""
+    SELECT visit_id, client_id, lead(visit_id) OVER history AS next_visit_id,
+        {each(f"lead({FINITE}) OVER history AS {{0}}", STEP)}
+    FROM visits WHERE client_id IS NOT NULL WINDOW history AS ({HISTORY_ORDER})"""
+
 _FIRST_KNOWN = f"first({{0}} ORDER BY visit_date NULLS LAST, visit_id) FILTER ({NOT_NAN} IS NOT NULL) AS {{0}}"
 FIRST_KNOWN_ATTRIBUTES = f"""
     SELECT client_id, {each(_FIRST_KNOWN, (*STATIC, "category_id"))}

@@ -41,19 +41,22 @@ def stream_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each client's latest eight visits ready for scoring."""
-    stored = replay(spark, RecentVisits(spark, new_folder(spark, "recent"), TREE_VISITS), data_dir, "visits", DELIVERIES)
+    job = RecentVisits(spark, new_folder(spark, "recent"), TREE_VISITS)
+    stored = replay(spark, job, data_dir, "visits", DELIVERIES)
     return stored.select("client_id", "row_number", "visit_id", "visit_date")
 
 
 def _live_scores(spark: SparkSession, data_dir: str, model: SequenceModel | TreeModel, count: int) -> DataFrame:
-    job = LiveScores(spark, new_folder(spark, "live-scores"), model, read_table(spark, data_dir, "gyms"), GYM_LABELS, count)
+    gyms = read_table(spark, data_dir, "gyms")
+    job = LiveScores(spark, new_folder(spark, "live-scores"), model, gyms, GYM_LABELS, count)
     return replay(spark, job, data_dir, "visits", DELIVERIES)
 
 
 def stream_sequence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a client again with the saved network whenever a visit of theirs arrives."""
     model = load_model(spark, fresh_settings(spark, data_dir, pretrained=data_dir))
-    return _live_scores(spark, data_dir, model, SEQUENCE_VISITS).select("client_id", "visits", "last_visit", *PROBABILITIES)
+    scores = _live_scores(spark, data_dir, model, SEQUENCE_VISITS)
+    return scores.select("client_id", "visits", "last_visit", *PROBABILITIES)
 
 
 def stream_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:

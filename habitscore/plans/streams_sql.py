@@ -14,8 +14,10 @@ HOURLY_DENSITY = """
     FROM checkins WHERE gym_id IS NOT NULL AND entered_at IS NOT NULL GROUP BY ALL"""
 
 CURRENT_HABITS = f"""
-    SELECT client_id, count(*) OVER (PARTITION BY client_id) AS checkins, checkin_id, entered_at, {", ".join(HABIT_COLUMNS)}
-    FROM ({habits()}) QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY entered_at DESC, checkin_id DESC) = 1"""
+    SELECT client_id, count(*) OVER (PARTITION BY client_id) AS checkins, checkin_id, entered_at,
+        {", ".join(HABIT_COLUMNS)}
+    FROM ({habits()})
+    QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY entered_at DESC, checkin_id DESC) = 1"""
 
 RECENT_VISITS = f"""
     SELECT client_id, row_number, visit_id, visit_date

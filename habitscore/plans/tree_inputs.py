@@ -27,7 +27,8 @@ def tree_feature_matrix(spark: SparkSession, data_dir: str, lags: Lags = _LAGS)
 def client_snapshots(spark: SparkSession, data_dir: str, lags: Lags = _LAGS) -> DataFrame:
     """Per client of the chosen gyms, the feature rows of the first and the latest of their recent visits."""
     anchored = snapshots(recent_visits(spark, data_dir, TREE_VISITS), lags, ANCHORS)
-    return as_numbers(anchored, lags, keep_negative_infinity=True).select("client_id", "anchor", "visit_id", *lags.features)
+    matrix = as_numbers(anchored, lags, keep_negative_infinity=True)
+    return matrix.select("client_id", "anchor", "visit_id", *lags.features)
 
 
 def label_targets(spark: SparkSession, data_dir: str, class_weights: str = CLASS_WEIGHTS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from habitscore.jobs import trees
 from habitscore.jobs.modes import run
 from habitscore.models.search import Candidate, Folds, best_candidate
+from habitscore.operators.metrics import report_rows
 from habitscore.plans.defaults import (
     BACKTEST_CUTOFFS,
     HORIZON,
@@ -24,7 +25,12 @@ from habitscore.plans.defaults import (
 from habitscore.session import small_frame
 
 _FOREST = "random_forest"
-_SEARCH_GRID = {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "impurity": ("gini", "entropy"), "maxDepth": (4, 8)}
+_SEARCH_GRID = {
+    "numTrees": (20,),
+    "featureSubsetStrategy": ("sqrt",),
+    "impurity": ("gini", "entropy"),
+    "maxDepth": (4, 8),
+}
 
 _FAMILY_SCORES = """family string, train_order int, train_clients long, test_clients long, best_params string,
     cv_macro_f1 double, test_accuracy double, test_macro_f1 double, is_best boolean"""
@@ -73,6 +79,13 @@ def train_tree_families(spark: SparkSession, data_dir: str, families: Sequence[s
     return small_frame(spark, rows, _FAMILY_SCORES)
 
 
+def tree_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a forest, load it again, and report its precision, recall and F1 on the held-out clients."""
+    settings = forest_settings(spark, data_dir)
+    held_out = run(spark, "tree", "train", settings).experiment.side("test")
+    return report_rows(settings.models(spark).load_trees().predict(held_out).withColumnRenamed("category_id", "label"))
+
+
 def score_clients_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest, load it again to score the chosen gyms' clients, and append their scores to the history."""
     settings = forest_settings(spark, data_dir)
@@ -103,7 +116,8 @@ def _fold_scores(spark: SparkSession, folds: Folds, finished: list[Candidate]) -
 
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate four small forests on all training visits. One row per candidate and fold, the best marked."""
-    experiment = trees.Experiment(training_visits(spark, data_dir), forest_settings(spark, data_dir, _SEARCH_GRID, test_share=0))
+    settings = forest_settings(spark, data_dir, _SEARCH_GRID, test_share=0)
+    experiment = trees.Experiment(training_visits(spark, data_dir), settings)
     with experiment.folds() as folds:
         return _fold_scores(spark, folds, experiment.search(folds, _FOREST)).drop("attempt")
 

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+Action = Callable[[], Any]
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which hides skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -57,8 +60,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]], limit: int | None = None) -> Iterator[Any]:
-    """Run Spark actions side by side, at most ``limit`` at once, and yield their results in order.
+def results_in_order(spark: SparkSession, actions: Sequence[Action], limit: int | None = None) -> Iterator[Any]:
+    """Run Spark actions side by side, at most ``limit`` at once, and yield each result as soon as it is next.
 
     The actions keep the caller's job group and scheduler pool. After a failure, those still waiting are dropped.
     """
@@ -68,3 +71,8 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]], limi
             yield future.result()
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, actions: Sequence[Action], limit: int | None = None) -> list[Any]:
+    """Run Spark actions side by side and wait for all their results."""
+    return list(results_in_order(spark, actions, limit))

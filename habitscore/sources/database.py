@@ -60,7 +60,8 @@ class Database:
         stored = {column.lower(): column for column in rows.columns}
         key = stored.get(_RANGE_KEYS.get(name))
         if key is not None:
-            low, high = self._reader().load(query=f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}').first()
+            key_range = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}'
+            low, high = self._reader().load(query=key_range).first()
             if low is not None:
                 rows = self._reader().load(dbtable=table, partitionColumn=key, lowerBound=low, upperBound=high)
         return bind(rows.toDF(*stored), TABLES[name], table)

@@ -41,7 +41,8 @@ class KeyedTable:
 
     def _newest(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         """Each key's rows from the last of ``versions`` that has the key."""
-        layers = (self._folder.read(version).withColumn("_layer", F.lit(layer)) for layer, version in enumerate(versions))
+        tables = map(self._folder.read, versions)
+        layers = (table.withColumn("_layer", F.lit(layer)) for layer, table in enumerate(tables))
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
         if only is not None:
             rows = rows.join(only.select(self.keys), self.keys)

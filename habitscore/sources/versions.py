@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,12 +109,12 @@ class VersionedFolder:
         return version
 
 
-def replace_tables(rows: DataFrame, path: str, table: Column, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
+def replace_tables(rows: DataFrame, path: str, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
     """Sort rows into several tables in one pass, replace them all at once, and return them as read back.
 
-    ``table`` names each row's table, which is the subfolder ``table=<name>`` of the new version. ``columns`` lists
-    the tables and the columns that belong to each.
+    The column ``table`` names each row's table, which is the subfolder ``table=<name>`` of the new version.
+    ``columns`` lists the tables and the columns that belong to each.
     """
-    folder, tagged = VersionedFolder(rows.sparkSession, path), rows.withColumn("table", table)
-    saved = folder.commit(tagged.write.partitionBy("table").parquet, schema=tagged.schema.jsonValue())
+    folder = VersionedFolder(rows.sparkSession, path)
+    saved = folder.commit(rows.write.partitionBy("table").parquet, schema=rows.schema.jsonValue())
     return [folder.read(saved).where(F.col("table") == name).select(*names) for name, names in columns.items()]

@@ -42,6 +42,10 @@ def merge(arrived: DataFrame, known: DataFrame, span: int) -> DataFrame:
     )
 
 
+def _total(days: str) -> str:
+    return f"aggregate(map_values({days}), 0L, (sum, count) -> sum + count)"
+
+
 def with_current_habits(digests: DataFrame, span: int) -> DataFrame:
     """Add the client's number of ``checkins``, and their newest check-in with its habit features.
 
@@ -55,15 +59,16 @@ def with_current_habits(digests: DataFrame, span: int) -> DataFrame:
             "client_id",
             "recent",
             "days",
-            "aggregate(map_values(days), 0L, (sum, count) -> sum + count) AS checkins",
+            f"{_total('days')} AS checkins",
             "null AS carried_day",
             "carried_week_start",
-            "aggregate(map_values(since_monday), 0L, (sum, count) -> sum + count) - size(recent) AS carried_week_visits",
+            f"{_total('since_monday')} - size(recent) AS carried_week_visits",
             "size(map_filter(since_monday, (date, count) -> date < oldest_day)) AS carried_week_days",
             "size(days) - size(map_filter(since_monday, (date, count) -> date >= oldest_day)) AS carried_active_days",
             "array_min(map_keys(days)) AS carried_first_day",
         )
     )
-    histories = OrderedGroups.bounded(dated_stays(started.select("*", F.inline("recent"))), ["client_id"], CHECKIN_ORDER)
+    stays = dated_stays(started.select("*", F.inline("recent")))
+    histories = OrderedGroups.bounded(stays, ["client_id"], CHECKIN_ORDER)
     newest = with_habits(histories, span).rows().where("checkin_id = recent[0].checkin_id")
     return newest.select("client_id", "checkins", "checkin_id", "entered_at", *HABIT_FEATURES, "recent", "days")

@@ -21,7 +21,8 @@ class RunConfusion(StreamJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", _CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_member_labels(valid_scores(stream), self._members).groupBy(*_CELL).agg(F.count("*").alias("clients"))
+        labelled = with_member_labels(valid_scores(stream), self._members)
+        return labelled.groupBy(*_CELL).agg(F.count("*").alias("clients"))
 
     def store(self, rows: DataFrame, delivery: int) -> None:
         if lacks(self.counts, delivery):

@@ -69,7 +69,9 @@ class LiveScores(RecentVisits):
         super().store(rows, delivery)
         if lacks(self.scores, delivery):
             touched = self.recent.last_written()
-            newest = touched.where("row_number = 1").selectExpr("client_id", "visits", "visit_id", "visit_date AS last_visit")
+            newest = touched.where("row_number = 1").select(
+                "client_id", "visits", "visit_id", F.col("visit_date").alias("last_visit")
+            )
             probabilities = self._model.score_clients(touched).select("client_id", *PROBABILITIES)
             self.scores.upsert(newest.join(probabilities, "client_id"), delivery=delivery)
 

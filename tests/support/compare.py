@@ -10,8 +10,8 @@ from habitscore.schema import TABLES
 def sql(folder, query):
     """The result of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT {', '.join(TABLES[name].names)} FROM '{folder}/{name}.parquet'")
+        for name, schema in TABLES.items():
+            database.execute(f"CREATE VIEW {name} AS SELECT {', '.join(schema.names)} FROM '{folder}/{name}.parquet'")
         return pa.table(database.sql(query))
 
 
@@ -22,7 +22,7 @@ def _is_float(field):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both hold the same columns, types and rows, in any row order. Null and NaN are told apart."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=_is_float)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -43,11 +43,8 @@ def mean_recall(labels, predictions):
 
 def macro_f1(labels, predictions):
     labels, predictions = np.asarray(labels), np.asarray(predictions)
-    scores = [
-        2 * ((labels == label) & (predictions == label)).sum() / ((labels == label).sum() + (predictions == label).sum())
-        for label in {*labels, *predictions}
-    ]
-    return np.mean(scores)
+    classes = [(labels == label, predictions == label) for label in {*labels, *predictions}]
+    return np.mean([2 * (true & predicted).sum() / (true.sum() + predicted.sum()) for true, predicted in classes])
 
 
 def final_plan(frame):

@@ -30,7 +30,13 @@ MOMENTS = (
     datetime(2023, 12, 31, 23, 59, 59, 999999),
     datetime(1969, 12, 31, 23, 30),
 )
-RUNS = (datetime(2023, 2, 10, 2, 30), datetime(2023, 7, 1), datetime(2023, 10, 20, 1, 2, 3, 456789), datetime(2024, 1, 2))
+RUNS = (
+    datetime(2023, 2, 10, 2, 30),
+    datetime(2023, 7, 1),
+    datetime(2023, 10, 20, 1, 2, 3, 456789),
+    datetime(2024, 1, 2),
+)
+GOOD_LINE = "5,2022-03-13 02:30:00,41.0,男性,2,2022,1,3,7,1.5,60,2.5e0,0.5,0.25,12,1"
 
 
 def _sometimes(draw, value, *odd_values):
@@ -112,14 +118,9 @@ def _client_scores(draw):
             yield from [row] * _sometimes(draw, 1, 2, 20)
 
 
-GOOD_FIELDS = dict(
-    zip(EXPORTED_COLUMNS, "5,2022-03-13 02:30:00,41.0,男性,2,2022,1,3,7,1.5,60,2.5e0,0.5,0.25,12,1".split(","), strict=True)
-)
-
-
 def export_line(names=EXPORTED_COLUMNS, **fields):
     """A header and a line that are fine, apart from what the arguments change."""
-    values = {**GOOD_FIELDS, **fields}
+    values = dict(zip(EXPORTED_COLUMNS, GOOD_LINE.split(","), strict=True)) | fields
     return ",".join(names), ",".join(values.get(name, "9") for name in names)
 
 
@@ -128,7 +129,8 @@ def _visit_exports():
     odd_fields = {
         "client_id": ("", "-0", "007", "+5", " 5", "5\n", "5.0", "５", "9223372036854775807", "9223372036854775808"),
         "hour": ("", "-2147483648", "2147483648", "1e1", "-"),
-        "gym_density": ("", "NaN", "-NaN", "nan", "Infinity", "-Infinity", "inf", "7.", ".5", "1E+2", "1e", "5d", "0x10"),
+        "gym_density": ("", "NaN", "-NaN", "nan", "Infinity", "-Infinity", "inf"),
+        "attendance_ratio": ("7.", ".5", "1E+2", "1e", "5d", "0x10"),
         "gender": ("", " ", '"女性"', "NaN", "a\nb"),
         "visit_date": (
             *("", "2024-02-29", "2022-02-29", "0000-01-01", "2022-3-4", "2022-03-04T10:00:00", "2022-03-04 10:00"),

@@ -65,8 +65,8 @@ class Examples:
 def _examples(folder, step_rows, key, scalers="FROM saved_scalers"):
     slots = sql(folder, f"FROM ({scalers}) ORDER BY slot").to_pandas()
     step, static = (list(slots.feature[slots.scaler == scaler]) for scaler in ("step", "static"))
-    query = f"WITH scalers AS ({scalers}) SELECT * REPLACE ({scaled('scalers')}) FROM ({step_rows}) ORDER BY {key}, step"
-    rows = sql(folder, query).to_pandas()
+    query = f"WITH scalers AS ({scalers}) SELECT * REPLACE ({scaled('scalers')}) FROM ({step_rows})"
+    rows = sql(folder, f"{query} ORDER BY {key}, step").to_pandas()
     firsts = rows[rows.step == 0].reset_index(drop=True)
     return Examples(firsts, firsts[static].to_numpy(), rows[step].to_numpy().reshape(len(firsts), 4, len(step)))
 
@@ -96,8 +96,8 @@ def recall_of_scores(folder, scores):
     """Mean recall of the most probable class, against the label of each client's latest visit to the chosen gyms."""
     labels = sql(folder, f"SELECT client_id, category_id FROM ({latest(CHOSEN_VISITS, 1)})").to_pandas()
     assert sorted(scores.client_id) == sorted(labels.client_id)
-    judged = scores.merge(labels)
-    probabilities = judged[list(PROBABILITIES)].to_numpy()
+    labelled = scores.merge(labels)
+    probabilities = labelled[list(PROBABILITIES)].to_numpy()
     assert probabilities.min() >= 0
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
-    return mean_recall(judged.category_id, probabilities.argmax(axis=1))
+    return mean_recall(labelled.category_id, probabilities.argmax(axis=1))

@@ -63,7 +63,8 @@ def test_a_modes_own_settings_override_the_shared_ones():
 
 def test_the_command_line_scores_from_the_feature_table_it_built(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("habitscore.__main__.build_session", lambda: spark)
-    places = {"data": odd_dir, "pretrained": odd_dir, **{name: tmp_path / name for name in ("feature_dir", "model_dir", "scores")}}
+    places = {"data": odd_dir, "pretrained": odd_dir}
+    places |= {name: tmp_path / name for name in ("feature_dir", "model_dir", "scores")}
     lines = [f"{name} = '{path}'" for name, path in places.items()] + ["gym_labels = ['central', 'coast']"]
     (tmp_path / "run.toml").write_text("\n".join(lines))
     for command in (["features", "build"], ["sequence", "inference"]):

@@ -107,11 +107,12 @@ def test_no_examples_is_an_error(examples):
         pass
 
 
-def trained(examples, layout, epochs, learning_rate=0.02):
+def trained(examples, layout, epochs, learning_rate=0.02, between_epochs=lambda shards: None):
     with dealt(examples, "id", seed=1) as shards:
         states = start(shards, Network.random(layout, seed=1))
         for epoch in range(epochs):
-            states = train_epoch(shards, states, epoch, Recipe(learning_rate=learning_rate))
+            states = train_epoch(shards, states, epoch, Recipe(32, learning_rate, seed=0))
+            between_epochs(shards)
     return states[0]
 
 
@@ -129,5 +130,11 @@ def test_training_is_the_same_for_any_row_order_and_batch_transfer(examples, con
     assert np.array_equal(found.network.weights, expected.network.weights)
 
 
+def test_lost_shards_are_rebuilt_as_they_were(examples):
+    expected = trained(examples, SMALL, epochs=2)
+    found = trained(examples, SMALL, epochs=2, between_epochs=lambda shards: shards.frame.unpersist(blocking=True))
+    assert np.array_equal(found.network.weights, expected.network.weights)
+
+
 def test_an_epoch_never_raises_the_loss(examples):
     assert trained(examples, SMALL, epochs=1, learning_rate=30).fit.loss <= trained(examples, SMALL, epochs=0).fit.loss

@@ -1,5 +1,6 @@
 """Operators with other parameters than the ready-made queries use, on cases worked out by hand."""
 
+import math
 from datetime import datetime
 
 import pytest
@@ -14,6 +15,7 @@ from habitscore.operators.lags import ANCHORS, Lags, as_numbers, lagged_historie
 from habitscore.operators.metrics import summary
 from habitscore.operators.scaling import Scalers, fit_scales, standardize
 from habitscore.operators.sequences import client_examples, visit_examples, weighted_examples
+from habitscore.schema import VISIT_EXPORTS
 from habitscore.session import small_frame
 from habitscore.sources.tables import read_table
 from tests.support.compare import assert_same_rows
@@ -26,11 +28,11 @@ SLOT_OF_X = 1
 def visits_with(spark, histories):
     """Daily visits that differ only in one feature. ``histories`` has its values for each client."""
     rows = [
-        {"visit_id": 10 * client + day, "client_id": client, "visit_date": datetime(2024, 1, day), "category_id": 2, X: x}
+        {"visit_id": 10 * client + day, "client_id": client, "visit_date": datetime(2024, 1, day), X: x}
         for client, values in histories.items()
         for day, x in enumerate(values, 1)
     ]
-    return frame(spark, "visits", reversed(rows))
+    return frame(spark, "visits", reversed(rows)).withColumn("category_id", F.lit(2))
 
 
 def column(rows, name, key="visit_id"):
@@ -62,7 +64,13 @@ def test_only_the_latest_snapshot_has_lags(visits):
 
 def test_training_sequences_are_padded_at_the_end_of_a_history(visits):
     examples = visit_examples(client_histories(visits, after=2), Scalers.identity(), 3)
-    assert sequences(examples, "visit_id") == [[10, 11, 12], [11, 12, 9999], [12, 9999, 9999], [20, 21, 9999], [21, 9999, 9999]]
+    assert sequences(examples, "visit_id") == [
+        [10, 11, 12],
+        [11, 12, 9999],
+        [12, 9999, 9999],
+        [20, 21, 9999],
+        [21, 9999, 9999],
+    ]
     record = examples.first()
     assert (len(record.static), [len(step) for step in record.steps], record.indicators) == (6, [7, 7, 7], [0, 0, 1])
 
@@ -92,7 +100,8 @@ def test_a_constant_feature_is_only_shifted(spark):
 
 
 @pytest.mark.parametrize(
-    "change", [{"scale": 0.0}, {"scale": float("inf")}, {"mean": float("nan")}, {"mean": None}, {"slot": 3}, {"scaler": "static"}]
+    "change",
+    [{"scale": 0.0}, {"scale": math.inf}, {"mean": math.nan}, {"mean": None}, {"slot": 3}, {"scaler": "static"}],
 )
 def test_unusable_scalers_are_refused(change):
     first, *others = Scalers.identity().scales
@@ -120,7 +129,8 @@ def test_a_class_that_never_occurs_is_left_out_of_the_mean(spark):
 
 def test_habits_over_a_span_of_two(spark):
     entries = [datetime(2024, 12, 28, 9), datetime(2024, 12, 31, 9), datetime(2024, 12, 31, 9), datetime(2025, 1, 1, 9)]
-    log = frame(spark, "checkins", [{"checkin_id": n, "client_id": 1, "entered_at": at} for n, at in enumerate(entries)])
+    rows = [{"checkin_id": number, "client_id": 1, "entered_at": entered} for number, entered in enumerate(entries)]
+    log = frame(spark, "checkins", rows)
     histories = with_carried_counters(checkin_histories(log, span=2))
     habits = with_habits(histories, span=2).rows().orderBy("checkin_id").toArrow().to_pydict()
     assert habits["mov_avg_skipped_days"] == [None, 2, 1, 0]
@@ -132,8 +142,9 @@ def test_habits_over_a_span_of_two(spark):
 def test_a_line_is_refused_for_its_first_fault(spark):
     header, line = export_line(client_id="", hour="two")
     lines = [(header + ",hour", line), (header, line + ","), (header, line), export_line(client_id=""), export_line()]
-    exports = frame(spark, "visit_exports", [{"line_id": n, "header_text": h, "line_text": t} for n, (h, t) in enumerate(lines)])
-    assert column(parse_exports(exports), "status", "line_id") == ["bad_header", "bad_width", "bad_value", "no_client", "ok"]
+    exports = small_frame(spark, [(number, *texts) for number, texts in enumerate(lines)], VISIT_EXPORTS)
+    statuses = column(parse_exports(exports), "status", "line_id")
+    assert statuses == ["bad_header", "bad_width", "bad_value", "no_client", "ok"]
 
 
 def test_many_gyms_are_joined_instead_of_listed(spark, odd_dir, monkeypatch):
@@ -145,5 +156,5 @@ def test_many_gyms_are_joined_instead_of_listed(spark, odd_dir, monkeypatch):
 
 def test_many_labels_are_ranked_instead_of_listed(spark):
     count = labels.MAX_LISTED_LABELS + 10
-    visits = spark.range(2 * count).select((F.col("id") % count * 3 - 30).cast("int").alias("category_id"))
+    visits = spark.range(2 * count).selectExpr("id AS visit_id", f"int(id % {count} * 3 - 30) AS category_id")
     assert_same_rows(labels.with_label_codes(visits), visits.selectExpr("*", "int(category_id / 3 + 10) AS label_code"))

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from habitscore.operators.ordered import OrderedGroups, so_far
+from habitscore.operators.joins import lookup_join
+from habitscore.operators.ordered import OrderedGroups
 from habitscore.session import small_frame
 from habitscore.sources.workspace import materialize
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("small_pieces")
 
@@ -55,19 +56,19 @@ def test_neighbours_and_counts(rows, before, after):
             "around": F.sum("value").over(window.rowsBetween(-before, after)),
         }
 
-    groups = grouped(rows, before=before, after=after)
-    counts = {"position": F.count("*").over(so_far(plain_window())), "size": F.count("*").over(Window.partitionBy("key"))}
+    groups, plain = grouped(rows, before=before, after=after), plain_window()
+    counts = {"position": F.count("*").over(plain), "size": F.count("*").over(Window.partitionBy("key"))}
     assert_same_rows(
         groups.with_columns(neighbours(groups.window)).with_counts(position="position", size="size").rows(),
-        rows.withColumns(neighbours(plain_window()) | counts),
+        rows.withColumns(neighbours(plain) | counts),
     )
 
 
 def test_running_sums_and_minima(rows):
-    value = F.col("value")
+    value, plain = F.col("value"), plain_window()
     assert_same_rows(
         grouped(rows, before=2).with_running(sums={"total": value}, minima={"least": value}).rows(),
-        rows.withColumns({"total": F.zeroifnull(F.sum(value).over(plain_window())), "least": F.min(value).over(plain_window())}),
+        rows.withColumns({"total": F.zeroifnull(F.sum(value).over(plain)), "least": F.min(value).over(plain)}),
     )
 
 
@@ -77,6 +78,16 @@ def test_join_reaches_every_piece_once(spark, rows, how):
     assert_same_rows(grouped(rows, before=1).join(per_group, how).rows(), rows.join(per_group, "key", how))
 
 
+@pytest.mark.parametrize(("threshold", "strategy"), [("10MB", "BroadcastHashJoin"), ("10", "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, configure, rows, threshold, strategy):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    per_key = spark.range(5, 22).selectExpr("id AS key", "-id AS other")
+    joined = lookup_join(rows, per_key, ["key"], "id", "left")
+    assert_same_rows(joined, rows.join(per_key, "key", "left").select(*rows.columns, "other"))
+    plan = final_plan(joined)
+    assert strategy in plan and ("_piece" in plan) == (strategy == "SortMergeJoin")
+
+
 def test_a_whole_table_can_be_one_group(rows):
     numbered = OrderedGroups.of(rows, [], ["id"]).with_counts(position="position").rows()
     assert_same_rows(numbered, rows.withColumn("position", F.col("id") + 1))

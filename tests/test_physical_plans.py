@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from habitscore.operators.checkins import enrich, visit_features
+from habitscore.operators.checkins import visit_features
 from habitscore.plans import door_log, intake, score_history, sequence_inputs, splits, tree_inputs
 from habitscore.sources.tables import read_table
 from tests.support.compare import final_plan
@@ -53,13 +53,10 @@ def test_no_pairs_and_no_python(spark, odd_dir, query):
     assert any("_piece" in keys for keys in shuffle_keys(plan))
 
 
-def test_spark_can_split_the_busy_client_in_the_member_join(spark, odd_dir, configure):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-    assert "skew=true" in final_plan(enrich(read_table(spark, odd_dir, "checkins"), read_table(spark, odd_dir, "members")))
+def test_the_weekly_windows_share_the_clients_shuffle(spark, odd_dir):
+    plan = final_plan(door_log.moving_times_per_week(spark, odd_dir))
+    assert ["client_id", "_piece", "week_start"] not in shuffle_keys(plan)
+
+
+def test_the_member_join_spreads_the_busy_client(spark, odd_dir):
+    assert shuffle_keys(final_plan(door_log.enrich_checkins(spark, odd_dir))).count(["client_id", "_piece"]) == 2

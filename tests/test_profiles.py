@@ -35,7 +35,9 @@ def test_client_estimates(spark, folder):
 
 def test_client_estimates_beyond_the_exact_range_of_a_sketch(spark):
     visits = spark.range(300_000).selectExpr(
-        "id % 200000 AS client_id", "1L AS gym_id", "make_timestamp_ntz(2023, 1 + id div 150000, 1, 0, 0, 0) AS visit_date"
+        "id % 200000 AS client_id",
+        "1L AS gym_id",
+        "make_timestamp_ntz(2023, 1 + id div 150000, 1, 0, 0, 0) AS visit_date",
     )
     months = active_clients(visits).orderBy("month_start").toArrow().to_pydict()
     assert months["clients"] == pytest.approx([150_000, 150_000], rel=0.05)

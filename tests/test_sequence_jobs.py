@@ -100,7 +100,7 @@ def test_the_training_history_describes_the_saved_model(spark, odd_dir, tensors,
     assert history.start_loss[0] > history.loss[0] > history.loss[2]
     assert not any(np.array_equal(tensor, tensors[name]) for name, tensor in model.network.tensors.items())
     assert model.scalers.scales == models.load_scalers().scales
-    assert_same_rows(model.scalers.to_table(spark), sql(odd_dir, f"SELECT * EXCLUDE (observed) FROM ({FITTED_SCALERS})"))
+    assert_same_rows(model.scalers.to_table(spark), sql(odd_dir, FITTED_SCALERS).drop_columns("observed"))
 
 
 def test_training_goes_on_from_the_last_whole_checkpoint(spark, odd_dir, for_training):
@@ -127,7 +127,8 @@ def test_tuning_lowers_the_weighted_loss(spark, odd_dir, tensors, for_tuning):
     history, examples = tuning.tune(spark, for_tuning).toPandas(), plain.for_tuning(odd_dir)
     assert list(history.epoch) == [1, 2, 3] and set(history.examples) == {len(examples.rows)}
     assert history.start_loss[0] == pytest.approx(examples.loss(tensors), rel=1e-9)
-    assert history.start_loss[0] > history.loss[2] == pytest.approx(examples.loss(tuned_tensors(spark, for_tuning)), rel=1e-5)
+    assert history.start_loss[0] > history.loss[2]
+    assert history.loss[2] == pytest.approx(examples.loss(tuned_tensors(spark, for_tuning)), rel=1e-5)
 
 
 def test_a_stop_while_tuning_leaves_the_old_weights(spark, tensors, for_tuning):

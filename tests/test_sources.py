@@ -124,14 +124,15 @@ def test_a_rerun_adds_its_rows_again(spark, history):
 
 def test_a_run_has_one_time(spark, history):
     started = datetime.now()
-    publish(spark.range(50).selectExpr("id AS client_id", "1d AS proba_0", "0d AS proba_1", "0d AS proba_2"), history, None)
+    publish(small_frame(spark, [(client, 1, 0, 0) for client in range(50)], SCORES), history, None)
     ((stamped,),) = history.read().select("inference_date").distinct().collect()
     assert started <= stamped <= datetime.now()
 
 
 def test_other_columns_are_refused(spark, history):
     scores = small_frame(spark, [(1, math.nan, 0.5, 0.5, RUN_TIME)], f"{SCORES}, inference_date timestamp_ntz")
-    for wrong in (scores.drop("proba_2"), scores.withColumn("model", F.lit("a")), scores.withColumn("proba_0", F.lit("1"))):
+    text = F.lit("1")
+    for wrong in (scores.drop("proba_2"), scores.withColumn("model", text), scores.withColumn("proba_0", text)):
         with pytest.raises(SchemaError):
             history.append(wrong)
 

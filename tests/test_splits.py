@@ -1,6 +1,7 @@
 """Splits, folds and batches whose members are drawn at random, checked by their properties."""
 
 import math
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -22,7 +23,10 @@ STRATA = f"""
 
 def many_clients(spark, count):
     return spark.range(count).selectExpr(
-        "id AS visit_id", "id AS client_id", "TIMESTAMP_NTZ '2023-01-01' AS visit_date", "int(least(id % 5, 2)) AS category_id"
+        "id AS visit_id",
+        "id AS client_id",
+        "TIMESTAMP_NTZ '2023-01-01' AS visit_date",
+        "int(least(id % 5, 2)) AS category_id",
     )
 
 
@@ -78,7 +82,7 @@ def test_client_folds_differ_by_at_most_one_client(spark, odd_dir):
         assert set(stratum.stratum_clients) == {sum(sizes)}
 
 
-@pytest.mark.parametrize("assign", [stratified_split, client_folds, stable_split, lambda visits: with_batches(visits, 32)])
+@pytest.mark.parametrize("assign", [stratified_split, client_folds, stable_split, partial(with_batches, batch_size=32)])
 def test_row_order_and_partitions_do_not_matter(spark, configure, assign):
     visits = many_clients(spark, 1000)
     expected = assign(visits).toArrow()
@@ -97,8 +101,10 @@ def test_nobody_changes_side_in_a_stable_split(spark, odd_dir):
 
 def test_batches_follow_the_visit_order_and_take_turns(spark, odd_dir):
     batched = splits.assign_batches(spark, odd_dir).toArrow()
-    numbered = f"SELECT *, row_number() OVER (ORDER BY client_id, visit_date, visit_id) - 1 AS n FROM ({LONG_HISTORIES})"
-    expected = f"SELECT visit_id, client_id, n // 32 AS batch, (n % 32)::INTEGER AS slot FROM ({numbered})"
+    expected = f"""
+        SELECT visit_id, client_id, n // 32 AS batch, (n % 32)::INTEGER AS slot FROM (
+            SELECT *, row_number() OVER (ORDER BY client_id, visit_date, visit_id) - 1 AS n FROM ({LONG_HISTORIES})
+        )"""
     assert_same_rows(batched.drop_columns("turn"), sql(odd_dir, expected))
     turns = batched.to_pandas()[["batch", "turn"]].drop_duplicates().sort_values("batch")
     assert sorted(turns.turn) == list(turns.batch) != list(turns.turn)

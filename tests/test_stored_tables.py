@@ -20,7 +20,8 @@ from tests.support.stops import Stopped, stop_before_commit
 
 SET_ASIDE = """
     SELECT DISTINCT checkin_id, client_id, gym_id, entered_at, left_at,
-        CASE WHEN client_id IS NULL THEN 'no_client' WHEN entered_at IS NULL THEN 'no_time' ELSE 'unknown_member' END AS reason
+        CASE WHEN client_id IS NULL THEN 'no_client' WHEN entered_at IS NULL THEN 'no_time'
+            ELSE 'unknown_member' END AS reason
     FROM checkins WHERE client_id IS NULL OR entered_at IS NULL OR client_id NOT IN (SELECT client_id FROM members)"""
 
 
@@ -37,30 +38,31 @@ def test_refused_lines_keep_their_text_and_a_rerun_replaces_both_tables(spark, o
 
 def test_only_unusable_visits_are_quarantined(spark, odd_dir, tmp_path):
     usable, quarantine = quarantine_visits(read_table(spark, odd_dir, "visits"), str(tmp_path))
-    judged = """
+    checked = """
         SELECT *, concat_ws(',', CASE WHEN client_id IS NULL THEN 'no_client' END,
             CASE WHEN visit_date IS NULL THEN 'no_date' END,
             CASE WHEN category_id NOT IN (0, 1, 2) THEN 'bad_label' END) AS broken_rules
         FROM visits"""
-    assert_same_rows(usable, sql(odd_dir, f"SELECT * EXCLUDE (broken_rules) FROM ({judged}) WHERE broken_rules = ''"))
-    assert_same_rows(quarantine, sql(odd_dir, f"FROM ({judged}) WHERE broken_rules != ''"))
+    assert_same_rows(usable, sql(odd_dir, f"SELECT * EXCLUDE (broken_rules) FROM ({checked}) WHERE broken_rules = ''"))
+    assert_same_rows(quarantine, sql(odd_dir, f"FROM ({checked}) WHERE broken_rules != ''"))
 
 
 def test_refreshes_arrive_at_a_full_build_despite_a_stop(spark, odd_dir, tmp_path):
     log, members = read_table(spark, odd_dir, "checkins"), read_table(spark, odd_dir, "members")
     features = VisitFeatures(spark, str(tmp_path))
-    # Only some of the records that were received at the same instant are there for the first build.
-    new_year = local_time(datetime(2025, 1, 1))
-    received = F.col("received_at")
-    features.build(log.where((received < new_year) | ((received == new_year) & (F.col("checkin_id") < 600))), members)
+    # The first build lacks some members, and some of the records that were received at one and the same instant.
+    new_year, received = local_time(datetime(2025, 1, 1)), F.col("received_at")
+    early = (received < new_year) | ((received == new_year) & (F.col("checkin_id") < 600))
+    features.build(log.where(early), members.where("client_id NOT BETWEEN 0 AND 20"))
     first_build = features.visits.read().toArrow()
 
     with stop_before_commit("visits"), pytest.raises(Stopped):
         features.refresh(log, members)
     assert_same_rows(features.visits.read(), first_build)
 
-    assert not VisitFeatures(spark, str(tmp_path)).refresh(log, members).isEmpty()
-    assert features.refresh(log, members).isEmpty()
+    with stop_before_commit("set_aside"), pytest.raises(Stopped):
+        features.refresh(log, members)
+    assert VisitFeatures(spark, str(tmp_path)).refresh(log, members).isEmpty()
     assert_same_rows(features.visits.read(), sql(odd_dir, VISIT_FEATURES))
     assert_same_rows(features.set_aside.read(), sql(odd_dir, SET_ASIDE))
 

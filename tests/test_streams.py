@@ -1,6 +1,7 @@
 """Streams end with the batch result for any cut into deliveries, even if they stop between two writes."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,7 +29,7 @@ ALL_RECENT_COLUMNS = latest("FROM visits WHERE client_id IS NOT NULL AND visit_d
 
 @pytest.fixture
 def interrupted(spark, tmp_path):
-    """Run a job over shuffled rows. It stops while storing the second delivery, and a third comes before the restart."""
+    """Run a job over shuffled rows. It stops while storing the second delivery and restarts after a third."""
 
     def run(make_job, table, stopping_at):
         rows, inbox = odd_rows()[table], tmp_path / "inbox"
@@ -55,7 +56,7 @@ def interrupted(spark, tmp_path):
         (CheckinIngest, "checkins", "quarantine", streams_sql.INGESTED_CHECKINS),
         (GymDensity, "checkins", "counts", streams_sql.HOURLY_DENSITY),
         (ClientHabits, "checkins", "features", streams_sql.CURRENT_HABITS),
-        (lambda spark, folder: RecentVisits(spark, folder, 8), "visits", "recent", ALL_RECENT_COLUMNS),
+        (partial(RecentVisits, count=8), "visits", "recent", ALL_RECENT_COLUMNS),
         (StepStatistics, "visits", "statistics", streams_sql.STEP_STATISTICS),
     ],
     ids=["ingest", "density", "habits", "recent", "statistics"],
@@ -67,7 +68,7 @@ def test_nothing_is_lost_or_counted_twice(odd_dir, interrupted, make_job, table,
 
 def test_run_confusion_after_a_stop(spark, odd_dir, interrupted):
     members = read_table(spark, odd_dir, "members")
-    counts = interrupted(lambda *place: RunConfusion(*place, members), "client_scores", "counts")
+    counts = interrupted(partial(RunConfusion, members=members), "client_scores", "counts")
     assert_same_rows(counts, sql(odd_dir, streams_sql.RUN_CONFUSION))
 
 
@@ -78,8 +79,9 @@ def assert_sequence_scores(folder, scores):
 
 
 def test_live_scores_after_a_stop(spark, odd_dir, interrupted):
-    model, gyms = load_model(spark, fresh_settings(spark, odd_dir, pretrained=odd_dir)), read_table(spark, odd_dir, "gyms")
-    assert_sequence_scores(odd_dir, interrupted(lambda *place: LiveScores(*place, model, gyms, GYM_LABELS), "visits", "scores"))
+    model = load_model(spark, fresh_settings(spark, odd_dir, pretrained=odd_dir))
+    make_job = partial(LiveScores, model=model, gyms=read_table(spark, odd_dir, "gyms"), gym_labels=GYM_LABELS)
+    assert_sequence_scores(odd_dir, interrupted(make_job, "visits", "scores"))
 
 
 def test_replayed_sequence_scores(spark, odd_dir):
@@ -89,7 +91,8 @@ def test_replayed_sequence_scores(spark, odd_dir):
 def test_replayed_tree_scores_equal_the_batch_scores(spark, odd_dir):
     live = streams.stream_tree_scores(spark, odd_dir)
     assert_same_rows(live.drop("visit_id"), tree_models.score_clients_tree(spark, odd_dir).drop("inference_date"))
-    assert_same_rows(live.select("client_id", "visit_id"), sql(odd_dir, latest(CHOSEN_VISITS, 1)).select(["client_id", "visit_id"]))
+    scored = ["client_id", "visit_id"]
+    assert_same_rows(live.select(scored), sql(odd_dir, latest(CHOSEN_VISITS, 1)).select(scored))
 
 
 def test_a_busy_clients_state_grows_with_days_not_checkins(spark, odd_dir):

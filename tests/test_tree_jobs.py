@@ -4,6 +4,7 @@ import json
 import math
 from dataclasses import replace
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from habitscore.jobs import trees
 from habitscore.models.search import Candidate, best_candidate
 from habitscore.models.trees import FAMILIES, TreeLearner, candidates
 from habitscore.operators.extracts import latest_visits
+from habitscore.operators.splits import stratified_split
 from habitscore.plans import tree_models
 from habitscore.plans.common_sql import TRAINING_VISITS
 from habitscore.plans.defaults import HORIZON, forest_settings, training_visits
@@ -57,7 +59,8 @@ def test_the_default_grids():
 
 
 def test_the_first_candidate_wins_a_tie():
-    finished = [Candidate(number, {}, 1, scores) for number, scores in enumerate([[0.1, 0.2], [0.5, None], [0.25, 0.75]])]
+    fold_scores = [[0.1, 0.2], [0.5, None], [0.25, 0.75]]
+    finished = [Candidate(number, {}, 1, scores) for number, scores in enumerate(fold_scores)]
     assert best_candidate(finished).number == 1
 
 
@@ -96,7 +99,8 @@ def test_class_weights_favour_the_heavy_class(settings, folds):
 
 def test_a_fold_score_is_the_macro_f1_of_a_fit_on_the_other_folds(settings, folds):
     forest, params = learner(settings, FOREST), TINY_PARAMS[FOREST]
-    held_out = forest.fit(folds.rows.where("fold = 0"), params).predict(folds.rows.where("fold = 1")).drop("features").toPandas()
+    model = forest.fit(folds.rows.where("fold = 0"), params)
+    held_out = model.predict(folds.rows.where("fold = 1")).drop("features").toPandas()
     assert folds.score(forest, params, 1) == pytest.approx(macro_f1(held_out.category_id, held_out.prediction))
 
 
@@ -124,7 +128,8 @@ def test_test_clients_do_not_influence_the_model(spark, odd_dir):
     original = train(visits)
     matrix = original.experiment.matrix
     is_tested = F.col("client_id").isin([row.client_id for row in matrix.where("side = 'test'").collect()])
-    altered = train(visits.withColumn("gym_density", F.when(is_tested, F.col("category_id")).otherwise(F.col("gym_density"))))
+    giveaway = F.when(is_tested, F.col("category_id")).otherwise(F.col("gym_density"))
+    altered = train(visits.withColumn("gym_density", giveaway))
     assert altered.served.best == original.served.best
     assert_same_rows(altered.served.model.predict(matrix), original.served.model.predict(matrix), tolerance=0)
 
@@ -137,10 +142,13 @@ def test_missing_examples_and_models_are_errors(spark, empty_dir):
         trees.score(spark, settings)
 
 
-def test_a_forest_learns_and_predicts_only_the_test_side(spark, sample_dir):
-    predictions = tree_models.train_random_forest(spark, sample_dir)
+@pytest.mark.parametrize(
+    "query", [tree_models.train_random_forest, tree_models.train_sampled_boosting, tree_models.train_weighted_boosting]
+)
+def test_training_learns_and_predicts_only_the_test_side(spark, odd_dir, query):
+    predictions = query(spark, odd_dir)
     keys = ["visit_id", "client_id", "category_id"]
-    assert_same_rows(predictions.select(keys), sql(sample_dir, TRAINING_VISITS).select(keys))
+    assert_same_rows(predictions.select(keys), sql(odd_dir, TRAINING_VISITS).select(keys))
     rows = predictions.toPandas()
     tested = rows[rows.side == "test"]
     assert (rows.prediction.isna() == (rows.side == "train")).all()
@@ -157,6 +165,13 @@ def test_every_family_learns_and_the_best_fold_score_is_served(spark, sample_dir
     assert families.test_macro_f1.min() >= 0.45
 
 
+def test_the_holdout_report_covers_the_test_clients(spark, odd_dir):
+    report = tree_models.tree_holdout_report(spark, odd_dir).toPandas().set_index("row_name")
+    clients = stratified_split(training_visits(spark, odd_dir)).toPandas()
+    assert report.support["accuracy"] == report.support.iloc[:3].sum() == clients.visits[clients.side == "test"].sum()
+    assert report.recall_score["macro avg"] >= 0.45
+
+
 def test_client_scores_find_the_classes(spark, sample_dir):
     assert recall_of_scores(sample_dir, tree_models.score_clients_tree(spark, sample_dir).toPandas()) >= 0.45
 
@@ -164,7 +179,7 @@ def test_client_scores_find_the_classes(spark, sample_dir):
 def test_a_resumed_search_has_the_scores_of_an_unbroken_one(spark, odd_dir):
     unbroken = tree_models.grid_search_scores(spark, odd_dir).toPandas()
     means = unbroken.groupby("candidate").macro_f1.mean()
-    assert list(zip(unbroken.criterion, unbroken.max_depth))[::5] == [("gini", 4), ("gini", 8), ("entropy", 4), ("entropy", 8)]
+    assert list(zip(unbroken.criterion, unbroken.max_depth))[::5] == list(product(("gini", "entropy"), (4, 8)))
     assert list(unbroken.mean_macro_f1) == pytest.approx(list(means.repeat(5)))
     assert list(unbroken.candidate[unbroken.is_best]) == [means.idxmax()] * 5
     assert unbroken.fold_visits[:5].sum() == sql(odd_dir, TRAINING_VISITS).num_rows
@@ -177,8 +192,8 @@ def test_a_resumed_search_has_the_scores_of_an_unbroken_one(spark, odd_dir):
 def test_a_backtest_covers_the_days_after_each_cutoff(spark, odd_dir):
     expected = """
         WITH taken AS (FROM visits WHERE client_id IS NOT NULL AND category_id IN (0, 1, 2))
-        SELECT visit_id, client_id, cutoff, (SELECT count(*) FROM taken past WHERE past.visit_date <= cutoff) AS train_visits,
-            category_id
+        SELECT visit_id, client_id, cutoff,
+            (SELECT count(*) FROM taken past WHERE past.visit_date <= cutoff) AS train_visits, category_id
         FROM (SELECT *, unnest(['2023-07-01', '2023-10-01', '2024-01-01'])::TIMESTAMP AS cutoff FROM taken)
         WHERE visit_date > cutoff AND visit_date <= cutoff + INTERVAL 30 DAY"""
     found = tree_models.rolling_cutoff_backtest(spark, odd_dir).toArrow()
@@ -187,13 +202,13 @@ def test_a_backtest_covers_the_days_after_each_cutoff(spark, odd_dir):
 
 
 def test_a_backtest_does_not_see_past_its_cutoff(spark, odd_dir, tmp_path):
-    cutoff = datetime(2023, 7, 1)
-    relabelled = [
-        {**visit, "category_id": 0} if visit["category_id"] in (1, 2) and (visit["visit_date"] or cutoff) > cutoff else visit
-        for visit in odd_rows()["visits"]
-    ]
+    before_any_visit, cutoff = datetime(1969, 12, 20), datetime(2023, 7, 1)
+    relabelled = odd_rows()["visits"]
+    for visit in relabelled:
+        if visit["category_id"] in (1, 2) and (visit["visit_date"] or cutoff) > cutoff:
+            visit["category_id"] = 0
     original, altered = (
-        trees.backtest(spark, forest_settings(spark, folder, cutoff=None), FOREST, [datetime(1969, 12, 20), cutoff], HORIZON)
+        trees.backtest(spark, forest_settings(spark, folder, cutoff=None), FOREST, [before_any_visit, cutoff], HORIZON)
         for folder in (odd_dir, write_tables(tmp_path, {"visits": relabelled}))
     )
     assert {row.cutoff for row in original.collect()} == {cutoff}
