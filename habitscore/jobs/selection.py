@@ -8,7 +8,7 @@ from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscore.errors import NoExamplesError
@@ -21,7 +21,7 @@ from habitscore.models.inference import with_probabilities
 from habitscore.models.network import Layout, Network
 from habitscore.models.shards import Shards, dealt
 from habitscore.operators.extracts import client_histories, labelled_visits, with_enough_history
-from habitscore.operators.metrics import summary
+from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.sequences import visit_examples
 from habitscore.operators.splits import stratified_split
 from habitscore.session import cached, concurrently, small_frame
@@ -54,6 +54,10 @@ def _visits_and_split(spark: SparkSession, settings: Settings) -> tuple[DataFram
     return visits, stratified_split(visits, settings.test_share, settings.seed)
 
 
+def _metrics(visits: DataFrame, prediction: Column) -> dict:
+    return summary(confusion_counts(visits.withColumn("prediction", prediction), label="category_id"))
+
+
 def _shortened(examples: DataFrame, length: int) -> DataFrame:
     return examples.withColumn("steps", F.slice("steps", 1, length))
 
@@ -73,13 +77,13 @@ def search_layouts(spark: SparkSession, settings: Settings, layouts: Sequence[La
         visit_examples(client_histories(visits, after=longest - 1), scalers, longest)
         for visits in (train_visits, test_visits)
     )
-    held_out = test.select(F.col("category_id").alias("label"), "static", "steps")
+    held_out = test.select("category_id", "static", "steps")
 
     def try_layout(shards: Shards, layout: Layout) -> _Trial:
         shortened = Shards(_shortened(shards.frame, layout.length), shards.sizes)
         state = run_epochs(shortened, Network.random(layout, settings.seed), settings)[-1][0]
-        predicted = with_probabilities(_shortened(held_out, layout.length), state.network, ["label"])
-        metrics = summary(predicted.withColumn("prediction", most_probable_class()))
+        predicted = with_probabilities(_shortened(held_out, layout.length), state.network, ["category_id"])
+        metrics = _metrics(predicted, most_probable_class())
         return _Trial(state.network, state.fit.loss, metrics["rows"], metrics["accuracy"], metrics["macro_f1"])
 
     with dealt(train, "visit_id", settings.seed, {0: size}) as shards, cached(held_out):
@@ -117,9 +121,7 @@ def compare_kinds(spark: SparkSession, settings: Settings) -> Comparison:
 
     from_trees, from_network = concurrently(spark, [by_trees, by_network])
     predictions = materialize(from_trees.join(from_network, "visit_id", "left"), "comparison")
-    tested = predictions.where("side = 'test'").withColumnRenamed("category_id", "label")
-    metrics = {
-        kind: summary(tested.withColumnRenamed(f"{kind}_prediction", "prediction")) for kind in ("tree", "sequence")
-    }
+    tested = predictions.where("side = 'test'")
+    metrics = {kind: _metrics(tested, F.col(f"{kind}_prediction")) for kind in ("tree", "sequence")}
     log.info("compared on the test clients: %s", json.dumps(metrics))
     return Comparison(predictions, metrics)

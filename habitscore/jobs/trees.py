@@ -20,11 +20,11 @@ from habitscore.models.trees import FAMILIES, Grid, TreeLearner, TreeModel, cand
 from habitscore.operators.extracts import labelled_visits, latest_visits, until
 from habitscore.operators.joins import lookup_join
 from habitscore.operators.lags import as_numbers, lagged_histories
-from habitscore.operators.metrics import summary
+from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.splits import client_folds, stratified_split, with_visit_folds
-from habitscore.session import cached, concurrently, small_frame
+from habitscore.session import concurrently, small_frame
 from habitscore.sources.versions import Version, VersionedFolder
-from habitscore.sources.workspace import materialize, new_folder, shared_folder
+from habitscore.sources.workspace import materialize, new_folder, pinned
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +59,6 @@ class Experiment:
 
     def __init__(self, labelled: DataFrame, settings: Settings, split: DataFrame | None = None):
         self._spark, self._settings = labelled.sparkSession, settings
-        # Long boosting runs cut their lineage with checkpoints, for which Spark ML needs the shared folder.
-        shared_folder(self._spark)
         self._progress = settings.progress_dir or new_folder(self._spark, "tree-training")
         folder = VersionedFolder(self._spark, f"{self._progress}/tree_matrix")
         made_with = settings.fingerprint("cutoff", "first_lag", "lag_count", "test_share", "seed")
@@ -90,7 +88,7 @@ class Experiment:
         size = self.side("train").count()
         if not size:
             raise NoExamplesError("no labelled visits are left to train on")
-        return cached(fitting_rows(train, self._settings.lags, size, keep))
+        return pinned(fitting_rows(train, self._settings.lags, size, keep))
 
     @contextmanager
     def folds(self) -> Iterator[Folds]:
@@ -119,7 +117,7 @@ class Experiment:
     def refit(self, rows: DataFrame, family: str, best: Candidate) -> TrainedFamily:
         """Fit a candidate on all train ``rows``, measure it on the test visits, and save it with that report."""
         model = _learner(self._settings, family).fit(rows, best.params)
-        holdout = summary(model.predict(self.side("test")).withColumnRenamed("category_id", "label"))
+        holdout = summary(confusion_counts(model.predict(self.side("test")), label="category_id"))
         report = {
             "grid": _grid(self._settings, family),
             "best_params": best.params,
@@ -204,7 +202,7 @@ def backtest(
         size = past.count()
         if not size:
             return nothing
-        with cached(fitting_rows(past, lags, size)) as rows:
+        with pinned(fitting_rows(past, lags, size)) as rows:
             model = learner.fit(rows, candidates(_grid(settings, family))[0])
         following = until(matrix, cutoff + horizon).where(F.col("visit_date") > local_time(cutoff))
         known = {"cutoff": local_time(cutoff), "train_visits": F.lit(size).cast("long")}

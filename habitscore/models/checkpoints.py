@@ -51,7 +51,7 @@ class Checkpoint:
         vectors = zip(_PARTS, (network.weights, *self.state.moments), strict=True)
         rows = [(part, *row) for part, vector in vectors for row in tensor_rows(Network(network.layout, vector))]
         progress.save(
-            small_frame(progress.spark, rows, _TENSORS).coalesce(1),
+            small_frame(progress.spark, rows, _TENSORS),
             settings=settings,
             history=self.history,
             updates=self.state.updates,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.models.trees import Grid, Params, TreeLearner, candidates
-from habitscore.operators.metrics import evaluate
+from habitscore.operators.metrics import confusion_counts, overall_scores
 from habitscore.session import results_in_order
 from habitscore.sources.versions import VersionedFolder
 
@@ -51,8 +51,8 @@ class Folds:
         if self.sizes[fold] in (0, sum(self.sizes.values())):
             return None
         model = learner.fit(self.rows.where(F.col("fold") != fold), params)
-        held_out = model.predict(self.rows.where(F.col("fold") == fold)).withColumnRenamed("category_id", "label")
-        return evaluate(held_out).select("macro_f1").first()[0]
+        held_out = model.predict(self.rows.where(F.col("fold") == fold))
+        return overall_scores(confusion_counts(held_out, label="category_id")).first().macro_f1
 
 
 def search_grid(

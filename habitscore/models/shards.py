@@ -1,7 +1,7 @@
 """Training examples dealt into shards that stay on the executors.
 
-An example's shard and its place in it follow from its key, the seed and the number of examples. A lost shard is
-therefore rebuilt exactly as it was, and results do not depend on row order or cluster size.
+An example's shard and its place in it follow from its key, the seed and the number of examples, so results do not
+depend on row order or cluster size.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from habitscore.errors import NoExamplesError
 from habitscore.functions.shuffling import draw
 from habitscore.models.inference import dense
-from habitscore.session import cached
+from habitscore.sources.workspace import pinned
 
 # A task holds this many examples in memory at a time, however large its shard is.
 BLOCK_ROWS = 4096
@@ -134,5 +134,5 @@ def dealt(examples: DataFrame, key: str, seed: int, sizes: Mapping[int, int] | N
         .sortWithinPartitions(draw(key, seed), key)
         .drop(key)
     )
-    with cached(placed) as frame:
+    with pinned(placed) as frame:
         yield Shards(frame, sizes)

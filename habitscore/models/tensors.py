@@ -16,7 +16,7 @@ def tensor_rows(network: Network) -> list[tuple]:
 
 
 def network_table(spark: SparkSession, network: Network) -> DataFrame:
-    return small_frame(spark, tensor_rows(network), NETWORK).coalesce(1)
+    return small_frame(spark, tensor_rows(network), NETWORK)
 
 
 def read_network(table: DataFrame, layout: Layout) -> Network:

@@ -89,8 +89,7 @@ def _label(value: Column, classes: int) -> Column:
 def fitting_rows(matrix: DataFrame, lags: Lags, size: int, keep: Sequence[str] = ()) -> DataFrame:
     """The ``size`` rows of a feature matrix as vectors, laid out by visit id.
 
-    Spark ML samples by partition and position. This layout makes a model depend only on its rows and its seed, and
-    rebuilds a lost partition exactly as it was.
+    Spark ML samples by partition and position. This layout makes a model depend only on its rows and its seed.
     """
     ordered = matrix.repartition(shard_count(size, _PARTITION_SPREAD), "visit_id").sortWithinPartitions("visit_id")
     return ordered.select("category_id", *keep, _features(lags).alias("features"))

@@ -1,92 +1,94 @@
-"""Classification metrics over rows with a ``label`` and a ``prediction``.
+"""Classification metrics.
 
-Every metric follows from the confusion counts, which take one pre-aggregated pass over the rows.
+``confusion_counts`` takes one pre-aggregated pass over the predictions. Everything else works on those few counts.
 """
 
 from collections.abc import Sequence
 from itertools import product
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.schema import CLASSES
+from habitscore.session import small_frame
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
+_CELLS = "label int, prediction int, rows long"
 
 
-def _share(part: str, whole: str) -> str:
-    return f"coalesce(try_divide({part}, {whole}), 0d)"
+def _share(part: Column, whole: Column) -> Column:
+    """A ratio in which a share of nothing is 0."""
+    return F.zeroifnull(F.try_divide(part, whole))
 
 
-def _rows_where(condition: str) -> str:
-    """The number of rows in the confusion cells that meet a condition on ``cell``."""
-    return f"aggregate(confusion, 0L, (sum, cell) -> sum + if({condition}, cell.rows, 0))"
+def confusion_counts(predictions: DataFrame, by: Sequence[str] = (), label: str = "label") -> DataFrame:
+    """The number of ``rows`` for each ``label`` and ``prediction`` that occur together."""
+    return predictions.groupBy(*by, F.col(label).alias("label"), "prediction").agg(F.count("*").alias("rows"))
 
 
-def _class_mean(score: str, weight: str = "1", total: str = "size(classes)") -> str:
-    return _share(f"aggregate(classes, 0d, (sum, class) -> sum + class.{score} * {weight})", total)
+def with_empty_cells(counts: DataFrame) -> DataFrame:
+    """The whole confusion matrix, with 0 for the pairs of classes that never occur."""
+    zeros = small_frame(counts.sparkSession, [(*cell, 0) for cell in product(CLASSES, CLASSES)], _CELLS)
+    return counts.unionByName(zeros).groupBy("label", "prediction").agg(F.sum("rows").alias("rows"))
 
 
-def _report_row(name: str, scores: Sequence[str], support: str) -> str:
-    named = ", ".join(f"'{column}', {score}" for column, score in zip(_SCORES, scores, strict=True))
-    return f"named_struct('row_name', {name}, {named}, 'support', {support})"
-
-
-def _class_rows() -> str:
-    """A report row for every class that occurs as a label or as a prediction."""
-    hits = _rows_where("cell.label = class AND cell.prediction = class")
-    labels, predictions = _rows_where("cell.label = class"), _rows_where("cell.prediction = class")
-    scores = [_share(hits, predictions), _share(hits, labels), _share(f"2 * {hits}", f"{labels} + {predictions}")]
-    seen = f"filter(array{CLASSES}, class -> {labels} + {predictions} > 0)"
-    row = _report_row("'class ' || class", scores, labels)
-    return f"transform({seen}, class -> {row})"
-
-
-def evaluate(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, with its ``rows``, ``accuracy``, ``macro_f1``, ``confusion`` cells and ``report`` rows.
-
-    The report has precision, recall, F1 and support per class, then the accuracy and the plain and support-weighted
-    means. A share of nothing is 0.
-    """
-    cells = (
-        f"""named_struct('label', {label}, 'prediction', {prediction},
-            'rows', count_if(label = {label} AND prediction = {prediction}))"""
-        for label, prediction in product(CLASSES, CLASSES)
-    )
-    averages = (
-        _report_row("'accuracy'", ["accuracy"] * len(_SCORES), "rows"),
-        _report_row("'macro avg'", [_class_mean(score) for score in _SCORES], "rows"),
-        _report_row("'weighted avg'", [_class_mean(score, "class.support", "rows") for score in _SCORES], "rows"),
+def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Hits, support, precision, recall and F1 of every ``class`` that occurs as a label or as a prediction."""
+    hits, support, predicted = (
+        F.expr(f"sum(if({condition}, rows, 0))")
+        for condition in ("label = prediction", "label = class", "prediction = class")
     )
     return (
-        pairs.groupBy(*by)
-        .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(cells)}) AS confusion"))
-        .selectExpr(
-            "*",
-            f"{_share(_rows_where('cell.label = cell.prediction'), 'rows')} AS accuracy",
-            f"{_class_rows()} AS classes",
-        )
-        .selectExpr(
-            *by,
-            "rows",
-            "accuracy",
-            f"{_class_mean('f1_score')} AS macro_f1",
-            "confusion",
-            f"concat(classes, array({', '.join(averages)})) AS report",
+        counts.withColumn("class", F.explode(F.array_distinct(F.array("label", "prediction"))))
+        .groupBy(*by, "class")
+        .agg(
+            hits.alias("hits"),
+            support.alias("support"),
+            _share(hits, predicted).alias("precision_score"),
+            _share(hits, support).alias("recall_score"),
+            _share(2 * hits, support + predicted).alias("f1_score"),
         )
     )
 
 
-def confusion_cells(pairs: DataFrame) -> DataFrame:
-    """The number of ``rows`` for every label and prediction, empty cells included."""
-    return evaluate(pairs).select(F.inline_outer("confusion"))
+def _accuracy() -> Column:
+    return _share(F.sum("hits"), F.sum("support"))
+
+
+def overall_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, with its ``rows``, ``accuracy`` and ``macro_f1``."""
+    totals = F.sum("support").alias("rows"), _accuracy().alias("accuracy"), F.avg("f1_score").alias("macro_f1")
+    return class_scores(counts, by).groupBy(*by).agg(*totals)
+
+
+def _report_row(name: Column, scores: Sequence[Column], support: Column) -> Column:
+    named = (score.alias(column) for score, column in zip(scores, _SCORES, strict=True))
+    return F.struct(name.alias("row_name"), *named, support.alias("support"))
 
 
-def report_rows(pairs: DataFrame) -> DataFrame:
-    """The classification report as a table."""
-    return evaluate(pairs).select(F.inline_outer("report"))
+def report_rows(counts: DataFrame) -> DataFrame:
+    """A row per class, then the accuracy and the plain and support-weighted means of the class rows."""
+    support, total = F.col("support"), F.zeroifnull(F.sum("support"))
+    class_row = _report_row(F.concat(F.lit("class "), "class"), list(map(F.col, _SCORES)), support)
+    summaries = {
+        "accuracy": [_accuracy() for _ in _SCORES],
+        "macro avg": [F.zeroifnull(F.avg(score)) for score in _SCORES],
+        "weighted avg": [_share(F.sum(support * F.col(score)), total) for score in _SCORES],
+    }
+    summary_rows = F.array(*(_report_row(F.lit(name), scores, total) for name, scores in summaries.items()))
+    report = F.concat(F.sort_array(F.collect_list(class_row)), summary_rows)
+    return class_scores(counts).agg(report.alias("report")).select(F.inline_outer("report"))
 
 
-def summary(pairs: DataFrame) -> dict:
+def summary(counts: DataFrame) -> dict[str, Any]:
     """All metrics as plain values, for a log or the notes of a saved model."""
-    return evaluate(pairs).first().asDict(recursive=True)
+    cells = sorted(with_empty_cells(counts).collect())
+    report = {row.row_name: row for row in report_rows(small_frame(counts.sparkSession, cells, _CELLS)).collect()}
+    return {
+        "rows": report["accuracy"].support,
+        "accuracy": report["accuracy"].f1_score,
+        "macro_f1": report["macro avg"].f1_score,
+        "confusion": [cell.asDict() for cell in cells],
+        "report": [row.asDict() for row in report.values()],
+    }

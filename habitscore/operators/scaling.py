@@ -68,7 +68,7 @@ class Scalers:
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_frame(spark, self.scales, SCALERS).coalesce(1)
+        return small_frame(spark, self.scales, SCALERS)
 
     def _group(self, scaler: str) -> list[Scale]:
         return [entry for entry in self.scales if entry.scaler == scaler]

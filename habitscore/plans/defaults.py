@@ -32,13 +32,13 @@ DELIVERIES = 3
 QUICK_GRIDS = {
     "sampled_boosting": {
         "stepSize": (0.3,),
-        "maxIter": (5,),
+        "maxIter": (4,),
         "featureSubsetStrategy": ("0.85",),
         "subsamplingRate": (0.8,),
         "maxDepth": (3, 4),
     },
     "random_forest": {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (4, 6), "impurity": ("gini",)},
-    "weighted_boosting": {"stepSize": (0.3,), "maxDepth": (2, 4), "maxIter": (5,)},
+    "weighted_boosting": {"stepSize": (0.3,), "maxDepth": (2, 3), "maxIter": (4,)},
 }
 SINGLE_FOREST = {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (6,)}
 

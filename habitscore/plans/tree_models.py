@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from habitscore.jobs import trees
 from habitscore.jobs.modes import run
 from habitscore.models.search import Candidate, Folds, best_candidate
-from habitscore.operators.metrics import report_rows
+from habitscore.operators.metrics import confusion_counts, report_rows
 from habitscore.plans.defaults import (
     BACKTEST_CUTOFFS,
     HORIZON,
@@ -83,7 +83,7 @@ def tree_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest, load it again, and report its precision, recall and F1 on the held-out clients."""
     settings = forest_settings(spark, data_dir)
     held_out = run(spark, "tree", "train", settings).experiment.side("test")
-    return report_rows(settings.models(spark).load_trees().predict(held_out).withColumnRenamed("category_id", "label"))
+    return report_rows(confusion_counts(settings.models(spark).load_trees().predict(held_out), label="category_id"))
 
 
 def score_clients_tree(spark: SparkSession, data_dir: str) -> DataFrame:

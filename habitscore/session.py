@@ -31,11 +31,11 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A DataFrame of a few result rows. Going through Arrow saves starting Python workers to read them."""
+    """A few result rows as one partition. Going through Arrow saves starting Python workers to read them."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 @contextmanager

@@ -3,9 +3,12 @@
 import functools
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from habitscore.session import cached
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -20,7 +23,7 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which Spark ML is also told to checkpoint into.
+    """The folder named by ``spark.checkpoint.dir``, which is also where checkpoints go.
 
     A session on one machine that names none gets a temporary folder. On a cluster that would not be shared,
     so there the setting is required.
@@ -51,3 +54,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def pinned(frame: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep a frame on the executors for many passes, backed by a checkpoint in the shared folder.
+
+    Unlike a written table, a checkpoint keeps the partitions and their row order exactly. A lost partition is read
+    back from it, and no task has to carry the plan that made the rows.
+    """
+    shared_folder(frame.sparkSession)
+    return cached(frame.checkpoint())

@@ -1,8 +1,8 @@
 """Streams of the score history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from habitscore.operators.metrics import confusion_counts
 from habitscore.operators.scores import valid_scores, with_member_labels
 from habitscore.sources.keyed import KeyedTable
 from habitscore.streaming.job import StreamJob, lacks
@@ -22,7 +22,7 @@ class RunConfusion(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         labelled = with_member_labels(valid_scores(stream), self._members)
-        return labelled.groupBy(*_CELL).agg(F.count("*").alias("clients"))
+        return confusion_counts(labelled, ["inference_date"]).withColumnRenamed("rows", "clients")
 
     def store(self, rows: DataFrame, delivery: int) -> None:
         if lacks(self.counts, delivery):

@@ -12,7 +12,7 @@ from habitscore.operators.exports import parse_exports
 from habitscore.operators.extracts import at_gyms, client_histories, latest_visits, with_enough_history
 from habitscore.operators.habits import checkin_histories, with_carried_counters, with_habits
 from habitscore.operators.lags import ANCHORS, Lags, as_numbers, lagged_histories, snapshots
-from habitscore.operators.metrics import summary
+from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.scaling import Scalers, fit_scales, standardize
 from habitscore.operators.sequences import client_examples, visit_examples, weighted_examples
 from habitscore.schema import VISIT_EXPORTS
@@ -114,15 +114,19 @@ def test_a_missing_scaler_row_is_named():
         Scalers(Scalers.identity().scales[1:])
 
 
+def metrics_of(spark, labels, predictions):
+    return summary(confusion_counts(small_frame(spark, zip(labels, predictions), "label int, prediction int")))
+
+
 def test_metrics(spark):
-    metrics = summary(small_frame(spark, zip([0, 0, 0, 1, 1, 2], [0, 0, 1, 1, 1, 0]), "label int, prediction int"))
+    metrics = metrics_of(spark, labels=[0, 0, 0, 1, 1, 2], predictions=[0, 0, 1, 1, 1, 0])
     assert [cell["rows"] for cell in metrics["confusion"]] == [2, 1, 0, 0, 2, 0, 1, 0, 0]
     assert (metrics["accuracy"], metrics["macro_f1"]) == pytest.approx((2 / 3, 22 / 45))
     assert [row["f1_score"] for row in metrics["report"]] == pytest.approx([2 / 3, 0.8, 0, 2 / 3, 22 / 45, 0.6])
 
 
 def test_a_class_that_never_occurs_is_left_out_of_the_mean(spark):
-    metrics = summary(small_frame(spark, [(0, 0), (0, 2)], "label int, prediction int"))
+    metrics = metrics_of(spark, labels=[0, 0], predictions=[0, 2])
     assert [row["row_name"] for row in metrics["report"]][:2] == ["class 0", "class 2"]
     assert metrics["macro_f1"] == pytest.approx(1 / 3)
 
