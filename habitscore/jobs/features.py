@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.concurrency import concurrently
 from habitscore.functions.clock import local_time
 from habitscore.operators.checkins import CHECKIN_COLUMNS, unusable_checkins, visit_features
 from habitscore.operators.habits import SPAN
 from habitscore.operators.joins import lookup_join
 from habitscore.operators.refresh import feature_changes
-from habitscore.session import concurrently
 from habitscore.sources.keyed import KeyedTable
 
 

@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.concurrency import concurrently
 from habitscore.errors import NoExamplesError
+from habitscore.frames import cached, small_frame
 from habitscore.functions.probabilities import most_probable_class
 from habitscore.jobs import sequence, trees
 from habitscore.jobs.intake import write_split
@@ -20,11 +22,10 @@ from habitscore.jobs.tuning import run_epochs
 from habitscore.models.inference import with_probabilities
 from habitscore.models.network import Layout, Network
 from habitscore.models.shards import Shards, dealt
-from habitscore.operators.extracts import client_histories, labelled_visits, with_enough_history
+from habitscore.operators.extracts import client_histories, with_enough_history
 from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.sequences import visit_examples
 from habitscore.operators.splits import stratified_split
-from habitscore.session import cached, concurrently, small_frame
 from habitscore.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ class _Trial(NamedTuple):
 
 def _visits_and_split(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The labelled visits of the clients with enough of them, and those clients' sides."""
-    histories = with_enough_history(client_histories(labelled_visits(settings.visits(spark))), settings.min_history)
+    histories = with_enough_history(client_histories(settings.labelled_visits(spark)), settings.min_history)
     visits = materialize(histories.rows().drop("client_visits"), "long-histories")
     return visits, stratified_split(visits, settings.test_share, settings.seed)
 

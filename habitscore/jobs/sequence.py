@@ -9,7 +9,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.concurrency import concurrently
 from habitscore.errors import NoExamplesError, SavedStateError
+from habitscore.frames import small_frame
 from habitscore.functions.clock import local_time
 from habitscore.jobs.scores import publish
 from habitscore.jobs.settings import Settings
@@ -20,13 +22,12 @@ from habitscore.models.shards import dealt
 from habitscore.models.tensors import read_network
 from habitscore.models.training import Recipe, start, train_epoch
 from habitscore.operators.checkins import visit_features
-from habitscore.operators.extracts import client_histories, labelled_visits, latest_visits, with_enough_history
+from habitscore.operators.extracts import client_histories, latest_visits, with_enough_history
 from habitscore.operators.scaling import Scale, Scalers, fit_scales
 from habitscore.operators.sequences import recent_as_of, visit_examples
 from habitscore.schema import CLIENT_SCORES, PROBABILITIES
-from habitscore.session import concurrently, small_frame
 from habitscore.sources.tables import read_table
-from habitscore.sources.versions import VersionedFolder
+from habitscore.sources.versions import AppendedTable, VersionedFolder
 from habitscore.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -110,7 +111,7 @@ def train_on(labelled: DataFrame, settings: Settings, max_epochs: int | None = N
 
 def train(spark: SparkSession, settings: Settings, max_epochs: int | None = None) -> DataFrame:
     """Mode ``train``: learn from the labelled visits up to the cutoff, and return the history."""
-    return small_frame(spark, train_on(labelled_visits(settings.visits(spark)), settings, max_epochs).history, HISTORY)
+    return small_frame(spark, train_on(settings.labelled_visits(spark), settings, max_epochs).history, HISTORY)
 
 
 def _latest_scores(model: SequenceModel, visits: DataFrame, settings: Settings) -> DataFrame:
@@ -145,13 +146,15 @@ def backfill(
     """Add scores for the past ``run_times`` that the table at ``path`` lacks. Returns each pass's new scores.
 
     A pass reads the visits once and commits its scores together with its run times, so a stop loses at most one.
-    ``VersionedFolder.read_all`` reads the table, which has the schema of the score history.
+    The table is an ``AppendedTable`` in the schema of the score history.
     """
-    table, model = VersionedFolder(spark, path), load_model(spark, settings)
-    done = {datetime.fromisoformat(moment) for version in table.history() for moment in version.notes["run_times"]}
+    table, model = AppendedTable(spark, path), load_model(spark, settings)
+    done = table.notes().get("run_times", [])
+    missing = sorted({moment for moment in run_times if moment.isoformat() not in done})
     visits, added = settings.chosen_visits(spark), []
-    for times in batched(sorted(set(run_times) - done), runs_per_pass):
+    for times in batched(missing, runs_per_pass):
         scores = scores_as_of(model, visits, times, settings.visit_count or model.visits_needed)
         added.append(materialize(scores, "backfill"))
-        table.save(added[-1].select(CLIENT_SCORES.names), run_times=[moment.isoformat() for moment in times])
+        done += [moment.isoformat() for moment in times]
+        table.append(added[-1].select(CLIENT_SCORES.names), run_times=done)
     return added

@@ -15,12 +15,13 @@ from habitscore.functions.shuffling import SEED
 from habitscore.jobs.features import VisitFeatures
 from habitscore.models.store import ModelStore
 from habitscore.models.trees import FAMILIES, Grid
-from habitscore.operators.extracts import at_gyms, until
+from habitscore.operators.extracts import at_gyms, labelled_visits, until
 from habitscore.operators.lags import ANCHORS, Lags
 from habitscore.operators.splits import FOLDS, TEST_SHARE
 from habitscore.sources.database import Database, DatabaseScoreHistory
 from habitscore.sources.history import ScoreHistory
 from habitscore.sources.tables import read_table
+from habitscore.sources.workspace import materialize
 
 KINDS = ("features", "tree", "sequence")
 FOLD_UNITS = ("visit", "client")
@@ -160,6 +161,14 @@ class Settings:
             return until(Database(spark, self.data, self.jdbc_options).read_visits(self.cutoff), None)
         return until(self.table(spark, "visits"), self.cutoff)
 
+    def labelled_visits(self, spark: SparkSession) -> DataFrame:
+        """Those of ``visits`` that can be learned from.
+
+        Training passes over them several times, so from a database, which may change meanwhile, they are copied once.
+        """
+        labelled = labelled_visits(self.visits(spark))
+        return materialize(labelled, "fetched-visits") if _is_database(self.feature_dir or self.data) else labelled
+
     def chosen_visits(self, spark: SparkSession) -> DataFrame:
         """Those of ``visits`` that went to the chosen gyms."""
         if not self.gym_labels:

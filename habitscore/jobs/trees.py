@@ -11,18 +11,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.concurrency import concurrently
 from habitscore.errors import NoExamplesError
+from habitscore.frames import small_frame
 from habitscore.functions.clock import local_time
 from habitscore.jobs.scores import publish
 from habitscore.jobs.settings import Settings
 from habitscore.models.search import Candidate, Folds, best_candidate, search_grid
 from habitscore.models.trees import FAMILIES, Grid, TreeLearner, TreeModel, candidates, fitting_rows
-from habitscore.operators.extracts import labelled_visits, latest_visits, until
+from habitscore.operators.extracts import latest_visits, until
 from habitscore.operators.joins import lookup_join
 from habitscore.operators.lags import as_numbers, lagged_histories
 from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.splits import client_folds, stratified_split, with_visit_folds
-from habitscore.session import concurrently, small_frame
 from habitscore.sources.versions import Version, VersionedFolder
 from habitscore.sources.workspace import materialize, new_folder, pinned
 
@@ -172,7 +173,7 @@ def train_on(labelled: DataFrame, settings: Settings, split: DataFrame | None =
 
 def train(spark: SparkSession, settings: Settings) -> TreeTraining:
     """Mode ``train``: learn from the labelled visits up to the cutoff."""
-    return train_on(labelled_visits(settings.visits(spark)), settings)
+    return train_on(settings.labelled_visits(spark), settings)
 
 
 def score(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -193,7 +194,7 @@ def backtest(
     if settings.first_lag < 0:
         raise ValueError("a backtest cannot use lags that look ahead")
     lags, learner = settings.lags, _learner(settings, family)
-    features = as_numbers(lagged_histories(labelled_visits(settings.visits(spark)), lags).rows(), lags)
+    features = as_numbers(lagged_histories(settings.labelled_visits(spark), lags).rows(), lags)
     matrix = materialize(features.select(*_KEYS, *lags.features), "backtest")
     nothing = small_frame(spark, [], _BACKTEST)
 

@@ -7,6 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.frames import small_frame
 from habitscore.jobs.sequence import load_model, recipe
 from habitscore.jobs.settings import Settings
 from habitscore.models.checkpoints import HISTORY, Epoch
@@ -18,7 +19,6 @@ from habitscore.models.training import TrainingState, descend, start, train_epoc
 from habitscore.operators.extracts import latest_visits
 from habitscore.operators.joins import lookup_join
 from habitscore.operators.sequences import client_examples, weighted_examples
-from habitscore.session import small_frame
 from habitscore.sources.workspace import materialize
 
 log = logging.getLogger(__name__)

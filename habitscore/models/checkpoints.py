@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from habitscore.frames import small_frame
 from habitscore.models.inference import SequenceModel
 from habitscore.models.network import Network
 from habitscore.models.store import model_notes, restore_model
@@ -14,7 +15,6 @@ from habitscore.models.tensors import read_network, tensor_rows
 from habitscore.models.training import Fit, TrainingState
 from habitscore.operators.scaling import Scalers
 from habitscore.schema import NETWORK
-from habitscore.session import small_frame
 from habitscore.sources.versions import VersionedFolder
 
 _PARTS = ("network", "gradient_mean", "gradient_square")

@@ -11,10 +11,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from habitscore.frames import cached
 from habitscore.models.inference import dense
 from habitscore.models.network import Network, log_softmax, logit_gradient, weighted_loss
 from habitscore.models.shards import Block, Shards
-from habitscore.session import cached
 
 _MAX_STEPS = 100
 _STEP_LENGTHS = 0.5 ** np.arange(40)

@@ -13,9 +13,9 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitscore.concurrency import results_in_order
 from habitscore.models.trees import Grid, Params, TreeLearner, candidates
 from habitscore.operators.metrics import confusion_counts, overall_scores
-from habitscore.session import results_in_order
 from habitscore.sources.versions import VersionedFolder
 
 

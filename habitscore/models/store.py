@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from habitscore.concurrency import concurrently
+from habitscore.frames import small_frame
 from habitscore.models.inference import SequenceModel
 from habitscore.models.network import Layout, Network
 from habitscore.models.tensors import network_table, read_network, tensor_rows
@@ -29,7 +31,6 @@ from habitscore.models.trees import FAMILIES, TreeModel
 from habitscore.operators.lags import Lags
 from habitscore.operators.scaling import Scale, Scalers
 from habitscore.schema import NETWORK
-from habitscore.session import concurrently, small_frame
 from habitscore.sources.versions import Version, VersionedFolder
 
 _GYM_NETWORKS = T.StructType([T.StructField("gym_label", T.StringType()), *NETWORK])

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.errors import SavedStateError
+from habitscore.frames import small_frame
 from habitscore.models.network import Layout, Network
 from habitscore.schema import NETWORK
-from habitscore.session import small_frame
 
 
 def tensor_rows(network: Network) -> list[tuple]:

@@ -15,12 +15,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from habitscore.concurrency import concurrently
 from habitscore.functions.encoding import class_weight
 from habitscore.functions.probabilities import most_probable_class, probability_columns
 from habitscore.models.shards import shard_count
 from habitscore.operators.lags import Lags, as_numbers, snapshots
 from habitscore.schema import CLASSES, PROBABILITIES
-from habitscore.session import concurrently
 
 Grid = Mapping[str, Sequence[Any]]
 Params = dict[str, Any]

@@ -100,6 +100,7 @@ def plan_cuts(rows: DataFrame, key: Column, before: int, after: int) -> Cuts | N
     key_type = keys.schema["key"].dataType
     sample = (
         keys.sample(min(samples_per_piece / piece_rows, 1.0), seed=0)
+        .distinct()
         .orderBy("key")
         .limit(2 * most_pieces * samples_per_piece)
         .select(F.xxhash64("key.group"), F.to_json(F.col("key").cast(_text_type(key_type))))
@@ -108,7 +109,7 @@ def plan_cuts(rows: DataFrame, key: Column, before: int, after: int) -> Cuts | N
 
     bounds, group_hashes = [], []
     for group_hash, members in groupby(sample, key=lambda row: row[0]):
-        texts = list(dict.fromkeys(text for _, text in members))
+        texts = [text for _, text in members]
         pieces = math.ceil(len(texts) / samples_per_piece)
         for piece in range(1, pieces):
             cut = piece * len(texts) // pieces

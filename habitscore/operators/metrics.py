@@ -10,8 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from habitscore.frames import small_frame
 from habitscore.schema import CLASSES
-from habitscore.session import small_frame
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
 _CELLS = "label int, prediction int, rows long"
@@ -40,7 +40,8 @@ def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         for condition in ("label = prediction", "label = class", "prediction = class")
     )
     return (
-        counts.withColumn("class", F.explode(F.array_distinct(F.array("label", "prediction"))))
+        counts.where("rows > 0")
+        .withColumn("class", F.explode(F.array_distinct(F.array("label", "prediction"))))
         .groupBy(*by, "class")
         .agg(
             hits.alias("hits"),

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitscore.concurrency import concurrently
 from habitscore.operators.checkins import CHECKIN_COLUMNS, GYM_HOUR, as_visits, with_gym_density, with_hour_start
 from habitscore.operators.habits import SPAN
 from habitscore.operators.joins import fits_broadcast, lookup_join
 from habitscore.schema import DERIVED_FEATURES, VISITS
-from habitscore.session import concurrently
 from habitscore.sources.workspace import materialize
 
 # A feature that moves by no more than this counts as unchanged.

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscore.errors import SavedStateError
+from habitscore.frames import small_frame
 from habitscore.functions.encoding import with_gender_code
 from habitscore.functions.missing import finite, padded
 from habitscore.schema import SCALERS, STATIC_FEATURES, STEP_FEATURES
-from habitscore.session import small_frame
 
 # What stands in for a missing value. Padding is scaled like any other value, so a network depends on these.
 TRAINING_STEP_PADDING = 9999.0

@@ -9,8 +9,10 @@ from habitscore.functions.clock import local_time
 from habitscore.functions.encoding import is_class
 from habitscore.functions.probabilities import has_probabilities, most_probable_class
 from habitscore.operators.extracts import until
+from habitscore.operators.metrics import confusion_counts, overall_scores
 from habitscore.operators.ordered import OrderedGroups
 from habitscore.schema import PROBABILITIES
+from habitscore.sources.workspace import materialize
 
 
 def stamp(scores: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -48,6 +50,14 @@ def with_member_labels(scores: DataFrame, members: DataFrame) -> DataFrame:
     return scores.join(labels, "client_id")
 
 
+def ranked_runs(labelled: DataFrame) -> DataFrame:
+    """Each run's ``overall_scores`` and its ``run_rank``: by macro F1 to nine decimals, then the earlier run first."""
+    runs = materialize(overall_scores(confusion_counts(labelled, ["inference_date"]), ["inference_date"]), "runs")
+    runs = runs.withColumn("shortfall", 1 - F.round("macro_f1", 9))
+    ranking = OrderedGroups.of(runs, [], ["shortfall", "inference_date"])
+    return ranking.with_counts(position="run_rank").rows().drop("shortfall")
+
+
 def top_clients(scores: DataFrame, members: DataFrame, probability: str, count: int) -> DataFrame:
     """The ``count`` clients of each home gym with the highest ``probability``, with their ``gym_rank``."""
     homes = members.where("home_gym_id IS NOT NULL").select("client_id", "home_gym_id")

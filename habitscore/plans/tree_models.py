@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.frames import small_frame
 from habitscore.jobs import trees
 from habitscore.jobs.modes import run
 from habitscore.models.search import Candidate, Folds, best_candidate
@@ -22,7 +23,6 @@ from habitscore.plans.defaults import (
     fresh_settings,
     training_visits,
 )
-from habitscore.session import small_frame
 
 _FOREST = "random_forest"
 _SEARCH_GRID = {

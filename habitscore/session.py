@@ -1,17 +1,9 @@
-"""The Spark session that the jobs are tuned for, and helpers for working with any session."""
+"""The Spark session that the jobs are tuned for."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
-
-Action = Callable[[], Any]
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,14 +22,6 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A few result rows as one partition. Going through Arrow saves starting Python workers to read them."""
-    if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
-
-
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of ``defaults`` that the session has not set itself."""
@@ -49,30 +33,3 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. Its lineage stays, so lost parts are recomputed."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
-def results_in_order(spark: SparkSession, actions: Sequence[Action], limit: int | None = None) -> Iterator[Any]:
-    """Run Spark actions side by side, at most ``limit`` at once, and yield each result as soon as it is next.
-
-    The actions keep the caller's job group and scheduler pool. After a failure, those still waiting are dropped.
-    """
-    pool = ThreadPoolExecutor(limit or len(actions) or 1)
-    try:
-        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            yield future.result()
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-
-def concurrently(spark: SparkSession, actions: Sequence[Action], limit: int | None = None) -> list[Any]:
-    """Run Spark actions side by side and wait for all their results."""
-    return list(results_in_order(spark, actions, limit))

@@ -69,6 +69,10 @@ class KeyedTable:
         """The rows of the last write."""
         return self._folder.read()
 
+    def superseded(self) -> list[str]:
+        """The folders of the versions before the last snapshot, for whoever wants to clear them away."""
+        return [version.path for version in self._folder.history()][len(self._live_versions()) :]
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         self._folder.save(rows, **{**notes, "snapshot": True})

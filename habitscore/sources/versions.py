@@ -94,9 +94,9 @@ class VersionedFolder:
         schema = T.StructType.fromJson(versions[0].notes["schema"])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
-    def read_all(self) -> DataFrame:
-        """The rows of all versions, for a table in which every save adds to those before it."""
-        return self.read(*self.history())
+    def superseded(self) -> list[str]:
+        """The folders of the versions before the current one, for whoever wants to clear them away."""
+        return [version.path for version in self.history()][1:]
 
     def resume(self, settings: dict[str, Any]) -> Version | None:
         """The newest progress record, if any. Progress that was saved with other ``settings`` is refused."""
@@ -109,6 +109,23 @@ class VersionedFolder:
         return version
 
 
+class AppendedTable:
+    """A table to which every commit adds rows, all of them or none. None of its folders is ever superseded."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = VersionedFolder(spark, path)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        self._folder.save(rows, **notes)
+
+    def notes(self) -> dict[str, Any]:
+        """What the last append recorded."""
+        return self._folder.notes()
+
+    def read(self) -> DataFrame:
+        return self._folder.read(*self._folder.history())
+
+
 def replace_tables(rows: DataFrame, path: str, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
     """Sort rows into several tables in one pass, replace them all at once, and return them as read back.
 

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitscore.session import cached
+from habitscore.frames import cached
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -7,12 +7,13 @@ every check-in id, on disk.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.frames import computed
 from habitscore.operators.checkins import GYM_HOUR, checkin_status, with_hour_start
 from habitscore.operators.habits import SPAN, STAY_COLUMNS, dated_stays
 from habitscore.sources.keyed import KeyedTable
-from habitscore.sources.versions import VersionedFolder
+from habitscore.sources.versions import AppendedTable
 from habitscore.streaming.digests import digest, merge, with_current_habits
-from habitscore.streaming.job import StreamJob, computed, lacks
+from habitscore.streaming.job import StreamJob, lacks
 
 
 class CheckinIngest(StreamJob):
@@ -20,8 +21,8 @@ class CheckinIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.checkins = VersionedFolder(spark, f"{folder}/checkins")
-        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine")
+        self.checkins = AppendedTable(spark, f"{folder}/checkins")
+        self.quarantine = AppendedTable(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["checkin_id"]).withColumn("status", checkin_status())
@@ -29,10 +30,10 @@ class CheckinIngest(StreamJob):
     def store(self, rows: DataFrame, delivery: int) -> None:
         for table, belongs in ((self.checkins, "status = 'ok'"), (self.quarantine, "status != 'ok'")):
             if lacks(table, delivery):
-                table.save(rows.where(belongs), delivery=delivery)
+                table.append(rows.where(belongs), delivery=delivery)
 
     def result(self) -> DataFrame:
-        return self.checkins.read_all().unionByName(self.quarantine.read_all())
+        return self.checkins.read().unionByName(self.quarantine.read())
 
 
 class GymDensity(StreamJob):

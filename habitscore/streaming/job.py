@@ -1,19 +1,18 @@
 """What all streaming jobs share: a file source, saved progress, and writes that are safe to repeat."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from habitscore.frames import computed
 from habitscore.schema import TABLES, bind
-from habitscore.session import cached, session_defaults
+from habitscore.session import session_defaults
 from habitscore.sources.files import Folder
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.tables import read_table
-from habitscore.sources.versions import VersionedFolder
+from habitscore.sources.versions import AppendedTable, VersionedFolder
 from habitscore.sources.workspace import new_folder
 
 # State that remembers every record id has to live on disk, not in the executors' heap.
@@ -35,15 +34,7 @@ def read_stream(spark: SparkSession, inbox: str, table: str, files_per_delivery:
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-@contextmanager
-def computed(frame: DataFrame) -> Iterator[DataFrame]:
-    """A frame that is computed in full exactly once, and whose true size Spark therefore knows when it plans joins."""
-    with cached(frame):
-        frame.count()
-        yield frame
-
-
-def lacks(table: KeyedTable | VersionedFolder, delivery: int) -> bool:
+def lacks(table: AppendedTable | KeyedTable | VersionedFolder, delivery: int) -> bool:
     """Whether a delivery has yet to be written to a table. Spark repeats the last one after a stop."""
     return table.notes().get("delivery", -1) < delivery
 
@@ -92,5 +83,9 @@ def replay(spark: SparkSession, job: StreamJob, folder: str, table: str, deliver
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
     if not files:
         rows.write.mode("append").parquet(inbox)
-    job.start(read_stream(spark, inbox, table, max(files // deliveries, 1))).awaitTermination()
+    # Spark never coalesces the partitions of streaming state, so its default of 200 suits few tables.
+    partitions = max(files // deliveries, spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        query = job.start(read_stream(spark, inbox, table, max(files // deliveries, 1)))
+    query.awaitTermination()
     return job.result()

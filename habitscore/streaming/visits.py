@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscore.frames import computed
 from habitscore.models.inference import SequenceModel
 from habitscore.models.trees import TreeModel
 from habitscore.operators.extracts import at_gyms, latest_visits, newest_first, until
@@ -13,7 +14,7 @@ from habitscore.operators.scaling import as_scales, feature_statistics, step_val
 from habitscore.schema import PROBABILITIES
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.versions import VersionedFolder
-from habitscore.streaming.job import StreamJob, computed, lacks
+from habitscore.streaming.job import StreamJob, lacks
 
 
 class RecentVisits(StreamJob):

@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 import numpy as np
 import pytest
 
+from habitscore.frames import small_frame
 from habitscore.functions import clock, encoding, missing, probabilities
 from habitscore.functions.shuffling import with_permutation
-from habitscore.session import small_frame
 
 
 @pytest.fixture

@@ -1,12 +1,14 @@
 """The entry point, its settings, and runs that combine several modes."""
 
 import math
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from habitscore.__main__ import main
+from habitscore.functions.missing import non_finite_to_null
 from habitscore.jobs.modes import MODES, run
 from habitscore.jobs.settings import KINDS, Settings
 from habitscore.plans import sequence_models
@@ -87,6 +89,10 @@ def test_scoring_from_a_database_into_a_database(spark, odd_dir, tmp_path):
     stored = settings.score_history(spark).read().toPandas()
     plain.assert_scores(stored, plain.per_client(odd_dir, TUNING_VISITS), plain.saved_tensors(odd_dir))
 
+    for_training = settings.labelled_visits(spark)
+    assert for_training.inputFiles()
+    assert_same_rows(for_training, non_finite_to_null(replace(settings, data=odd_dir).labelled_visits(spark)))
+
 
 def test_all_modes_in_turn(spark, sample_dir):
     runs = dict(list(sequence_models.train_tune_score_cycle(spark, sample_dir).toPandas().groupby("inference_date")))

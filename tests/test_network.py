@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitscore.errors import NoExamplesError, SavedStateError
+from habitscore.frames import small_frame
 from habitscore.models import shards as sharding
 from habitscore.models.cells import CELLS
 from habitscore.models.network import Layout, Network
@@ -14,7 +15,6 @@ from habitscore.models.shards import dealt, shard_count
 from habitscore.models.tensors import network_table, read_network, tensor_rows
 from habitscore.models.training import Recipe, start, train_epoch
 from habitscore.schema import NETWORK
-from habitscore.session import small_frame
 from tests.support.plain_network import Examples
 
 SMALL = Layout(units=5, static_units=4)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitscore.errors import SavedStateError
+from habitscore.frames import small_frame
 from habitscore.operators import extracts, labels
 from habitscore.operators.exports import parse_exports
 from habitscore.operators.extracts import at_gyms, client_histories, latest_visits, with_enough_history
@@ -16,7 +17,6 @@ from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.scaling import Scalers, fit_scales, standardize
 from habitscore.operators.sequences import client_examples, visit_examples, weighted_examples
 from habitscore.schema import VISIT_EXPORTS
-from habitscore.session import small_frame
 from habitscore.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import export_line, frame

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from habitscore.frames import small_frame
 from habitscore.operators.joins import lookup_join
 from habitscore.operators.ordered import OrderedGroups
-from habitscore.session import small_frame
 from habitscore.sources.workspace import materialize
 from tests.support.compare import assert_same_rows, final_plan
 

@@ -14,7 +14,7 @@ from habitscore.plans.defaults import BACKFILL_TIMES, RUN_TIME, TRAINING_CUTOFF,
 from habitscore.plans.door_log_sql import VISIT_FEATURES
 from habitscore.plans.sequence_inputs_sql import FITTED_SCALERS
 from habitscore.schema import CLIENT_SCORES
-from habitscore.sources.versions import VersionedFolder
+from habitscore.sources.versions import AppendedTable
 from tests.support import plain_network as plain
 from tests.support.compare import assert_same_rows, sql
 from tests.support.odd_tables import odd_rows, write_tables
@@ -85,7 +85,7 @@ def test_a_stopped_backfill_fills_in_only_the_missing_runs(spark, odd_dir):
     assert sequence.backfill(spark, settings, times, settings.scores) == []
 
     unbroken = sequence.scores_as_of(sequence.load_model(spark, settings), settings.chosen_visits(spark), times, 5)
-    assert_same_rows(VersionedFolder(spark, settings.scores).read_all(), unbroken.select(CLIENT_SCORES.names))
+    assert_same_rows(AppendedTable(spark, settings.scores).read(), unbroken.select(CLIENT_SCORES.names))
 
 
 def test_the_training_history_describes_the_saved_model(spark, odd_dir, tensors, for_training):

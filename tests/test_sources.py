@@ -10,11 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from habitscore.errors import SavedStateError, SchemaError
+from habitscore.frames import small_frame
 from habitscore.functions.missing import non_finite_to_null
 from habitscore.jobs.scores import publish
 from habitscore.plans.defaults import RUN_TIME, TRAINING_CUTOFF
 from habitscore.schema import VISITS, bind
-from habitscore.session import small_frame
 from habitscore.sources.database import DatabaseScoreHistory, scratch_database
 from habitscore.sources.history import ScoreHistory
 from habitscore.sources.keyed import KeyedTable
@@ -67,12 +67,13 @@ def test_a_stopped_save_leaves_the_previous_version(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path / "table"))
     with pytest.raises(SavedStateError):
         folder.read()
-    folder.save(pairs(spark, (1, "old")))
+    old = folder.save(pairs(spark, (1, "old")))
     with pytest.raises(PySparkException, match="stopped"):
         folder.save(failing(spark))
     assert_same_rows(folder.read(), pairs(spark, (1, "old")))
     folder.save(pairs(spark, (2, "new")))
     assert_same_rows(folder.read(), pairs(spark, (2, "new")))
+    assert folder.superseded() == [old.path]
 
 
 def test_progress_of_other_settings_is_refused(spark, tmp_path):
@@ -95,7 +96,9 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
         assert_same_rows(table.last_written(), rows)
         assert_same_rows(table.read(), pairs(spark, *((key, value) for key in expected for value in expected[key])))
     assert_same_rows(table.look_up(pairs(spark, (2, ""), (9, ""))), pairs(spark, (2, "h"), (2, "h")))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(in_use) <= 3
+    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.iterdir()} - in_use
 
 
 def test_a_stopped_upsert_changes_nothing(spark, tmp_path):
