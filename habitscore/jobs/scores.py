@@ -1,24 +1,29 @@
 """Jobs on finished scores: appending a run to the history, and keeping each client's current score."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.operators.scores import current_scores, newer_scores, stamp
-from habitscore.schema import CLIENT_SCORES
 from habitscore.sources.database import DatabaseScoreHistory
 from habitscore.sources.history import ScoreHistory
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.workspace import materialize
 
 
-def publish(scores: DataFrame, history: ScoreHistory | DatabaseScoreHistory, run_time: datetime | None) -> DataFrame:
-    """Stamp one run's scores, append them to the history and return them with any further columns they have.
+def publish(
+    scores: DataFrame,
+    history: ScoreHistory | DatabaseScoreHistory,
+    run_time: datetime | None,
+    unstored: Sequence[str] = (),
+) -> DataFrame:
+    """Stamp one run's scores, append them to the history, and return them. ``unstored`` columns are only returned.
 
     The run is computed in full before the append begins, so a failing model leaves nothing in the history.
     """
     run = materialize(stamp(scores, run_time), "scoring-run")
-    history.append(run.select(CLIENT_SCORES.names))
+    history.append(run.drop(*unstored))
     return run
 
 

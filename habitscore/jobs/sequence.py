@@ -129,7 +129,7 @@ def score_door_log(spark: SparkSession, settings: Settings) -> DataFrame:
     """Score every member who has checked in, straight from the door log. Returns the scores with ``last_visit``."""
     history, model = settings.score_history(spark), load_model(spark, settings)
     visits = visit_features(settings.table(spark, "checkins"), settings.table(spark, "members"))
-    return publish(_latest_scores(model, visits, settings), history, settings.run_time)
+    return publish(_latest_scores(model, visits, settings), history, settings.run_time, unstored=["last_visit"])
 
 
 def scores_as_of(model: SequenceModel, visits: DataFrame, run_times: Sequence[datetime], count: int) -> DataFrame:

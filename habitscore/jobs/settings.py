@@ -54,8 +54,8 @@ class Settings:
         model_dir, model_label: Where models are saved, and under which name.
         scores: The score history: a Parquet folder or a JDBC address.
         jdbc_options: Further JDBC options, such as ``user``.
-        progress_dir: Where training records its progress, to go on from there after a stop. Without it, every run
-            starts anew.
+        progress_dir: Where training records its progress, to go on from there after a stop. Name a new folder for
+            each new training. Without it, every run starts anew.
         cutoff: The last visit time that is used. Without it, all visits are.
         gym_labels: The gyms whose clients are scored or tuned on.
         visit_count: How many of a client's latest visits are fetched; by default as many as the model needs.

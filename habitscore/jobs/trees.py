@@ -165,7 +165,7 @@ def train_on(labelled: DataFrame, settings: Settings, split: DataFrame | None =
             trained = concurrently(spark, [partial(search_and_refit, folds, family) for family in families])
     else:
         with experiment.fitting(experiment.side("train")) as rows:
-            trained = [experiment.refit(rows, families[0], Candidate(0, first_params, attempt=1, fold_scores=[]))]
+            trained = [experiment.refit(rows, families[0], Candidate(0, first_params))]
     training = TreeTraining(experiment, trained)
     settings.models(spark).serve_trees(training.served.saved)
     return training

@@ -1,11 +1,13 @@
 """Cross-validated grid search by macro F1, which can be stopped and resumed.
 
-Spark ML's ``CrossValidator`` reports only means, offers no macro F1 and starts over after a stop.
+Spark ML's ``CrossValidator`` reports only means, offers no macro F1 and starts over after a stop. It also fits every
+candidate, although boosted candidates that differ only in their number of iterations can share the longest fit.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import batched
 from statistics import fmean
@@ -14,19 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.concurrency import results_in_order
-from habitscore.models.trees import Grid, Params, TreeLearner, candidates
+from habitscore.models.trees import Grid, Params, TreeLearner, TreeModel, candidates
 from habitscore.operators.metrics import confusion_counts, overall_scores
 from habitscore.sources.versions import VersionedFolder
 
+_ITERATIONS = "maxIter"
+
 
 @dataclass(frozen=True)
 class Candidate:
-    """A finished candidate. ``attempt`` counts the starts of the search; a fold that cannot be scored has None."""
+    """A point of the grid. ``attempt`` counts the starts of the search; a fold that cannot be scored has None."""
 
     number: int
     params: Params
-    attempt: int
-    fold_scores: Sequence[float | None]
+    attempt: int = 1
+    fold_scores: Sequence[float | None] = ()
 
     @property
     def mean_score(self) -> float:
@@ -46,14 +50,26 @@ class Folds:
     sizes: Mapping[int, int]
     name: str
 
-    def score(self, learner: TreeLearner, params: Params, fold: int) -> float | None:
-        """The macro F1 on one fold of the candidate fitted on the others."""
-        if self.sizes[fold] in (0, sum(self.sizes.values())):
-            return None
-        model = learner.fit(self.rows.where(F.col("fold") != fold), params)
+    def _macro_f1(self, model: TreeModel, fold: int) -> float:
         held_out = model.predict(self.rows.where(F.col("fold") == fold))
         return overall_scores(confusion_counts(held_out, label="category_id")).first().macro_f1
 
+    def scores(self, learner: TreeLearner, variants: Sequence[Params], fold: int) -> list[float | None]:
+        """Each variant's macro F1 on one fold, from one fit on the others. They may differ only in iterations."""
+        if self.sizes[fold] in (0, sum(self.sizes.values())):
+            return [None] * len(variants)
+        longest = max(variants, key=lambda params: params.get(_ITERATIONS, 0))
+        model = learner.fit(self.rows.where(F.col("fold") != fold), longest)
+        models = (model if params == longest else model.first_iterations(params[_ITERATIONS]) for params in variants)
+        return [self._macro_f1(variant, fold) for variant in models]
+
+
+def _sharing_a_fit(missing: Sequence[Candidate]) -> list[list[Candidate]]:
+    groups = defaultdict(list)
+    for candidate in missing:
+        groups[tuple(value for name, value in candidate.params.items() if name != _ITERATIONS)].append(candidate)
+    return list(groups.values())
+
 
 def search_grid(
     folds: Folds,
@@ -64,7 +80,7 @@ def search_grid(
     parallel_fits: int,
     max_candidates: int | None = None,
 ) -> list[Candidate]:
-    """Score the candidates that ``progress`` does not hold yet, saving each one, and return all that are finished.
+    """Score the candidates that ``progress`` lacks, saving them as they finish, and return all finished ones in order.
 
     ``max_candidates`` ends this attempt after that many, to spread a long search over several runs.
     """
@@ -72,12 +88,18 @@ def search_grid(
     settings = {"learner": asdict(learner), "candidates": planned, "folds": folds.name}
     saved = progress.resume(settings)
     finished = [Candidate(**candidate) for candidate in saved.notes["finished"]] if saved else []
-    attempt = finished[-1].attempt + 1 if finished else 1
-
-    missing = planned[len(finished) :][:max_candidates]
-    fits = [partial(folds.score, learner, params, fold) for params in missing for fold in folds.sizes]
-    with closing(results_in_order(folds.rows.sparkSession, fits, parallel_fits)) as scores:
-        for params, fold_scores in zip(missing, batched(scores, len(folds.sizes)), strict=True):
-            finished.append(Candidate(len(finished), params, attempt, list(fold_scores)))
+    attempt, done = finished[-1].attempt + 1 if finished else 1, {candidate.number for candidate in finished}
+    missing = [Candidate(number, params, attempt) for number, params in enumerate(planned) if number not in done]
+
+    groups = _sharing_a_fit(missing[:max_candidates])
+    fits = [
+        partial(folds.scores, learner, [candidate.params for candidate in group], fold)
+        for group in groups
+        for fold in folds.sizes
+    ]
+    with closing(results_in_order(folds.rows.sparkSession, fits, parallel_fits)) as results:
+        for group, by_fold in zip(groups, batched(results, len(folds.sizes)), strict=True):
+            for candidate, *scores in zip(group, *by_fold, strict=True):
+                finished.append(replace(candidate, fold_scores=scores))
             progress.commit(settings=settings, finished=[asdict(candidate) for candidate in finished])
-    return finished
+    return sorted(finished, key=lambda candidate: candidate.number)

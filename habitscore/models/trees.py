@@ -1,10 +1,11 @@
 """The three families of tree ensemble, fitted with Spark ML."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
-from typing import Any
+from typing import Any, Self
 
+from pyspark import SparkContext
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -95,6 +96,15 @@ def fitting_rows(matrix: DataFrame, lags: Lags, size: int, keep: Sequence[str] =
     return ordered.select("category_id", *keep, _features(lags).alias("features"))
 
 
+def _first_trees(booster: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """A booster of another one's first trees. Spark ML offers that constructor only on the JVM side."""
+    jvm, whole = SparkContext.getOrCreate()._jvm, booster._java_obj
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(booster.uid, trees, weights)
+    stage = GBTClassificationModel(shorter).setProbabilityCol(booster.getProbabilityCol())
+    return stage.setPredictionCol("").setRawPredictionCol("")
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted three-class ensemble, with the lags that its features were built from.
@@ -113,6 +123,10 @@ class TreeModel:
         """How many of a client's latest visits fill every lag of the newest."""
         return max([0, *self.lags.offsets]) + 1
 
+    def first_iterations(self, count: int) -> Self:
+        """The boosted model that the same fit would have given had it stopped after ``count`` iterations."""
+        return replace(self, stages=[_first_trees(stage, count) for stage in self.stages])
+
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add the class probabilities and the ``prediction`` to a feature matrix or to ``fitting_rows``."""
         rows = matrix if "features" in matrix.columns else matrix.withColumn("features", _features(self.lags))

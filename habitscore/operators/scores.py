@@ -20,9 +20,14 @@ def stamp(scores: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return scores.withColumn("inference_date", local_time(run_time or datetime.now()))
 
 
+def usable_scores(history: DataFrame) -> DataFrame:
+    """The rows whose probabilities all lie from 0 to 1, with their ``prediction``."""
+    return history.where(has_probabilities()).withColumn("prediction", most_probable_class())
+
+
 def valid_scores(history: DataFrame) -> DataFrame:
-    """The distinct rows with usable probabilities, and their ``prediction``. Retried writes count once."""
-    return history.where(has_probabilities()).distinct().withColumn("prediction", most_probable_class())
+    """The ``usable_scores``, with those that a retried write repeated counting once."""
+    return usable_scores(history.distinct())
 
 
 def current_scores(history: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def top_clients(scores: DataFrame, members: DataFrame, probability: str, count:
 
 def transitions(history: DataFrame) -> DataFrame:
     """Per run and pair of classes, how many clients moved from their previous score, and by how much on average."""
-    scores, with_repeats = valid_scores(history), history.where(has_probabilities())
+    scores, with_repeats = valid_scores(history), usable_scores(history)
     histories = OrderedGroups.of(scores, ["client_id"], ["inference_date"], before=1, planned_on=with_repeats)
     window = histories.window
     change = sum(F.abs(F.col(name) - F.lag(name).over(window)) for name in PROBABILITIES)
@@ -100,7 +105,7 @@ def outcomes(history: DataFrame, visits: DataFrame, days: int) -> DataFrame:
         timeline(valid_scores(history)),
         ["client_id"],
         ["backwards", "visit_id", "sign"],
-        planned_on=timeline(history.where(has_probabilities()).withColumn("prediction", most_probable_class())),
+        planned_on=timeline(usable_scores(history)),
     )
     labelled = F.when(is_class(), F.struct("moment", "visit_id", "category_id"))
     read_off = timelines.with_running(sums={"later": F.expr("int(sign IS NULL)")}, minima={"next": labelled})

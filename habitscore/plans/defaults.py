@@ -28,17 +28,17 @@ MIN_HISTORY = 10
 BATCH_SIZE = 32
 DELIVERIES = 3
 
-# The default grids take over 1,300 fits of hundreds of trees each. These keep two candidates per family.
+# The default grids have 265 candidates of hundreds of trees each. These keep two candidates per family.
 QUICK_GRIDS = {
     "sampled_boosting": {
         "stepSize": (0.3,),
-        "maxIter": (4,),
+        "maxIter": (3, 6),
         "featureSubsetStrategy": ("0.85",),
         "subsamplingRate": (0.8,),
-        "maxDepth": (3, 4),
+        "maxDepth": (3,),
     },
     "random_forest": {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (4, 6), "impurity": ("gini",)},
-    "weighted_boosting": {"stepSize": (0.3,), "maxDepth": (2, 3), "maxIter": (4,)},
+    "weighted_boosting": {"stepSize": (0.3,), "maxDepth": (3,), "maxIter": (3, 6)},
 }
 SINGLE_FOREST = {"numTrees": (20,), "featureSubsetStrategy": ("sqrt",), "maxDepth": (6,)}
 

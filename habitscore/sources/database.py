@@ -18,14 +18,9 @@ SCRATCH_URL = "spark.habitscore.scratchJdbcUrl"
 _CONNECTIONS = "8"
 _ROWS_PER_TRIP = "10000"
 
-# The column by whose ranges the readers share a table. A client has one score per run, so client_id is even there.
-_RANGE_KEYS = {
-    "visits": "visit_id",
-    "checkins": "checkin_id",
-    "members": "client_id",
-    "client_scores": "client_id",
-    "visit_exports": "line_id",
-}
+# Readers share these tables by ranges of the row key. Other tables about clients are dealt out by client id instead,
+# because the walk-in pass's id lies so far from the rest that one range would hold them all.
+_ROW_KEYS = {"visits": "visit_id", "checkins": "checkin_id", "visit_exports": "line_id"}
 
 
 class Database:
@@ -53,21 +48,28 @@ class Database:
         times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
         return frame.withColumns({name: F.convert_timezone(*map(F.lit, zones), name) for name in times})
 
+    def _by_ranges(self, table: str, key: str) -> DataFrame:
+        low, high = self._reader().load(query=f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}').first()
+        return self._reader().load(dbtable=table, partitionColumn=key, lowerBound=low or 0, upperBound=high or 0)
+
+    def _dealt_out(self, table: str, key: str) -> DataFrame:
+        readers = int(self._options["numPartitions"])
+        dealt = f'(SELECT t.*, ABS(MOD("{key}", {readers})) AS "reader" FROM {table} t) dealt'
+        return self._reader().load(dbtable=dealt, partitionColumn="reader", lowerBound=0, upperBound=readers)
+
     def _scan(self, name: str) -> DataFrame:
         table = self._prefix + name
         # Small tables are filtered in Spark, because some databases cannot compare the long text type of gym labels.
-        rows = self._reader().load(dbtable=table, pushDownPredicate=name in _RANGE_KEYS)
+        rows = self._reader().load(dbtable=table, pushDownPredicate=False)
         stored = {column.lower(): column for column in rows.columns}
-        key = stored.get(_RANGE_KEYS.get(name))
-        if key is not None:
-            key_range = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}'
-            low, high = self._reader().load(query=key_range).first()
-            if low is not None:
-                rows = self._reader().load(dbtable=table, partitionColumn=key, lowerBound=low, upperBound=high)
-        return bind(rows.toDF(*stored), TABLES[name], table)
+        if _ROW_KEYS.get(name) in stored:
+            rows = self._by_ranges(table, stored[_ROW_KEYS[name]])
+        elif "client_id" in stored:
+            rows = self._dealt_out(table, stored["client_id"])
+        return bind(rows.toDF(*map(str.lower, rows.columns)), TABLES[name], table)
 
     def read(self, name: str) -> DataFrame:
-        """Read a declared table in parallel, by ranges of its row key. Filters on the result reach the database."""
+        """Read a declared table with several readers at once. Filters on the result reach the database."""
         return self._unshifted(self._scan(name), writing=False)
 
     def read_visits(self, cutoff: datetime) -> DataFrame:

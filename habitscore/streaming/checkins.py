@@ -13,7 +13,7 @@ from habitscore.operators.habits import SPAN, STAY_COLUMNS, dated_stays
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.versions import AppendedTable
 from habitscore.streaming.digests import digest, merge, with_current_habits
-from habitscore.streaming.job import StreamJob, lacks
+from habitscore.streaming.job import StreamJob, first_copies, lacks
 
 
 class CheckinIngest(StreamJob):
@@ -25,7 +25,7 @@ class CheckinIngest(StreamJob):
         self.quarantine = AppendedTable(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["checkin_id"]).withColumn("status", checkin_status())
+        return first_copies(stream, ["checkin_id"]).withColumn("status", checkin_status())
 
     def store(self, rows: DataFrame, delivery: int) -> None:
         for table, belongs in ((self.checkins, "status = 'ok'"), (self.quarantine, "status != 'ok'")):
@@ -46,7 +46,7 @@ class GymDensity(StreamJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", GYM_HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        entries = with_hour_start(stream).select("checkin_id", *GYM_HOUR).dropna().dropDuplicates(["checkin_id"])
+        entries = first_copies(with_hour_start(stream).select("checkin_id", *GYM_HOUR).dropna(), ["checkin_id"])
         return entries.groupBy(*GYM_HOUR).agg(F.count("*").alias("gym_density"))
 
     def store(self, rows: DataFrame, delivery: int) -> None:
@@ -66,7 +66,7 @@ class ClientHabits(StreamJob):
         self.features = KeyedTable(spark, f"{folder}/features", ["client_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated_stays(stream.select(*STAY_COLUMNS)).dropDuplicates(["checkin_id"])
+        return first_copies(dated_stays(stream.select(*STAY_COLUMNS)), ["checkin_id"])
 
     def store(self, rows: DataFrame, delivery: int) -> None:
         if not lacks(self.features, delivery):

@@ -1,7 +1,9 @@
 """What all streaming jobs share: a file source, saved progress, and writes that are safe to repeat."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,20 @@ def read_stream(spark: SparkSession, inbox: str, table: str, files_per_delivery:
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
+def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each record once, however long after the first a copy arrives. Rows with the same ``key`` must be equal.
+
+    Streaming deduplication has no map-side step, so a flood of copies of one record would all go to one task. They
+    are thinned out within each Arrow batch before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 def lacks(table: AppendedTable | KeyedTable | VersionedFolder, delivery: int) -> bool:
     """Whether a delivery has yet to be written to a table. Spark repeats the last one after a stop."""
     return table.notes().get("delivery", -1) < delivery

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.operators.metrics import confusion_counts
-from habitscore.operators.scores import valid_scores, with_member_labels
+from habitscore.operators.scores import usable_scores, with_member_labels
 from habitscore.sources.keyed import KeyedTable
-from habitscore.streaming.job import StreamJob, lacks
+from habitscore.streaming.job import StreamJob, first_copies, lacks
 
 _CELL = ("inference_date", "label", "prediction")
 
@@ -21,7 +21,8 @@ class RunConfusion(StreamJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", _CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        labelled = with_member_labels(valid_scores(stream), self._members)
+        scores = first_copies(usable_scores(stream), ["client_id", "inference_date"])
+        labelled = with_member_labels(scores, self._members)
         return confusion_counts(labelled, ["inference_date"]).withColumnRenamed("rows", "clients")
 
     def store(self, rows: DataFrame, delivery: int) -> None:

@@ -173,6 +173,14 @@ def test_visits_come_back_from_a_database_as_stored(spark, odd_dir, jvm_zone):
     assert "*LessThanOrEqual(visit_date" in final_plan(fetched)
 
 
+def test_score_readers_share_the_work_despite_a_far_off_id(spark, odd_dir):
+    history, scores = DatabaseScoreHistory(scratch_database(spark)), read_table(spark, odd_dir, "client_scores")
+    history.append(scores)
+    assert_same_rows(history.read(), non_finite_to_null(scores))
+    shares = history.read().groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(shares) == 8 and shares.max() < shares.sum() / 3
+
+
 def test_a_database_table_needs_all_columns(spark, odd_dir):
     database = scratch_database(spark)
     database.append("visits", read_table(spark, odd_dir, "visits").drop("gender").limit(0))

@@ -102,6 +102,17 @@ def test_a_busy_clients_state_grows_with_days_not_checkins(spark, odd_dir):
     assert sum(state.days.values()) == stays.count()
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    rows = odd_rows()["checkins"]
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("checkins", rows), tmp_path / "inbox" / "all.parquet")
+    query = CheckinIngest(spark, str(tmp_path / "job")).start(read_stream(spark, str(tmp_path / "inbox"), "checkins"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == len({row["checkin_id"] for row in rows}) < len(rows)
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_stream_needs_all_declared_columns(spark, tmp_path):
     pq.write_table(arrow_table("checkins", []).drop_columns("left_at"), tmp_path / "first.parquet")
     with pytest.raises(SchemaError, match="left_at"):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from habitscore.errors import NoExamplesError, SavedStateError
 from habitscore.jobs import trees
-from habitscore.models.search import Candidate, best_candidate
+from habitscore.models.search import Candidate, best_candidate, search_grid
 from habitscore.models.trees import FAMILIES, TreeLearner, candidates
 from habitscore.operators.extracts import latest_visits
 from habitscore.operators.splits import stratified_split
@@ -20,6 +20,7 @@ from habitscore.plans import tree_models
 from habitscore.plans.common_sql import TRAINING_VISITS
 from habitscore.plans.defaults import HORIZON, forest_settings, training_visits
 from habitscore.schema import PROBABILITIES
+from habitscore.sources.versions import VersionedFolder
 from tests.support.compare import assert_same_rows, macro_f1, mean_recall, sql
 from tests.support.odd_tables import odd_rows, write_tables
 from tests.support.plain_network import recall_of_scores
@@ -101,15 +102,37 @@ def test_a_fold_score_is_the_macro_f1_of_a_fit_on_the_other_folds(settings, fold
     forest, params = learner(settings, FOREST), TINY_PARAMS[FOREST]
     model = forest.fit(folds.rows.where("fold = 0"), params)
     held_out = model.predict(folds.rows.where("fold = 1")).drop("features").toPandas()
-    assert folds.score(forest, params, 1) == pytest.approx(macro_f1(held_out.category_id, held_out.prediction))
+    assert folds.scores(forest, [params], 1) == [pytest.approx(macro_f1(held_out.category_id, held_out.prediction))]
 
 
-def test_a_stopped_search_fits_only_what_is_missing(spark, odd_dir, settings, experiment, folds, monkeypatch):
+def test_a_boosted_model_cut_short_equals_a_shorter_fit(settings, folds):
+    booster, params = learner(settings, "sampled_boosting"), TINY_PARAMS["sampled_boosting"]
+    shortened = booster.fit(folds.rows, {**params, "maxIter": 4}).first_iterations(params["maxIter"])
+    expected = booster.fit(folds.rows, params).predict(folds.rows).drop("features")
+    assert_same_rows(shortened.predict(folds.rows).drop("features"), expected, tolerance=0)
+
+
+@pytest.fixture
+def fitted(monkeypatch):
+    """The parameters of every fit that a test causes."""
+    seen, fit = [], TreeLearner.fit
+    monkeypatch.setattr(TreeLearner, "fit", lambda self, rows, params: seen.append(params) or fit(self, rows, params))
+    return seen
+
+
+def test_candidates_that_differ_only_in_iterations_share_a_fit(spark, settings, folds, fitted, tmp_path):
+    booster, grid = learner(settings, "weighted_boosting"), {"maxIter": [1, 3], "maxDepth": [1, 2], "stepSize": [1.0]}
+    finished = search_grid(folds, booster, grid, VersionedFolder(spark, str(tmp_path)), parallel_fits=4)
+    assert [candidate.params for candidate in finished] == candidates(grid)
+    assert [params["maxIter"] for params in fitted] == [3] * 4
+    assert finished[1].fold_scores[:1] == folds.scores(booster, [finished[1].params], 0) != finished[3].fold_scores[:1]
+
+
+def test_a_stopped_search_fits_only_what_is_missing(spark, odd_dir, settings, experiment, folds, fitted):
     with stop_before_commit(FOREST, after=1), pytest.raises(Stopped):
         experiment.search(folds, FOREST)
 
-    fitted, fit = [], TreeLearner.fit
-    monkeypatch.setattr(TreeLearner, "fit", lambda self, rows, params: fitted.append(params) or fit(self, rows, params))
+    fitted.clear()
     no_visits = training_visits(spark, odd_dir).limit(0)
     assert [candidate.attempt for candidate in trees.Experiment(no_visits, settings).search(folds, FOREST)] == [1, 2]
     assert fitted == [{"numTrees": 3, "maxDepth": 4}] * 2
