@@ -63,6 +63,7 @@ class Settings:
         class_weights: JSON text with the weight of each class, for weighted boosting and for tuning.
         families, grids: The tree families to train, and grids that replace their default ones.
         fold_unit: ``visit`` keeps the class shares exactly, ``client`` keeps each client in one fold.
+        parallel_fits: How many models are fitted at once. Spark ML caches a binned copy of the rows for each.
         anchor: Which of a client's fetched visits a tree model scores.
         pretrained: A folder with the tables ``saved_network`` and ``saved_scalers``. If it is given, the sequence
             modes load these instead of what the model folder holds.

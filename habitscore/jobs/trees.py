@@ -23,7 +23,7 @@ from habitscore.operators.extracts import latest_visits, until
 from habitscore.operators.joins import lookup_join
 from habitscore.operators.lags import as_numbers, lagged_histories
 from habitscore.operators.metrics import confusion_counts, summary
-from habitscore.operators.splits import client_folds, stratified_split, with_visit_folds
+from habitscore.operators.splits import client_folds, stratified_split, visit_fold
 from habitscore.sources.versions import Version, VersionedFolder
 from habitscore.sources.workspace import materialize, new_folder, pinned
 
@@ -96,7 +96,7 @@ class Experiment:
         """The train visits in folds, for the length of the block."""
         settings, train = self._settings, self.side("train")
         if settings.fold_unit == "visit":
-            folded = with_visit_folds(train, settings.folds)
+            folded = train.withColumn("fold", visit_fold(train, settings.folds))
         else:
             clients = client_folds(train, settings.folds, settings.seed)
             folded = lookup_join(train, clients.select("client_id", "fold"), ["client_id"], "visit_id")
@@ -156,13 +156,11 @@ def train_on(labelled: DataFrame, settings: Settings, split: DataFrame | None =
     spark, experiment = labelled.sparkSession, Experiment(labelled, settings, split)
     families = [family for family in FAMILIES if family in settings.families]
     first_params, *alternatives = (params for family in families for params in candidates(_grid(settings, family)))
-
-    def search_and_refit(folds: Folds, family: str) -> TrainedFamily:
-        return experiment.refit(folds.rows, family, best_candidate(experiment.search(folds, family)))
-
     if alternatives:
         with experiment.folds() as folds:
-            trained = concurrently(spark, [partial(search_and_refit, folds, family) for family in families])
+            winners = {family: best_candidate(experiment.search(folds, family)) for family in families}
+            refits = [partial(experiment.refit, folds.rows, family, best) for family, best in winners.items()]
+            trained = concurrently(spark, refits, settings.parallel_fits)
     else:
         with experiment.fitting(experiment.side("train")) as rows:
             trained = [experiment.refit(rows, families[0], Candidate(0, first_params))]

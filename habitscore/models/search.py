@@ -1,7 +1,7 @@
 """Cross-validated grid search by macro F1, which can be stopped and resumed.
 
 Spark ML's ``CrossValidator`` reports only means, offers no macro F1 and starts over after a stop. It also fits every
-candidate, although boosted candidates that differ only in their number of iterations can share the longest fit.
+candidate, although those that mean the same, or differ only in their number of boosting iterations, can share a fit.
 """
 
 from collections import defaultdict
@@ -58,16 +58,21 @@ class Folds:
         """Each variant's macro F1 on one fold, from one fit on the others. They may differ only in iterations."""
         if self.sizes[fold] in (0, sum(self.sizes.values())):
             return [None] * len(variants)
-        longest = max(variants, key=lambda params: params.get(_ITERATIONS, 0))
-        model = learner.fit(self.rows.where(F.col("fold") != fold), longest)
-        models = (model if params == longest else model.first_iterations(params[_ITERATIONS]) for params in variants)
-        return [self._macro_f1(variant, fold) for variant in models]
+        lengths = [params.get(_ITERATIONS, 0) for params in variants]
+        longest = max(lengths)
+        model = learner.fit(self.rows.where(F.col("fold") != fold), variants[lengths.index(longest)])
+        scores = {
+            length: self._macro_f1(model if length == longest else model.first_iterations(length), fold)
+            for length in set(lengths)
+        }
+        return [scores[length] for length in lengths]
 
 
-def _sharing_a_fit(missing: Sequence[Candidate]) -> list[list[Candidate]]:
+def _sharing_a_fit(learner: TreeLearner, missing: Sequence[Candidate]) -> list[list[Candidate]]:
     groups = defaultdict(list)
     for candidate in missing:
-        groups[tuple(value for name, value in candidate.params.items() if name != _ITERATIONS)].append(candidate)
+        params = learner.resolved(candidate.params)
+        groups[tuple(value for name, value in params.items() if name != _ITERATIONS)].append(candidate)
     return list(groups.values())
 
 
@@ -91,7 +96,7 @@ def search_grid(
     attempt, done = finished[-1].attempt + 1 if finished else 1, {candidate.number for candidate in finished}
     missing = [Candidate(number, params, attempt) for number, params in enumerate(planned) if number not in done]
 
-    groups = _sharing_a_fit(missing[:max_candidates])
+    groups = _sharing_a_fit(learner, missing[:max_candidates])
     fits = [
         partial(folds.scores, learner, [candidate.params for candidate in group], fold)
         for group in groups

@@ -1,5 +1,6 @@
 """The three families of tree ensemble, fitted with Spark ML."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -66,6 +67,9 @@ FAMILIES = {
     ),
 }
 
+# Spark ML's named rules for how many of the features a split may choose from. It takes the next whole number.
+_FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
+
 # Several fits run at once, so each needs fewer partitions than a network has shards.
 _PARTITION_SPREAD = 0.25
 
@@ -160,6 +164,11 @@ class TreeLearner:
     class_weights: Mapping[int, float]
     seed: int
 
+    def resolved(self, params: Params) -> Params:
+        """The parameters with a named feature rule as the count that it gives, since two rules may give the same."""
+        rule = _FEATURES_PER_SPLIT.get(params.get("featureSubsetStrategy"))
+        return {**params, "featureSubsetStrategy": str(math.ceil(rule(len(self.lags.features))))} if rule else params
+
     def fit(self, rows: DataFrame, params: Params) -> TreeModel:
         """Fit one candidate on ``fitting_rows``."""
         family = FAMILIES[self.family]

@@ -24,7 +24,9 @@ def _share(part: Column, whole: Column) -> Column:
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str] = (), label: str = "label") -> DataFrame:
     """The number of ``rows`` for each ``label`` and ``prediction`` that occur together."""
-    return predictions.groupBy(*by, F.col(label).alias("label"), "prediction").agg(F.count("*").alias("rows"))
+    counts = predictions.groupBy(*by, F.col(label).alias("label"), "prediction").agg(F.count("*").alias("rows"))
+    # A single matrix has nine cells. In one partition, they need no further shuffle to become metrics.
+    return counts if by else counts.coalesce(1)
 
 
 def with_empty_cells(counts: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ TEST_SHARE = 0.2
 FOLDS = 5
 SIDES = ("train", "test")
 
+_EXAMPLE_ORDER = ("client_id", *VISIT_ORDER)
+
 
 def client_strata(labelled: DataFrame) -> DataFrame:
     """One row per client, with their visit count and, as ``stratum``, the label of their latest visit.
@@ -80,17 +82,41 @@ def client_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> D
     )
 
 
+def _ranked_in_class(labelled: DataFrame) -> DataFrame:
+    classes = OrderedGroups.of(labelled, ["category_id"], _EXAMPLE_ORDER)
+    return classes.with_counts(position="class_rank", size="class_visits").rows()
+
+
+def _fold_of(rank: str, folds: int) -> Column:
+    return F.expr(f"int(({rank} - 1) * {folds:d} div class_visits)")
+
+
 def with_visit_folds(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``class_rank`` and ``fold``: each class, in client and time order, is cut into equal unbroken blocks."""
-    classes = OrderedGroups.of(labelled, ["category_id"], ["client_id", *VISIT_ORDER])
-    ranked = classes.with_counts(position="class_rank", size="class_visits").rows()
-    return ranked.withColumn("fold", F.expr(f"int((class_rank - 1) * {folds:d} div class_visits)")).drop("class_visits")
+    return _ranked_in_class(labelled).withColumn("fold", _fold_of("class_rank", folds)).drop("class_visits")
+
+
+def visit_fold(labelled: DataFrame, folds: int = FOLDS) -> Column:
+    """The ``fold`` of ``with_visit_folds`` as an expression, so that wide rows get it without being shuffled.
+
+    Only the keys are ranked. The expression compares a visit with the first key of each of its class's blocks.
+    """
+    keys, fold = labelled.select("category_id", *_EXAMPLE_ORDER), _fold_of("class_rank", folds)
+    firsts = _ranked_in_class(keys).where((fold > 0) & (fold > _fold_of("class_rank - 1", folds)))
+    # As text, a key comes back whole even if Python has no such date.
+    starts = firsts.select(fold, "category_id", F.array(*(F.col(name).cast("string") for name in _EXAMPLE_ORDER)))
+    place, place_type = F.struct(*_EXAMPLE_ORDER), keys.select(*_EXAMPLE_ORDER).schema.simpleString()
+    reached = (
+        F.when((F.col("category_id") == label) & (place >= F.struct(*map(F.lit, key)).cast(place_type)), number)
+        for number, label, key in sorted(starts.collect(), reverse=True)
+    )
+    return F.coalesce(*reached, F.lit(0))
 
 
 def with_batches(visits: DataFrame, batch_size: int, seed: int = SEED) -> DataFrame:
     """Number the visits in client and time order, and add ``batch``, ``slot`` and the batch's shuffled ``turn``."""
     batches = (visits.count() + batch_size - 1) // batch_size
-    numbered = OrderedGroups.of(visits, [], ["client_id", *VISIT_ORDER]).with_counts(position="place").rows()
+    numbered = OrderedGroups.of(visits, [], _EXAMPLE_ORDER).with_counts(position="place").rows()
     batched = numbered.withColumns(
         {"batch": F.expr(f"(place - 1) div {batch_size:d}"), "slot": F.expr(f"int((place - 1) % {batch_size:d})")}
     )

@@ -8,11 +8,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from habitscore.jobs.intake import write_split
-from habitscore.operators.splits import client_folds, holdout_quotas, stable_split, stratified_split, with_batches
+from habitscore.operators.splits import (
+    client_folds,
+    holdout_quotas,
+    stable_split,
+    stratified_split,
+    visit_fold,
+    with_batches,
+    with_visit_folds,
+)
 from habitscore.plans import splits
 from habitscore.plans.common_sql import LONG_HISTORIES, TRAINING_VISITS
 from habitscore.plans.defaults import training_visits
-from tests.support.compare import assert_same_rows, sql
+from tests.support.compare import assert_same_rows, final_plan, sql
 
 pytestmark = pytest.mark.usefixtures("small_pieces")
 
@@ -82,6 +90,24 @@ def test_client_folds_differ_by_at_most_one_client(spark, odd_dir):
         assert set(stratum.stratum_clients) == {sum(sizes)}
 
 
+@pytest.mark.parametrize("taken", ["true", "visit_id < -20", "false"])
+def test_folds_can_be_told_without_shuffling_the_visits(spark, odd_dir, taken):
+    visits = training_visits(spark, odd_dir).where(taken)
+    folded = visits.withColumn("fold", visit_fold(visits))
+    assert_same_rows(folded, with_visit_folds(visits).drop("class_rank"))
+    assert "Exchange" not in final_plan(folded)
+
+
+def test_a_fold_can_start_at_any_date(spark):
+    visits = spark.range(10).selectExpr(
+        "id AS visit_id",
+        "1L AS client_id",
+        "make_timestamp_ntz(int(id * 5000 - 15000), 1, 1, 0, 0, 0.000001) AS visit_date",
+        "0 AS category_id",
+    )
+    assert [row[0] for row in visits.select(visit_fold(visits)).collect()] == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
+
+
 @pytest.mark.parametrize("assign", [stratified_split, client_folds, stable_split, partial(with_batches, batch_size=32)])
 def test_row_order_and_partitions_do_not_matter(spark, configure, assign):
     visits = many_clients(spark, 1000)

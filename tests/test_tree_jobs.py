@@ -128,6 +128,15 @@ def test_candidates_that_differ_only_in_iterations_share_a_fit(spark, settings,
     assert finished[1].fold_scores[:1] == folds.scores(booster, [finished[1].params], 0) != finished[3].fold_scores[:1]
 
 
+def test_feature_rules_that_give_the_same_count_share_a_fit(spark, settings, folds, fitted, tmp_path):
+    forest, grid = learner(settings, FOREST), {"numTrees": [3], "featureSubsetStrategy": ["sqrt", "log2", "2"]}
+    by_sqrt, by_log2, _ = search_grid(folds, forest, grid, VersionedFolder(spark, str(tmp_path)), parallel_fits=4)
+    assert sorted(params["featureSubsetStrategy"] for params in fitted) == ["2", "2", "sqrt", "sqrt"]
+    assert by_log2.fold_scores == by_sqrt.fold_scores
+    for params in (by_log2.params, forest.resolved(by_log2.params)):
+        assert by_log2.fold_scores[:1] == folds.scores(forest, [params], 0)
+
+
 def test_a_stopped_search_fits_only_what_is_missing(spark, odd_dir, settings, experiment, folds, fitted):
     with stop_before_commit(FOREST, after=1), pytest.raises(Stopped):
         experiment.search(folds, FOREST)
