@@ -25,31 +25,31 @@ from habitscore.streaming.visits import LiveScores, RecentVisits, StepStatistics
 
 def stream_checkin_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each check-in once, quarantining those without a client or a time."""
-    stored = replay(spark, CheckinIngest(spark, new_folder(spark, "ingest")), data_dir, "checkins", DELIVERIES)
+    stored = replay(CheckinIngest(spark, new_folder(spark, "ingest")), data_dir, DELIVERIES)
     return stored.select("checkin_id", "status", "client_id", "gym_id", "entered_at", "left_at")
 
 
 def stream_gym_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly entry counts per gym current."""
-    return replay(spark, GymDensity(spark, new_folder(spark, "density")), data_dir, "checkins", DELIVERIES)
+    return replay(GymDensity(spark, new_folder(spark, "density")), data_dir, DELIVERIES)
 
 
 def stream_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every client's current habit features up to date, late check-ins included."""
-    return replay(spark, ClientHabits(spark, new_folder(spark, "habits")), data_dir, "checkins", DELIVERIES)
+    return replay(ClientHabits(spark, new_folder(spark, "habits")), data_dir, DELIVERIES)
 
 
 def stream_recent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each client's latest eight visits ready for scoring."""
     job = RecentVisits(spark, new_folder(spark, "recent"), TREE_VISITS)
-    stored = replay(spark, job, data_dir, "visits", DELIVERIES)
+    stored = replay(job, data_dir, DELIVERIES)
     return stored.select("client_id", "row_number", "visit_id", "visit_date")
 
 
 def _live_scores(spark: SparkSession, data_dir: str, model: SequenceModel | TreeModel, count: int) -> DataFrame:
     gyms = read_table(spark, data_dir, "gyms")
     job = LiveScores(spark, new_folder(spark, "live-scores"), model, gyms, GYM_LABELS, count)
-    return replay(spark, job, data_dir, "visits", DELIVERIES)
+    return replay(job, data_dir, DELIVERIES)
 
 
 def stream_sequence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +69,10 @@ def stream_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the step scaler's statistics current without reading old visits again."""
-    return replay(spark, StepStatistics(spark, new_folder(spark, "statistics")), data_dir, "visits", DELIVERIES)
+    return replay(StepStatistics(spark, new_folder(spark, "statistics")), data_dir, DELIVERIES)
 
 
 def stream_run_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a confusion matrix per scoring run current as scores are appended."""
     job = RunConfusion(spark, new_folder(spark, "confusion"), read_table(spark, data_dir, "members"))
-    return replay(spark, job, data_dir, "client_scores", DELIVERIES)
+    return replay(job, data_dir, DELIVERIES)

@@ -6,74 +6,77 @@ every check-in id, on disk.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from habitscore.frames import computed
 from habitscore.operators.checkins import GYM_HOUR, checkin_status, with_hour_start
 from habitscore.operators.habits import SPAN, STAY_COLUMNS, dated_stays
-from habitscore.sources.keyed import KeyedTable
-from habitscore.sources.versions import AppendedTable
+from habitscore.schema import CHECKINS
 from habitscore.streaming.digests import digest, merge, with_current_habits
-from habitscore.streaming.job import StreamJob, first_copies, lacks
+from habitscore.streaming.job import KeyedJob, StreamJob, first_copies
+
+_INGESTED = T.StructType([*CHECKINS, T.StructField("status", T.StringType()), T.StructField("table", T.StringType())])
 
 
 class CheckinIngest(StreamJob):
-    """Appends each check-in once, with its ``status``: usable ones to ``checkins``, the others to ``quarantine``."""
+    """Appends each check-in once, with its ``status``: usable ones to ``checkins``, the others to ``quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.checkins = AppendedTable(spark, f"{folder}/checkins")
-        self.quarantine = AppendedTable(spark, f"{folder}/quarantine")
+    The two tables are partitions of one Parquet sink, so Spark commits a delivery to both or to neither.
+    """
+
+    source = "checkins"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_copies(stream, ["checkin_id"]).withColumn("status", checkin_status())
+        checked = first_copies(stream, ["checkin_id"]).withColumn("status", checkin_status())
+        return checked.withColumn("table", F.expr("if(status = 'ok', 'checkins', 'quarantine')"))
 
-    def store(self, rows: DataFrame, delivery: int) -> None:
-        for table, belongs in ((self.checkins, "status = 'ok'"), (self.quarantine, "status != 'ok'")):
-            if lacks(table, delivery):
-                table.append(rows.where(belongs), delivery=delivery)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").partitionBy("table").option("path", f"{self.folder}/stored")
 
     def result(self) -> DataFrame:
-        return self.checkins.read().unionByName(self.quarantine.read())
+        return self.spark.read.schema(_INGESTED).parquet(f"{self.folder}/stored")
+
+    def checkins(self) -> DataFrame:
+        """The usable check-ins so far, in the schema of the door log."""
+        return self.result().where(F.col("table") == "checkins").select(CHECKINS.names)
+
+    def quarantine(self) -> DataFrame:
+        """The other check-ins, with the ``status`` that says what they lack."""
+        return self.result().where(F.col("table") == "quarantine").drop("table")
 
 
-class GymDensity(StreamJob):
+class GymDensity(KeyedJob):
     """Keeps the number of entries per gym and clock hour. A delivery writes only the hours that it changes."""
 
+    source = "checkins"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.counts = KeyedTable(spark, f"{folder}/counts", GYM_HOUR)
+        super().__init__(spark, folder, "counts", GYM_HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = first_copies(with_hour_start(stream).select("checkin_id", *GYM_HOUR).dropna(), ["checkin_id"])
         return entries.groupBy(*GYM_HOUR).agg(F.count("*").alias("gym_density"))
 
-    def store(self, rows: DataFrame, delivery: int) -> None:
-        if lacks(self.counts, delivery):
-            self.counts.upsert(rows, delivery=delivery)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
 
-
-class ClientHabits(StreamJob):
+class ClientHabits(KeyedJob):
     """Keeps every client's current habit features, each beside the digest that they are computed from."""
 
+    source = "checkins"
+
     def __init__(self, spark: SparkSession, folder: str, span: int = SPAN):
-        super().__init__(folder)
+        super().__init__(spark, folder, "features", ["client_id"])
         self._span = span
-        self.features = KeyedTable(spark, f"{folder}/features", ["client_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_copies(dated_stays(stream.select(*STAY_COLUMNS)), ["checkin_id"])
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        if not lacks(self.features, delivery):
-            return
-        with computed(digest(rows, self._span)) as arrived:
-            digests = merge(arrived, self.features.look_up(arrived), self._span) if self.features.exists() else arrived
-            self.features.upsert(with_current_habits(digests, self._span), delivery=delivery)
+        # A digest reads its rows twice, and they must pass through Spark's state only once.
+        with computed(rows), computed(digest(rows, self._span)) as arrived:
+            digests = merge(arrived, self.table.look_up(arrived), self._span) if self.table.exists() else arrived
+            super().store(with_current_habits(digests, self._span), delivery)
 
     def result(self) -> DataFrame:
-        return self.features.read().drop("recent", "days")
+        return super().result().drop("recent", "days")

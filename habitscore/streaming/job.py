@@ -3,18 +3,17 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from habitscore.frames import computed
 from habitscore.schema import TABLES, bind
 from habitscore.session import session_defaults
 from habitscore.sources.files import Folder
 from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.tables import read_table
-from habitscore.sources.versions import AppendedTable, VersionedFolder
 from habitscore.sources.workspace import new_folder
 
 # State that remembers every record id has to live on disk, not in the executors' heap.
@@ -42,58 +41,82 @@ def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     Streaming deduplication has no map-side step, so a flood of copies of one record would all go to one task. They
     are thinned out within each Arrow batch before the shuffle.
     """
+    key = list(key)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            numbered = pa.table(batch.select(key).append_column("row", np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
-
-
-def lacks(table: AppendedTable | KeyedTable | VersionedFolder, delivery: int) -> bool:
-    """Whether a delivery has yet to be written to a table. Spark repeats the last one after a stop."""
-    return table.notes().get("delivery", -1) < delivery
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
 class StreamJob(ABC):
-    """A stream whose deliveries each change the stored tables in ``folder`` exactly once.
+    """A stream of rows of the table ``source``. Each delivery changes what is stored in ``folder`` exactly once.
 
-    Spark's progress is kept in the same folder. Every write commits together with its delivery's number, and is
-    skipped if the table has that number already.
+    Spark's progress is kept in the same folder.
     """
 
+    source: str
     output_mode = "append"
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark's streaming operators do."""
-        return stream
 
     @abstractmethod
-    def store(self, rows: DataFrame, delivery: int) -> None:
-        """Write what ``prepare`` gave for one delivery."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared rows go."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def _deliver(self, rows: DataFrame, delivery: int) -> None:
-        # Spark's own state must advance once per delivery, whether ``store`` reads the rows twice or not at all.
-        with computed(rows):
-            self.store(rows, delivery)
-
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at the interval ``every``, or else until all that has arrived is stored."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._deliver)
+        writer = self.sink(self.prepare(stream).writeStream.outputMode(self.output_mode))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with session_defaults(stream.sparkSession, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
 
-def replay(spark: SparkSession, job: StreamJob, folder: str, table: str, deliveries: int) -> DataFrame:
+class KeyedJob(StreamJob):
+    """A stream that keeps a ``KeyedTable`` current.
+
+    Every write commits together with its delivery's number. After a stop Spark repeats the last delivery, which is
+    then written only if the table lacks that number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str]):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/{name}", keys)
+
+    def store(self, rows: DataFrame, delivery: int) -> None:
+        """Write what ``prepare`` gave for a delivery that the table lacks."""
+        self.table.upsert(rows, delivery=delivery)
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        """Store a delivery unless the table has it already."""
+        if self.table.notes().get("delivery", -1) < delivery:
+            self.store(rows, delivery)
+        else:
+            # Spark's own state advances only as the rows are read.
+            rows.write.format("noop").mode("append").save()
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.deliver)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+def replay(job: StreamJob, folder: str, deliveries: int) -> DataFrame:
     """Feed a stored table through a job, out of order and in ``deliveries`` parts or more, and return the result."""
+    spark, table = job.spark, job.source
     rows, inbox = read_table(spark, folder, table), new_folder(spark, "deliveries")
     rows.withColumn("part", F.floor(F.rand(seed=0) * deliveries)).write.partitionBy("part").parquet(inbox)
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())

@@ -4,30 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.operators.metrics import confusion_counts
 from habitscore.operators.scores import usable_scores, with_member_labels
-from habitscore.sources.keyed import KeyedTable
-from habitscore.streaming.job import StreamJob, first_copies, lacks
+from habitscore.streaming.job import KeyedJob, first_copies
 
-_CELL = ("inference_date", "label", "prediction")
 
-
-class RunConfusion(StreamJob):
+class RunConfusion(KeyedJob):
     """Keeps a confusion matrix per scoring run. Repeats count once and old runs stay open, so there is no watermark."""
 
+    source = "client_scores"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
-        super().__init__(folder)
+        super().__init__(spark, folder, "counts", ["inference_date", "label", "prediction"])
         self._members = members
-        self.counts = KeyedTable(spark, f"{folder}/counts", _CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scores = first_copies(usable_scores(stream), ["client_id", "inference_date"])
         labelled = with_member_labels(scores, self._members)
         return confusion_counts(labelled, ["inference_date"]).withColumnRenamed("rows", "clients")
-
-    def store(self, rows: DataFrame, delivery: int) -> None:
-        if lacks(self.counts, delivery):
-            self.counts.upsert(rows, delivery=delivery)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()

@@ -5,51 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscore.frames import computed
+from habitscore.frames import cached, computed
 from habitscore.models.inference import SequenceModel
 from habitscore.models.trees import TreeModel
 from habitscore.operators.extracts import at_gyms, latest_visits, newest_first, until
 from habitscore.operators.ordered import whole
 from habitscore.operators.scaling import as_scales, feature_statistics, step_values
 from habitscore.schema import PROBABILITIES
-from habitscore.sources.keyed import KeyedTable
-from habitscore.sources.versions import VersionedFolder
-from habitscore.streaming.job import StreamJob, lacks
+from habitscore.streaming.job import KeyedJob
 
 
-class RecentVisits(StreamJob):
+class RecentVisits(KeyedJob):
     """Keeps each client's latest ``count`` visits, with ``row_number`` and the client's total of ``visits``.
 
     The state is a table and not a per-key state function, because such a function would receive all of a busy
     client's rows in one task, while a top-N window drops most of them before the shuffle.
     """
 
+    source = "visits"
+
     def __init__(self, spark: SparkSession, folder: str, count: int):
-        super().__init__(folder)
+        super().__init__(spark, folder, "recent", ["client_id"])
         self._count = count
-        self.recent = KeyedTable(spark, f"{folder}/recent", ["client_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return until(stream, None)
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        if not lacks(self.recent, delivery):
-            return
-        with computed(rows.groupBy("client_id").agg(F.count("*").alias("visits"))) as clients:
+        with cached(rows), computed(rows.groupBy("client_id").agg(F.count("*").alias("visits"))) as clients:
             candidates = latest_visits(rows, self._count).join(clients, "client_id")
-            if self.recent.exists():
-                both = candidates.unionByName(self.recent.look_up(clients))
+            if self.table.exists():
+                both = candidates.unionByName(self.table.look_up(clients))
                 total = F.sum(F.expr("if(row_number = 1, visits, 0)")).over(whole(newest_first()))
                 candidates = latest_visits(both.withColumn("visits", total), self._count)
-            self.recent.upsert(candidates, delivery=delivery)
-
-    def result(self) -> DataFrame:
-        return self.recent.read()
+            super().store(candidates, delivery)
 
 
-class LiveScores(RecentVisits):
+class LiveScores(KeyedJob):
     """Scores a client again, with either kind of model, whenever a visit of theirs to the chosen gyms arrives."""
 
+    source = "visits"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -59,42 +55,34 @@ class LiveScores(RecentVisits):
         gym_labels: Sequence[str],
         count: int | None = None,
     ):
-        super().__init__(spark, folder, count or model.visits_needed)
+        super().__init__(spark, folder, "scores", ["client_id"])
         self._model, self._gyms, self._gym_labels = model, gyms, gym_labels
-        self.scores = KeyedTable(spark, f"{folder}/scores", ["client_id"])
+        self._recent = RecentVisits(spark, folder, count or model.visits_needed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return at_gyms(super().prepare(stream), self._gyms, self._gym_labels)
+        return at_gyms(self._recent.prepare(stream), self._gyms, self._gym_labels)
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        super().store(rows, delivery)
-        if lacks(self.scores, delivery):
-            touched = self.recent.last_written()
-            newest = touched.where("row_number = 1").select(
-                "client_id", "visits", "visit_id", F.col("visit_date").alias("last_visit")
-            )
-            probabilities = self._model.score_clients(touched).select("client_id", *PROBABILITIES)
-            self.scores.upsert(newest.join(probabilities, "client_id"), delivery=delivery)
+        self._recent.deliver(rows, delivery)
+        touched = self._recent.table.last_written()
+        newest = touched.where("row_number = 1").select(
+            "client_id", "visits", "visit_id", F.col("visit_date").alias("last_visit")
+        )
+        probabilities = self._model.score_clients(touched).select("client_id", *PROBABILITIES)
+        super().store(newest.join(probabilities, "client_id"), delivery)
 
-    def result(self) -> DataFrame:
-        return self.scores.read()
 
-
-class StepStatistics(StreamJob):
+class StepStatistics(KeyedJob):
     """Keeps the step scaler's statistics. The state is a count, mean, spread, minimum and maximum per feature."""
 
+    source = "visits"
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.statistics = VersionedFolder(spark, f"{folder}/statistics")
+        super().__init__(spark, folder, "statistics", ["feature"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return as_scales(feature_statistics(stream, step_values()))
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        if lacks(self.statistics, delivery):
-            self.statistics.save(rows, delivery=delivery)
-
-    def result(self) -> DataFrame:
-        return self.statistics.read()
+        self.table.replace(rows, delivery=delivery)

@@ -28,47 +28,80 @@ ALL_RECENT_COLUMNS = latest("FROM visits WHERE client_id IS NOT NULL AND visit_d
 
 
 @pytest.fixture
-def interrupted(spark, tmp_path):
-    """Run a job over shuffled rows. It stops while storing the second delivery and restarts after a third."""
-
-    def run(make_job, table, stopping_at):
-        rows, inbox = odd_rows()[table], tmp_path / "inbox"
+def deliver(spark, tmp_path):
+    """Put a file into the inbox for each of the named deliveries, and run a new job on the same folder to the end."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver_and_run(make_job, *names):
+        job = make_job(spark, str(tmp_path / "job"))
+        rows = odd_rows()[job.source]
         random.Random(1).shuffle(rows)
-        inbox.mkdir()
+        parts = {"first": rows[10::2], "second": rows[11::2], "third": rows[:10]}
+        for name in names:
+            pq.write_table(arrow_table(job.source, parts[name]), inbox / f"{name}.parquet")
+        job.start(read_stream(spark, str(inbox), job.source, files_per_delivery=1)).awaitTermination()
+        return job
+
+    return deliver_and_run
+
 
-        def deliver_and_run(**deliveries):
-            for name, part in deliveries.items():
-                pq.write_table(arrow_table(table, part), inbox / f"{name}.parquet")
-            job = make_job(spark, str(tmp_path / "job"))
-            job.start(read_stream(spark, str(inbox), table, files_per_delivery=1)).awaitTermination()
-            return job
+@pytest.fixture
+def interrupted(deliver):
+    """Run a job over shuffled rows. It stops while storing the second delivery and restarts after a third."""
 
+    def run(make_job, stopping_at):
         with stop_before_commit(stopping_at, after=1), pytest.raises(StreamingQueryException, match="Stopped"):
-            deliver_and_run(first=rows[10::2], second=rows[11::2])
-        return deliver_and_run(third=rows[:10]).result()
+            deliver(make_job, "first", "second")
+        return deliver(make_job, "third").result()
+
+    return run
+
+
+@pytest.fixture
+def redelivered(deliver, tmp_path):
+    """Run a job that stops after storing the second delivery but before Spark notes that, so it comes again."""
+
+    def run(make_job):
+        deliver(make_job, "first", "second")
+        for name in ("1", ".1.crc"):
+            (tmp_path / "job" / "progress" / "commits" / name).unlink()
+        return deliver(make_job, "third")
 
     return run
 
 
+def test_each_checkin_is_stored_once_in_one_of_two_tables(odd_dir, redelivered):
+    job, expected = redelivered(CheckinIngest), sql(odd_dir, streams_sql.INGESTED_CHECKINS)
+    assert_same_rows(job.result().select(expected.column_names), expected)
+    usable = "SELECT DISTINCT * FROM checkins WHERE client_id IS NOT NULL AND entered_at IS NOT NULL"
+    assert_same_rows(job.checkins(), sql(odd_dir, usable))
+    unusable = f"FROM ({streams_sql.INGESTED_CHECKINS}) WHERE status != 'ok'"
+    assert_same_rows(job.quarantine().select(expected.column_names), sql(odd_dir, unusable))
+
+
+def test_a_stored_delivery_that_comes_again_is_not_counted_twice(odd_dir, redelivered):
+    assert_same_rows(redelivered(ClientHabits).result(), sql(odd_dir, streams_sql.CURRENT_HABITS))
+
+
 @pytest.mark.parametrize(
-    ("make_job", "table", "stopping_at", "statement"),
+    ("make_job", "stopping_at", "statement"),
     [
-        (CheckinIngest, "checkins", "quarantine", streams_sql.INGESTED_CHECKINS),
-        (GymDensity, "checkins", "counts", streams_sql.HOURLY_DENSITY),
-        (ClientHabits, "checkins", "features", streams_sql.CURRENT_HABITS),
-        (partial(RecentVisits, count=8), "visits", "recent", ALL_RECENT_COLUMNS),
-        (StepStatistics, "visits", "statistics", streams_sql.STEP_STATISTICS),
+        (GymDensity, "counts", streams_sql.HOURLY_DENSITY),
+        (ClientHabits, "features", streams_sql.CURRENT_HABITS),
+        (partial(RecentVisits, count=8), "recent", ALL_RECENT_COLUMNS),
+        (StepStatistics, "statistics", streams_sql.STEP_STATISTICS),
     ],
-    ids=["ingest", "density", "habits", "recent", "statistics"],
+    ids=["density", "habits", "recent", "statistics"],
 )
-def test_nothing_is_lost_or_counted_twice(odd_dir, interrupted, make_job, table, stopping_at, statement):
+def test_nothing_is_lost_or_counted_twice(odd_dir, interrupted, make_job, stopping_at, statement):
     expected = sql(odd_dir, statement)
-    assert_same_rows(interrupted(make_job, table, stopping_at).select(expected.column_names), expected)
+    assert_same_rows(interrupted(make_job, stopping_at).select(expected.column_names), expected)
 
 
 def test_run_confusion_after_a_stop(spark, odd_dir, interrupted):
     members = read_table(spark, odd_dir, "members")
-    counts = interrupted(partial(RunConfusion, members=members), "client_scores", "counts")
+    counts = interrupted(partial(RunConfusion, members=members), "counts")
     assert_same_rows(counts, sql(odd_dir, streams_sql.RUN_CONFUSION))
 
 
@@ -81,7 +114,7 @@ def assert_sequence_scores(folder, scores):
 def test_live_scores_after_a_stop(spark, odd_dir, interrupted):
     model = load_model(spark, fresh_settings(spark, odd_dir, pretrained=odd_dir))
     make_job = partial(LiveScores, model=model, gyms=read_table(spark, odd_dir, "gyms"), gym_labels=GYM_LABELS)
-    assert_sequence_scores(odd_dir, interrupted(make_job, "visits", "scores"))
+    assert_sequence_scores(odd_dir, interrupted(make_job, "scores"))
 
 
 def test_replayed_sequence_scores(spark, odd_dir):
