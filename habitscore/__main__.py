@@ -11,7 +11,7 @@ from habitscore.session import build_session
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="habitscore", description="Train, tune or apply a client classifier.")
-    parser.add_argument("kind", choices=MODES, help="the kind of model")
+    parser.add_argument("kind", choices=MODES, help="what to work on")
     parser.add_argument("mode", help="; ".join(f"{kind}: {', '.join(modes)}" for kind, modes in MODES.items()))
     parser.add_argument("--settings", required=True, help="a TOML file")
     arguments = parser.parse_args(argv)

@@ -1 +1 @@
-"""Batch jobs: they read their inputs, apply operators and models, and save what they produce."""
+"""Jobs: they read their inputs, apply operators and models, and save what they produce."""

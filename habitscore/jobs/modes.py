@@ -1,9 +1,12 @@
-"""The one entry point for both kinds of model, and for the feature table that they read."""
+"""The one entry point for both kinds of model, the feature table that they read, and the streams."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitscore.jobs import selection, sequence, trees, tuning
+from habitscore.jobs import gym_networks, selection, sequence, streams, trees, tuning
 from habitscore.jobs.settings import Settings
+from habitscore.streaming.job import StreamJob
 
 
 def _build_features(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -24,7 +27,10 @@ MODES = {
         "train": sequence.train,
         "tune": tuning.tune,
         "inference": sequence.score,
+        "tune_per_label": gym_networks.tune,
+        "inference_per_label": gym_networks.score,
     },
+    "stream": {mode: partial(streams.watch, mode=mode) for mode in streams.STREAMS},
 }
 
 
@@ -34,7 +40,7 @@ def require_mode(kind: str, mode: str) -> None:
         raise ValueError(f"unknown mode '{kind} {mode}'; choose from {known}")
 
 
-def run(spark: SparkSession, kind: str, mode: str, settings: Settings) -> DataFrame | trees.TreeTraining:
+def run(spark: SparkSession, kind: str, mode: str, settings: Settings) -> DataFrame | trees.TreeTraining | StreamJob:
     """Run one mode. Modes share nothing but the model folder and the score history, so each can be its own job."""
     require_mode(kind, mode)
     return MODES[kind][mode](spark, settings)

@@ -23,7 +23,7 @@ from habitscore.sources.history import ScoreHistory
 from habitscore.sources.tables import read_table
 from habitscore.sources.workspace import materialize
 
-KINDS = ("features", "tree", "sequence")
+KINDS = ("features", "tree", "sequence", "stream")
 FOLD_UNITS = ("visit", "client")
 
 _LOWEST = {
@@ -36,6 +36,7 @@ _LOWEST = {
     "sequence_length": 1,
     "epochs": 1,
     "batch_size": 1,
+    "files_per_delivery": 1,
 }
 
 
@@ -69,6 +70,10 @@ class Settings:
             modes load these instead of what the model folder holds.
         sequence_length: The steps per example in training; by default the starting network's.
         learning_rate: Adam's step size. It is above the usual 0.001 because averaging the shards damps the noise.
+        inbox: The folder that streams watch. New Parquet files arrive in a subfolder named after their table.
+        stream_dir: Where streams keep their results and their progress.
+        every: How often a stream looks for new files, such as ``5 minutes``. Without it, it stores them and ends.
+        files_per_delivery: How many files a stream takes at a time; by default all that have arrived.
     """
 
     data: str
@@ -103,6 +108,11 @@ class Settings:
     batch_size: int = 32
     learning_rate: float = 0.003
 
+    inbox: str | None = None
+    stream_dir: str | None = None
+    every: str | None = None
+    files_per_delivery: int | None = None
+
     def __post_init__(self):
         for name, lowest in _LOWEST.items():
             value = getattr(self, name)
@@ -134,6 +144,12 @@ class Settings:
         sections = {name: values.pop(name, {}) for name in KINDS}
         return cls(**{**values, **sections.get(kind, {}).get(mode, {})})
 
+    def required(self, name: str) -> Any:
+        """A setting that only some modes need."""
+        if not getattr(self, name):
+            raise ValueError(f"this mode needs the setting {name}")
+        return getattr(self, name)
+
     def fingerprint(self, *names: str) -> dict[str, Any]:
         """The named settings and the source of the visits, to tell whether saved progress belongs to this run."""
         values = {name: getattr(self, name) for name in names}
@@ -172,21 +188,15 @@ class Settings:
 
     def chosen_visits(self, spark: SparkSession) -> DataFrame:
         """Those of ``visits`` that went to the chosen gyms."""
-        if not self.gym_labels:
-            raise ValueError("this mode needs gym_labels")
-        return at_gyms(self.visits(spark), self.table(spark, "gyms"), self.gym_labels)
+        return at_gyms(self.visits(spark), self.table(spark, "gyms"), self.required("gym_labels"))
 
     def feature_table(self, spark: SparkSession) -> VisitFeatures:
-        if not self.feature_dir:
-            raise ValueError("this mode needs feature_dir, the folder of the feature table")
-        return VisitFeatures(spark, self.feature_dir)
+        return VisitFeatures(spark, self.required("feature_dir"))
 
     def models(self, spark: SparkSession) -> ModelStore:
         return ModelStore(spark, self.model_dir, self.model_label)
 
     def score_history(self, spark: SparkSession) -> ScoreHistory | DatabaseScoreHistory:
-        if not self.scores:
-            raise ValueError("this mode needs scores, the address of the score history")
-        if _is_database(self.scores):
+        if _is_database(self.required("scores")):
             return DatabaseScoreHistory(Database(spark, self.scores, self.jdbc_options))
         return ScoreHistory(spark, self.scores)

@@ -2,10 +2,8 @@
 
 import logging
 from dataclasses import replace
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from habitscore.frames import small_frame
 from habitscore.jobs.sequence import load_model, recipe
@@ -17,17 +15,13 @@ from habitscore.models.output_layer import fit_output_layer
 from habitscore.models.shards import Shards, dealt
 from habitscore.models.training import TrainingState, descend, start, train_epoch
 from habitscore.operators.extracts import latest_visits
-from habitscore.operators.joins import lookup_join
 from habitscore.operators.sequences import client_examples, weighted_examples
 from habitscore.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Every task of a job carries the weights of all models that train in it.
-_MODELS_PER_JOB = 32
 
-
-def _examples(visits: DataFrame, model: SequenceModel, settings: Settings, by: tuple[str, ...]) -> DataFrame:
+def tuning_set(visits: DataFrame, model: SequenceModel, settings: Settings, by: tuple[str, ...]) -> DataFrame:
     """One scaled, labelled and weighted example per client, from their latest visits."""
     recent = latest_visits(visits, settings.visit_count or model.visits_needed, by)
     examples = client_examples(recent, model.scalers, model.length, by=by)
@@ -36,7 +30,7 @@ def _examples(visits: DataFrame, model: SequenceModel, settings: Settings, by: t
 
 def _model_and_examples(spark: SparkSession, settings: Settings) -> tuple[SequenceModel, DataFrame]:
     model = load_model(spark, settings)
-    return model, _examples(settings.chosen_visits(spark), model, settings, ("client_id",))
+    return model, tuning_set(settings.chosen_visits(spark), model, settings, ("client_id",))
 
 
 def run_epochs(shards: Shards, network: Network, settings: Settings) -> list[dict[int, TrainingState]]:
@@ -75,26 +69,3 @@ def tune_last_layer(spark: SparkSession, settings: Settings, penalty: float) ->
         network = fit_output_layer(shards, model.network, penalty)
     settings.models(spark).save_sequence_model(replace(model, network=network))
     return with_probabilities(examples, network, ["client_id", "category_id"])
-
-
-def tune_per_gym_label(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Tune and save one copy of the model per gym label. Returns each label's loss before and after.
-
-    The copies train side by side in the same Spark jobs. A label with many clients gets many shards.
-    """
-    model = load_model(spark, settings)
-    gyms = settings.table(spark, "gyms").where("gym_label IS NOT NULL").select("gym_id", "gym_label")
-    visits = lookup_join(settings.visits(spark), gyms, ["gym_id"], "visit_id")
-    examples = _examples(visits, model, settings, ("gym_label", "client_id"))
-    sizes, losses = dict(examples.groupBy("gym_label").count().collect()), []
-
-    def tune_labels(labels: tuple[str, ...]) -> dict[str, Network]:
-        number = (F.array_position(F.lit(list(labels)), F.col("gym_label")) - 1).cast("int")
-        numbered = examples.withColumn("model", number).where("model >= 0")
-        with dealt(numbered, "client_id", settings.seed, dict(enumerate(map(sizes.get, labels)))) as shards:
-            before, *_, after = run_epochs(shards, model.network, settings)
-        losses.extend((label, sizes[label], before[at].fit.loss, after[at].fit.loss) for at, label in enumerate(labels))
-        return {label: after[at].network for at, label in enumerate(labels)}
-
-    settings.models(spark).save_gym_networks(model, map(tune_labels, batched(sorted(sizes), _MODELS_PER_JOB)))
-    return small_frame(spark, losses, "gym_label string, examples long, start_loss double, end_loss double")

@@ -1,11 +1,13 @@
 """Applying a network to a table of examples, one Arrow batch at a time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from habitscore.models.network import Network
@@ -14,6 +16,9 @@ from habitscore.operators.scaling import Scalers
 from habitscore.operators.sequences import client_examples, visit_examples
 from habitscore.schema import PROBABILITIES
 
+# Says which network scores which rows of a batch.
+Assignment = Callable[[pa.RecordBatch], Iterable[tuple[Network, pa.RecordBatch]]]
+
 
 def dense(column: pa.Array) -> np.ndarray:
     """A non-empty column of numbers, or of equally long lists of them, as an array with one axis per level."""
@@ -23,20 +28,37 @@ def dense(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1, *values.shape[1:])
 
 
-def with_probabilities(examples: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` of every example, followed by the network's class probabilities."""
+def _predicted(examples: DataFrame, keep: Sequence[str], assign: Assignment) -> DataFrame:
     keep = list(keep)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            probabilities = np.exp(network.log_probabilities(dense(batch["static"]), dense(batch["steps"])))
-            yield pa.record_batch([*batch.select(keep).columns, *probabilities.T], names=[*keep, *PROBABILITIES])
+            for network, rows in assign(batch):
+                probabilities = np.exp(network.log_probabilities(dense(rows["static"]), dense(rows["steps"])))
+                yield pa.record_batch([*rows.select(keep).columns, *probabilities.T], names=[*keep, *PROBABILITIES])
 
     inputs = examples.select(*keep, "static", "steps")
     outputs = [T.StructField(name, T.DoubleType()) for name in PROBABILITIES]
     return inputs.mapInArrow(predict, T.StructType([*inputs.schema[: len(keep)], *outputs]))
 
 
+def with_probabilities(examples: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every example, followed by the network's class probabilities."""
+    return _predicted(examples, keep, lambda batch: [(network, batch)])
+
+
+def with_group_probabilities(
+    examples: DataFrame, networks: Mapping[str, Network], group: str, keep: Sequence[str]
+) -> DataFrame:
+    """Like ``with_probabilities``, in one pass for the examples whose column ``group`` names one of ``networks``."""
+
+    def assign(batch: pa.RecordBatch) -> Iterator[tuple[Network, pa.RecordBatch]]:
+        for name in batch[group].unique():
+            yield networks[name.as_py()], batch.filter(pc.equal(batch[group], name))
+
+    return _predicted(examples.where(F.col(group).isin(*networks)), [*keep, group], assign)
+
+
 @dataclass(frozen=True)
 class SequenceModel:
     """A network together with the scalers that its inputs must pass through."""

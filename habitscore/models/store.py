@@ -12,7 +12,8 @@
 Each of these is a versioned folder, so a stop while saving leaves the old content whole.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from habitscore.concurrency import concurrently
+from habitscore.errors import SavedStateError
 from habitscore.frames import small_frame
 from habitscore.models.inference import SequenceModel
 from habitscore.models.network import Layout, Network
-from habitscore.models.tensors import network_table, read_network, tensor_rows
+from habitscore.models.tensors import network_from_rows, network_table, read_network, tensor_rows
 from habitscore.models.trees import FAMILIES, TreeModel
 from habitscore.operators.lags import Lags
 from habitscore.operators.scaling import Scale, Scalers
@@ -41,9 +43,17 @@ def model_notes(model: SequenceModel) -> dict[str, Any]:
     return {"layout": asdict(model.network.layout), "scalers": model.scalers.scales}
 
 
+def _layout(notes: Mapping[str, Any]) -> Layout:
+    return Layout(**notes["layout"])
+
+
+def _scalers(notes: Mapping[str, Any]) -> Scalers:
+    return Scalers(map(Scale._make, notes["scalers"]))
+
+
 def restore_model(tensors: DataFrame, notes: Mapping[str, Any]) -> SequenceModel:
     """The inverse of saving a network's tensors with ``model_notes``."""
-    return SequenceModel(read_network(tensors, Layout(**notes["layout"])), Scalers(map(Scale._make, notes["scalers"])))
+    return SequenceModel(read_network(tensors, _layout(notes)), _scalers(notes))
 
 
 class ModelStore:
@@ -115,10 +125,22 @@ class ModelStore:
 
         self._folder("gym_networks").commit(write, schema=_GYM_NETWORKS.jsonValue(), **model_notes(shared))
 
+    def load_gym_networks(self, shared: SequenceModel, gym_labels: Sequence[str]) -> dict[str, Network]:
+        """The tuned copy of ``shared`` for each of ``gym_labels``, or its own network for a label that has none."""
+        folder, layout = self._folder("gym_networks"), shared.network.layout
+        saved = folder.require_latest()
+        if (_layout(saved.notes), _scalers(saved.notes).scales) != (layout, shared.scalers.scales):
+            raise SavedStateError(f"the networks in {folder.path} belong to another model; tune them again")
+        tensors = defaultdict(list)
+        for label, *tensor in folder.read(saved).where(F.col("gym_label").isin(*gym_labels)).collect():
+            tensors[label].append(tensor)
+        tuned = {label: network_from_rows(rows, layout) for label, rows in tensors.items()}
+        return dict.fromkeys(gym_labels, shared.network) | tuned
+
     def save_starting_network(self, network: Network) -> None:
         self._folder("starting_network").save(network_table(self._spark, network), layout=asdict(network.layout))
 
     def load_starting_network(self) -> Network:
         folder = self._folder("starting_network")
         saved = folder.require_latest()
-        return read_network(folder.read(saved), Layout(**saved.notes["layout"]))
+        return read_network(folder.read(saved), _layout(saved.notes))

@@ -1,6 +1,7 @@
 """A network as a table, with one row per tensor."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,15 @@ def network_table(spark: SparkSession, network: Network) -> DataFrame:
 
 
 def read_network(table: DataFrame, layout: Layout) -> Network:
-    """Load a network, and stop if a tensor is missing, misshapen or not finite."""
-    shapes = layout.shapes
-    rows = table.select(*NETWORK.names).take(len(shapes) + 1)
-    if sorted(str(row.tensor) for row in rows) != sorted(shapes):
-        raise SavedStateError(f"the network needs the tensors {list(shapes)}, not {[row.tensor for row in rows]}")
+    """Load a network from a table of its tensors."""
+    return network_from_rows(table.select(*NETWORK.names).take(len(layout.shapes) + 1), layout)
+
+
+def network_from_rows(rows: Sequence[Sequence], layout: Layout) -> Network:
+    """The inverse of ``tensor_rows``. It stops if a tensor is missing, misshapen or not finite."""
+    shapes, names = layout.shapes, [name for name, _, _ in rows]
+    if sorted(map(str, names)) != sorted(shapes):
+        raise SavedStateError(f"the network needs the tensors {list(shapes)}, not {names}")
     tensors = {}
     for name, shape, weights in rows:
         tensors[name] = values = np.array(weights or [], dtype=float)

@@ -55,13 +55,14 @@ def recent_visits(spark: SparkSession, data_dir: str, count: int, cutoff: dateti
 
 
 def fresh_settings(spark: SparkSession, data_dir: str, **values: Any) -> Settings:
-    """Settings whose models, progress and score history all go to a new folder."""
+    """Settings whose models, progress, score history and streams all go to a new folder."""
     folder = new_folder(spark, "run")
     return Settings(
         data=data_dir,
         model_dir=f"{folder}/models",
         progress_dir=f"{folder}/progress",
         scores=f"{folder}/client_scores",
+        stream_dir=f"{folder}/streams",
         **{"gym_labels": GYM_LABELS, "run_time": RUN_TIME, **values},
     )
 

@@ -1,78 +1,62 @@
 """Queries that replay a stored table through a streaming job, out of order, and return what the job has stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.jobs.modes import run
-from habitscore.jobs.sequence import load_model
-from habitscore.models.inference import SequenceModel
-from habitscore.models.trees import TreeModel
-from habitscore.plans.defaults import (
-    DELIVERIES,
-    GYM_LABELS,
-    SEQUENCE_VISITS,
-    TREE_VISITS,
-    forest_settings,
-    fresh_settings,
-)
+from habitscore.jobs.settings import Settings
+from habitscore.jobs.streams import open_job
+from habitscore.plans.defaults import DELIVERIES, SEQUENCE_VISITS, TREE_VISITS, forest_settings, fresh_settings
 from habitscore.schema import PROBABILITIES
-from habitscore.sources.tables import read_table
-from habitscore.sources.workspace import new_folder
-from habitscore.streaming.checkins import CheckinIngest, ClientHabits, GymDensity
 from habitscore.streaming.job import replay
-from habitscore.streaming.scores import RunConfusion
-from habitscore.streaming.visits import LiveScores, RecentVisits, StepStatistics
+
+
+def _replayed(spark: SparkSession, mode: str, settings: Settings) -> DataFrame:
+    return replay(open_job(spark, settings, mode), settings.data, DELIVERIES)
 
 
 def stream_checkin_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each check-in once, quarantining those without a client or a time."""
-    stored = replay(CheckinIngest(spark, new_folder(spark, "ingest")), data_dir, DELIVERIES)
+    stored = _replayed(spark, "ingest", fresh_settings(spark, data_dir))
     return stored.select("checkin_id", "status", "client_id", "gym_id", "entered_at", "left_at")
 
 
 def stream_gym_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly entry counts per gym current."""
-    return replay(GymDensity(spark, new_folder(spark, "density")), data_dir, DELIVERIES)
+    return _replayed(spark, "density", fresh_settings(spark, data_dir))
 
 
 def stream_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every client's current habit features up to date, late check-ins included."""
-    return replay(ClientHabits(spark, new_folder(spark, "habits")), data_dir, DELIVERIES)
+    return _replayed(spark, "habits", fresh_settings(spark, data_dir))
 
 
 def stream_recent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each client's latest eight visits ready for scoring."""
-    job = RecentVisits(spark, new_folder(spark, "recent"), TREE_VISITS)
-    stored = replay(job, data_dir, DELIVERIES)
+    stored = _replayed(spark, "recent", fresh_settings(spark, data_dir, visit_count=TREE_VISITS))
     return stored.select("client_id", "row_number", "visit_id", "visit_date")
 
 
-def _live_scores(spark: SparkSession, data_dir: str, model: SequenceModel | TreeModel, count: int) -> DataFrame:
-    gyms = read_table(spark, data_dir, "gyms")
-    job = LiveScores(spark, new_folder(spark, "live-scores"), model, gyms, GYM_LABELS, count)
-    return replay(job, data_dir, DELIVERIES)
-
-
 def stream_sequence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a client again with the saved network whenever a visit of theirs arrives."""
-    model = load_model(spark, fresh_settings(spark, data_dir, pretrained=data_dir))
-    scores = _live_scores(spark, data_dir, model, SEQUENCE_VISITS)
-    return scores.select("client_id", "visits", "last_visit", *PROBABILITIES)
+    settings = fresh_settings(spark, data_dir, pretrained=data_dir, visit_count=SEQUENCE_VISITS)
+    return _replayed(spark, "sequence_scores", settings).select("client_id", "visits", "last_visit", *PROBABILITIES)
 
 
 def stream_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest, and score a client again with it whenever a visit of theirs arrives."""
     settings = forest_settings(spark, data_dir)
     run(spark, "tree", "train", settings)
-    model = settings.models(spark).load_trees()
-    return _live_scores(spark, data_dir, model, TREE_VISITS).select("client_id", "visit_id", *PROBABILITIES)
+    scores = _replayed(spark, "tree_scores", replace(settings, visit_count=TREE_VISITS))
+    return scores.select("client_id", "visit_id", *PROBABILITIES)
 
 
 def stream_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the step scaler's statistics current without reading old visits again."""
-    return replay(StepStatistics(spark, new_folder(spark, "statistics")), data_dir, DELIVERIES)
+    return _replayed(spark, "statistics", fresh_settings(spark, data_dir))
 
 
 def stream_run_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a confusion matrix per scoring run current as scores are appended."""
-    job = RunConfusion(spark, new_folder(spark, "confusion"), read_table(spark, data_dir, "members"))
-    return replay(job, data_dir, DELIVERIES)
+    return _replayed(spark, "confusion", fresh_settings(spark, data_dir))

@@ -5,13 +5,14 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from habitscore.__main__ import main
 from habitscore.functions.missing import non_finite_to_null
 from habitscore.jobs.modes import MODES, run
 from habitscore.jobs.settings import KINDS, Settings
-from habitscore.plans import sequence_models
+from habitscore.plans import sequence_models, streams_sql
 from habitscore.plans.common_sql import CHOSEN_VISITS, LONG_HISTORIES, TUNING_VISITS
 from habitscore.plans.defaults import GYM_LABELS, TUNING_CUTOFF
 from habitscore.plans.door_log_sql import VISIT_FEATURES
@@ -19,6 +20,7 @@ from habitscore.sources.database import Database, scratch_database
 from habitscore.sources.tables import read_table
 from tests.support import plain_network as plain
 from tests.support.compare import assert_same_rows, mean_recall, sql
+from tests.support.odd_tables import arrow_table, odd_rows
 
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "examples" / "settings.toml"
 
@@ -77,6 +79,20 @@ def test_the_command_line_scores_from_the_feature_table_it_built(spark, odd_dir,
     plain.assert_scores(scores, plain.per_client(odd_dir, built), plain.saved_tensors(odd_dir))
 
 
+def test_each_run_of_a_stream_stores_what_has_arrived_since(spark, odd_dir, tmp_path):
+    settings = Settings(data=odd_dir, model_dir=str(tmp_path), inbox=f"{tmp_path}/inbox", stream_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="needs the setting inbox"):
+        run(spark, "stream", "statistics", replace(settings, inbox=None))
+
+    arrivals, visits = tmp_path / "inbox" / "visits", odd_rows()["visits"]
+    arrivals.mkdir(parents=True)
+    run(spark, "stream", "statistics", settings)
+    for half in range(2):
+        pq.write_table(arrow_table("visits", visits[half::2]), arrivals / f"{half}.parquet")
+        job = run(spark, "stream", "statistics", settings)
+    assert_same_rows(job.result(), sql(odd_dir, streams_sql.STEP_STATISTICS))
+
+
 def test_scoring_from_a_database_into_a_database(spark, odd_dir, tmp_path):
     scratch_database(spark)
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from habitscore.errors import NoExamplesError, SavedStateError
-from habitscore.jobs import selection, sequence, tuning
+from habitscore.jobs import gym_networks, selection, sequence, tuning
 from habitscore.models.network import Layout
+from habitscore.operators.scaling import Scalers
 from habitscore.plans import sequence_models
 from habitscore.plans.common_sql import CHOSEN_VISITS, LONG_HISTORIES, TUNING_VISITS
 from habitscore.plans.defaults import BACKFILL_TIMES, RUN_TIME, TRAINING_CUTOFF, TUNING_CUTOFF, fresh_settings
@@ -23,6 +24,9 @@ from tests.support.stops import Stopped, stop_before_commit
 pytestmark = pytest.mark.usefixtures("small_pieces")
 
 UNWEIGHTED = np.ones(3)
+LAST_LABELS = """
+    SELECT client_id, last(gym_label ORDER BY visit_date, visit_id) AS gym_label FROM visits JOIN gyms USING (gym_id)
+    WHERE client_id IS NOT NULL AND visit_date IS NOT NULL AND gym_label IS NOT NULL GROUP BY client_id"""
 
 
 @pytest.fixture(scope="module")
@@ -177,7 +181,7 @@ def test_the_output_layer_reaches_its_minimum(spark, request, folder):
 
 
 def test_each_gym_label_tunes_on_its_own_examples(spark, odd_dir, tensors, for_tuning, tmp_path):
-    losses = tuning.tune_per_gym_label(spark, for_tuning)
+    losses = gym_networks.tune(spark, for_tuning)
     assert sorted(row.gym_label for row in losses.collect()) == ["Central", "central", "coast", "coast ", "hills"]
     for row in losses.collect():
         examples = plain.for_tuning(odd_dir, TUNING_VISITS.replace("'central', 'coast'", f"'{row.gym_label}'"))
@@ -190,6 +194,35 @@ def test_each_gym_label_tunes_on_its_own_examples(spark, odd_dir, tensors, for_t
     assert_same_rows(alone, losses.where("gym_label = 'hills'"), tolerance=0)
 
 
+def test_a_client_is_scored_by_the_copy_for_the_label_they_visited_last(spark, odd_dir, tensors, tmp_path, monkeypatch):
+    monkeypatch.setattr(gym_networks, "_NETWORKS_PER_TASK", 4)
+    settings = fresh_settings(spark, odd_dir, pretrained=odd_dir, epochs=1)
+    gyms = [gym for gym in odd_rows()["gyms"] if gym["gym_label"] != "hills"]
+    gym_networks.tune(spark, replace(settings, data=write_tables(tmp_path, {**odd_rows(), "gyms": gyms})))
+
+    scores = gym_networks.score(spark, settings)
+    assert_same_rows(scores.select("client_id", "gym_label"), sql(odd_dir, LAST_LABELS))
+    assert_same_rows(settings.score_history(spark).read(), scores.drop("gym_label"))
+    by_label = dict(list(scores.toPandas().groupby("gym_label")))
+    assert {"hills", "central", "Central"} <= set(by_label)
+    for label, scored in by_label.items():
+        visits = CHOSEN_VISITS.replace("'central', 'coast'", f"'{label}'")
+        examples = plain.per_client(odd_dir, f"{visits} AND client_id IN {scored.client_id.tolist()}")
+        plain.assert_scores(scored, examples, tensors if label == "hills" else tuned_tensors(spark, settings, label))
+
+    retrained = replace(sequence.load_model(spark, settings), scalers=Scalers.identity())
+    settings.models(spark).save_sequence_model(retrained)
+    with pytest.raises(SavedStateError, match="tune them again"):
+        gym_networks.score(spark, replace(settings, pretrained=None))
+
+
+@pytest.mark.parametrize("folder", ["empty_dir", "sample_dir"])
+def test_scoring_per_gym_label_covers_every_client_of_a_labelled_gym(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    scores = sequence_models.score_clients_per_gym_label(spark, folder)
+    assert_same_rows(scores.select("client_id", "gym_label"), sql(folder, LAST_LABELS))
+
+
 def test_training_starts_from_the_layout_that_won_the_search(spark, odd_dir):
     settings = fresh_settings(spark, odd_dir, epochs=1, learning_rate=0.02)
     with pytest.raises(SavedStateError, match="starting_network"):
