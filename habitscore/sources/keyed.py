@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from habitscore.sources.versions import Version, VersionedFolder
 
+# The snapshot is rewritten only once the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys that it brings.
 
     An upsert writes only its own rows, as a new version, so its cost follows the change and not the table, and a
     stop leaves the table as it was. Reading lays the changes over the last full snapshot. Once ``max_changes`` have
-    piled up, the next upsert first folds them into a new snapshot.
+    piled up, the next upsert first folds them into one, or into a new snapshot if they have grown large.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 8):
@@ -37,6 +40,9 @@ class KeyedTable:
             versions.append(version)
             if version.notes["snapshot"]:
                 break
+            if "all_changes_since" in version.notes:
+                versions.append(self._folder.require(version.notes["all_changes_since"]))
+                break
         return versions[::-1]
 
     def _newest(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
@@ -70,16 +76,25 @@ class KeyedTable:
         return self._folder.read()
 
     def superseded(self) -> list[str]:
-        """The folders of the versions before the last snapshot, for whoever wants to clear them away."""
-        return [version.path for version in self._folder.history()][len(self._live_versions()) :]
+        """The folders of the versions that are no longer read, for whoever wants to clear them away."""
+        versions, live = list(self._folder.history()), self._live_versions()
+        return [version.path for version in versions if version not in live]
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         self._folder.save(rows, **{**notes, "snapshot": True})
 
+    def _fold_changes(self, snapshot: Version, *changes: Version) -> None:
+        notes = changes[-1].notes
+        if self._folder.size(*changes) >= _REWRITE_SHARE * self._folder.size(snapshot):
+            self.replace(self.read(), **notes)
+        else:
+            rows = self._newest(changes).select(self._folder.read(snapshot).columns)
+            self._folder.save(rows, **{**notes, "all_changes_since": snapshot.name})
+
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace the keys in ``rows``, none of which may be null. The notes commit with the rows."""
         versions = self._live_versions()
         if len(versions) > self._max_changes:
-            self.replace(self.read(), **versions[-1].notes)
+            self._fold_changes(*versions)
         self._folder.save(rows, **notes, snapshot=not versions)

@@ -94,6 +94,10 @@ class VersionedFolder:
         schema = T.StructType.fromJson(versions[0].notes["schema"])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
+    def size(self, *versions: Version) -> int:
+        """The bytes that ``versions`` take up."""
+        return sum(self._folder.size(version.name) for version in versions)
+
     def superseded(self) -> list[str]:
         """The folders of the versions before the current one, for whoever wants to clear them away."""
         return [version.path for version in self.history()][1:]

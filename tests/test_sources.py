@@ -101,6 +101,21 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
     assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.iterdir()} - in_use
 
 
+def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    snapshot = set(table.read().inputFiles())
+    for number in range(5):
+        table.upsert(pairs(spark, (number, "changed"), (-1, f"write {number}")), number=number)
+
+    values = "CASE WHEN id < 0 THEN 'write 4' WHEN id < 5 THEN 'changed' ELSE md5(string(id)) END AS value"
+    assert_same_rows(table.read(), spark.range(-1, 20_000).selectExpr("id AS key", values))
+    assert_same_rows(table.look_up(pairs(spark, (-1, ""), (0, ""))), pairs(spark, (-1, "write 4"), (0, "changed")))
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert snapshot < set(table.read().inputFiles()) and len(in_use) == 3
+    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.iterdir()} - in_use
+
+
 def test_a_stopped_upsert_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=1)
     table.upsert(pairs(spark, (1, "a")), number=1)
