@@ -1,7 +1,7 @@
 """Training examples dealt into shards that stay on the executors.
 
 An example's shard and its place in it follow from its key, the seed and the number of examples, so results do not
-depend on row order or cluster size.
+depend on row order or cluster size. A long shard is divided into consecutive legs, which can be read one at a time.
 """
 
 import math
@@ -25,6 +25,9 @@ BLOCK_ROWS = 4096
 
 _MAX_SHARD_ROWS = 2_000_000
 
+# Shards that train on many more examples than this drift so far apart that their average gets worse again.
+_LEG_ROWS = 65_536
+
 # No task, and not the session either, ever receives more than this many partial sums of one model.
 _FAN_IN = 16
 
@@ -38,6 +41,11 @@ def shard_count(rows: int, spread: float = 1.0) -> int:
     return max(balanced, math.ceil(rows / _MAX_SHARD_ROWS))
 
 
+def leg_count(rows: int) -> int:
+    """How many legs each shard of ``rows`` examples has."""
+    return math.ceil(rows / (shard_count(rows) * _LEG_ROWS))
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Block]:
     """Recut Arrow batches into blocks of ``size`` rows, so that Arrow's batch size has no effect on training."""
 
@@ -75,8 +83,15 @@ class Shards:
     frame: DataFrame
     sizes: Mapping[int, int]
 
-    def total(self, work: Work, block_rows: int = BLOCK_ROWS) -> dict[int, np.ndarray]:
-        """Run ``work(model, shard, blocks)`` on every shard and add up the results per model, in a fixed order."""
+    @property
+    def legs(self) -> range:
+        return range(max(map(leg_count, self.sizes.values())))
+
+    def total(self, work: Work, block_rows: int = BLOCK_ROWS, leg: int | None = None) -> dict[int, np.ndarray]:
+        """Run ``work(model, shard, blocks)`` on every shard and add up the results per model, in a fixed order.
+
+        If a ``leg`` is given, only its examples count, and models with fewer legs are left out.
+        """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for first in filter(len, batches):
@@ -84,13 +99,15 @@ class Shards:
                 yield _partial_sum(model, shard, work(model, shard, _blocks(chain([first], batches), block_rows)))
 
         schema = "model long, shard long, values binary"
-        partials = self.frame.mapInArrow(run, schema)
+        examples = self.frame if leg is None else self.frame.where(F.col("leg") == leg)
+        partials = examples.mapInArrow(run, schema)
         width = max(map(shard_count, self.sizes.values()))
         while width > _FAN_IN:
             merging = partials.groupBy("model", F.expr(f"shard div {_FAN_IN}"))
             partials, width = merging.applyInArrow(_merge, schema), math.ceil(width / _FAN_IN)
         sums = partials.toArrow()
-        return {model: _add_up(sums.filter(sums["model"].to_numpy() == model)) for model in self.sizes}
+        models = sums["model"].to_numpy()
+        return {model: _add_up(sums.filter(models == model)) for model in self.sizes if model in models}
 
     def mean(self, work: Work, block_rows: int = BLOCK_ROWS) -> np.ndarray:
         """The sum of ``work`` over all shards, divided by the number of examples."""
@@ -106,6 +123,11 @@ def _by_model(values: Mapping[int, int]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("model")]
 
 
+def _leg(place: Column, legs: Column) -> Column:
+    """Cut the range of draws into equal stretches. Rows lie in that order, so reading a leg skips the other ones."""
+    return F.shiftright((F.shiftright(place, 32) + 2**31) * legs, 32).cast("int")
+
+
 @contextmanager
 def dealt(examples: DataFrame, key: str, seed: int, sizes: Mapping[int, int] | None = None) -> Iterator[Shards]:
     """Deal examples into shards and keep them on the executors for the length of the block.
@@ -128,10 +150,11 @@ def dealt(examples: DataFrame, key: str, seed: int, sizes: Mapping[int, int] | N
 
     counts = {model: shard_count(size) for model, size in sizes.items()}
     starts = dict(zip(counts, accumulate(counts.values(), initial=0), strict=False))
+    place, legs = draw(key, seed), {model: leg_count(size) for model, size in sizes.items()}
     placed = (
-        rows.withColumn("shard", F.pmod(draw(key, seed), _by_model(counts)).cast("int"))
+        rows.withColumns({"shard": F.pmod(place, _by_model(counts)).cast("int"), "leg": _leg(place, _by_model(legs))})
         .repartitionById(sum(counts.values()), _by_model(starts) + F.col("shard"))
-        .sortWithinPartitions(draw(key, seed), key)
+        .sortWithinPartitions(place, key)
         .drop(key)
     )
     with pinned(placed) as frame:

@@ -92,27 +92,40 @@ def _train_on_shard(
     return seen * np.concatenate(([1, updates], network.weights - origin.weights, mean, square))
 
 
-def train_epoch(
-    shards: Shards, states: Mapping[int, TrainingState], epoch: int, recipe: Recipe
+def _train_leg(
+    shards: Shards, states: Mapping[int, TrainingState], epoch: int, leg: int, recipe: Recipe
 ) -> dict[int, TrainingState]:
-    """Train every model on each of its examples once.
-
-    Each shard runs Adam from the same weights, and the results are averaged by example count (Zinkevich et al.,
-    2010). If the averaged change would raise the loss, it is halved until it does not.
-    """
+    """Let each shard run Adam from the same state, and average the results by example count."""
 
     def train(model: int, shard: int, blocks: Iterator[Block]) -> np.ndarray:
-        return _train_on_shard(states[model], blocks, recipe, np.random.default_rng([recipe.seed, epoch, shard]))
+        return _train_on_shard(states[model], blocks, recipe, np.random.default_rng([recipe.seed, epoch, shard, leg]))
 
     whole_batches = max(BLOCK_ROWS // recipe.batch_size, 1) * recipe.batch_size
-    trained, changes = {}, {}
-    for model, sums in shards.total(train, whole_batches).items():
+    averaged = dict(states)
+    for model, sums in shards.total(train, whole_batches, leg).items():
         means = sums[1:] / sums[0]
-        changes[model], *moments = means[1:].reshape(3, -1)
         if not np.isfinite(means).all():
             raise FloatingPointError(f"training overflowed in epoch {epoch}; check the inputs for extreme values")
-        trained[model] = replace(states[model], moments=np.array(moments), updates=float(means[0]))
+        change, *moments = means[1:].reshape(3, -1)
+        network = states[model].network.moved(change)
+        averaged[model] = replace(states[model], network=network, moments=np.array(moments), updates=float(means[0]))
+    return averaged
+
+
+def train_epoch(
+    shards: Shards, states: Mapping[int, TrainingState], epoch: int, recipe: Recipe
+) -> dict[int, TrainingState]:
+    """Train every model on each of its examples once.
+
+    The shards train on their own and are averaged after every leg, as in local SGD (Stich, 2019). If the epoch's
+    change would raise the loss, it is halved until it does not.
+    """
+    reached = states
+    for leg in shards.legs:
+        reached = _train_leg(shards, reached, epoch, leg, recipe)
 
+    changes = {model: reached[model].network.weights - state.network.weights for model, state in states.items()}
+    trained = {model: replace(reached[model], network=state.network) for model, state in states.items()}
     for halvings in range(_MAX_HALVINGS + 1):
         trials = {model: states[model].network.moved(change / 2**halvings) for model, change in changes.items()}
         working = {model: network.astype(_WORKING_PRECISION) for model, network in trials.items()}

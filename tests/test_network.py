@@ -11,7 +11,7 @@ from habitscore.frames import small_frame
 from habitscore.models import shards as sharding
 from habitscore.models.cells import CELLS
 from habitscore.models.network import Layout, Network
-from habitscore.models.shards import dealt, shard_count
+from habitscore.models.shards import dealt, leg_count, shard_count
 from habitscore.models.tensors import network_table, read_network, tensor_rows
 from habitscore.models.training import Recipe, start, train_epoch
 from habitscore.schema import NETWORK
@@ -87,21 +87,38 @@ def test_a_damaged_network_is_refused(spark, last_rows):
 def test_shards_stay_small_however_many_examples_there_are():
     assert [shard_count(rows) for rows in (1, 400, 20_000)] == [1, 2, 8]
     assert 10**12 / shard_count(10**12) <= 2_000_000
+    assert 10**12 / shard_count(10**12) / leg_count(10**12) <= 65_536
 
 
-def test_sums_over_shards_see_every_example_once(examples, monkeypatch):
-    monkeypatch.setattr(sharding, "_FAN_IN", 2)
-    monkeypatch.setattr(sharding, "_MAX_SHARD_ROWS", 400)
-    tagged = examples.selectExpr("*", "if(id < 100, 7, 3) AS model", "double(id) AS class_weight")
+@pytest.fixture
+def tagged(examples):
+    """Examples of a small and a large model, each with its id as its weight."""
+    return examples.selectExpr("*", "if(id < 100, 7, 3) AS model", "double(id) AS class_weight")
+
 
-    def count_and_add(model, shard, blocks):
-        return sum(np.array([len(block["weight"]), block["weight"].sum()]) for block in blocks)
+@pytest.fixture
+def count_and_add():
+    return lambda model, shard, blocks: sum(np.array([len(block["weight"]), block["weight"].sum()]) for block in blocks)
 
+
+def test_sums_over_shards_see_every_example_once(tagged, count_and_add, monkeypatch):
+    monkeypatch.setattr(sharding, "_FAN_IN", 2)
+    monkeypatch.setattr(sharding, "_MAX_SHARD_ROWS", 400)
     with dealt(tagged, "id", seed=1) as shards:
         totals = shards.total(count_and_add, block_rows=50)
     assert {model: list(sums) for model, sums in totals.items()} == {7: [100, 4950], 3: [2900, sum(range(100, 3000))]}
 
 
+def test_legs_share_a_models_examples_evenly(tagged, count_and_add, monkeypatch):
+    monkeypatch.setattr(sharding, "_LEG_ROWS", 250)
+    with dealt(tagged, "id", seed=1) as shards:
+        legs = [shards.total(count_and_add, leg=leg) for leg in shards.legs]
+    assert [sorted(totals) for totals in legs] == [[3, 7], [3], [3]]
+    assert list(legs[0][7]) == [100, 4950]
+    assert list(sum(totals[3] for totals in legs)) == [2900, sum(range(100, 3000))]
+    assert [totals[3][0] for totals in legs] == pytest.approx([2900 / 3] * 3, rel=0.1)
+
+
 def test_no_examples_is_an_error(examples):
     with pytest.raises(NoExamplesError), dealt(examples.limit(0), "id", seed=1):
         pass
@@ -123,6 +140,15 @@ def test_every_cell_learns_the_order_of_the_steps(examples, cell):
     assert (network.log_probabilities(static, steps).argmax(axis=1) == labels).mean() > 0.9
 
 
+def test_each_leg_goes_on_from_the_average_of_the_last(examples, monkeypatch):
+    layout = Layout(units=16, static_units=2, dropout=0.1)
+    in_one_go = trained(examples, layout, epochs=1)
+    monkeypatch.setattr(sharding, "_LEG_ROWS", 250)
+    in_legs = trained(examples, layout, epochs=1)
+    assert in_legs.updates == pytest.approx(in_one_go.updates, abs=3)
+    assert in_one_go.fit.loss != in_legs.fit.loss < 1.2 * in_one_go.fit.loss
+
+
 def test_training_is_the_same_for_any_row_order_and_batch_transfer(examples, configure):
     expected = trained(examples, SMALL, epochs=1)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "77", "spark.sql.shuffle.partitions": "3"})
