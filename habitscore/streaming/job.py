@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from habitscore.errors import SavedStateError
 from habitscore.schema import TABLES, bind
 from habitscore.session import session_defaults
 from habitscore.sources.files import Folder
@@ -101,7 +102,10 @@ class KeyedJob(StreamJob):
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         """Store a delivery unless the table has it already."""
-        if self.table.notes().get("delivery", -1) < delivery:
+        stored = self.table.notes().get("delivery", -1)
+        if stored > delivery:
+            raise SavedStateError(f"{self.folder} holds delivery {stored}, but its progress is back at {delivery}")
+        if stored < delivery:
             self.store(rows, delivery)
         else:
             # Spark's own state advances only as the rows are read.

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from habitscore.errors import SchemaError
+from habitscore.errors import SavedStateError, SchemaError
 from habitscore.jobs.sequence import load_model
 from habitscore.operators.habits import SPAN, dated_stays
 from habitscore.plans import streams, streams_sql, tree_models
@@ -146,6 +146,13 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
     assert state.customMetrics["numDroppedDuplicateRows"] == 0
 
 
+def test_progress_that_lags_behind_the_table_is_refused(spark, tmp_path):
+    job, rows = StepStatistics(spark, str(tmp_path)), spark.sql("SELECT 'hour' AS feature")
+    job.deliver(rows, 2)
+    with pytest.raises(SavedStateError, match="back at 0"):
+        job.deliver(rows, 0)
+
+
 def test_a_stream_needs_all_declared_columns(spark, tmp_path):
     pq.write_table(arrow_table("checkins", []).drop_columns("left_at"), tmp_path / "first.parquet")
     with pytest.raises(SchemaError, match="left_at"):
