@@ -22,7 +22,7 @@ from habitscore.jobs.tuning import run_epochs
 from habitscore.models.inference import with_probabilities
 from habitscore.models.network import Layout, Network
 from habitscore.models.shards import Shards, dealt
-from habitscore.operators.extracts import client_histories, with_enough_history
+from habitscore.operators.extracts import client_histories, without_short_histories
 from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.sequences import visit_examples
 from habitscore.operators.splits import stratified_split
@@ -50,8 +50,8 @@ class _Trial(NamedTuple):
 
 def _visits_and_split(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The labelled visits of the clients with enough of them, and those clients' sides."""
-    histories = with_enough_history(client_histories(settings.labelled_visits(spark)), settings.min_history)
-    visits = materialize(histories.rows().drop("client_visits"), "long-histories")
+    long_enough = without_short_histories(settings.labelled_visits(spark), settings.min_history)
+    visits = materialize(long_enough, "long-histories")
     return visits, stratified_split(visits, settings.test_share, settings.seed)
 
 

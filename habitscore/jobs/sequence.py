@@ -22,7 +22,7 @@ from habitscore.models.shards import dealt
 from habitscore.models.tensors import read_network
 from habitscore.models.training import Recipe, start, train_epoch
 from habitscore.operators.checkins import visit_features
-from habitscore.operators.extracts import client_histories, latest_visits, with_enough_history
+from habitscore.operators.extracts import client_histories, latest_visits, with_enough_history, without_short_histories
 from habitscore.operators.scaling import Scale, Scalers, fit_scales
 from habitscore.operators.sequences import recent_as_of, visit_examples
 from habitscore.schema import CLIENT_SCORES, PROBABILITIES
@@ -85,12 +85,13 @@ def train_on(labelled: DataFrame, settings: Settings, max_epochs: int | None = N
     )
     checkpoint = Checkpoint.load(progress, made_with)
     network = checkpoint.state.network if checkpoint else _starting_network(spark, settings)
-    length = network.layout.length
-    histories = with_enough_history(client_histories(labelled, after=length - 1), settings.min_history)
-    scalers, size = (checkpoint.scalers, histories.rows().count()) if checkpoint else fit_scalers(histories.rows())
+    taken = without_short_histories(labelled, settings.min_history)
+    scalers, size = (checkpoint.scalers, taken.count()) if checkpoint else fit_scalers(taken)
     if checkpoint and size != checkpoint.history[-1].examples:
         raise SavedStateError(f"the visits have changed since the checkpoint in {progress.path} was made")
 
+    length = network.layout.length
+    histories = with_enough_history(client_histories(labelled, after=length - 1), settings.min_history)
     with dealt(visit_examples(histories, scalers, length), "visit_id", settings.seed, {0: size}) as shards:
         checkpoint = checkpoint or Checkpoint(start(shards, network)[0], scalers, [])
         done = checkpoint.history

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from habitscore.functions.clock import local_time
 from habitscore.functions.encoding import is_class
+from habitscore.operators.joins import lookup_join
 from habitscore.operators.ordered import OrderedGroups
+from habitscore.sources.workspace import materialize
 
 # A client's visits are ordered by time; the row key breaks ties.
 VISIT_ORDER = ("visit_date", "visit_id")
@@ -64,3 +66,13 @@ def client_histories(visits: DataFrame, *, before: int = 0, after: int = 0) -> O
 def with_enough_history(histories: OrderedGroups, min_visits: int) -> OrderedGroups:
     """Keep the clients with at least ``min_visits`` visits, whole, and add their count as ``client_visits``."""
     return histories.with_counts(size="client_visits").keep_groups(F.col("client_visits") >= min_visits)
+
+
+def without_short_histories(visits: DataFrame, min_visits: int) -> DataFrame:
+    """The visits that ``with_enough_history`` keeps, for work that does not need them in order.
+
+    Only counts are shuffled, unless the clients with fewer visits are too many to broadcast.
+    """
+    known = visits.where("client_id IS NOT NULL")
+    short = known.groupBy("client_id").count().where(F.col("count") < min_visits).select("client_id")
+    return lookup_join(known, materialize(short, "short-histories"), ["client_id"], "visit_id", "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.jobs.intake import write_split
-from habitscore.operators.extracts import VISIT_ORDER, client_histories, with_enough_history
+from habitscore.operators.extracts import VISIT_ORDER, client_histories, with_enough_history, without_short_histories
 from habitscore.operators.labels import label_pairs
 from habitscore.operators.splits import client_folds, stable_split, stratified_split, with_batches, with_visit_folds
 from habitscore.plans.defaults import BATCH_SIZE, MIN_HISTORY, training_visits
@@ -39,16 +39,14 @@ def stratified_client_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_folds(training_visits(spark, data_dir))
 
 
-def _long_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_enough_history(client_histories(training_visits(spark, data_dir)), MIN_HISTORY).rows()
-
-
 def min_history_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of the clients with enough history to train the sequence model on."""
-    return _long_histories(spark, data_dir).select("visit_id", "client_id", "client_visits")
+    histories = with_enough_history(client_histories(training_visits(spark, data_dir)), MIN_HISTORY)
+    return histories.rows().select("visit_id", "client_id", "client_visits")
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the ordered training examples into batches of 32, and give each batch its turn in a shuffled order."""
-    examples = materialize(_long_histories(spark, data_dir).select("client_id", *VISIT_ORDER), "examples")
+    visits = without_short_histories(training_visits(spark, data_dir), MIN_HISTORY)
+    examples = materialize(visits.select("client_id", *VISIT_ORDER), "examples")
     return with_batches(examples, BATCH_SIZE).select("visit_id", "client_id", "batch", "slot", "turn")

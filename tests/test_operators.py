@@ -10,7 +10,13 @@ from habitscore.errors import SavedStateError
 from habitscore.frames import small_frame
 from habitscore.operators import extracts, labels
 from habitscore.operators.exports import parse_exports
-from habitscore.operators.extracts import at_gyms, client_histories, latest_visits, with_enough_history
+from habitscore.operators.extracts import (
+    at_gyms,
+    client_histories,
+    latest_visits,
+    with_enough_history,
+    without_short_histories,
+)
 from habitscore.operators.habits import checkin_histories, with_carried_counters, with_habits
 from habitscore.operators.lags import ANCHORS, Lags, as_numbers, lagged_histories, snapshots
 from habitscore.operators.metrics import confusion_counts, summary
@@ -88,6 +94,14 @@ def test_short_histories_are_dropped_whole(visits):
     assert column(with_enough_history(client_histories(visits), 3).rows(), "client_id") == [1, 1, 1]
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_short_histories_can_be_dropped_without_ordering_the_visits(spark, odd_dir, small_pieces, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    visits = read_table(spark, odd_dir, "visits")
+    expected = with_enough_history(client_histories(visits), 10).rows().drop("client_visits")
+    assert_same_rows(without_short_histories(visits, 10), expected)
+
+
 def test_scalers_use_the_population_deviation(visits):
     scalers = Scalers.from_table(fit_scales(visits))
     assert scalers.scales[SLOT_OF_X][-2:] == pytest.approx((14.8, 4.707441))
