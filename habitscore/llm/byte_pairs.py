@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from habitscore.llm.backtracking import PieceEncoder, merge_tables
 from habitscore.llm.blocks import bounds_of, lengths, lists
-from habitscore.llm.frames import PerTask, by_block, text_bytes
+from habitscore.llm.frames import PerWorker, by_block, text_bytes
 from habitscore.llm.memo import MEMO_PIECE_LENGTH, Memo
 
 # The published pattern that cuts a text into the pieces that are encoded one by one.
@@ -80,8 +80,8 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, rank_file: str | Path, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(rank_file)
-        encoder = PerTask(spark, _TextEncoder, merge_tables(ranks), pattern, _recent_characters())
-        spellings = PerTask(spark, _spellings, ranks)
+        encoder = PerWorker(spark, _TextEncoder, merge_tables(ranks), pattern, _recent_characters())
+        spellings = PerWorker(spark, _spellings, ranks)
         self._encode = by_block(lambda texts: encoder.value.encode(texts.cast(pa.binary())), "array<int>")
         self._decode = by_block(lambda ids: _decode(ids, spellings.value), "binary")
 

@@ -23,7 +23,7 @@ from habitscore.llm.blocks import (
 )
 from habitscore.llm.frames import (
     ROW_KEY,
-    PerTask,
+    PerWorker,
     by_block,
     doc_id,
     map_blocks,
@@ -107,11 +107,11 @@ def _ngram_slices(benchmark: DataFrame, width: int, max_bytes: int) -> list[Data
     return [entries.where(F.pmod("hash", F.lit(slices)) == number) for number in range(slices)]
 
 
-def _broadcast(entries: DataFrame) -> PerTask:
-    return PerTask(entries.sparkSession, _NgramSet, entries.toArrow().sort_by("hash"))
+def _broadcast(entries: DataFrame) -> PerWorker:
+    return PerWorker(entries.sparkSession, _NgramSet, entries.toArrow().sort_by("hash"))
 
 
-def _scan(ngrams: PerTask, known_hits: Column) -> Column:
+def _scan(ngrams: PerWorker, known_hits: Column) -> Column:
     return by_block(lambda texts, known: ngrams.value.scan(texts, known), _RESULT)(text_bytes(), known_hits)
 
 

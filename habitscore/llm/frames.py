@@ -1,7 +1,6 @@
 """The DataFrame steps that the text operators share."""
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
@@ -104,16 +103,19 @@ def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
     return rows.mapInArrow(apply, schema)
 
 
-class PerTask:
-    """An object that each task builds once, from data of bounded size that is broadcast."""
+class PerWorker:
+    """An object that each Python worker builds once, from broadcast data of bounded size, and keeps between tasks."""
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *data: Any):
         limit_arrow_batches(spark)
-        self._build, self._data = build, spark.sparkContext.broadcast(data)
+        self._build, self._broadcast = build, spark.sparkContext.broadcast({"data": data})
 
-    @cached_property
+    @property
     def value(self) -> Any:
-        return self._build(*self._data.value)
+        workers_copy = self._broadcast.value
+        if "built" not in workers_copy:
+            workers_copy["built"] = self._build(*workers_copy["data"])
+        return workers_copy["built"]
 
     def release(self) -> None:
-        self._data.destroy()
+        self._broadcast.destroy()

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from habitscore.llm.blocks import Texts, slices_by_size, totals
-from habitscore.llm.frames import PerTask, by_block, text_bytes
+from habitscore.llm.frames import PerWorker, by_block, text_bytes
 from habitscore.llm.memo import MEMO_ENTRIES, MEMO_PIECE_LENGTH
 
 BATCH_BYTES = 1 << 16
@@ -126,5 +126,5 @@ def count_tokens(docs: DataFrame, vocabulary: str | Path, separators: bytes | No
         build, safe = _sentencepiece_counter, b" " if _begins_pieces_at_spaces(model) else b""
     else:
         raise ValueError(f"{vocabulary} is neither a .json nor a .model file")
-    counter = PerTask(docs.sparkSession, build, content, safe if separators is None else separators)
+    counter = PerWorker(docs.sparkSession, build, content, safe if separators is None else separators)
     return docs.withColumn("n_tokens", by_block(lambda texts: counter.value.count(texts), "long")(text_bytes()))

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitscore.functions.shuffling import draw
-from habitscore.llm.frames import PerTask, by_block, doc_id, text_bytes
+from habitscore.llm.frames import PerWorker, by_block, doc_id, text_bytes
 from habitscore.llm.subwords import Bags, SubwordClassifier, Training
 
 THRESHOLD = 0.5
@@ -41,7 +41,7 @@ def train_toxicity(
 
 
 def _score(docs: DataFrame, model: SubwordClassifier) -> Column:
-    folded = PerTask(docs.sparkSession, tuple, model.folded())
+    folded = PerWorker(docs.sparkSession, tuple, model.folded())
     return by_block(lambda texts: pa.array(Bags.of(texts).probabilities(*folded.value)), "double")(text_bytes())
 
 
