@@ -1,36 +1,50 @@
 """The stored table of visit features, built from the door log and kept current as check-ins come in."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscore.concurrency import concurrently
-from habitscore.functions.clock import local_time
+from habitscore.errors import SavedStateError
+from habitscore.functions.digests import content_digest
 from habitscore.operators.checkins import CHECKIN_COLUMNS, unusable_checkins, visit_features
 from habitscore.operators.habits import SPAN
+from habitscore.operators.imports import unseen_visits
 from habitscore.operators.joins import lookup_join
-from habitscore.operators.refresh import feature_changes
+from habitscore.operators.refresh import feature_changes, with_current_attributes
 from habitscore.sources.keyed import KeyedTable
 
 
-def _last_received(log: DataFrame) -> str | None:
-    newest = log.agg(F.max("received_at")).first()[0]
-    return newest and newest.isoformat()
+def _day_received() -> Column:
+    return F.coalesce(F.col("received_at").cast("date").cast("string"), F.lit("unknown"))
 
 
-def _unmerged(log: DataFrame, table: KeyedTable) -> DataFrame:
-    """The records that a table may lack. Those received exactly at its mark count, in case more of them came in."""
-    mark = table.notes().get("merged_through")
-    records = log.where(F.col("received_at") >= local_time(datetime.fromisoformat(mark))) if mark else log
-    return records.select(*CHECKIN_COLUMNS)
+@dataclass(frozen=True)
+class _LogState:
+    """The log's size, and a digest of the ids that it has received on each day."""
+
+    size: int
+    days: dict[str, str]
+
+    @classmethod
+    def of(cls, log: DataFrame) -> Self:
+        days = log.groupBy(_day_received()).agg(F.count("*"), content_digest("checkin_id")).collect()
+        return cls(sum(count for _, count, _ in days), {day: digest for day, _, digest in sorted(days)})
+
+    def unmerged(self, log: DataFrame, table: KeyedTable) -> DataFrame:
+        """The records of every day that is not as the table merged it, however long ago or far ahead that day is."""
+        merged = table.notes()["merged"]
+        changed = [day for day, digest in self.days.items() if merged.get(day) != digest]
+        return log.where(_day_received().isin(changed)).select(*CHECKIN_COLUMNS)
 
 
 class VisitFeatures:
     """Two tables in one folder: ``visits``, in the schema that training reads, and the check-ins ``set_aside``.
 
-    Each table commits its rows together with a mark of how far the log is merged, so a write that stops has not
-    happened and the next refresh makes up for it.
+    Each table commits its rows together with a record of what it has merged, so a write that stops has not happened
+    and the next refresh makes up for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,25 +54,47 @@ class VisitFeatures:
 
     def build(self, log: DataFrame, members: DataFrame, span: int = SPAN) -> None:
         """Replace both tables with what the whole log gives."""
-        mark = _last_received(log)
+        state = _LogState.of(log)
         writes = [
-            lambda: self.visits.replace(visit_features(log, members, span), merged_through=mark, span=span),
-            lambda: self.set_aside.replace(unusable_checkins(log, members), merged_through=mark),
+            lambda: self.visits.replace(visit_features(log, members, span, state.size), merged=state.days, span=span),
+            lambda: self.set_aside.replace(unusable_checkins(log, members), merged=state.days),
         ]
         concurrently(self._spark, writes)
 
     def refresh(self, log: DataFrame, members: DataFrame) -> DataFrame:
-        """Merge in what the log has received since, and what was set aside for clients who are members by now.
+        """Merge in what the log has gained, and what was set aside for clients who are members by now.
 
-        Returns the visit rows that this inserted or updated. Changes to a member's own attributes need a ``build``.
+        Returns the visit rows that this inserted or updated. Other changes to the members need ``follow_members``.
         """
-        mark, stored, span = _last_received(log), self.visits.read(), self.visits.notes()["span"]
         waiting = self.set_aside.read()
+        state, span = _LogState.of(log), self.visits.notes()["span"]
         strangers = waiting.where("reason = 'unknown_member'").drop("reason")
         enrolled = lookup_join(strangers, members.select("client_id"), ["client_id"], "checkin_id", "left_semi")
-        arrived = _unmerged(log, self.visits).unionByName(enrolled)
-        self.visits.upsert(feature_changes(stored, log, arrived, members, span), merged_through=mark, span=span)
+        arrived = state.unmerged(log, self.visits).unionByName(enrolled)
+        self.visits.upsert(feature_changes(self.visits, log, arrived, members, span), merged=state.days, span=span)
 
-        candidates = _unmerged(log, self.set_aside).unionByName(waiting.drop("reason"))
-        self.set_aside.replace(unusable_checkins(candidates, members), merged_through=mark)
+        candidates = state.unmerged(log, self.set_aside).unionByName(waiting.drop("reason"))
+        self.set_aside.replace(unusable_checkins(candidates, members), merged=state.days)
         return self.visits.last_written()
+
+    def follow_members(self, log: DataFrame, members: DataFrame) -> DataFrame:
+        """Refresh, correct the rows of changed members, and set aside those of clients who are no longer listed.
+
+        Returns the ``visit_id`` and ``change_kind`` of the rows that were inserted or updated.
+        """
+        merged, notes = self.refresh(log, members).select("visit_id", "change_kind"), self.visits.notes()
+        current = with_current_attributes(self.visits.read(), members)
+        # In this order, a stop between the writes leaves a check-in in both tables and never in neither.
+        self.set_aside.replace(unusable_checkins(log, members), merged=notes["merged"])
+        self.visits.replace(current.drop("corrected"), merged=notes["merged"], span=notes["span"])
+        changes = merged.union(current.where("corrected").select("visit_id", F.lit("updated")))
+        return changes.groupBy("visit_id").agg(F.min("change_kind").alias("change_kind"))
+
+    def import_visits(self, source: DataFrame) -> None:
+        """Add the visits of a source without row keys that the table lacks, each with a lasting new ``visit_id``."""
+        notes = self.visits.notes()
+        if notes and "import_run" not in notes:
+            raise SavedStateError("a table that was built from the door log cannot take imported visits")
+        run = notes.get("import_run", 0) + 1
+        new = unseen_visits(source, self.visits.read() if notes else None)
+        self.visits.upsert(new.withColumn("import_run", F.lit(run)), import_run=run)

@@ -44,7 +44,7 @@ def tune(spark: SparkSession, settings: Settings) -> DataFrame:
     def tune_labels(labels: tuple[str, ...]) -> dict[str, Network]:
         number = (F.array_position(F.lit(list(labels)), F.col("gym_label")) - 1).cast("int")
         numbered = examples.withColumn("model", number).where("model >= 0")
-        with dealt(numbered, "client_id", settings.seed, dict(enumerate(map(sizes.get, labels)))) as shards:
+        with dealt(numbered, "client_id", settings.dealing, dict(enumerate(map(sizes.get, labels)))) as shards:
             before, *_, after = run_epochs(shards, model.network, settings)
         losses.extend((label, sizes[label], before[at].fit.loss, after[at].fit.loss) for at, label in enumerate(labels))
         return {label: after[at].network for at, label in enumerate(labels)}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitscore.jobs import gym_networks, selection, sequence, streams, trees, tuning
 from habitscore.jobs.settings import Settings
+from habitscore.schema import KEYLESS_VISITS
 from habitscore.streaming.job import StreamJob
 
 
@@ -19,8 +20,24 @@ def _refresh_features(spark: SparkSession, settings: Settings) -> DataFrame:
     return settings.feature_table(spark).refresh(settings.table(spark, "checkins"), settings.table(spark, "members"))
 
 
+def _follow_members(spark: SparkSession, settings: Settings) -> DataFrame:
+    log, members = settings.table(spark, "checkins"), settings.table(spark, "members")
+    return settings.feature_table(spark).follow_members(log, members)
+
+
+def _import_visits(spark: SparkSession, settings: Settings) -> DataFrame:
+    table = settings.feature_table(spark)
+    table.import_visits(settings.table(spark, "visits", KEYLESS_VISITS))
+    return table.visits.read()
+
+
 MODES = {
-    "features": {"build": _build_features, "refresh": _refresh_features},
+    "features": {
+        "build": _build_features,
+        "refresh": _refresh_features,
+        "members": _follow_members,
+        "import": _import_visits,
+    },
     "tree": {"train": trees.train, "inference": trees.score},
     "sequence": {
         "search": selection.search_layouts,

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from habitscore.frames import computed
 from habitscore.operators.scores import current_scores, newer_scores, stamp
 from habitscore.sources.database import DatabaseScoreHistory
 from habitscore.sources.history import ScoreHistory
@@ -36,7 +37,11 @@ class CurrentScores:
     def merge(self, delivery: DataFrame) -> None:
         """Upsert rows of the score history. Deliveries may come in any order, and more than once."""
         latest = current_scores(delivery).withColumnRenamed("prediction", "predicted_class")
-        self._table.upsert(newer_scores(self.read(), latest) if self._table.exists() else latest)
+        if not self._table.exists():
+            self._table.upsert(latest)
+            return
+        with computed(latest):
+            self._table.upsert(newer_scores(self._table.look_up(latest), latest))
 
     def read(self) -> DataFrame:
         return self._table.read()

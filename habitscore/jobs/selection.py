@@ -2,10 +2,8 @@
 
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +20,7 @@ from habitscore.jobs.tuning import run_epochs
 from habitscore.models.inference import with_probabilities
 from habitscore.models.network import Layout, Network
 from habitscore.models.shards import Shards, dealt
+from habitscore.models.trees import candidates
 from habitscore.operators.extracts import client_histories, without_short_histories
 from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.sequences import visit_examples
@@ -30,22 +29,17 @@ from habitscore.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-LAYOUTS = tuple(
-    Layout(cell=cell, units=units, dropout=dropout, length=length)
-    for cell, units, dropout, length in product(("gru", "lstm", "rnn"), (32, 128), (0.1, 0.3), (4, 8))
-)
-
 _LAYOUT_SCORES = """candidate int, cell string, units int, static_units int, dropout double, sequence_length int,
-    weights int, train_examples long, train_loss double, test_examples long, test_accuracy double,
-    test_macro_f1 double, is_best boolean"""
+    weights int, train_examples long, train_loss double, validation_examples long, validation_accuracy double,
+    validation_macro_f1 double, test_macro_f1 double, is_best boolean"""
 
 
 class _Trial(NamedTuple):
     network: Network
     train_loss: float
-    test_examples: int
-    test_accuracy: float
-    test_macro_f1: float
+    examples: int
+    accuracy: float
+    macro_f1: float
 
 
 def _visits_and_split(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -63,38 +57,46 @@ def _shortened(examples: DataFrame, length: int) -> DataFrame:
     return examples.withColumn("steps", F.slice("steps", 1, length))
 
 
-def search_layouts(spark: SparkSession, settings: Settings, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Mode ``search``: train each layout from scratch and save the best as the network that training starts from.
+def search_layouts(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Mode ``search``: train each layout of the grid anew and save the best as the network that training starts from.
 
-    The best has the highest macro F1 on the test clients, the first on ties. All layouts share one set of scalers
-    and one cached set of examples, built for the longest sequence. Returns one row per layout.
+    The best has the highest macro F1 on validation clients taken from the train side, the first on ties. Only it is
+    measured on the test clients. All layouts share one set of scalers and one cached set of examples, built for the
+    longest sequence. Returns one row per layout.
     """
-    train_visits, test_visits = write_split(*_visits_and_split(spark, settings), new_folder(spark, "sides"))
-    if test_visits.isEmpty():
+    layouts = [Layout(**parts) for parts in candidates(settings.layout_grid)]
+    train_side, test_visits = write_split(*_visits_and_split(spark, settings), new_folder(spark, "sides"))
+    inner_split = stratified_split(train_side, settings.test_share, settings.seed)
+    train_visits, validation_visits = write_split(train_side, inner_split, new_folder(spark, "sides"))
+    if validation_visits.isEmpty():
         raise NoExamplesError("no clients are held out to compare the layouts on")
     scalers, size = sequence.fit_scalers(train_visits)
     longest = max(layout.length for layout in layouts)
-    train, test = (
+    train, validation, test = (
         visit_examples(client_histories(visits, after=longest - 1), scalers, longest)
-        for visits in (train_visits, test_visits)
+        for visits in (train_visits, validation_visits, test_visits)
     )
-    held_out = test.select("category_id", "static", "steps")
+    validation = validation.select("category_id", "static", "steps")
+
+    def measure(network: Network, examples: DataFrame) -> dict:
+        predicted = with_probabilities(_shortened(examples, network.layout.length), network, ["category_id"])
+        return _metrics(predicted, most_probable_class())
 
     def try_layout(shards: Shards, layout: Layout) -> _Trial:
-        shortened = Shards(_shortened(shards.frame, layout.length), shards.sizes)
+        shortened = replace(shards, frame=_shortened(shards.frame, layout.length))
         state = run_epochs(shortened, Network.random(layout, settings.seed), settings)[-1][0]
-        predicted = with_probabilities(_shortened(held_out, layout.length), state.network, ["category_id"])
-        metrics = _metrics(predicted, most_probable_class())
+        metrics = measure(state.network, validation)
         return _Trial(state.network, state.fit.loss, metrics["rows"], metrics["accuracy"], metrics["macro_f1"])
 
-    with dealt(train, "visit_id", settings.seed, {0: size}) as shards, cached(held_out):
+    with dealt(train, "visit_id", settings.dealing, {0: size}) as shards, cached(validation):
         attempts = [partial(try_layout, shards, layout) for layout in layouts]
         trials = concurrently(spark, attempts, settings.parallel_fits)
-    best = max(trials, key=lambda trial: trial.test_macro_f1)
-    settings.models(spark).save_starting_network(best.network)
-    log.info("chose %s, with a test macro F1 of %.4f", best.network.layout, best.test_macro_f1)
+    best = max(trials, key=lambda trial: trial.macro_f1).network
+    tested = {best: measure(best, test)["macro_f1"]}
+    settings.models(spark).save_starting_network(best)
+    log.info("chose %s, with a test macro F1 of %.4f", best.layout, tested[best])
     rows = [
-        (number, *astuple(network.layout), network.layout.size, size, *scores, network is best.network)
+        (number, *astuple(network.layout), network.layout.size, size, *scores, tested.get(network), network is best)
         for number, (network, *scores) in enumerate(trials)
     ]
     return small_frame(spark, rows, _LAYOUT_SCORES)

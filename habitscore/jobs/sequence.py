@@ -22,12 +22,12 @@ from habitscore.models.shards import dealt
 from habitscore.models.tensors import read_network
 from habitscore.models.training import Recipe, start, train_epoch
 from habitscore.operators.checkins import visit_features
-from habitscore.operators.extracts import client_histories, latest_visits, with_enough_history, without_short_histories
+from habitscore.operators.extracts import client_histories, latest_visits, without_short_histories
 from habitscore.operators.scaling import Scale, Scalers, fit_scales
 from habitscore.operators.sequences import recent_as_of, visit_examples
 from habitscore.schema import CLIENT_SCORES, PROBABILITIES
 from habitscore.sources.tables import read_table
-from habitscore.sources.versions import AppendedTable, VersionedFolder
+from habitscore.sources.versions import VersionedFolder
 from habitscore.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,9 @@ def recipe(settings: Settings) -> Recipe:
 
 
 def _starting_network(spark: SparkSession, settings: Settings) -> Network:
-    if settings.pretrained:
+    if settings.new_network is not None:
+        network = Network.random(Layout(**settings.new_network), settings.seed)
+    elif settings.pretrained:
         network = pretrained_network(spark, settings.pretrained)
     else:
         network = settings.models(spark).load_starting_network()
@@ -81,7 +83,8 @@ def train_on(labelled: DataFrame, settings: Settings, max_epochs: int | None = N
     spark = labelled.sparkSession
     progress = VersionedFolder(spark, f"{settings.progress_dir or new_folder(spark, 'sequence-training')}/epochs")
     made_with = settings.fingerprint(
-        "pretrained", "cutoff", "min_history", "sequence_length", "batch_size", "learning_rate", "seed"
+        *("pretrained", "new_network", "cutoff", "min_history", "sequence_length"),
+        *("batch_size", "learning_rate", "seed", "shard_rows", "averaging_rows"),
     )
     checkpoint = Checkpoint.load(progress, made_with)
     network = checkpoint.state.network if checkpoint else _starting_network(spark, settings)
@@ -91,14 +94,14 @@ def train_on(labelled: DataFrame, settings: Settings, max_epochs: int | None = N
         raise SavedStateError(f"the visits have changed since the checkpoint in {progress.path} was made")
 
     length = network.layout.length
-    histories = with_enough_history(client_histories(labelled, after=length - 1), settings.min_history)
-    with dealt(visit_examples(histories, scalers, length), "visit_id", settings.seed, {0: size}) as shards:
+    histories = client_histories(taken, after=length - 1, size=size)
+    with dealt(visit_examples(histories, scalers, length), "visit_id", settings.dealing, {0: size}) as shards:
         checkpoint = checkpoint or Checkpoint(start(shards, network)[0], scalers, [])
         done = checkpoint.history
         attempt, start_loss = (done[-1].attempt + 1, done[-1].start_loss) if done else (1, checkpoint.state.fit.loss)
         for epoch in range(len(done) + 1, settings.epochs + 1)[:max_epochs]:
             state = train_epoch(shards, {0: checkpoint.state}, epoch, recipe(settings))[0]
-            finished = Epoch(epoch, attempt, size, start_loss, *state.fit)
+            finished = Epoch(epoch, attempt, size, start_loss, *state.fit, state.kept_share)
             checkpoint = Checkpoint(state, scalers, [*checkpoint.history, finished])
             checkpoint.save(progress, made_with)
             log.info("finished %s", finished)
@@ -115,14 +118,10 @@ def train(spark: SparkSession, settings: Settings, max_epochs: int | None = None
     return small_frame(spark, train_on(settings.labelled_visits(spark), settings, max_epochs).history, HISTORY)
 
 
-def _latest_scores(model: SequenceModel, visits: DataFrame, settings: Settings) -> DataFrame:
-    return model.score_clients(latest_visits(visits, settings.visit_count or model.visits_needed))
-
-
 def score(spark: SparkSession, settings: Settings) -> DataFrame:
     """Mode ``inference``: score the chosen gyms' clients, and return the appended rows."""
-    history = settings.score_history(spark)
-    scores = _latest_scores(load_model(spark, settings), settings.chosen_visits(spark), settings)
+    history, model = settings.score_history(spark), load_model(spark, settings)
+    scores = model.score_clients(settings.latest_chosen_visits(spark, model.visits_needed))
     return publish(scores.drop("last_visit"), history, settings.run_time)
 
 
@@ -130,7 +129,8 @@ def score_door_log(spark: SparkSession, settings: Settings) -> DataFrame:
     """Score every member who has checked in, straight from the door log. Returns the scores with ``last_visit``."""
     history, model = settings.score_history(spark), load_model(spark, settings)
     visits = visit_features(settings.table(spark, "checkins"), settings.table(spark, "members"))
-    return publish(_latest_scores(model, visits, settings), history, settings.run_time, unstored=["last_visit"])
+    scores = model.score_clients(latest_visits(visits, settings.visit_count or model.visits_needed))
+    return publish(scores, history, settings.run_time, unstored=["last_visit"])
 
 
 def scores_as_of(model: SequenceModel, visits: DataFrame, run_times: Sequence[datetime], count: int) -> DataFrame:
@@ -142,20 +142,28 @@ def scores_as_of(model: SequenceModel, visits: DataFrame, run_times: Sequence[da
 
 
 def backfill(
-    spark: SparkSession, settings: Settings, run_times: Sequence[datetime], path: str, runs_per_pass: int = 24
+    spark: SparkSession, settings: Settings, run_times: Sequence[datetime], runs_per_pass: int = 24
 ) -> list[DataFrame]:
-    """Add scores for the past ``run_times`` that the table at ``path`` lacks. Returns each pass's new scores.
+    """Append the scores of past ``run_times`` to the score history. Returns each pass's scores.
 
-    A pass reads the visits once and commits its scores together with its run times, so a stop loses at most one.
-    The table is an ``AppendedTable`` in the schema of the score history.
+    A pass reads the visits once and is then recorded in the progress folder, so a stop loses at most one. Only what
+    the history lacks for a client and run time is appended, so repeating a pass repeats no row.
     """
-    table, model = AppendedTable(spark, path), load_model(spark, settings)
-    done = table.notes().get("run_times", [])
+    history, model = settings.score_history(spark), load_model(spark, settings)
+    progress = VersionedFolder(spark, f"{settings.progress_dir or new_folder(spark, 'backfill')}/backfill")
+    made_with = settings.fingerprint("scores", "gym_labels")
+    saved = progress.resume(made_with)
+    done = saved.notes["run_times"] if saved else []
     missing = sorted({moment for moment in run_times if moment.isoformat() not in done})
+    if not saved:
+        # Appending no rows creates a history that is missing, so that it can be read.
+        history.append(small_frame(spark, [], CLIENT_SCORES))
     visits, added = settings.chosen_visits(spark), []
     for times in batched(missing, runs_per_pass):
         scores = scores_as_of(model, visits, times, settings.visit_count or model.visits_needed)
         added.append(materialize(scores, "backfill"))
+        present = history.read().where(F.col("inference_date").between(local_time(times[0]), local_time(times[-1])))
+        history.append(added[-1].join(present, ["client_id", "inference_date"], "left_anti").drop("last_visit"))
         done += [moment.isoformat() for moment in times]
-        table.append(added[-1].select(CLIENT_SCORES.names), run_times=done)
+        progress.commit(settings=made_with, run_times=done)
     return added

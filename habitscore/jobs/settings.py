@@ -9,15 +9,18 @@ from pathlib import Path
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from habitscore.functions.encoding import CLASS_WEIGHTS, parse_class_weights
 from habitscore.functions.shuffling import SEED
 from habitscore.jobs.features import VisitFeatures
+from habitscore.models.shards import Dealing
 from habitscore.models.store import ModelStore
-from habitscore.models.trees import FAMILIES, Grid
-from habitscore.operators.extracts import at_gyms, labelled_visits, until
+from habitscore.models.trees import FAMILIES, PARTITION_ROWS, Grid
+from habitscore.operators.extracts import at_gyms, labelled_visits, latest_visits, listed_gyms, until
 from habitscore.operators.lags import ANCHORS, Lags
 from habitscore.operators.splits import FOLDS, TEST_SHARE
+from habitscore.schema import TABLES
 from habitscore.sources.database import Database, DatabaseScoreHistory
 from habitscore.sources.history import ScoreHistory
 from habitscore.sources.tables import read_table
@@ -25,13 +28,18 @@ from habitscore.sources.workspace import materialize
 
 KINDS = ("features", "tree", "sequence", "stream")
 FOLD_UNITS = ("visit", "client")
+LAYOUT_GRID = {"cell": ("gru", "lstm", "rnn"), "units": (32, 128), "dropout": (0.1, 0.3), "length": (4, 8)}
 
 _LOWEST = {
     "visit_count": 1,
     "seed": 0,
     "lag_count": 0,
     "folds": 2,
+    "search_rows": 1,
+    "tree_partition_rows": 1,
     "parallel_fits": 1,
+    "shard_rows": 1,
+    "averaging_rows": 1,
     "min_history": 0,
     "sequence_length": 1,
     "epochs": 1,
@@ -50,24 +58,37 @@ class Settings:
 
     Attributes:
         data: A folder of Parquet tables, or the JDBC address of a database that holds them.
+        tables: Other names for some of the tables, such as ``{visits = "attendance"}``. In a database, a ``SELECT``
+            statement can stand for a table too.
         feature_dir: The folder of the feature table that is built from the door log. If it is given, the models read
             their visits from there.
         model_dir, model_label: Where models are saved, and under which name.
         scores: The score history: a Parquet folder or a JDBC address.
         jdbc_options: Further JDBC options, such as ``user``.
         progress_dir: Where training records its progress, to go on from there after a stop. Name a new folder for
-            each new training. Without it, every run starts anew.
+            each new training; progress from other visits is refused. Without it, every run starts anew.
         cutoff: The last visit time that is used. Without it, all visits are.
         gym_labels: The gyms whose clients are scored or tuned on.
         visit_count: How many of a client's latest visits are fetched; by default as many as the model needs.
         run_time: The ``inference_date`` of new scores; by default the local time now.
         class_weights: JSON text with the weight of each class, for weighted boosting and for tuning.
         families, grids: The tree families to train, and grids that replace their default ones.
+        cross_validate: Turn this off to fit a single candidate without measuring it on the folds.
+        search_rows: Cross-validate on a random sample of about this many train visits; by default on all. The best
+            candidate is always refitted on all of them.
+        tree_partition_rows: The most rows in one partition of a tree fit. Smaller partitions use more of the cluster.
+            Trees sample by partition, so this is part of what makes a model reproducible.
         fold_unit: ``visit`` keeps the class shares exactly, ``client`` keeps each client in one fold.
         parallel_fits: How many models are fitted at once. Spark ML caches a binned copy of the rows for each.
         anchor: Which of a client's fetched visits a tree model scores.
         pretrained: A folder with the tables ``saved_network`` and ``saved_scalers``. If it is given, the sequence
             modes load these instead of what the model folder holds.
+        new_network: A layout, such as ``{cell = "lstm", units = 64}`` or ``{}`` for the default one. If it is given,
+            training starts from seeded weights of that layout and reads no saved network.
+        layout_grid: The values of each part of the layout that the search combines.
+        shard_rows: About how many examples one task trains on. By default the number of shards grows with the cube
+            root of the examples, up to two million in each. This changes the trained weights.
+        averaging_rows: After how many examples of each shard the weights are averaged. This changes them too.
         sequence_length: The steps per example in training; by default the starting network's.
         learning_rate: Adam's step size. It is above the usual 0.001 because averaging the shards damps the noise.
         inbox: The folder that streams watch. New Parquet files arrive in a subfolder named after their table.
@@ -77,6 +98,7 @@ class Settings:
     """
 
     data: str
+    tables: Mapping[str, str] = field(default_factory=dict)
     feature_dir: str | None = None
     model_dir: str
     model_label: str = "current"
@@ -96,12 +118,19 @@ class Settings:
     lag_count: int = Lags.count
     families: Sequence[str] = tuple(FAMILIES)
     grids: Mapping[str, Grid] = field(default_factory=dict)
+    cross_validate: bool = True
+    search_rows: int | None = None
+    tree_partition_rows: int = PARTITION_ROWS
     folds: int = FOLDS
     fold_unit: str = "visit"
     parallel_fits: int = 5
     anchor: str = "latest"
 
     pretrained: str | None = None
+    new_network: Mapping[str, Any] | None = None
+    layout_grid: Grid = field(default_factory=LAYOUT_GRID.copy)
+    shard_rows: int | None = Dealing.shard_rows
+    averaging_rows: int = Dealing.leg_rows
     min_history: int = 10
     sequence_length: int | None = None
     epochs: int = 3
@@ -126,6 +155,7 @@ class Settings:
             raise ValueError("gym_labels must be a list of labels")
         choices = (
             ("families", self.families or [None], FAMILIES),
+            ("tables", self.tables, TABLES),
             ("grids", self.grids, FAMILIES),
             ("fold_unit", [self.fold_unit], FOLD_UNITS),
             ("anchor", [self.anchor], ANCHORS),
@@ -135,6 +165,8 @@ class Settings:
                 raise ValueError(f"{name} must be chosen from {', '.join(allowed)}, not {getattr(self, name)!r}")
         if not (self.learning_rate > 0 and 0 <= self.test_share < 1):
             raise ValueError("learning_rate must be positive, and test_share at least 0 and below 1")
+        if self.pretrained and self.new_network is not None:
+            raise ValueError("new_network and pretrained exclude each other")
         parse_class_weights(self.class_weights)
 
     @classmethod
@@ -153,8 +185,10 @@ class Settings:
     def fingerprint(self, *names: str) -> dict[str, Any]:
         """The named settings and the source of the visits, to tell whether saved progress belongs to this run."""
         values = {name: getattr(self, name) for name in names}
-        # A JDBC address may hold a password, so only a digest of the source is saved.
-        values["data"] = hashlib.sha256((self.feature_dir or self.data).encode()).hexdigest()
+        # A JDBC address may hold a password, so only its digest is saved.
+        values["data"] = self.feature_dir or self.data
+        for address in values.keys() & {"data", "scores"}:
+            values[address] = hashlib.sha256(values[address].encode()).hexdigest()
         return {name: value.isoformat() if isinstance(value, datetime) else value for name, value in values.items()}
 
     @property
@@ -165,17 +199,24 @@ class Settings:
     def weights_by_class(self) -> dict[int, float]:
         return parse_class_weights(self.class_weights)
 
-    def table(self, spark: SparkSession, name: str) -> DataFrame:
+    @property
+    def dealing(self) -> Dealing:
+        return Dealing(self.seed, self.shard_rows, self.averaging_rows)
+
+    def _database(self, spark: SparkSession, url: str) -> Database:
+        return Database(spark, url, self.jdbc_options, tables=self.tables)
+
+    def table(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
         if _is_database(self.data):
-            return Database(spark, self.data, self.jdbc_options).read(name)
-        return read_table(spark, self.data, name)
+            return self._database(spark, self.data).read(name, schema)
+        return read_table(spark, self.data, self.tables.get(name, name), schema or TABLES[name])
 
     def visits(self, spark: SparkSession) -> DataFrame:
         """The dated visits of known clients, up to the cutoff."""
         if self.feature_dir:
             return until(self.feature_table(spark).visits.read(), self.cutoff)
         if _is_database(self.data) and self.cutoff:
-            return until(Database(spark, self.data, self.jdbc_options).read_visits(self.cutoff), None)
+            return until(self._database(spark, self.data).read_visits(self.cutoff), None)
         return until(self.table(spark, "visits"), self.cutoff)
 
     def labelled_visits(self, spark: SparkSession) -> DataFrame:
@@ -190,6 +231,15 @@ class Settings:
         """Those of ``visits`` that went to the chosen gyms."""
         return at_gyms(self.visits(spark), self.table(spark, "gyms"), self.required("gym_labels"))
 
+    def latest_chosen_visits(self, spark: SparkSession, needed: int) -> DataFrame:
+        """Each client's latest ``visit_count``, or else ``needed``, of those. A database picks them if it can."""
+        count = self.visit_count or needed
+        if _is_database(self.feature_dir or self.data) and (database := self._database(spark, self.data)).ranks_rows:
+            gym_ids = listed_gyms(self.table(spark, "gyms"), self.required("gym_labels"))
+            if gym_ids is not None:
+                return latest_visits(database.read_latest_visits(gym_ids, count, self.cutoff), count)
+        return latest_visits(self.chosen_visits(spark), count)
+
     def feature_table(self, spark: SparkSession) -> VisitFeatures:
         return VisitFeatures(spark, self.required("feature_dir"))
 
@@ -198,5 +248,5 @@ class Settings:
 
     def score_history(self, spark: SparkSession) -> ScoreHistory | DatabaseScoreHistory:
         if _is_database(self.required("scores")):
-            return DatabaseScoreHistory(Database(spark, self.scores, self.jdbc_options))
+            return DatabaseScoreHistory(self._database(spark, self.scores))
         return ScoreHistory(spark, self.scores)

@@ -3,27 +3,30 @@
 import json
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscore.concurrency import concurrently
-from habitscore.errors import NoExamplesError
+from habitscore.errors import NoExamplesError, SavedStateError
 from habitscore.frames import small_frame
 from habitscore.functions.clock import local_time
+from habitscore.functions.digests import content_digest
+from habitscore.functions.shuffling import draw
 from habitscore.jobs.scores import publish
 from habitscore.jobs.settings import Settings
 from habitscore.models.search import Candidate, Folds, best_candidate, search_grid
 from habitscore.models.trees import FAMILIES, Grid, TreeLearner, TreeModel, candidates, fitting_rows
-from habitscore.operators.extracts import latest_visits, until
+from habitscore.operators.extracts import until
 from habitscore.operators.joins import lookup_join
 from habitscore.operators.lags import as_numbers, lagged_histories
 from habitscore.operators.metrics import confusion_counts, summary
 from habitscore.operators.splits import client_folds, stratified_split, visit_fold
+from habitscore.schema import VISITS
 from habitscore.sources.versions import Version, VersionedFolder
 from habitscore.sources.workspace import materialize, new_folder, pinned
 
@@ -55,7 +58,7 @@ class Experiment:
     """One feature matrix, client split and set of folds, on which families are searched and compared.
 
     The matrix and all finished candidates are kept in the progress folder. An experiment that is opened on the same
-    folder again goes on from there without reading the visits. ``split`` can supply a ready ``stratified_split``.
+    folder again goes on from there, if the visits are the same. ``split`` can supply a ready ``stratified_split``.
     """
 
     def __init__(self, labelled: DataFrame, settings: Settings, split: DataFrame | None = None):
@@ -63,12 +66,17 @@ class Experiment:
         self._progress = settings.progress_dir or new_folder(self._spark, "tree-training")
         folder = VersionedFolder(self._spark, f"{self._progress}/tree_matrix")
         made_with = settings.fingerprint("cutoff", "first_lag", "lag_count", "test_share", "seed")
-        saved = folder.resume(made_with) or folder.save(self._build_matrix(labelled, split), settings=made_with)
+        size, digest = labelled.agg(F.count("*"), content_digest(*VISITS.names)).first()
+        saved = folder.resume(made_with)
+        if saved is None:
+            saved = folder.save(self._build_matrix(labelled, size, split), settings=made_with, visits=[size, digest])
+        elif saved.notes["visits"] != [size, digest]:
+            raise SavedStateError(f"the visits have changed since the progress in {folder.path} was made")
         self.matrix, self._matrix_version = folder.read(saved), saved.name
 
-    def _build_matrix(self, labelled: DataFrame, split: DataFrame | None) -> DataFrame:
+    def _build_matrix(self, labelled: DataFrame, size: int, split: DataFrame | None) -> DataFrame:
         settings = self._settings
-        with_lags = partial(lagged_histories, labelled, settings.lags)
+        with_lags = partial(lagged_histories, labelled, settings.lags, size)
         if split is None and settings.test_share:
             new_split = partial(stratified_split, labelled, settings.test_share, settings.seed)
             histories, split = concurrently(self._spark, [with_lags, new_split])
@@ -84,25 +92,36 @@ class Experiment:
         """The ``train`` or ``test`` rows of the matrix."""
         return self.matrix.where(F.col("side") == side)
 
-    def fitting(self, train: DataFrame, *keep: str) -> AbstractContextManager[DataFrame]:
-        """Train rows as vectors, kept on the executors for the length of the block."""
-        size = self.side("train").count()
+    @cached_property
+    def train_size(self) -> int:
+        return self.side("train").count()
+
+    @property
+    def search_size(self) -> int:
+        """About how many of the train visits the folds hold."""
+        return min(self.train_size, self._settings.search_rows or self.train_size)
+
+    def fitting(self, train: DataFrame, size: int, *keep: str) -> AbstractContextManager[DataFrame]:
+        """About ``size`` train rows as vectors, kept on the executors for the length of the block."""
         if not size:
             raise NoExamplesError("no labelled visits are left to train on")
-        return pinned(fitting_rows(train, self._settings.lags, size, keep))
+        return pinned(fitting_rows(train, self._settings.lags, size, self._settings.tree_partition_rows, keep))
 
     @contextmanager
     def folds(self) -> Iterator[Folds]:
-        """The train visits in folds, for the length of the block."""
+        """The train visits, or the sample that ``search_rows`` allows, in folds, for the length of the block."""
         settings, train = self._settings, self.side("train")
+        if self.search_size < self.train_size:
+            train = train.where(F.pmod(draw("visit_id", settings.seed), F.lit(self.train_size)) < self.search_size)
         if settings.fold_unit == "visit":
             folded = train.withColumn("fold", visit_fold(train, settings.folds))
         else:
             clients = client_folds(train, settings.folds, settings.seed)
             folded = lookup_join(train, clients.select("client_id", "fold"), ["client_id"], "visit_id")
-        with self.fitting(folded, "fold") as rows:
+        with self.fitting(folded, self.search_size, "fold") as rows:
             sizes = dict.fromkeys(range(settings.folds), 0) | dict(rows.groupBy("fold").count().collect())
-            yield Folds(rows, sizes, f"{settings.folds} by {settings.fold_unit} of {self._matrix_version}")
+            cut = (settings.folds, settings.fold_unit, self.search_size, settings.tree_partition_rows)
+            yield Folds(rows, sizes, f"{cut} of {self._matrix_version}")
 
     def search(self, folds: Folds, family: str, max_candidates: int | None = None) -> list[Candidate]:
         """Cross-validate the family's grid, or ``max_candidates`` more of it, and return the finished candidates."""
@@ -122,7 +141,7 @@ class Experiment:
         report = {
             "grid": _grid(self._settings, family),
             "best_params": best.params,
-            "cv_macro_f1": best.mean_score if best.fold_scores else None,
+            "cv_macro_f1": best.mean_score,
             "test": holdout,
         }
         log.info("trained %s: %s", family, json.dumps(report))
@@ -139,7 +158,7 @@ class TreeTraining:
     @property
     def served(self) -> TrainedFamily:
         """The family with the best cross-validated score, the earliest on ties. Test scores never decide."""
-        return max(self.families, key=lambda family: family.best.mean_score)
+        return max(self.families, key=lambda family: family.best.merit)
 
     def predictions(self) -> DataFrame:
         """Every visit with its ``side``, and on the test side the served model's ``prediction``."""
@@ -149,21 +168,22 @@ class TreeTraining:
 
 
 def train_on(labelled: DataFrame, settings: Settings, split: DataFrame | None = None) -> TreeTraining:
-    """Search, refit and save each requested family, and mark the best one for scoring.
-
-    With one candidate in all there is nothing to choose, and cross-validation is skipped.
-    """
-    spark, experiment = labelled.sparkSession, Experiment(labelled, settings, split)
+    """Search, refit and save each requested family, and mark the best one for scoring."""
     families = [family for family in FAMILIES if family in settings.families]
     first_params, *alternatives = (params for family in families for params in candidates(_grid(settings, family)))
-    if alternatives:
-        with experiment.folds() as folds:
+    if alternatives and not settings.cross_validate:
+        raise ValueError("without cross_validate there must be one family with one candidate")
+    spark, experiment = labelled.sparkSession, Experiment(labelled, settings, split)
+    with ExitStack() as held:
+        winners, rows = {families[0]: Candidate(0, first_params)}, None
+        if settings.cross_validate:
+            folds = held.enter_context(experiment.folds())
             winners = {family: best_candidate(experiment.search(folds, family)) for family in families}
-            refits = [partial(experiment.refit, folds.rows, family, best) for family, best in winners.items()]
-            trained = concurrently(spark, refits, settings.parallel_fits)
-    else:
-        with experiment.fitting(experiment.side("train")) as rows:
-            trained = [experiment.refit(rows, families[0], Candidate(0, first_params))]
+            rows = folds.rows if experiment.search_size == experiment.train_size else None
+        if rows is None:
+            rows = held.enter_context(experiment.fitting(experiment.side("train"), experiment.train_size))
+        refits = [partial(experiment.refit, rows, family, best) for family, best in winners.items()]
+        trained = concurrently(spark, refits, settings.parallel_fits)
     training = TreeTraining(experiment, trained)
     settings.models(spark).serve_trees(training.served.saved)
     return training
@@ -176,9 +196,8 @@ def train(spark: SparkSession, settings: Settings) -> TreeTraining:
 
 def score(spark: SparkSession, settings: Settings) -> DataFrame:
     """Mode ``inference``: score the chosen gyms' clients with the served model, and return the appended rows."""
-    history, visits = settings.score_history(spark), settings.chosen_visits(spark)
-    model = settings.models(spark).load_trees()
-    recent = latest_visits(visits, settings.visit_count or model.visits_needed)
+    history, model = settings.score_history(spark), settings.models(spark).load_trees()
+    recent = settings.latest_chosen_visits(spark, model.visits_needed)
     return publish(model.score_clients(recent, settings.anchor).drop("visit_id"), history, settings.run_time)
 
 
@@ -201,7 +220,7 @@ def backtest(
         size = past.count()
         if not size:
             return nothing
-        with pinned(fitting_rows(past, lags, size)) as rows:
+        with pinned(fitting_rows(past, lags, size, settings.tree_partition_rows)) as rows:
             model = learner.fit(rows, candidates(_grid(settings, family))[0])
         following = until(matrix, cutoff + horizon).where(F.col("visit_date") > local_time(cutoff))
         known = {"cutoff": local_time(cutoff), "train_visits": F.lit(size).cast("long")}

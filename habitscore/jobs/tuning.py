@@ -44,10 +44,13 @@ def run_epochs(shards: Shards, network: Network, settings: Settings) -> list[dic
 def tune(spark: SparkSession, settings: Settings) -> DataFrame:
     """Mode ``tune``: train all weights further with class weights, replace the saved ones, and return the history."""
     model, examples = _model_and_examples(spark, settings)
-    with dealt(examples, "client_id", settings.seed) as shards:
+    with dealt(examples, "client_id", settings.dealing) as shards:
         before, *after = (states[0] for states in run_epochs(shards, model.network, settings))
     settings.models(spark).save_sequence_model(replace(model, network=after[-1].network))
-    history = [Epoch(epoch, 1, shards.sizes[0], before.fit.loss, *state.fit) for epoch, state in enumerate(after, 1)]
+    history = [
+        Epoch(epoch, 1, shards.sizes[0], before.fit.loss, *state.fit, state.kept_share)
+        for epoch, state in enumerate(after, 1)
+    ]
     log.info("finished %s", history[-1])
     return small_frame(spark, history, HISTORY)
 
@@ -55,7 +58,7 @@ def tune(spark: SparkSession, settings: Settings) -> DataFrame:
 def tune_by_descent(spark: SparkSession, settings: Settings, iterations: int, rate: float) -> DataFrame:
     """Tune all weights by whole-data gradient steps, with no randomness at all. Returns the loss per iteration."""
     model, examples = _model_and_examples(spark, settings)
-    with dealt(examples, "client_id", settings.seed) as shards:
+    with dealt(examples, "client_id", settings.dealing) as shards:
         network, losses = descend(shards, model.network, iterations, rate)
     settings.models(spark).save_sequence_model(replace(model, network=network))
     rows = [(iteration, shards.sizes[0], loss) for iteration, loss in enumerate(losses)]
@@ -65,7 +68,7 @@ def tune_by_descent(spark: SparkSession, settings: Settings, iterations: int, ra
 def tune_last_layer(spark: SparkSession, settings: Settings, penalty: float) -> DataFrame:
     """Refit only the output layer, to convergence. Returns the examples' labels and new probabilities."""
     model, examples = _model_and_examples(spark, settings)
-    with dealt(examples, "client_id", settings.seed) as shards:
+    with dealt(examples, "client_id", settings.dealing) as shards:
         network = fit_output_layer(shards, model.network, penalty)
     settings.models(spark).save_sequence_model(replace(model, network=network))
     return with_probabilities(examples, network, ["client_id", "category_id"])

@@ -20,11 +20,11 @@ from habitscore.sources.versions import VersionedFolder
 _PARTS = ("network", "gradient_mean", "gradient_square")
 _TENSORS = T.StructType([T.StructField("part", T.StringType()), *NETWORK])
 
-HISTORY = "epoch int, attempt int, examples long, start_loss double, loss double, accuracy double"
+HISTORY = "epoch int, attempt int, examples long, start_loss double, loss double, accuracy double, kept_share double"
 
 
 class Epoch(NamedTuple):
-    """One row of a training history. ``attempt`` counts the starts of the run."""
+    """One row of a training history. ``attempt`` counts the starts of the run; see ``TrainingState`` for the rest."""
 
     epoch: int
     attempt: int
@@ -32,6 +32,7 @@ class Epoch(NamedTuple):
     start_loss: float
     loss: float
     accuracy: float
+    kept_share: float
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ def _encoded(shards: Shards, network: Network) -> Shards:
             yield batch.select(["model", "shard", "label", "weight"]).append_column("features", rows)
 
     schema = "model int, shard int, label int, weight double, features array<double>"
-    return Shards(shards.frame.mapInArrow(encode, schema), shards.sizes)
+    return Shards(shards.frame.mapInArrow(encode, schema), shards.sizes, shards.dealing)
 
 
 def _derivatives(shards: Shards, layer: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ Spark ML's ``CrossValidator`` reports only means, offers no macro F1 and starts
 candidate, although those that mean the same, or differ only in their number of boosting iterations, can share a fit.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -33,13 +34,19 @@ class Candidate:
     fold_scores: Sequence[float | None] = ()
 
     @property
-    def mean_score(self) -> float:
-        return fmean([score for score in self.fold_scores if score is not None] or [0.0])
+    def mean_score(self) -> float | None:
+        scores = [score for score in self.fold_scores if score is not None]
+        return fmean(scores) if scores else None
+
+    @property
+    def merit(self) -> float:
+        """What candidates are compared by. One without any score loses to all others."""
+        return -math.inf if self.mean_score is None else self.mean_score
 
 
 def best_candidate(finished: Sequence[Candidate]) -> Candidate:
     """The candidate with the highest mean score, the first one on ties."""
-    return max(finished, key=lambda candidate: (candidate.mean_score, -candidate.number))
+    return max(finished, key=lambda candidate: (candidate.merit, -candidate.number))
 
 
 @dataclass(frozen=True)

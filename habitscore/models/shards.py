@@ -1,7 +1,7 @@
 """Training examples dealt into shards that stay on the executors.
 
-An example's shard and its place in it follow from its key, the seed and the number of examples, so results do not
-depend on row order or cluster size. A long shard is divided into consecutive legs, which can be read one at a time.
+An example's shard and its place in it follow from its key, the ``Dealing`` and the number of examples, so results
+do not depend on row order or cluster size. A long shard is divided into consecutive legs, read one at a time.
 """
 
 import math
@@ -25,9 +25,6 @@ BLOCK_ROWS = 4096
 
 _MAX_SHARD_ROWS = 2_000_000
 
-# Shards that train on many more examples than this drift so far apart that their average gets worse again.
-_LEG_ROWS = 65_536
-
 # No task, and not the session either, ever receives more than this many partial sums of one model.
 _FAN_IN = 16
 
@@ -41,9 +38,20 @@ def shard_count(rows: int, spread: float = 1.0) -> int:
     return max(balanced, math.ceil(rows / _MAX_SHARD_ROWS))
 
 
-def leg_count(rows: int) -> int:
-    """How many legs each shard of ``rows`` examples has."""
-    return math.ceil(rows / (shard_count(rows) * _LEG_ROWS))
+@dataclass(frozen=True)
+class Dealing:
+    """The seed, about how many examples a shard gets (by default as ``shard_count`` says), and how many a leg gets."""
+
+    seed: int
+    shard_rows: int | None = None
+    # Shards that train on many more examples than this drift so far apart that their average gets worse again.
+    leg_rows: int = 65_536
+
+    def shards(self, rows: int) -> int:
+        return math.ceil(rows / self.shard_rows) if self.shard_rows else shard_count(rows)
+
+    def legs(self, rows: int) -> int:
+        return math.ceil(rows / (self.shards(rows) * self.leg_rows))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Block]:
@@ -82,10 +90,11 @@ class Shards:
 
     frame: DataFrame
     sizes: Mapping[int, int]
+    dealing: Dealing
 
     @property
     def legs(self) -> range:
-        return range(max(map(leg_count, self.sizes.values())))
+        return range(max(map(self.dealing.legs, self.sizes.values())))
 
     def total(self, work: Work, block_rows: int = BLOCK_ROWS, leg: int | None = None) -> dict[int, np.ndarray]:
         """Run ``work(model, shard, blocks)`` on every shard and add up the results per model, in a fixed order.
@@ -101,7 +110,7 @@ class Shards:
         schema = "model long, shard long, values binary"
         examples = self.frame if leg is None else self.frame.where(F.col("leg") == leg)
         partials = examples.mapInArrow(run, schema)
-        width = max(map(shard_count, self.sizes.values()))
+        width = max(map(self.dealing.shards, self.sizes.values()))
         while width > _FAN_IN:
             merging = partials.groupBy("model", F.expr(f"shard div {_FAN_IN}"))
             partials, width = merging.applyInArrow(_merge, schema), math.ceil(width / _FAN_IN)
@@ -116,7 +125,8 @@ class Shards:
     def only(self, models: Iterable[int]) -> "Shards":
         """The shards of some of the models."""
         sizes = {model: self.sizes[model] for model in models}
-        return self if sizes == self.sizes else Shards(self.frame.where(F.col("model").isin(*sizes)), sizes)
+        frame = self.frame if sizes == self.sizes else self.frame.where(F.col("model").isin(*sizes))
+        return Shards(frame, sizes, self.dealing)
 
 
 def _by_model(values: Mapping[int, int]) -> Column:
@@ -129,7 +139,7 @@ def _leg(place: Column, legs: Column) -> Column:
 
 
 @contextmanager
-def dealt(examples: DataFrame, key: str, seed: int, sizes: Mapping[int, int] | None = None) -> Iterator[Shards]:
+def dealt(examples: DataFrame, key: str, dealing: Dealing, sizes: Mapping[int, int] | None = None) -> Iterator[Shards]:
     """Deal examples into shards and keep them on the executors for the length of the block.
 
     ``key`` identifies an example. The optional columns ``class_weight`` and ``model`` give its weight and the number
@@ -148,9 +158,9 @@ def dealt(examples: DataFrame, key: str, seed: int, sizes: Mapping[int, int] | N
     if not sizes:
         raise NoExamplesError("there are no examples to train the network on")
 
-    counts = {model: shard_count(size) for model, size in sizes.items()}
+    counts = {model: dealing.shards(size) for model, size in sizes.items()}
     starts = dict(zip(counts, accumulate(counts.values(), initial=0), strict=False))
-    place, legs = draw(key, seed), {model: leg_count(size) for model, size in sizes.items()}
+    place, legs = draw(key, dealing.seed), {model: dealing.legs(size) for model, size in sizes.items()}
     placed = (
         rows.withColumns({"shard": F.pmod(place, _by_model(counts)).cast("int"), "leg": _leg(place, _by_model(legs))})
         .repartitionById(sum(counts.values()), _by_model(starts) + F.col("shard"))
@@ -158,4 +168,4 @@ def dealt(examples: DataFrame, key: str, seed: int, sizes: Mapping[int, int] | N
         .drop(key)
     )
     with pinned(placed) as frame:
-        yield Shards(frame, sizes)
+        yield Shards(frame, sizes, dealing)

@@ -12,6 +12,8 @@
 Each of these is a versioned folder, so a stop while saving leaves the old content whole.
 """
 
+import hashlib
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
@@ -43,6 +45,10 @@ def model_notes(model: SequenceModel) -> dict[str, Any]:
     return {"layout": asdict(model.network.layout), "scalers": model.scalers.scales}
 
 
+def _digest(model: SequenceModel) -> str:
+    return hashlib.sha256(json.dumps(model_notes(model)).encode() + model.network.weights.tobytes()).hexdigest()
+
+
 def _layout(notes: Mapping[str, Any]) -> Layout:
     return Layout(**notes["layout"])
 
@@ -123,13 +129,14 @@ class ModelStore:
                 rows = [(label, *row) for label, network in networks.items() for row in tensor_rows(network)]
                 small_frame(self._spark, rows, _GYM_NETWORKS).write.mode("append").parquet(path)
 
-        self._folder("gym_networks").commit(write, schema=_GYM_NETWORKS.jsonValue(), **model_notes(shared))
+        notes = {"schema": _GYM_NETWORKS.jsonValue(), "parent": _digest(shared), **model_notes(shared)}
+        self._folder("gym_networks").commit(write, **notes)
 
     def load_gym_networks(self, shared: SequenceModel, gym_labels: Sequence[str]) -> dict[str, Network]:
         """The tuned copy of ``shared`` for each of ``gym_labels``, or its own network for a label that has none."""
         folder, layout = self._folder("gym_networks"), shared.network.layout
         saved = folder.require_latest()
-        if (_layout(saved.notes), _scalers(saved.notes).scales) != (layout, shared.scalers.scales):
+        if saved.notes["parent"] != _digest(shared):
             raise SavedStateError(f"the networks in {folder.path} belong to another model; tune them again")
         tensors = defaultdict(list)
         for label, *tensor in folder.read(saved).where(F.col("gym_label").isin(*gym_labels)).collect():

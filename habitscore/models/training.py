@@ -1,5 +1,6 @@
 """Data-parallel training of networks. Examples stay in their shards; only weights and sums travel."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -9,13 +10,15 @@ import numpy as np
 from habitscore.models.network import Network, weighted_loss
 from habitscore.models.shards import BLOCK_ROWS, Block, Shards
 
+log = logging.getLogger(__name__)
+
 # Adam's decay rates and the term that keeps its division stable (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 # A batch with scaled padding in it can have a gradient thousands of times the usual length.
 _MAX_GRADIENT_NORM = 5.0
 
-# Epochs run twice as fast in single precision. Weights, scores and whole-data gradients stay in double.
+# Epochs run twice as fast in single precision. Weights, losses, scores and whole-data gradients stay in double.
 _WORKING_PRECISION = np.float32
 
 _EXAMPLE = ("static", "steps", "label", "weight")
@@ -47,6 +50,8 @@ class TrainingState:
     moments: np.ndarray
     updates: float
     fit: Fit
+    # The share of the last epoch's change that was kept: 1, a power of a half, or 0 if none lowered the loss.
+    kept_share: float = 1.0
 
 
 def measure(shards: Shards, networks: Mapping[int, Network]) -> dict[int, Fit]:
@@ -118,23 +123,25 @@ def train_epoch(
     """Train every model on each of its examples once.
 
     The shards train on their own and are averaged after every leg, as in local SGD (Stich, 2019). If the epoch's
-    change would raise the loss, it is halved until it does not.
+    change would raise the loss, it is halved until it does not, or given up. Either is logged.
     """
     reached = states
     for leg in shards.legs:
         reached = _train_leg(shards, reached, epoch, leg, recipe)
 
     changes = {model: reached[model].network.weights - state.network.weights for model, state in states.items()}
-    trained = {model: replace(reached[model], network=state.network) for model, state in states.items()}
+    trained = {model: replace(reached[model], network=state.network, kept_share=0.0) for model, state in states.items()}
     for halvings in range(_MAX_HALVINGS + 1):
         trials = {model: states[model].network.moved(change / 2**halvings) for model, change in changes.items()}
-        working = {model: network.astype(_WORKING_PRECISION) for model, network in trials.items()}
-        for model, fit in measure(shards, working).items():
+        for model, fit in measure(shards, trials).items():
             if fit.loss < states[model].fit.loss:
-                trained[model] = replace(trained[model], network=trials[model], fit=fit)
+                trained[model] = replace(trained[model], network=trials[model], fit=fit, kept_share=0.5**halvings)
                 del changes[model]
         if not changes:
             break
+    for model, state in trained.items():
+        if state.kept_share < 1:
+            log.warning("epoch %d raised the loss of model %d; kept %g of its change", epoch, model, state.kept_share)
     return trained
 
 

@@ -72,6 +72,7 @@ _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 
 # Several fits run at once, so each needs fewer partitions than a network has shards.
 _PARTITION_SPREAD = 0.25
+PARTITION_ROWS = 100_000
 
 
 def candidates(grid: Grid) -> list[Params]:
@@ -91,12 +92,13 @@ def _label(value: Column, classes: int) -> Column:
     return value.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
 
 
-def fitting_rows(matrix: DataFrame, lags: Lags, size: int, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``size`` rows of a feature matrix as vectors, laid out by visit id.
+def fitting_rows(matrix: DataFrame, lags: Lags, size: int, partition_rows: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``size`` rows of a feature matrix as vectors, laid out by visit id, at most ``partition_rows`` together.
 
     Spark ML samples by partition and position. This layout makes a model depend only on its rows and its seed.
     """
-    ordered = matrix.repartition(shard_count(size, _PARTITION_SPREAD), "visit_id").sortWithinPartitions("visit_id")
+    partitions = max(shard_count(size, _PARTITION_SPREAD), math.ceil(size / partition_rows))
+    ordered = matrix.repartition(partitions, "visit_id").sortWithinPartitions("visit_id")
     return ordered.select("category_id", *keep, _features(lags).alias("features"))
 
 

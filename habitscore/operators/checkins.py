@@ -33,31 +33,38 @@ def enrich(log: DataFrame, members: DataFrame) -> DataFrame:
     return joined.withColumns(calendar_parts("entered_at"))
 
 
-def with_gym_density(log: DataFrame) -> DataFrame:
+def with_gym_density(log: DataFrame, size: int | None = None) -> DataFrame:
     """The distinct rows of ``log``, with the number of entries to the same gym in the same clock hour."""
-    hours = OrderedGroups.of(with_hour_start(log.distinct()), GYM_HOUR, ["checkin_id"], planned_on=with_hour_start(log))
+    entries = with_hour_start(log.distinct())
+    hours = OrderedGroups.of(entries, GYM_HOUR, ["checkin_id"], planned_on=with_hour_start(log), size=size)
     density = F.expr("if(gym_id IS NULL OR hour_start IS NULL, null, gym_density)")
     return hours.with_counts(size="gym_density").rows().withColumn("gym_density", density)
 
 
-def as_visits(stays: DataFrame, log: DataFrame, members: DataFrame, span: int = SPAN) -> DataFrame:
+def as_visits(
+    stays: DataFrame, log: DataFrame, members: DataFrame, span: int = SPAN, size: int | None = None
+) -> DataFrame:
     """Turn ``stays``, the distinct check-ins of ``log`` with a ``gym_density``, into the members' visit rows."""
-    histories = with_carried_counters(checkin_histories(log, span, stays))
+    histories = with_carried_counters(checkin_histories(log, span, stays, size))
     attributes = members.select("client_id", "age_at_enrollment", "gender", "category_id")
     features = with_habits(histories, span).join(attributes).rows().withColumns(calendar_parts("entered_at"))
     return bind(features.withColumnsRenamed({"checkin_id": "visit_id", "entered_at": "visit_date"}), VISITS, "features")
 
 
-def visit_features(log: DataFrame, members: DataFrame, span: int = SPAN) -> DataFrame:
-    """One visit row per distinct dated check-in of a member. Everyone's check-ins count towards the density."""
+def visit_features(log: DataFrame, members: DataFrame, span: int = SPAN, size: int | None = None) -> DataFrame:
+    """One visit row per distinct dated check-in of a member. Everyone's check-ins count towards the density.
+
+    Passing the log's ``size`` saves counting it for each window.
+    """
     dated = log.select(*CHECKIN_COLUMNS).where("entered_at IS NOT NULL")
-    return as_visits(with_gym_density(dated), log, members, span)
+    return as_visits(with_gym_density(dated, size), log, members, span, size)
 
 
 def unusable_checkins(log: DataFrame, members: DataFrame) -> DataFrame:
     """The distinct check-ins that give no visit row, with the ``reason``."""
-    checkins = log.select(*CHECKIN_COLUMNS, checkin_status().alias("reason"))
-    complete, member_ids = checkins.where("reason = 'ok'"), members.select("client_id")
-    strangers = lookup_join(complete.distinct(), member_ids, ["client_id"], "checkin_id", "left_anti", complete)
-    incomplete = checkins.where("reason != 'ok'").distinct()
-    return incomplete.unionByName(strangers.withColumn("reason", F.lit("unknown_member")))
+    complete = checkin_status() == "ok"
+    checkins = log.select(*CHECKIN_COLUMNS, F.when(complete, F.col("client_id")).alias("member_id"))
+    member_ids = members.select(F.col("client_id").alias("member_id"))
+    unusable = lookup_join(checkins.distinct(), member_ids, ["member_id"], "checkin_id", "left_anti", checkins)
+    reason = F.when(complete, "unknown_member").otherwise(checkin_status())
+    return unusable.select(*CHECKIN_COLUMNS, reason.alias("reason"))

@@ -3,19 +3,18 @@
 The cuts come from a bounded sample. The sample decides only how evenly the work is spread, never a result.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MIN_PIECE_ROWS = "spark.habitscore.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 5000
 _PIECES_PER_PARTITION = 16
-_MAX_SAMPLE_ROWS = 1_000_000
+# The bounds travel with every task. This many pieces are about a gigabyte each for a table of 100 TB.
+_MAX_PIECES = 100_000
 
 # Each cut is three bounds in a row: where the later piece's overlap begins, the cut, and where the earlier
 # piece's overlap ends.
@@ -79,41 +78,39 @@ def _tree_levels(bounds: list[str], key_type: T.DataType) -> list[Column]:
     return [F.from_json(F.lit(text), as_text).cast(as_keys) for text in texts]
 
 
-def plan_cuts(rows: DataFrame, key: Column, before: int, after: int) -> Cuts | None:
+def plan_cuts(rows: DataFrame, key: Column, before: int, after: int, size: int | None = None) -> Cuts | None:
     """Cut every group that would fill more than a fraction of a shuffle partition. None if there is no such group.
 
     Sampled keys are keys of real rows, so stepping ``before`` samples back from a cut is sure to pass at least
-    ``before`` rows, and likewise for ``after``.
+    ``before`` rows, and likewise for ``after``. The sample stays on the executors; only the bounds are collected.
+    ``size`` saves counting the rows, and may be rough.
     """
     settings = rows.sparkSession.conf
-    total = rows.count()
+    total = rows.count() if size is None else size
     samples_per_piece = 64 + 16 * (before + after)
-    most_pieces = min(
-        _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
-        max(_MAX_SAMPLE_ROWS // samples_per_piece, 1),
-    )
+    most_pieces = min(_PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
     piece_rows = max(int(settings.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS))), total / most_pieces)
     if total <= piece_rows:
         return None
 
     keys = rows.select(key.alias("key"))
-    key_type = keys.schema["key"].dataType
-    sample = (
-        keys.sample(min(samples_per_piece / piece_rows, 1.0), seed=0)
+    sample = keys.sample(min(samples_per_piece / piece_rows, 1.0), seed=0).select("key", "key.group")
+    bounds = (
+        sample.repartition("group")
         .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("key")) - 1)
+        .withColumn("samples", F.count("*").over(Window.partitionBy("group")))
+        .withColumn("pieces", F.ceil(F.col("samples") / samples_per_piece))
+        .where("pieces > 1")
+        .selectExpr("*", f"explode(array(place + {before:d}, place, place - {after:d})) AS cut")
+        .selectExpr("*", "(cut * pieces + samples - 1) div samples AS piece")
+        .where("piece BETWEEN 1 AND pieces - 1 AND cut = piece * samples div pieces")
         .orderBy("key")
-        .limit(2 * most_pieces * samples_per_piece)
-        .select(F.xxhash64("key.group"), F.to_json(F.col("key").cast(_text_type(key_type))))
+        .limit(2 * most_pieces * BOUNDS_PER_CUT)
+        .select(F.xxhash64("key.group"), F.to_json(F.col("key").cast(_text_type(keys.schema["key"].dataType))))
         .collect()
     )
-
-    bounds, group_hashes = [], []
-    for group_hash, members in groupby(sample, key=lambda row: row[0]):
-        texts = [text for _, text in members]
-        pieces = math.ceil(len(texts) / samples_per_piece)
-        for piece in range(1, pieces):
-            cut = piece * len(texts) // pieces
-            bounds += [texts[cut - before], texts[cut], texts[cut + after]]
-        if pieces > 1:
-            group_hashes.append(group_hash)
-    return Cuts(_tree_levels(bounds, key_type), group_hashes) if bounds else None
+    if not bounds:
+        return None
+    group_hashes, texts = zip(*bounds, strict=True)
+    return Cuts(_tree_levels(list(texts), keys.schema["key"].dataType), sorted(set(group_hashes)))

@@ -29,16 +29,25 @@ def labelled_visits(visits: DataFrame, cutoff: datetime | None = None) -> DataFr
     return until(visits, cutoff).where(is_class())
 
 
+def _chosen_gyms(gyms: DataFrame, gym_labels: Sequence[str]) -> DataFrame:
+    return gyms.where(F.col("gym_label").isin(list(gym_labels))).select("gym_id")
+
+
+def listed_gyms(gyms: DataFrame, gym_labels: Sequence[str]) -> list[int] | None:
+    """The ids of the gyms whose label is exactly one of ``gym_labels``; None if they are too many to list."""
+    listed = [gym.gym_id for gym in _chosen_gyms(gyms, gym_labels).take(MAX_LISTED_GYMS + 1)]
+    return listed if len(listed) <= MAX_LISTED_GYMS else None
+
+
 def at_gyms(visits: DataFrame, gyms: DataFrame, gym_labels: Sequence[str]) -> DataFrame:
     """The visits to gyms whose label is exactly one of ``gym_labels``.
 
     A short list of gym ids becomes a filter that reaches the Parquet scan or the database. A long one is joined.
     """
-    chosen = gyms.where(F.col("gym_label").isin(list(gym_labels))).select("gym_id")
-    listed = [gym.gym_id for gym in chosen.take(MAX_LISTED_GYMS + 1)]
-    if len(listed) <= MAX_LISTED_GYMS:
+    listed = listed_gyms(gyms, gym_labels)
+    if listed is not None:
         return visits.where(F.col("gym_id").isin(listed))
-    return visits.join(chosen, "gym_id", "left_semi").select(visits.columns)
+    return visits.join(_chosen_gyms(gyms, gym_labels), "gym_id", "left_semi").select(visits.columns)
 
 
 def newest_first(by: Sequence[str] = ("client_id",)) -> WindowSpec:
@@ -57,10 +66,10 @@ def latest_visits(visits: DataFrame, count: int, by: Sequence[str] = ("client_id
     return numbered.where(f"row_number <= {count:d}").withColumn("row_number", F.expr("bigint(row_number)"))
 
 
-def client_histories(visits: DataFrame, *, before: int = 0, after: int = 0) -> OrderedGroups:
-    """Each client's visits in order, undated ones last."""
+def client_histories(visits: DataFrame, *, before: int = 0, after: int = 0, size: int | None = None) -> OrderedGroups:
+    """Each client's visits in order, undated ones last. Passing their rough number as ``size`` saves a count."""
     known = visits.where("client_id IS NOT NULL")
-    return OrderedGroups.of(known, ["client_id"], VISIT_ORDER, before=before, after=after, nulls_last=True)
+    return OrderedGroups.of(known, ["client_id"], VISIT_ORDER, before=before, after=after, nulls_last=True, size=size)
 
 
 def with_enough_history(histories: OrderedGroups, min_visits: int) -> OrderedGroups:

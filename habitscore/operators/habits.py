@@ -26,10 +26,13 @@ def dated_stays(checkins: DataFrame) -> DataFrame:
     )
 
 
-def checkin_histories(log: DataFrame, span: int = SPAN, stays: DataFrame | None = None) -> OrderedGroups:
+def checkin_histories(
+    log: DataFrame, span: int = SPAN, stays: DataFrame | None = None, size: int | None = None
+) -> OrderedGroups:
     """Each client's distinct check-ins in order. ``stays`` can supply those check-ins with further columns."""
     stays = dated_stays(log.select(*STAY_COLUMNS).distinct() if stays is None else stays)
-    return OrderedGroups.of(stays, ["client_id"], CHECKIN_ORDER, before=span, planned_on=dated_stays(log)).shuffled()
+    groups = OrderedGroups.of(stays, ["client_id"], CHECKIN_ORDER, before=span, planned_on=dated_stays(log), size=size)
+    return groups.shuffled()
 
 
 def _moving_mean(histories: OrderedGroups, name: str, span: int) -> Column:

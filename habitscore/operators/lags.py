@@ -43,10 +43,10 @@ class Lags:
         return [*BASE_FEATURES, *self.columns]
 
 
-def lagged_histories(visits: DataFrame, lags: Lags) -> OrderedGroups:
+def lagged_histories(visits: DataFrame, lags: Lags, size: int | None = None) -> OrderedGroups:
     """Add the lag columns to every visit of a known client. Lags count rows and never cross clients."""
     cleaned = visits.withColumns({source: without_nan(source) for source in LAG_SOURCES.values()})
-    histories = client_histories(cleaned, before=max([0, *lags.offsets]), after=-min([0, *lags.offsets]))
+    histories = client_histories(cleaned, before=max([0, *lags.offsets]), after=-min([0, *lags.offsets]), size=size)
     return histories.with_columns(
         {name: F.lag(source, lag).over(histories.window) for name, (source, lag) in lags.columns.items()}
     )

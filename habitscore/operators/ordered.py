@@ -67,18 +67,19 @@ class OrderedGroups:
         after: int = 0,
         nulls_last: bool = False,
         planned_on: DataFrame | None = None,
+        size: int | None = None,
     ) -> Self:
         """Group ``rows`` and order them by ``order``, ascending, which must leave no ties.
 
         ``before`` and ``after`` say how many rows the window functions will look back and ahead. Planning reads the
         key columns twice; ``planned_on`` can name a cheaper frame with the same keys, such as the rows before
-        repeats were removed.
+        repeats were removed, and a known ``size`` of that frame saves one of the two reads.
         """
         by = tuple(by)
         sorting = tuple(map(F.asc_nulls_last if nulls_last else F.asc, order))
         place = [part for name in order for part in ([F.isnull(name)] if nulls_last else []) + [F.col(name)]]
         key = row_key(by, place)
-        cuts = plan_cuts(rows if planned_on is None else planned_on, key, before, after)
+        cuts = plan_cuts(rows if planned_on is None else planned_on, key, before, after, size)
         if cuts is None:
             return cls(rows, by, sorting)
 

@@ -1,4 +1,4 @@
-"""What newly received check-ins change in a stored table of visit features."""
+"""What new check-ins and member records change in a stored table of visit features."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscore.concurrency import concurrently
+from habitscore.functions.missing import without_nan
 from habitscore.operators.checkins import CHECKIN_COLUMNS, GYM_HOUR, as_visits, with_gym_density, with_hour_start
 from habitscore.operators.habits import SPAN
 from habitscore.operators.joins import fits_broadcast, lookup_join
 from habitscore.schema import DERIVED_FEATURES, VISITS
+from habitscore.sources.keyed import KeyedTable
 from habitscore.sources.workspace import materialize
 
 # A feature that moves by no more than this counts as unchanged.
 TOLERANCE = 1e-9
 
+_ATTRIBUTES = ("age_at_enrollment", "gender", "category_id")
+
 
 def _sharing(log: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of ``log`` that share ``keys`` with an arrived check-in, found in one scan.
@@ -35,12 +39,12 @@ def _moved(feature: str) -> str:
 
 
 def feature_changes(
-    stored: DataFrame, log: DataFrame, arrived: DataFrame, members: DataFrame, span: int = SPAN
+    stored: KeyedTable, log: DataFrame, arrived: DataFrame, members: DataFrame, span: int = SPAN
 ) -> DataFrame:
     """The visit rows that differ from ``stored``, with a ``change_kind`` of ``inserted`` or ``updated``.
 
     ``arrived`` is the part of ``log`` that is not merged yet. Habits are recomputed only for its clients, and
-    densities only for its gym hours. If that is a small part, the rest of ``stored`` is not shuffled either.
+    densities only for its gym hours. If that is a small part, only its buckets of ``stored`` are read.
     """
     entries = with_hour_start(log.select("checkin_id", "gym_id", "entered_at"))
     scans = [
@@ -52,15 +56,22 @@ def feature_changes(
     densities = with_gym_density(in_hours).selectExpr("checkin_id AS visit_id", "double(gym_density) AS new_density")
 
     touched = of_clients.select("checkin_id").union(in_hours.select("checkin_id")).toDF("visit_id")
-    if fits_broadcast(touched):
-        stored = stored.join(F.broadcast(touched), "visit_id", "left_semi")
+    old = stored.look_up(touched.distinct()) if fits_broadcast(touched) else stored.read()
     density = F.coalesce("new_density", "old.gym_density")
     return (
         _packed(habits, "new")
         .join(densities, "visit_id", "full")
-        .join(_packed(stored, "old"), "visit_id", "left")
+        .join(_packed(old, "old"), "visit_id", "left")
         .where("new IS NOT NULL OR old IS NOT NULL")
         .withColumn("new", F.coalesce("new", "old").withField("gym_density", density))
         .where(" OR ".join(["old IS NULL", *map(_moved, DERIVED_FEATURES)]))
         .selectExpr("new.*", "if(old IS NULL, 'inserted', 'updated') AS change_kind")
     )
+
+
+def with_current_attributes(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """The visits of ``members``, with the attributes that these have now and whether that has ``corrected`` them."""
+    compared = F.struct(without_nan(_ATTRIBUTES[0]).alias("age"), *_ATTRIBUTES[1:])
+    before = visits.withColumn("before", compared).drop(*_ATTRIBUTES)
+    joined = lookup_join(before, members.select("client_id", *_ATTRIBUTES), ["client_id"], "visit_id")
+    return joined.select(*VISITS.names, (~compared.eqNullSafe(F.col("before"))).alias("corrected"))

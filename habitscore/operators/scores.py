@@ -63,6 +63,41 @@ def ranked_runs(labelled: DataFrame) -> DataFrame:
     return ranking.with_counts(position="run_rank").rows().drop("shortfall")
 
 
+def ranking_quality(labelled: DataFrame) -> DataFrame:
+    """Per run and class, how well that class's probability puts its own clients first, by ``auc`` and ``ndcg``.
+
+    Both follow from positions, so no pairs are formed. Tied scores share their mean position and their mean gain.
+    """
+    ranking = ["inference_date", "category_id"]
+    scores = materialize(labelled.select("inference_date", "client_id", "label", *PROBABILITIES), "labelled-scores")
+    descending = F.posexplode(F.array(*(0 - F.col(name) for name in PROBABILITIES))).alias("category_id", "order")
+    per_class = scores.select("inference_date", "client_id", "label", descending)
+    sizes = per_class.groupBy(ranking).agg(F.expr("count_if(label = category_id) AS positives"))
+    return (
+        OrderedGroups.of(per_class, ranking, ["order", "client_id"])
+        .with_counts(position="place")
+        .join(sizes)
+        .rows()
+        .withColumn("gain", F.expr("1 / log2(place + 1)"))
+        .groupBy(*ranking, "positives", "order")
+        .agg(
+            F.expr("count_if(label != category_id) AS negatives"),
+            F.expr("count_if(label = category_id) * avg(place) AS places"),
+            F.expr("count_if(label = category_id) * avg(gain) AS gain"),
+            F.expr("sum(if(place <= positives, gain, 0)) AS best_gain"),
+        )
+        .groupBy(*ranking, "positives")
+        .agg(*(F.sum(name).alias(name) for name in ("negatives", "places", "gain", "best_gain")))
+        .selectExpr(
+            *ranking,
+            "positives",
+            "negatives",
+            "1 - try_divide(try_divide(places, positives) - (positives + 1) / 2, negatives) AS auc",
+            "zeroifnull(try_divide(gain, best_gain)) AS ndcg",
+        )
+    )
+
+
 def top_clients(scores: DataFrame, members: DataFrame, probability: str, count: int) -> DataFrame:
     """The ``count`` clients of each home gym with the highest ``probability``, with their ``gym_rank``."""
     homes = members.where("home_gym_id IS NOT NULL").select("client_id", "home_gym_id")

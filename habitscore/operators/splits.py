@@ -51,8 +51,8 @@ def _shuffled_clients(labelled: DataFrame, seed: int) -> tuple[DataFrame, dict[i
     """The clients with a pseudo-random ``place`` in their stratum, from 1, and the size of each stratum."""
     clients = materialize(client_strata(labelled), "clients").withColumn("draw", draw("client_id", seed))
     sizes = dict(clients.groupBy("stratum").count().collect())
-    placed = OrderedGroups.of(clients, ["stratum"], ["draw", "client_id"]).with_counts(position="place")
-    return placed.rows().drop("draw"), sizes
+    strata = OrderedGroups.of(clients, ["stratum"], ["draw", "client_id"], size=sum(sizes.values()))
+    return strata.with_counts(position="place").rows().drop("draw"), sizes
 
 
 def stratified_split(labelled: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -115,8 +115,9 @@ def visit_fold(labelled: DataFrame, folds: int = FOLDS) -> Column:
 
 def with_batches(visits: DataFrame, batch_size: int, seed: int = SEED) -> DataFrame:
     """Number the visits in client and time order, and add ``batch``, ``slot`` and the batch's shuffled ``turn``."""
-    batches = (visits.count() + batch_size - 1) // batch_size
-    numbered = OrderedGroups.of(visits, [], _EXAMPLE_ORDER).with_counts(position="place").rows()
+    size = visits.count()
+    batches = (size + batch_size - 1) // batch_size
+    numbered = OrderedGroups.of(visits, [], _EXAMPLE_ORDER, size=size).with_counts(position="place").rows()
     batched = numbered.withColumns(
         {"batch": F.expr(f"(place - 1) div {batch_size:d}"), "slot": F.expr(f"int((place - 1) % {batch_size:d})")}
     )

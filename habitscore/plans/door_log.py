@@ -86,3 +86,11 @@ def refresh_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = features.refresh(log, members).select("visit_id", "change_kind")
     stored = features.visits.read().select("visit_id", "client_id", "visit_date", *DERIVED_FEATURES)
     return stored.join(changes, "visit_id", "left").fillna({"change_kind": "unchanged"})
+
+
+def refresh_after_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the visit table for the earlier members, bring it in line with today's, and say how each row changed."""
+    log, features = read_table(spark, data_dir, "checkins"), VisitFeatures(spark, new_folder(spark, "visit-features"))
+    features.build(log, read_table(spark, data_dir, "earlier_members"))
+    changes = features.follow_members(log, read_table(spark, data_dir, "members"))
+    return features.visits.read().join(changes, "visit_id", "left").fillna({"change_kind": "unchanged"})

@@ -46,11 +46,11 @@ def _densities(log: str) -> str:
         FROM (SELECT DISTINCT checkin_id, gym_id, date_trunc('hour', entered_at) AS hour_start FROM {log})"""
 
 
-def _visit_features(log: str) -> str:
+def _visit_features(log: str, members: str = "members") -> str:
     return f"""
         SELECT checkin_id AS visit_id, client_id, entered_at AS visit_date, age_at_enrollment, gender, {_CALENDAR},
             h.gym_id, {", ".join(HABIT_COLUMNS)}, gym_density::DOUBLE AS gym_density, category_id
-        FROM ({habits(log)}) h JOIN members USING (client_id) JOIN ({_densities(log)}) d USING (checkin_id)"""
+        FROM ({habits(log)}) h JOIN {members} USING (client_id) JOIN ({_densities(log)}) d USING (checkin_id)"""
 
 
 ENRICHED_CHECKINS = f"""
@@ -74,3 +74,13 @@ REFRESHED_FEATURES = f"""
             THEN 'updated'
         ELSE 'unchanged' END AS change_kind
     FROM ({VISIT_FEATURES}) now LEFT JOIN ({_FIRST_BUILD}) was USING (visit_id)"""
+
+_KNOWN_AGE = "if(isnan({0}.age_at_enrollment), NULL, {0}.age_at_enrollment)"
+FEATURES_OF_TODAYS_MEMBERS = f"""
+    SELECT now.*, CASE
+        WHEN was.visit_date IS NULL THEN 'inserted'
+        WHEN {each(_KNOWN_AGE, ("now", "was"), " IS DISTINCT FROM ")}
+            OR now.gender IS DISTINCT FROM was.gender OR now.category_id IS DISTINCT FROM was.category_id THEN 'updated'
+        ELSE 'unchanged' END AS change_kind
+    FROM ({VISIT_FEATURES}) now
+    LEFT JOIN ({_visit_features("checkins", "earlier_members")}) was ON was.visit_id = now.visit_id"""

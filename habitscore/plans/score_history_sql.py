@@ -85,3 +85,21 @@ SCORE_OUTCOMES = f"""
         min(visit_date) FILTER (category_id IN (0, 1, 2)) AS next_label_date
     FROM ({VALID_SCORES}) s LEFT JOIN visits v ON v.client_id = s.client_id AND visit_date > inference_date
     GROUP BY ALL"""
+
+RANKING_QUALITY = f"""
+    WITH scored AS (
+        SELECT inference_date, label, unnest([0, 1, 2]) AS category_id, unnest([proba_0, proba_1, proba_2]) AS chance
+        FROM ({labelled(VALID_SCORES)})
+    ), placed AS (
+        SELECT *, label = category_id AS positive, row_number() OVER (ranking ORDER BY chance DESC) AS place,
+            count(*) FILTER (label = category_id) OVER ranking AS positives,
+            count(*) FILTER (label != category_id) OVER (ranking ORDER BY chance) AS not_above
+        FROM scored WINDOW ranking AS (PARTITION BY inference_date, category_id)
+    ), shared AS (
+        SELECT *, avg(1 / log2(place + 1)) OVER tie AS gain, count(*) FILTER (NOT positive) OVER tie AS tied
+        FROM placed WINDOW tie AS (PARTITION BY inference_date, category_id, chance)
+    )
+    SELECT inference_date, category_id, positives, count(*) - positives AS negatives,
+        sum(not_above - tied / 2) FILTER (positive) / nullif(positives * (count(*) - positives), 0) AS auc,
+        coalesce(sum(gain) FILTER (positive) / sum(1 / log2(place + 1)) FILTER (place <= positives), 0) AS ndcg
+    FROM shared GROUP BY inference_date, category_id, positives"""

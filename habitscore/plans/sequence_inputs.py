@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from habitscore.functions.encoding import CLASS_WEIGHTS, parse_class_weights
 from habitscore.jobs.sequence import pretrained_scalers
-from habitscore.operators.extracts import client_histories, with_enough_history, without_short_histories
+from habitscore.operators.extracts import client_histories, without_short_histories
 from habitscore.operators.scaling import Scalers, fit_scales, standardize
 from habitscore.operators.sequences import (
     client_examples,
@@ -51,8 +51,10 @@ def training_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENC
 
 def training_examples(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The whole training set, one row per visit and step: scaled steps, scaled static features and class indicators."""
-    histories = with_enough_history(client_histories(training_visits(spark, data_dir), after=length - 1), MIN_HISTORY)
-    scalers = Scalers.from_table(fit_scalers(spark, data_dir))
+    visits = without_short_histories(training_visits(spark, data_dir), MIN_HISTORY)
+    scales = fresh_settings(spark, data_dir).models(spark).save_scalers(fit_scales(visits))
+    scalers, size = Scalers.from_table(scales), scales.agg(F.max("observed")).first()[0]
+    histories = client_histories(visits, after=length - 1, size=size)
     indicators = (F.expr(f"indicators[{slot}] AS is_class_{label}") for slot, label in enumerate(CLASSES))
     rows = step_rows(visit_examples(histories, scalers, length), scalers)
     return rows.select("visit_id", "step", "client_id", *STEP_FEATURES, *STATIC_FEATURES, *indicators)

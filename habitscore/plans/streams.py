@@ -46,7 +46,7 @@ def stream_sequence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest, and score a client again with it whenever a visit of theirs arrives."""
-    settings = forest_settings(spark, data_dir)
+    settings = forest_settings(spark, data_dir, cross_validate=False)
     run(spark, "tree", "train", settings)
     scores = _replayed(spark, "tree_scores", replace(settings, visit_count=TREE_VISITS))
     return scores.select("client_id", "visit_id", *PROBABILITIES)

@@ -81,14 +81,14 @@ def train_tree_families(spark: SparkSession, data_dir: str, families: Sequence[s
 
 def tree_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest, load it again, and report its precision, recall and F1 on the held-out clients."""
-    settings = forest_settings(spark, data_dir)
+    settings = forest_settings(spark, data_dir, cross_validate=False)
     held_out = run(spark, "tree", "train", settings).experiment.side("test")
     return report_rows(confusion_counts(settings.models(spark).load_trees().predict(held_out), label="category_id"))
 
 
 def score_clients_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest, load it again to score the chosen gyms' clients, and append their scores to the history."""
-    settings = forest_settings(spark, data_dir)
+    settings = forest_settings(spark, data_dir, cross_validate=False)
     run(spark, "tree", "train", settings)
     copy_score_history(spark, settings)
     return run(spark, "tree", "inference", replace(settings, cutoff=None, visit_count=TREE_VISITS))

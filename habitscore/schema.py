@@ -45,6 +45,7 @@ VISITS = _table(
     **dict.fromkeys(DERIVED_FEATURES, _DOUBLE),
     category_id=_INT,
 )
+KEYLESS_VISITS = T.StructType(VISITS.fields[1:])
 CHECKINS = _table(
     checkin_id=_LONG, client_id=_LONG, gym_id=_LONG, entered_at=_TIME, left_at=_TIME, received_at=_TIME, note=_TEXT
 )
@@ -67,6 +68,7 @@ TABLES = {
     "visits": VISITS,
     "checkins": CHECKINS,
     "members": MEMBERS,
+    "earlier_members": MEMBERS,
     "client_scores": CLIENT_SCORES,
     "visit_exports": VISIT_EXPORTS,
     "gyms": GYMS,

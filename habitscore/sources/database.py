@@ -1,15 +1,17 @@
 """Tables in a relational database, read and appended over JDBC."""
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from habitscore.functions.clock import local_time
 from habitscore.functions.missing import non_finite_to_null
-from habitscore.schema import CLIENT_SCORES, TABLES, bind
+from habitscore.schema import CLIENT_SCORES, TABLES, VISITS, bind
 from habitscore.sources.history import require_score_columns
 from habitscore.sources.workspace import is_local
 
@@ -23,14 +25,41 @@ _ROWS_PER_TRIP = "10000"
 _ROW_KEYS = {"visits": "visit_id", "checkins": "checkin_id", "visit_exports": "line_id"}
 
 
+def _bound(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    return bind(rows.toDF(*map(str.lower, rows.columns)), schema, table)
+
+
+def latest_visits_query(
+    table: str, stored: Mapping[str, str], gym_ids: Sequence[int], count: int, cutoff: datetime | None
+) -> str:
+    """Standard SQL for each client's latest ``count`` visits to some gyms. ``stored`` gives the columns' spellings."""
+    visit, client, date, gym = (f'"{stored[name]}"' for name in ("visit_id", "client_id", "visit_date", "gym_id"))
+    in_time = f"<= TIMESTAMP '{cutoff.isoformat(' ')}'" if cutoff else "IS NOT NULL"
+    gyms = ", ".join(f"{gym_id:d}" for gym_id in gym_ids) or "NULL"
+    return f"""SELECT * FROM (
+        SELECT v.*, ROW_NUMBER() OVER (PARTITION BY {client} ORDER BY {date} DESC, {visit} DESC) AS "visit_recency"
+        FROM {table} v WHERE {client} IS NOT NULL AND {date} {in_time} AND {gym} IN ({gyms})
+    ) ranked WHERE "visit_recency" <= {count:d}"""
+
+
 class Database:
     """A database address and Spark's JDBC options for it, such as ``user`` or ``numPartitions``.
 
-    ``prefix`` goes before every table name, for example a schema name and its dot.
+    ``prefix`` goes before every table name, for example a schema name and its dot. ``tables`` gives, for
+    some of the declared names, the table or the ``SELECT`` statement that stands for it in this database.
     """
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, prefix: str = ""):
-        self._spark, self._prefix = spark, prefix
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        prefix: str = "",
+        tables: Mapping[str, str] | None = None,
+    ):
+        self._spark, self._prefix, self._tables = spark, prefix, tables or {}
+        # Derby's ROW_NUMBER takes no PARTITION BY.
+        self.ranks_rows = not url.startswith("jdbc:derby:")
         self._options = {"url": url, "numPartitions": _CONNECTIONS, **(options or {})}
         # Except for PostgreSQL, Spark hands local times to JDBC as UTC instants, which JDBC then shows in the
         # JVM's zone. That shift is undone on both ways, so the database holds the times as written.
@@ -49,38 +78,55 @@ class Database:
         return frame.withColumns({name: F.convert_timezone(*map(F.lit, zones), name) for name in times})
 
     def _by_ranges(self, table: str, key: str) -> DataFrame:
-        low, high = self._reader().load(query=f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}').first()
-        return self._reader().load(dbtable=table, partitionColumn=key, lowerBound=low or 0, upperBound=high or 0)
+        ends = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table} t'
+        low, high = (end or 0 for end in self._reader().load(query=ends).first())
+        return self._reader().load(dbtable=f"{table} t", partitionColumn=key, lowerBound=low, upperBound=high)
 
     def _dealt_out(self, table: str, key: str) -> DataFrame:
         readers = int(self._options["numPartitions"])
         dealt = f'(SELECT t.*, ABS(MOD("{key}", {readers})) AS "reader" FROM {table} t) dealt'
         return self._reader().load(dbtable=dealt, partitionColumn="reader", lowerBound=0, upperBound=readers)
 
-    def _scan(self, name: str) -> DataFrame:
-        table = self._prefix + name
+    def _source(self, name: str) -> str:
+        """What stands for a declared table in a ``FROM`` clause."""
+        source = self._tables.get(name, name)
+        return f"({source})" if re.match(r"\s*(SELECT|WITH)\s", source, re.IGNORECASE) else self._prefix + source
+
+    def _whole(self, table: str, schema: T.StructType) -> tuple[DataFrame, dict[str, str]]:
+        """The table for a single reader, and how it spells the declared columns. It must have them all."""
         # Small tables are filtered in Spark, because some databases cannot compare the long text type of gym labels.
-        rows = self._reader().load(dbtable=table, pushDownPredicate=False)
-        stored = {column.lower(): column for column in rows.columns}
+        rows = self._reader().load(dbtable=f"{table} t", pushDownPredicate=False)
+        stored = {column.lower(): column for column in rows.columns if column.lower() in schema.names}
+        return _bound(rows, schema, table), stored
+
+    def _scan(self, name: str, schema: T.StructType) -> DataFrame:
+        table = self._source(name)
+        rows, stored = self._whole(table, schema)
         if _ROW_KEYS.get(name) in stored:
-            rows = self._by_ranges(table, stored[_ROW_KEYS[name]])
-        elif "client_id" in stored:
-            rows = self._dealt_out(table, stored["client_id"])
-        return bind(rows.toDF(*map(str.lower, rows.columns)), TABLES[name], table)
+            return _bound(self._by_ranges(table, stored[_ROW_KEYS[name]]), schema, table)
+        return _bound(self._dealt_out(table, stored["client_id"]), schema, table) if "client_id" in stored else rows
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a declared table with several readers at once. Filters on the result reach the database."""
-        return self._unshifted(self._scan(name), writing=False)
+        return self._unshifted(self._scan(name, schema or TABLES[name]), writing=False)
+
+    def read_latest_visits(self, gym_ids: Sequence[int], count: int, cutoff: datetime | None) -> DataFrame:
+        """Have a database that ``ranks_rows`` hand over only each client's latest visits to some gyms."""
+        table = self._source("visits")
+        _, stored = self._whole(table, VISITS)
+        latest = self._dealt_out(f"({latest_visits_query(table, stored, gym_ids, count, cutoff)})", stored["client_id"])
+        return self._unshifted(_bound(latest, VISITS, table), writing=False)
 
     def read_visits(self, cutoff: datetime) -> DataFrame:
         """Read the visits up to and including ``cutoff``, which the database applies."""
-        return self._unshifted(self._scan("visits").where(F.col("visit_date") <= local_time(cutoff)), writing=False)
+        in_time = self._scan("visits", VISITS).where(F.col("visit_date") <= local_time(cutoff))
+        return self._unshifted(in_time, writing=False)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows, creating the table if it is missing. NaN and infinities are stored as null."""
         storable = self._unshifted(non_finite_to_null(rows), writing=True)
         options = {"batchsize": _ROWS_PER_TRIP, **self._options}
-        storable.write.format("jdbc").options(**options).save(dbtable=self._prefix + name, mode="append")
+        storable.write.format("jdbc").options(**options).save(dbtable=self._source(name), mode="append")
 
 
 class DatabaseScoreHistory:

@@ -1,5 +1,6 @@
 """Listings and small text files on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._at(f"{name}.draft")
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

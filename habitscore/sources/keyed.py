@@ -1,10 +1,11 @@
 """Parquet tables that take upserts."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitscore.sources.versions import Version, VersionedFolder
@@ -12,6 +13,10 @@ from habitscore.sources.versions import Version, VersionedFolder
 # The snapshot is rewritten only once the changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
+BUCKET_BYTES = "spark.habitscore.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 32 << 20
+_BUCKET = "key_bucket"
+
 
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys that it brings.
@@ -19,6 +24,8 @@ class KeyedTable:
     An upsert writes only its own rows, as a new version, so its cost follows the change and not the table, and a
     stop leaves the table as it was. Reading lays the changes over the last full snapshot. Once ``max_changes`` have
     piled up, the next upsert first folds them into one, or into a new snapshot if they have grown large.
+
+    Whatever is folded is also partitioned by a hash of the key, so a look-up reads only the buckets of its keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 8):
@@ -45,9 +52,20 @@ class KeyedTable:
                 break
         return versions[::-1]
 
+    def _bucket(self, types: Mapping[str, str], buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast(types[key]) for key in self.keys)), F.lit(buckets)).cast("int")
+
+    def _rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        """A version's rows, or at least those of ``keys``."""
+        rows, buckets = self._folder.read(version), version.notes.get("buckets", 1)
+        if keys is not None and buckets > 1:
+            touched = keys.select(self._bucket(dict(rows.dtypes), buckets)).distinct().collect()
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+        return rows.drop(_BUCKET)
+
     def _newest(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         """Each key's rows from the last of ``versions`` that has the key."""
-        tables = map(self._folder.read, versions)
+        tables = (self._rows(version, only) for version in versions)
         layers = (table.withColumn("_layer", F.lit(layer)) for layer, table in enumerate(tables))
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
         if only is not None:
@@ -60,20 +78,21 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows, in the snapshot's columns. Only the changes are sorted, not the snapshot."""
         snapshot, *changes = self._live_versions() or [self._folder.require_latest()]
-        rows = self._folder.read(snapshot)
+        rows = self._rows(snapshot)
         if not changes:
             return rows
-        untouched = rows.join(self._folder.read(*changes), self.keys, "left_anti")
+        changed = reduce(DataFrame.union, (self._rows(change).select(self.keys) for change in changes))
+        untouched = rows.join(changed, self.keys, "left_anti")
         return untouched.select(rows.columns).unionByName(self._newest(changes).select(rows.columns))
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of the distinct ``keys``. If those are cached, Spark knows whether it can broadcast them."""
         versions = self._live_versions() or [self._folder.require_latest()]
-        return self._newest(versions, keys).select(self._folder.read(versions[0]).columns)
+        return self._newest(versions, keys).select(self._rows(versions[0]).columns)
 
     def last_written(self) -> DataFrame:
         """The rows of the last write."""
-        return self._folder.read()
+        return self._rows(self._folder.require_latest())
 
     def superseded(self) -> list[str]:
         """The folders of the versions that are no longer read, for whoever wants to clear them away."""
@@ -84,17 +103,32 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         self._folder.save(rows, **{**notes, "snapshot": True})
 
-    def _fold_changes(self, snapshot: Version, *changes: Version) -> None:
-        notes = changes[-1].notes
-        if self._folder.size(*changes) >= _REWRITE_SHARE * self._folder.size(snapshot):
-            self.replace(self.read(), **notes)
+    def _buckets_for(self, *versions: Version) -> int:
+        bucket_bytes = int(self._folder.spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+        return math.ceil(self._folder.size(*versions) / bucket_bytes)
+
+    def _fold(self, rows: DataFrame, folded: Sequence[Version], **notes: Any) -> None:
+        """Commit ``rows`` in place of the ``folded`` versions, with the notes of the last."""
+        buckets = self._buckets_for(*folded)
+        notes = {**folded[-1].notes, **notes, "buckets": buckets}
+        if buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(dict(rows.dtypes), buckets)).repartitionById(buckets, _BUCKET)
+            self._folder.commit(rows.write.partitionBy(_BUCKET).parquet, **{**notes, "schema": rows.schema.jsonValue()})
         else:
-            rows = self._newest(changes).select(self._folder.read(snapshot).columns)
-            self._folder.save(rows, **{**notes, "all_changes_since": snapshot.name})
+            self._folder.save(rows, **notes)
+
+    def _tidy(self, snapshot: Version, *changes: Version) -> None:
+        piled_up = len(changes) >= self._max_changes
+        lacks_buckets = "buckets" not in snapshot.notes and self._buckets_for(snapshot) > 1
+        if lacks_buckets or piled_up and self._folder.size(*changes) >= _REWRITE_SHARE * self._folder.size(snapshot):
+            self._fold(self.read(), [snapshot, *changes], snapshot=True)
+        elif piled_up:
+            rows = self._newest(changes).select(self._rows(snapshot).columns)
+            self._fold(rows, changes, all_changes_since=snapshot.name)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace the keys in ``rows``, none of which may be null. The notes commit with the rows."""
         versions = self._live_versions()
-        if len(versions) > self._max_changes:
-            self._fold_changes(*versions)
+        if versions:
+            self._tidy(*versions)
         self._folder.save(rows, **notes, snapshot=not versions)

@@ -1,13 +1,14 @@
 """The input tables, read from a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from habitscore.schema import TABLES, bind
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder, in its declared schema.
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, a file or a folder, in its declared schema or in the one given.
 
     The stored schema is checked first, because a reader that is handed a schema fills a missing column with nulls.
     """
-    return bind(spark.read.parquet(f"{folder}/{name}.parquet"), TABLES[name], name)
+    return bind(spark.read.parquet(f"{folder}/{name}.parquet"), schema or TABLES[name], name)

@@ -1,13 +1,15 @@
 """Outputs that are replaced atomically.
 
 Spark's overwrite mode deletes the old output before the new one exists, so a stop in between loses both. Here
-each save goes to a new subfolder, ``v<number>-<tag>``, and counts only once its commit file is there. Readers take
-the newest committed version. Nothing is ever deleted, and each output has one writer at a time.
+each save goes to a new subfolder, ``v<number>-<tag>``, and counts only once ``_commits/<number>.json`` names it. The
+numbers have no gaps, so the newest is found in a few probes and nothing is ever listed. Nothing is deleted either,
+and each output has one writer at a time.
 """
 
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -19,10 +21,13 @@ from pyspark.sql import types as T
 from habitscore.errors import SavedStateError
 from habitscore.sources.files import Folder
 
-COMMIT_FILE = "_commit.json"
 _VERSION_NAME = re.compile(r"v(\d{9})-[0-9a-f]{8}")
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:09d}.json"
+
+
 @dataclass(frozen=True)
 class Version:
     """One committed save, with the notes that were committed along with it."""
@@ -40,19 +45,27 @@ class VersionedFolder:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def _names(self) -> list[str]:
-        return sorted(filter(_VERSION_NAME.fullmatch, self._folder.names()))
+    def _count(self) -> int:
+        """How many versions have been committed."""
+        beyond = 1
+        while self._folder.exists(_commit_file(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda number: not self._folder.exists(_commit_file(number)))
+
+    def _numbered(self, number: int) -> Version:
+        commit = json.loads(self._folder.read_text(_commit_file(number)))
+        return Version(commit["name"], f"{self.path}/{commit['name']}", commit["notes"])
 
     def version(self, name: str) -> Version | None:
         """The version of that name, if it was committed."""
-        commit = f"{name}/{COMMIT_FILE}"
-        if not self._folder.exists(commit):
-            return None
-        return Version(name, f"{self.path}/{name}", json.loads(self._folder.read_text(commit)))
+        number = int(_VERSION_NAME.fullmatch(name)[1])
+        version = self._numbered(number) if self._folder.exists(_commit_file(number)) else None
+        return version if version and version.name == name else None
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        return filter(None, map(self.version, reversed(self._names())))
+        return map(self._numbered, range(self._count(), 0, -1))
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
@@ -76,13 +89,13 @@ class VersionedFolder:
 
     def commit(self, write: Callable[[str], None] | None = None, **notes: Any) -> Version:
         """Let ``write`` fill a new version's folder, then make it the current one."""
-        taken = (int(_VERSION_NAME.fullmatch(name)[1]) for name in self._names())
-        name = f"v{max(taken, default=0) + 1:09d}-{uuid.uuid4().hex[:8]}"
-        text = json.dumps(notes, indent=1)
+        number = self._count() + 1
+        name = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
+        text = json.dumps({"name": name, "notes": notes}, indent=1)
         if write:
             write(f"{self.path}/{name}")
-        self._folder.publish_text(f"{name}/{COMMIT_FILE}", text)
-        return Version(name, f"{self.path}/{name}", json.loads(text))
+        self._folder.publish_text(_commit_file(number), text)
+        return Version(name, f"{self.path}/{name}", json.loads(text)["notes"])
 
     def save(self, frame: DataFrame, **notes: Any) -> Version:
         """Commit rows as a new version, which is a plain Parquet folder."""
@@ -113,23 +126,6 @@ class VersionedFolder:
         return version
 
 
-class AppendedTable:
-    """A table to which every commit adds rows, all of them or none. None of its folders is ever superseded."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._folder.save(rows, **notes)
-
-    def notes(self) -> dict[str, Any]:
-        """What the last append recorded."""
-        return self._folder.notes()
-
-    def read(self) -> DataFrame:
-        return self._folder.read(*self._folder.history())
-
-
 def replace_tables(rows: DataFrame, path: str, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
     """Sort rows into several tables in one pass, replace them all at once, and return them as read back.
 

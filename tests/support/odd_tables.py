@@ -108,6 +108,17 @@ def _members(draw):
         }
 
 
+def _earlier_members(members):
+    """Some have joined or left since, and some had other values, or the same ones written differently."""
+    changes = ({}, {"gender": "男性 "}, {"category_id": None}, {"home_gym_id": 5}, {"age_at_enrollment": math.nan})
+    for number, member in enumerate(members):
+        if member["age_at_enrollment"] is None:
+            yield member | changes[-1]
+        elif number % 7 != 2:
+            yield member | changes[number % len(changes)]
+    yield from ({"client_id": client} for client in CLIENTS[-4:])
+
+
 def _client_scores(draw):
     usable = ((0.7, 0.2, 0.1), (0.4, 0.4, 0.2), (0.1, 0.45, 0.45), (0.0, 0.0, 1.0), (0.45, 0.1, 0.45), (0.2, 0.3, 0.5))
     unusable = ((None, 0.5, 0.5), (0.5, math.nan, 0.5), (1.2, 0.0, 0.0), (0.6, -0.1, 0.5), (0.0, 0.0, math.inf))
@@ -172,10 +183,12 @@ def _saved_network():
 def odd_rows():
     """All tables, as lists of dictionaries."""
     draw = random.Random(11)
+    visits, checkins, members = list(_visits(draw)), list(_checkins(draw)), list(_members(draw))
     return {
-        "visits": list(_visits(draw)),
-        "checkins": list(_checkins(draw)),
-        "members": list(_members(draw)),
+        "visits": visits,
+        "checkins": checkins,
+        "members": members,
+        "earlier_members": list(_earlier_members(members)),
         "client_scores": list(_client_scores(draw)),
         "visit_exports": _visit_exports(),
         "gyms": [{"gym_id": gym, "gym_label": label, "gym_name": "Gym"} for gym, label in GYM_LABELS.items()],

@@ -21,6 +21,7 @@ from habitscore.sources.tables import read_table
 from tests.support import plain_network as plain
 from tests.support.compare import assert_same_rows, mean_recall, sql
 from tests.support.odd_tables import arrow_table, odd_rows
+from tests.support.stops import Stopped, stop_before_commit
 
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "examples" / "settings.toml"
 
@@ -48,6 +49,9 @@ def test_an_unknown_mode_writes_nothing(spark, odd_dir, tmp_path, kind, mode):
         {"families": ["forest"]},
         {"anchor": "middle"},
         {"test_share": 1},
+        {"search_rows": 0},
+        {"tables": {"attendance": "visits"}},
+        {"new_network": {}, "pretrained": "tables"},
         {"class_weights": "{0: 1}"},
     ],
     ids=str,
@@ -96,22 +100,42 @@ def test_each_run_of_a_stream_stores_what_has_arrived_since(spark, odd_dir, tmp_
 def test_scoring_from_a_database_into_a_database(spark, odd_dir, tmp_path):
     scratch_database(spark)
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    for name in ("visits", "gyms"):
-        Database(spark, url).append(name, read_table(spark, odd_dir, name))
-    settings = Settings(
-        data=url, scores=url, model_dir=str(tmp_path), pretrained=odd_dir, gym_labels=GYM_LABELS, cutoff=TUNING_CUTOFF
-    )
+    database = Database(spark, url)
+    database.append("attendance", read_table(spark, odd_dir, "visits").withColumnRenamed("gym_id", "site"))
+    database.append("sites", read_table(spark, odd_dir, "gyms"))
+    tables = {"visits": 'SELECT a.*, "site" AS gym_id FROM attendance a', "gyms": "sites", "client_scores": "results"}
+    places = {"data": url, "scores": url, "tables": tables, "model_dir": str(tmp_path), "pretrained": odd_dir}
+    settings = Settings(**places, gym_labels=GYM_LABELS, cutoff=TUNING_CUTOFF)
     run(spark, "sequence", "inference", settings)
     stored = settings.score_history(spark).read().toPandas()
     plain.assert_scores(stored, plain.per_client(odd_dir, TUNING_VISITS), plain.saved_tensors(odd_dir))
 
     for_training = settings.labelled_visits(spark)
     assert for_training.inputFiles()
-    assert_same_rows(for_training, non_finite_to_null(replace(settings, data=odd_dir).labelled_visits(spark)))
-
-
-def test_all_modes_in_turn(spark, sample_dir):
-    runs = dict(list(sequence_models.train_tune_score_cycle(spark, sample_dir).toPandas().groupby("inference_date")))
+    in_files = replace(settings, data=odd_dir, tables={})
+    assert_same_rows(for_training, non_finite_to_null(in_files.labelled_visits(spark)))
+
+
+def test_all_modes_in_turn_despite_a_stop(spark, sample_dir, monkeypatch):
+    results, scalers = {}, []
+
+    def stop_once_and_watch(spark, kind, mode, settings):
+        if mode == "tune":
+            with stop_before_commit("network"), pytest.raises(Stopped):
+                run(spark, kind, mode, settings)
+        results[kind, mode], results["settings"] = run(spark, kind, mode, settings), settings
+        if kind == "sequence":
+            scalers.append(settings.models(spark).load_sequence_model().scalers.scales)
+        return results[kind, mode]
+
+    monkeypatch.setattr(sequence_models, "run", stop_once_and_watch)
+    appended = sequence_models.train_tune_score_cycle(spark, sample_dir)
+    assert results["tree", "train"].served.saved.notes["report"]["cv_macro_f1"] >= 0.45
+    assert scalers == [results["settings"].models(spark).load_scalers().scales] * 3
+    earlier = read_table(spark, sample_dir, "client_scores")
+    assert_same_rows(results["settings"].score_history(spark).read(), earlier.unionByName(appended))
+
+    runs = dict(list(appended.toPandas().groupby("inference_date")))
     assert list(runs) == [datetime(2024, 2, 1), datetime(2024, 2, 1, 1)]
     assert all(plain.recall_of_scores(sample_dir, scores) >= 0.4 for scores in runs.values())
 

@@ -11,7 +11,7 @@ from habitscore.frames import small_frame
 from habitscore.models import shards as sharding
 from habitscore.models.cells import CELLS
 from habitscore.models.network import Layout, Network
-from habitscore.models.shards import dealt, leg_count, shard_count
+from habitscore.models.shards import Dealing, dealt, shard_count
 from habitscore.models.tensors import network_table, read_network, tensor_rows
 from habitscore.models.training import Recipe, start, train_epoch
 from habitscore.schema import NETWORK
@@ -87,7 +87,8 @@ def test_a_damaged_network_is_refused(spark, last_rows):
 def test_shards_stay_small_however_many_examples_there_are():
     assert [shard_count(rows) for rows in (1, 400, 20_000)] == [1, 2, 8]
     assert 10**12 / shard_count(10**12) <= 2_000_000
-    assert 10**12 / shard_count(10**12) / leg_count(10**12) <= 65_536
+    assert 10**12 / shard_count(10**12) / Dealing(1).legs(10**12) <= 65_536
+    assert Dealing(1, shard_rows=3000).shards(20_000) == 7
 
 
 @pytest.fixture
@@ -104,14 +105,13 @@ def count_and_add():
 def test_sums_over_shards_see_every_example_once(tagged, count_and_add, monkeypatch):
     monkeypatch.setattr(sharding, "_FAN_IN", 2)
     monkeypatch.setattr(sharding, "_MAX_SHARD_ROWS", 400)
-    with dealt(tagged, "id", seed=1) as shards:
+    with dealt(tagged, "id", Dealing(1)) as shards:
         totals = shards.total(count_and_add, block_rows=50)
     assert {model: list(sums) for model, sums in totals.items()} == {7: [100, 4950], 3: [2900, sum(range(100, 3000))]}
 
 
-def test_legs_share_a_models_examples_evenly(tagged, count_and_add, monkeypatch):
-    monkeypatch.setattr(sharding, "_LEG_ROWS", 250)
-    with dealt(tagged, "id", seed=1) as shards:
+def test_legs_share_a_models_examples_evenly(tagged, count_and_add):
+    with dealt(tagged, "id", Dealing(1, leg_rows=250)) as shards:
         legs = [shards.total(count_and_add, leg=leg) for leg in shards.legs]
     assert [sorted(totals) for totals in legs] == [[3, 7], [3], [3]]
     assert list(legs[0][7]) == [100, 4950]
@@ -120,12 +120,12 @@ def test_legs_share_a_models_examples_evenly(tagged, count_and_add, monkeypatch)
 
 
 def test_no_examples_is_an_error(examples):
-    with pytest.raises(NoExamplesError), dealt(examples.limit(0), "id", seed=1):
+    with pytest.raises(NoExamplesError), dealt(examples.limit(0), "id", Dealing(1)):
         pass
 
 
-def trained(examples, layout, epochs, learning_rate=0.02, between_epochs=lambda shards: None):
-    with dealt(examples, "id", seed=1) as shards:
+def trained(examples, layout, epochs, learning_rate=0.02, between_epochs=lambda shards: None, dealing=Dealing(1)):
+    with dealt(examples, "id", dealing) as shards:
         states = start(shards, Network.random(layout, seed=1))
         for epoch in range(epochs):
             states = train_epoch(shards, states, epoch, Recipe(32, learning_rate, seed=0))
@@ -140,11 +140,10 @@ def test_every_cell_learns_the_order_of_the_steps(examples, cell):
     assert (network.log_probabilities(static, steps).argmax(axis=1) == labels).mean() > 0.9
 
 
-def test_each_leg_goes_on_from_the_average_of_the_last(examples, monkeypatch):
+def test_each_leg_goes_on_from_the_average_of_the_last(examples):
     layout = Layout(units=16, static_units=2, dropout=0.1)
     in_one_go = trained(examples, layout, epochs=1)
-    monkeypatch.setattr(sharding, "_LEG_ROWS", 250)
-    in_legs = trained(examples, layout, epochs=1)
+    in_legs = trained(examples, layout, epochs=1, dealing=Dealing(1, leg_rows=250))
     assert in_legs.updates == pytest.approx(in_one_go.updates, abs=3)
     assert in_one_go.fit.loss != in_legs.fit.loss < 1.2 * in_one_go.fit.loss
 
@@ -162,5 +161,7 @@ def test_lost_shards_are_rebuilt_as_they_were(examples):
     assert np.array_equal(found.network.weights, expected.network.weights)
 
 
-def test_an_epoch_never_raises_the_loss(examples):
-    assert trained(examples, SMALL, epochs=1, learning_rate=30).fit.loss <= trained(examples, SMALL, epochs=0).fit.loss
+def test_an_epoch_that_would_raise_the_loss_is_shortened_and_says_so(examples, caplog):
+    state = trained(examples, SMALL, epochs=1, learning_rate=30)
+    assert state.fit.loss <= trained(examples, SMALL, epochs=0).fit.loss
+    assert state.kept_share < 1 and f"kept {state.kept_share:g} of its change" in caplog.text

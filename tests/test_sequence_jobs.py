@@ -8,14 +8,15 @@ import pytest
 from habitscore.errors import NoExamplesError, SavedStateError
 from habitscore.jobs import gym_networks, selection, sequence, tuning
 from habitscore.models.network import Layout
+from habitscore.operators.extracts import without_short_histories
 from habitscore.operators.scaling import Scalers
+from habitscore.operators.splits import stratified_split
 from habitscore.plans import sequence_models
 from habitscore.plans.common_sql import CHOSEN_VISITS, LONG_HISTORIES, TUNING_VISITS
 from habitscore.plans.defaults import BACKFILL_TIMES, RUN_TIME, TRAINING_CUTOFF, TUNING_CUTOFF, fresh_settings
 from habitscore.plans.door_log_sql import VISIT_FEATURES
 from habitscore.plans.sequence_inputs_sql import FITTED_SCALERS
-from habitscore.schema import CLIENT_SCORES
-from habitscore.sources.versions import AppendedTable
+from habitscore.schema import CLIENT_SCORES, DERIVED_FEATURES, PROBABILITIES
 from tests.support import plain_network as plain
 from tests.support.compare import assert_same_rows, sql
 from tests.support.odd_tables import odd_rows, write_tables
@@ -80,16 +81,17 @@ def test_a_backfill_equals_runs_at_the_past_times(spark, odd_dir, tensors):
         plain.assert_scores(run, plain.per_client(odd_dir, f"{CHOSEN_VISITS} AND visit_date <= '{moment}'"), tensors)
 
 
-def test_a_stopped_backfill_fills_in_only_the_missing_runs(spark, odd_dir):
+def test_a_stopped_backfill_and_later_runs_share_one_history(spark, odd_dir):
     settings, times = fresh_settings(spark, odd_dir, pretrained=odd_dir), BACKFILL_TIMES[3:6]
-    with stop_before_commit("client_scores", after=1), pytest.raises(Stopped):
-        sequence.backfill(spark, settings, times, settings.scores, runs_per_pass=2)
-    (added,) = sequence.backfill(spark, settings, times, settings.scores)
+    with stop_before_commit("backfill", after=1), pytest.raises(Stopped):
+        sequence.backfill(spark, settings, times, runs_per_pass=2)
+    (added,) = sequence.backfill(spark, settings, times)
     assert {row.inference_date for row in added.collect()} == {times[2]}
-    assert sequence.backfill(spark, settings, times, settings.scores) == []
+    assert sequence.backfill(spark, settings, times) == []
 
     unbroken = sequence.scores_as_of(sequence.load_model(spark, settings), settings.chosen_visits(spark), times, 5)
-    assert_same_rows(AppendedTable(spark, settings.scores).read(), unbroken.select(CLIENT_SCORES.names))
+    expected = unbroken.select(CLIENT_SCORES.names).unionByName(sequence.score(spark, settings))
+    assert_same_rows(settings.score_history(spark).read(), expected)
 
 
 def test_the_training_history_describes_the_saved_model(spark, odd_dir, tensors, for_training):
@@ -117,7 +119,8 @@ def test_training_goes_on_from_the_last_whole_checkpoint(spark, odd_dir, for_tra
 
     resumed = sequence.train(spark, for_training)
     assert [row.attempt for row in resumed.collect()] == [1, 2, 2]
-    assert_same_rows(resumed.drop("attempt"), sequence_models.train_sequence_model(spark, odd_dir), tolerance=0)
+    unbroken = sequence_models.train_sequence_model(spark, odd_dir)
+    assert_same_rows(resumed.drop("attempt", "kept_share"), unbroken, tolerance=0)
 
 
 def test_training_learns_more_than_the_class_shares(spark, sample_dir):
@@ -133,6 +136,8 @@ def test_tuning_lowers_the_weighted_loss(spark, odd_dir, tensors, for_tuning):
     assert history.start_loss[0] == pytest.approx(examples.loss(tensors), rel=1e-9)
     assert history.start_loss[0] > history.loss[2]
     assert history.loss[2] == pytest.approx(examples.loss(tuned_tensors(spark, for_tuning)), rel=1e-5)
+    ready_made = sequence_models.fine_tune_sequence_model(spark, odd_dir).toPandas()
+    assert ready_made.equals(history[["epoch", "examples", "start_loss", "loss", "accuracy"]])
 
 
 def test_a_stop_while_tuning_leaves_the_old_weights(spark, tensors, for_tuning):
@@ -151,6 +156,7 @@ def test_a_descent_step_follows_the_whole_data_gradient(spark, odd_dir, tensors,
     losses = tuning.tune_by_descent(spark, for_tuning, iterations=1, rate=0.005).toPandas()
     examples, moved = plain.for_tuning(odd_dir), tuned_tensors(spark, for_tuning)
     assert list(losses.loss) == pytest.approx([examples.loss(tensors), examples.loss(moved)], rel=1e-9)
+    assert sequence_models.reproducible_fine_tune(spark, odd_dir).toPandas()[:2].equals(losses)
     for name, tensor in tensors.items():
         direction = np.random.default_rng(4).normal(size=tensor.shape)
         taken = ((tensor - moved[name]) * direction).sum() / 0.005
@@ -171,6 +177,9 @@ def test_the_output_layer_reaches_its_minimum(spark, request, folder):
     scores = tuning.tune_last_layer(spark, settings, penalty=0.05).toPandas()
     examples, saved, tuned = plain.for_tuning(folder), plain.saved_tensors(folder), tuned_tensors(spark, settings)
     plain.assert_scores(scores, examples, tuned)
+    ready_made = sequence_models.tune_output_layer(spark, folder).toPandas()
+    assert list(ready_made) == ["client_id", "category_id", *PROBABILITIES]
+    plain.assert_scores(ready_made, examples, tuned)
     for name, tensor in tuned.items():
         if name.startswith("output"):
             direction = np.random.default_rng(4).normal(size=tensor.shape)
@@ -210,10 +219,11 @@ def test_a_client_is_scored_by_the_copy_for_the_label_they_visited_last(spark, o
         examples = plain.per_client(odd_dir, f"{visits} AND client_id IN {scored.client_id.tolist()}")
         plain.assert_scores(scored, examples, tensors if label == "hills" else tuned_tensors(spark, settings, label))
 
-    retrained = replace(sequence.load_model(spark, settings), scalers=Scalers.identity())
-    settings.models(spark).save_sequence_model(retrained)
-    with pytest.raises(SavedStateError, match="tune them again"):
-        gym_networks.score(spark, replace(settings, pretrained=None))
+    shared = sequence.load_model(spark, settings)
+    for change in ({"scalers": Scalers.identity()}, {"network": shared.network.moved(1e-3)}):
+        settings.models(spark).save_sequence_model(replace(shared, **change))
+        with pytest.raises(SavedStateError, match="tune them again"):
+            gym_networks.score(spark, replace(settings, pretrained=None))
 
 
 @pytest.mark.parametrize("folder", ["empty_dir", "sample_dir"])
@@ -223,20 +233,41 @@ def test_scoring_per_gym_label_covers_every_client_of_a_labelled_gym(spark, requ
     assert_same_rows(scores.select("client_id", "gym_label"), sql(folder, LAST_LABELS))
 
 
-def test_training_starts_from_the_layout_that_won_the_search(spark, odd_dir):
-    settings = fresh_settings(spark, odd_dir, epochs=1, learning_rate=0.02)
+def test_training_starts_from_the_layout_that_won_on_the_validation_clients(spark, odd_dir, tmp_path):
+    grid = {"cell": ["lstm", "rnn"], "units": [5], "static_units": [3], "length": [6]}
+    settings = fresh_settings(spark, odd_dir, epochs=1, learning_rate=0.02, layout_grid=grid)
     with pytest.raises(SavedStateError, match="starting_network"):
         sequence.train(spark, settings)
 
-    layouts = [Layout("lstm", units=6, length=2), Layout("rnn", units=4, static_units=3, dropout=0, length=6)]
-    trials = selection.search_layouts(spark, settings, layouts).toPandas()
+    trials = selection.search_layouts(spark, settings).toPandas()
     (best,) = trials.candidate[trials.is_best]
-    assert best == trials.test_macro_f1.idxmax()
+    assert best == trials.validation_macro_f1.idxmax()
+    assert list(trials.test_macro_f1.notna()) == list(trials.is_best)
 
     sequence.train(spark, settings)
-    assert settings.models(spark).load_sequence_model().network.layout == layouts[best]
+    assert settings.models(spark).load_sequence_model().network.layout == Layout(grid["cell"][best], 5, 3, length=6)
     assert sequence.score(spark, settings).count() == len(plain.per_client(odd_dir).rows)
 
-
-def test_the_searched_layouts_learn(spark, sample_dir):
-    assert sequence_models.search_network_layout(spark, sample_dir).where("is_best").first().test_macro_f1 >= 0.45
+    long_enough = without_short_histories(settings.labelled_visits(spark), settings.min_history)
+    tested = {row.client_id for row in stratified_split(long_enough).collect() if row.side == "test"}
+    blanked = dict.fromkeys(DERIVED_FEATURES, 0.0)
+    visits = [visit | blanked if visit["client_id"] in tested else visit for visit in odd_rows()["visits"]]
+    altered = selection.search_layouts(spark, replace(settings, data=write_tables(tmp_path, {"visits": visits})))
+    assert altered.toPandas().drop(columns="test_macro_f1").equals(trials.drop(columns="test_macro_f1"))
+
+
+def test_the_search_crosses_all_parts_of_the_layout_and_learns(spark, sample_dir):
+    trials = sequence_models.search_network_layout(spark, sample_dir).toPandas()
+    layouts = set(zip(trials.cell, trials.units, trials.dropout, trials.sequence_length))
+    assert len(layouts) == 24 and ("gru", 128, 0.3, 4) in layouts
+    assert trials.test_macro_f1[trials.is_best].item() >= 0.45
+
+
+def test_a_new_network_learns_more_than_the_class_shares(spark, sample_dir):
+    scores, keys = sequence_models.train_new_network(spark, sample_dir), ["visit_id", "client_id", "category_id"]
+    assert scores.columns == [*keys, *PROBABILITIES]
+    rows = scores.toArrow()
+    assert_same_rows(rows.select(keys), sql(sample_dir, LONG_HISTORIES).select(keys))
+    labels = rows["category_id"].to_numpy()
+    of_label = np.choose(labels, [rows[name].to_numpy() for name in PROBABILITIES])
+    assert np.log(of_label).mean() > np.log(np.bincount(labels)[labels] / len(labels)).mean()

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from habitscore.errors import SavedStateError, SchemaError
 from habitscore.frames import small_frame
 from habitscore.functions.missing import non_finite_to_null
 from habitscore.jobs.scores import publish
-from habitscore.plans.defaults import RUN_TIME, TRAINING_CUTOFF
+from habitscore.plans.defaults import RUN_TIME, TRAINING_CUTOFF, recent_visits
 from habitscore.schema import VISITS, bind
-from habitscore.sources.database import DatabaseScoreHistory, scratch_database
+from habitscore.sources.database import DatabaseScoreHistory, latest_visits_query, scratch_database
+from habitscore.sources.files import Folder
 from habitscore.sources.history import ScoreHistory
-from habitscore.sources.keyed import KeyedTable
+from habitscore.sources.keyed import BUCKET_BYTES, KeyedTable
 from habitscore.sources.tables import read_table
 from habitscore.sources.versions import VersionedFolder
 from habitscore.sources.workspace import materialize, shared_folder
-from tests.support.compare import assert_same_rows, final_plan
+from tests.support.compare import assert_same_rows, final_plan, sql
 
 SCORES = "client_id long, proba_0 double, proba_1 double, proba_2 double"
 
@@ -98,7 +100,7 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
     assert_same_rows(table.look_up(pairs(spark, (2, ""), (9, ""))), pairs(spark, (2, "h"), (2, "h")))
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert len(in_use) <= 3
-    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.iterdir()} - in_use
+    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.glob("v*")} - in_use
 
 
 def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
@@ -113,7 +115,40 @@ def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
     assert_same_rows(table.look_up(pairs(spark, (-1, ""), (0, ""))), pairs(spark, (-1, "write 4"), (0, "changed")))
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert snapshot < set(table.read().inputFiles()) and len(in_use) == 3
-    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.iterdir()} - in_use
+    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.glob("v*")} - in_use
+
+
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path, configure):
+    configure({BUCKET_BYTES: "100000"})
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table.replace(spark.range(40_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for number in range(2):
+        table.upsert(spark.range(number, 6000, 2).selectExpr("id AS key", "md5(string(-id)) AS value"))
+    table.upsert(pairs(spark, (1, "last")), number=3)
+
+    values = "CASE WHEN id = 1 THEN 'last' ELSE md5(string(if(id < 6000, -id, id))) END AS value"
+    expected = spark.range(40_000).selectExpr("id AS key", values)
+    assert_same_rows(table.read(), expected)
+    assert table.notes()["number"] == 3
+
+    # With the files of all other buckets deliberately corrupted, reading any of them would fail.
+    files = list(tmp_path.glob("v*/key_bucket=*/*.parquet"))
+    assert len({file.parent.parent for file in files}) == 2 and len(files) > 10
+    for file in files:
+        if 7 not in pq.read_table(file)["key"].to_pylist():
+            file.write_bytes(b"?" * file.stat().st_size)
+    wanted = small_frame(spark, [(7,)], "key int")
+    assert_same_rows(table.look_up(wanted), expected.where("key = 7"))
+
+
+def test_the_newest_of_many_versions_is_found_in_a_few_probes(spark, tmp_path, monkeypatch):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(40):
+        assert folder.commit(number=number) == folder.latest()
+    probes, exists = [], Folder.exists
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "exists", lambda self, name: probes.append(name) or exists(self, name))
+    assert folder.notes() == {"number": 39} and len(probes) <= 12
 
 
 def test_a_stopped_upsert_changes_nothing(spark, tmp_path):
@@ -201,3 +236,10 @@ def test_a_database_table_needs_all_columns(spark, odd_dir):
     database.append("visits", read_table(spark, odd_dir, "visits").drop("gender").limit(0))
     with pytest.raises(SchemaError, match="gender"):
         database.read("visits")
+
+
+@pytest.mark.parametrize("cutoff", [None, TRAINING_CUTOFF])
+def test_the_statement_for_a_database_picks_the_latest_visits(spark, odd_dir, cutoff):
+    statement = latest_visits_query("visits", {name: name for name in VISITS.names}, [1, 2, 3], 5, cutoff)
+    expected = recent_visits(spark, odd_dir, 5, cutoff).select(VISITS.names)
+    assert_same_rows(sql(odd_dir, statement).select(VISITS.names), expected)

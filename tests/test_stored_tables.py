@@ -1,14 +1,19 @@
 """What the intake, feature and score jobs leave in storage."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from habitscore.errors import SchemaError
 from habitscore.functions.clock import local_time
+from habitscore.functions.missing import nans_to_null
 from habitscore.jobs.features import VisitFeatures
 from habitscore.jobs.intake import load_exports, quarantine_visits
+from habitscore.jobs.modes import run
 from habitscore.jobs.scores import CurrentScores
+from habitscore.jobs.settings import Settings
 from habitscore.plans.door_log_sql import VISIT_FEATURES
 from habitscore.plans.intake_sql import PARSED_EXPORTS
 from habitscore.plans.score_history_sql import CURRENT_SCORES
@@ -67,6 +72,45 @@ def test_refreshes_arrive_at_a_full_build_despite_a_stop(spark, odd_dir, tmp_pat
     assert_same_rows(features.set_aside.read(), sql(odd_dir, SET_ASIDE))
 
 
+def test_a_refresh_finds_records_whatever_they_say_about_their_arrival(spark, odd_dir, tmp_path):
+    members, features = read_table(spark, odd_dir, "members"), VisitFeatures(spark, str(tmp_path))
+    one_from_the_future = F.expr("if(checkin_id = 1, TIMESTAMP_NTZ '2099-01-01', received_at)")
+    log = read_table(spark, odd_dir, "checkins").withColumn("received_at", one_from_the_future)
+    features.build(log.where("checkin_id % 10 != 0"), members)
+    features.refresh(log, members)
+    assert_same_rows(features.visits.read(), sql(odd_dir, VISIT_FEATURES))
+    assert_same_rows(features.set_aside.read(), sql(odd_dir, SET_ASIDE))
+
+
+def test_following_the_member_list_survives_a_stop(spark, odd_dir, tmp_path):
+    settings = Settings(data=odd_dir, feature_dir=str(tmp_path), model_dir=str(tmp_path))
+    run(spark, "features", "build", replace(settings, tables={"members": "earlier_members"}))
+    with stop_before_commit("visits", after=1), pytest.raises(Stopped):
+        run(spark, "features", "members", settings)
+    run(spark, "features", "members", settings)
+    assert_same_rows(settings.visits(spark), sql(odd_dir, VISIT_FEATURES))
+    assert_same_rows(settings.feature_table(spark).set_aside.read(), sql(odd_dir, SET_ASIDE))
+
+
+def test_imported_visits_keep_their_ids_and_their_repeats(spark, odd_dir, tmp_path, small_pieces):
+    visits = read_table(spark, odd_dir, "visits").drop("visit_id")
+    earlier, whole = visits.where("month < 7"), visits.union(visits.where("gym_id = 1"))
+    features, reordered = (VisitFeatures(spark, f"{tmp_path}/{name}") for name in ("one", "other"))
+    features.import_visits(earlier)
+    reordered.import_visits(earlier.repartition(3).select(earlier.columns[::-1]))
+    for _ in range(2):
+        features.import_visits(whole)
+
+    stored = features.visits.read()
+    assert_same_rows(stored.where("import_run = 1"), reordered.visits.read())
+    assert_same_rows(stored.drop("visit_id", "import_run"), nans_to_null(whole))
+    rows = stored.collect()
+    assert sorted(row.visit_id for row in rows) == list(range(1, len(rows) + 1))
+    assert {row.import_run for row in rows} == {1, 2}
+    with pytest.raises(SchemaError, match="gender"):
+        features.import_visits(whole.drop("gender"))
+
+
 def test_current_scores_do_not_depend_on_the_order_of_deliveries(spark, odd_dir, tmp_path):
     history, current = read_table(spark, odd_dir, "client_scores"), CurrentScores(spark, str(tmp_path))
     for run in (RUNS[2], RUNS[3], RUNS[0], RUNS[2], RUNS[1]):

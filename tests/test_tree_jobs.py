@@ -63,6 +63,7 @@ def test_the_first_candidate_wins_a_tie():
     fold_scores = [[0.1, 0.2], [0.5, None], [0.25, 0.75]]
     finished = [Candidate(number, {}, 1, scores) for number, scores in enumerate(fold_scores)]
     assert best_candidate(finished).number == 1
+    assert best_candidate([Candidate(0, {}, 1, [None]), Candidate(1, {}, 1, [0.0])]).number == 1
 
 
 @pytest.mark.parametrize("family", FAMILIES)
@@ -142,14 +143,40 @@ def test_a_stopped_search_fits_only_what_is_missing(spark, odd_dir, settings, ex
         experiment.search(folds, FOREST)
 
     fitted.clear()
-    no_visits = training_visits(spark, odd_dir).limit(0)
-    assert [candidate.attempt for candidate in trees.Experiment(no_visits, settings).search(folds, FOREST)] == [1, 2]
+    visits = training_visits(spark, odd_dir).repartition(3)
+    assert [candidate.attempt for candidate in trees.Experiment(visits, settings).search(folds, FOREST)] == [1, 2]
     assert fitted == [{"numTrees": 3, "maxDepth": 4}] * 2
 
     with pytest.raises(SavedStateError, match="other settings: lag_count"):
-        trees.Experiment(no_visits, replace(settings, lag_count=1))
+        trees.Experiment(visits, replace(settings, lag_count=1))
     with pytest.raises(SavedStateError, match="other settings: candidates"):
-        trees.Experiment(no_visits, replace(settings, grids={FOREST: {"maxDepth": [2, 3]}})).search(folds, FOREST)
+        trees.Experiment(visits, replace(settings, grids={FOREST: {"maxDepth": [2, 3]}})).search(folds, FOREST)
+
+
+def test_progress_from_other_visits_is_refused(spark, odd_dir, settings, experiment):
+    visits = training_visits(spark, odd_dir)
+    for other in (visits.union(visits.limit(1)), visits.withColumn("hour", F.col("hour") + 1)):
+        with pytest.raises(SavedStateError, match="the visits have changed"):
+            trees.Experiment(other, settings)
+
+
+def test_one_candidate_is_cross_validated_unless_the_settings_say_otherwise(spark, odd_dir):
+    def saved_score(grid, **values):
+        training = trees.train(spark, forest_settings(spark, odd_dir, grid, folds=2, **values))
+        return training.served.saved.notes["report"]["cv_macro_f1"]
+
+    assert saved_score({"numTrees": [3]}) >= 0.45
+    assert saved_score({"numTrees": [3]}, cross_validate=False) is None
+    with pytest.raises(ValueError, match="one candidate"):
+        saved_score(TINY_FORESTS, cross_validate=False)
+
+
+def test_a_bounded_search_samples_its_folds_but_refits_on_all_train_visits(spark, odd_dir, monkeypatch):
+    sizes, fit = [], TreeLearner.fit
+    monkeypatch.setattr(TreeLearner, "fit", lambda self, rows, how: sizes.append(rows.count()) or fit(self, rows, how))
+    training = trees.train(spark, forest_settings(spark, odd_dir, {"numTrees": [3]}, folds=2, search_rows=200))
+    *on_folds, refitted = sizes
+    assert 150 < sum(on_folds) < 250 < refitted == training.experiment.side("train").count()
 
 
 def test_test_clients_do_not_influence_the_model(spark, odd_dir):
@@ -195,6 +222,9 @@ def test_every_family_learns_and_the_best_fold_score_is_served(spark, sample_dir
     assert list(families.index[families.is_best]) == [families.cv_macro_f1.idxmax()]
     assert all("maxDepth" in json.loads(params) for params in families.best_params)
     assert families.test_macro_f1.min() >= 0.45
+    clients = len(sql(sample_dir, TRAINING_VISITS)["client_id"].unique())
+    tested = math.ceil(clients / 5)
+    assert set(zip(families.train_clients, families.test_clients)) == {(clients - tested, tested)}
 
 
 def test_the_holdout_report_covers_the_test_clients(spark, odd_dir):
@@ -217,6 +247,7 @@ def test_a_resumed_search_has_the_scores_of_an_unbroken_one(spark, odd_dir):
     assert unbroken.fold_visits[:5].sum() == sql(odd_dir, TRAINING_VISITS).num_rows
 
     resumed = tree_models.resume_grid_search(spark, odd_dir).toPandas()
+    assert min(means.max(), resumed.macro_f1[resumed.is_best].mean()) >= 0.45
     assert list(resumed.attempt) == [1] * 5 + [2] * 5
     assert list(resumed.macro_f1) == list(unbroken.macro_f1[:10])
 
