@@ -6,7 +6,7 @@ and *larger* otherwise. A smaller suffix right after a larger one is *leftmost s
 
 import numpy as np
 
-from habitscore.llm.blocks import bounds_of, ranges, totals
+from habitscore.llm.blocks import bounds_of, changes, ranges
 
 _PENDING = -1
 # With fewer suffixes ready than this, a plain loop is quicker than NumPy calls.
@@ -30,7 +30,7 @@ def _scan(order: np.ndarray, before: np.ndarray, heads: np.ndarray) -> None:
     steps = np.arange(len(order))
     at, reach = 0, _FEW
     while at < len(order):
-        ready = order[at : at + 8 * reach]
+        ready = order[at : at + 4 * reach]
         if ready[gap := ready.argmin()] == _PENDING:
             ready = ready[:gap]
         reach = max(len(ready), _FEW)
@@ -42,14 +42,14 @@ def _scan(order: np.ndarray, before: np.ndarray, heads: np.ndarray) -> None:
             at += 4 * _FEW
             continue
         at += len(ready)
-        targets = before[ready]
-        inducing = targets.nonzero()[0]
-        inducing = inducing[targets[inducing].argsort(kind="stable")]
-        targets, places = targets[inducing].astype(np.intp, copy=False), steps[: len(inducing)]
-        firsts = places.copy()
-        firsts[1:] *= targets[1:] != targets[:-1]
-        order[heads[targets] + places - np.maximum.accumulate(firsts)] = ready[inducing] - 1
-        np.add.at(heads, targets, 1)
+        targets = before.take(ready)
+        inducing = (targets > 0).nonzero()[0]
+        inducing = inducing.take(targets.take(inducing).argsort(kind="stable"))
+        targets, places = targets.take(inducing), steps[: len(inducing)]
+        groups = changes(targets)
+        targets, counts = targets.take(groups[:-1]), groups[1:] - groups[:-1]
+        order[(heads.take(targets) - groups[:-1]).repeat(counts) + places] = ready.take(inducing) - 1
+        heads[targets] += counts
 
 
 class _Buckets:
@@ -76,11 +76,11 @@ class _Buckets:
 
 def _names(symbols: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np.ndarray:
     """Number the substrings from one leftmost smaller suffix to the next in sorted order, equal ones alike."""
-    starts, sizes = leftmost[ranking], np.diff(leftmost, append=leftmost[-1])[ranking] + 1
-    alike = np.flatnonzero(sizes[1:] == sizes[:-1])
-    mismatches = symbols[ranges(starts[alike], sizes[alike])] != symbols[ranges(starts[alike + 1], sizes[alike])]
-    is_new = np.ones(len(ranking) - 1, bool)
-    is_new[alike] = totals(mismatches, bounds_of(sizes[alike])) > 0
+    starts, sizes = leftmost.take(ranking), np.diff(leftmost, append=leftmost[-1]).take(ranking) + 1
+    spelled = symbols.take(ranges(starts, sizes))
+    # If a substring is as long as the one before it, that one's symbols lie that far back.
+    differs = spelled != spelled.take(np.arange(len(spelled)) - sizes.repeat(sizes))
+    is_new = (sizes[1:] != sizes[:-1]) | np.logical_or.reduceat(differs, bounds_of(sizes)[1:-1])
     names = np.empty(len(ranking), np.intp)
     names[ranking] = bounds_of(is_new)
     return names
@@ -93,12 +93,12 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     buckets = _Buckets(symbols, smaller)
     numbers = np.full(len(symbols), -1, np.int32)
     numbers[leftmost] = np.arange(len(leftmost))
-    ranking = numbers[buckets.induce(leftmost[np.argsort(symbols[leftmost], kind="stable")])]
-    ranking = ranking[ranking >= 0]
+    ranking = numbers.take(buckets.induce(leftmost.take(symbols.take(leftmost).argsort(kind="stable"))))
+    ranking = ranking.compress(ranking >= 0)
     names = _names(symbols, leftmost, ranking)
     if names.max() + 1 < len(names):
         ranking = _sort_suffixes(names)
-    return buckets.induce(leftmost[ranking])
+    return buckets.induce(leftmost.take(ranking))
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:

@@ -142,32 +142,43 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
     yield from waiting
 
 
+def _comes_later(ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which ids are not the smallest of their group."""
+    smallest = np.full(groups.max() + 1, ids.max())
+    np.minimum.at(smallest, groups, ids)
+    return ids > smallest[groups]
+
+
 def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """The spans that repeat an earlier document of the shard, then the strings that other shards have a say in."""
+
+    def findings(of: pa.RecordBatch, runs: Runs, origins: np.ndarray, undecided: pa.Array | None = None):
+        spans = runs.as_spans(origins - of["offset"].to_numpy())
+        found = {"spans": spans, "undecided": pa.nulls(len(of), pa.binary()) if undecided is None else undecided}
+        return pa.record_batch({name: of[name] for name in ROW_KEY} | found).filter(np.diff(runs.bounds) > 0)
+
+    # Equal passages have equal suffixes, so only the earliest document's need sorting.
+    is_copy = _comes_later(shard["doc_id"].to_numpy(), shard["passage"].dictionary_encode().indices.to_numpy())
+    copies, shard = shard.filter(is_copy), shard.filter(~is_copy)
+    zeros = np.zeros(len(copies), np.int64)
+    yield findings(copies, Runs(zeros, copies["size"].to_numpy(), np.arange(len(copies) + 1)), zeros)
+
     texts = Texts.of(shard["passage"])
     starts = suffix_array(texts.data)
-    strings = np.cumsum(permuted_common_prefixes(texts.data, starts)[starts] < length)
+    strings = np.cumsum((permuted_common_prefixes(texts.data, starts) < length).take(starts))
+    whole = np.flatnonzero(covered(texts.bounds[:-1], texts.bounds[1:] - length + 1, len(starts)).take(starts))
+    starts, strings = starts[whole], strings[whole]
     rows = owners(texts.bounds)[starts]
-    whole = starts + length <= texts.bounds[1:][rows]
-    starts, strings, rows = starts[whole], strings[whole], rows[whole]
-    ids, occurrences = shard["doc_id"].to_numpy()[rows], changes(strings)
-    repeated = ids > np.repeat(np.minimum.reduceat(ids, occurrences[:-1]), np.diff(occurrences))
-    origins = texts.bounds[:-1] - shard["offset"].to_numpy()
-
-    def findings(of_rows: np.ndarray, runs: Runs, undecided: pa.Array) -> pa.RecordBatch:
-        keys = {name: shard[name].take(of_rows) for name in ROW_KEY}
-        return pa.record_batch({**keys, "spans": runs.as_spans(origins[of_rows]), "undecided": undecided})
-
-    removed = Runs.of(covered(starts[repeated], starts[repeated] + length, len(texts.data)), texts.bounds)
-    decided = findings(np.arange(len(shard)), removed, pa.nulls(len(shard), pa.binary()))
-    yield decided.filter(np.diff(removed.bounds) > 0)
+    repeated = _comes_later(shard["doc_id"].to_numpy()[rows], strings)
+    removed = covered(starts[repeated], starts[repeated] + length, len(texts.data))
+    yield findings(shard, Runs.of(removed, texts.bounds), texts.bounds[:-1])
 
     passed_on = np.flatnonzero(~repeated & shard["is_split"].to_numpy(zero_copy_only=False)[rows])
     passed_on = passed_on[np.argsort(rows[passed_on], kind="stable")]
     starts, bounds = starts[passed_on], changes(rows[passed_on], strings[passed_on])
-    firsts = bounds[:-1]
-    undecided = texts.excerpts(starts[firsts], starts[firsts] + length)
-    yield findings(rows[passed_on[firsts]], Runs(starts, starts + length, bounds), undecided)
+    rows, firsts = rows[passed_on[bounds[:-1]]], starts[bounds[:-1]]
+    holders, undecided = shard.drop_columns("passage").take(rows), texts.excerpts(firsts, firsts + length)
+    yield findings(holders, Runs(starts, starts + length, bounds), texts.bounds[rows], undecided)
 
 
 def _search(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
