@@ -33,7 +33,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 @functools.cache
 def _recent_characters() -> str:
     """The letters and numbers that Unicode gained after tiktoken was built, and that it splits off like symbols."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
     ours = "".join(regex.findall(_LETTER_OR_NUMBER, everything))
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     sieve = tiktoken.Encoding("sieve", pat_str=_LETTER_OR_NUMBER, mergeable_ranks=single_bytes, special_tokens={})

@@ -4,8 +4,9 @@ A word's subwords are the word itself and its character n-grams, with marks for
 fixed number of buckets. A misspelling that training never saw still shares many of them with the word it imitates.
 """
 
+import io
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -62,7 +63,9 @@ class Bags:
     def compacted(self) -> tuple[np.ndarray, Self]:
         """The buckets in use, and the same bags with buckets numbered by their place among these."""
         used, places = np.unique(self.buckets, return_inverse=True)
-        return used, replace(self, buckets=places.astype(np.min_scalar_type(len(used))))
+        numbers = {"buckets": places, "text_of_use": self.text_of_use, "word_of_use": self.word_of_use}
+        narrow = {name: values.astype(np.min_scalar_type(values.max(initial=0))) for name, values in numbers.items()}
+        return used, type(self)(**vars(self) | narrow)
 
     def probabilities(self, margins: np.ndarray, bias: float) -> np.ndarray:
         """The softmax probability of class 1, given what each bucket and the biases add to its lead over class 0."""
@@ -90,8 +93,12 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """A text's logits for classes 0 and 1 are ``mean(embeddings[its subwords]) @ weights + biases``."""
+    """A text's logits for classes 0 and 1 are ``mean(embeddings[its subwords]) @ weights + biases``.
 
+    ``embeddings`` has a row for each of the ``buckets``. The vectors of all other buckets are zero.
+    """
+
+    buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
@@ -124,8 +131,20 @@ class SubwordClassifier:
             weight_squares, bias_squares = weight_squares + np.mean(by_weight**2), bias_squares + by_bias**2
             weights -= _WEIGHT_RATE / (np.sqrt(weight_squares) + _DAMPING) * np.outer(by_weight, _TOWARDS_CLASS_1)
             biases -= _BIAS_RATE / (np.sqrt(bias_squares) + _DAMPING) * by_bias * _TOWARDS_CLASS_1
-        return cls(embeddings, weights, biases)
+        buckets = np.flatnonzero(embeddings.any(axis=1))
+        return cls(buckets, embeddings[buckets], weights, biases)
+
+    def to_bytes(self) -> bytes:
+        """The model as the content of an ``.npz`` file."""
+        np.savez(content := io.BytesIO(), **vars(self))
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(content)))
 
     def folded(self) -> tuple[np.ndarray, float]:
         """The arguments of ``Bags.probabilities``. All steps before the softmax are linear, so these suffice."""
-        return self.embeddings @ (self.weights @ _TOWARDS_CLASS_1), float(self.biases @ _TOWARDS_CLASS_1)
+        margins = np.zeros(1 << _BUCKET_BITS, np.float32)
+        margins[self.buckets] = self.embeddings @ (self.weights @ _TOWARDS_CLASS_1)
+        return margins, float(self.biases @ _TOWARDS_CLASS_1)

@@ -1,14 +1,17 @@
 """Scoring texts for toxicity with a subword classifier that is trained on a bounded sample of labelled ones."""
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitscore.functions.shuffling import draw
-from habitscore.llm.frames import PerWorker, by_block, doc_id, text_bytes
+from habitscore.llm.frames import PerWorker, by_block, doc_id, limit_arrow_batches, text_bytes
 from habitscore.llm.subwords import Bags, SubwordClassifier, Training
 
 THRESHOLD = 0.5
+_EXAMPLES = pa.schema({"order": pa.int64(), "text": pa.binary(), "toxic": pa.int32()})
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
@@ -23,21 +26,32 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     return fitting.where(F.col("bytes_so_far") <= max_bytes // 2).select("doc_id", "text", "toxic")
 
 
+def _fit(batches: Iterable[pa.RecordBatch], training: Training) -> SubwordClassifier:
+    rows = pa.Table.from_batches([batch.cast(_EXAMPLES) for batch in batches], _EXAMPLES).sort_by("order")
+    return SubwordClassifier.fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), training)
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 24 << 20, training: Training = Training()
 ) -> SubwordClassifier:
     """Learn ``labels`` (``doc_id``, ``toxic``) from at most ``max_rows`` texts of at most ``max_bytes`` in all.
 
-    Training takes about eight times ``max_bytes`` of memory on the submitting machine. The model depends on the
+    One task fits the sample, in about six times ``max_bytes`` of memory. The model depends on the
     rows and the seed, not on their order or the cluster.
 
     Labels other than 0 and 1, null included, are ignored, as are those of null or unknown ids. If one id has both
     labels it is toxic, and if it has several texts the greatest is used. A null text is an empty one. Without any
     toxic example, nothing is scored as toxic.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [_fit(batches, training).to_bytes()]})
+
+    limit_arrow_batches(docs.sparkSession)
     sample = training_sample(docs, labels, max_rows, max_bytes, training.seed)
-    rows = sample.withColumn("order", draw("doc_id", training.seed + 1)).toArrow().sort_by("order")
-    return SubwordClassifier.fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), training)
+    examples = sample.select(draw("doc_id", training.seed + 1).alias("order"), "text", "toxic")
+    fitted = examples.repartition(1).mapInArrow(fit, "model binary").collect()
+    return SubwordClassifier.from_bytes(fitted[0].model) if fitted else _fit([], training)
 
 
 def _score(docs: DataFrame, model: SubwordClassifier) -> Column:
