@@ -65,9 +65,9 @@ def changes(*keys: np.ndarray) -> np.ndarray:
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` items lie in any of the intervals, which may overlap."""
-    reach = np.zeros(size, np.int64)
-    np.maximum.at(reach, starts, ends)
-    return np.maximum.accumulate(reach, out=reach) > np.arange(size)
+    reach = np.zeros(size, np.int32)
+    np.maximum.at(reach, starts, ends.astype(np.int32))
+    return np.maximum.accumulate(reach, out=reach) > np.arange(size, dtype=np.int32)
 
 
 def covered_by_spans(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:

@@ -5,10 +5,12 @@ and *larger* otherwise. A smaller suffix right after a larger one is *leftmost s
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from habitscore.llm.blocks import bounds_of, changes, ranges
 
-_PENDING = -1
+# All bits are set. Narrow numbers keep more of a shard in the processor's cache.
+_PENDING = np.int32(-1)
 # With fewer suffixes ready than this, a plain loop is quicker than NumPy calls.
 _FEW = 32
 _MAX_COMPARED = 1 << 20
@@ -56,19 +58,19 @@ class _Buckets:
     """The slots of a suffix array by first symbol: in each bucket the larger suffixes, then the smaller ones."""
 
     def __init__(self, symbols: np.ndarray, smaller: np.ndarray):
-        sizes = np.bincount(2 * symbols + smaller, minlength=2 * int(symbols.max()) + 2)
+        sizes = np.bincount(2 * symbols.astype(np.int32) + smaller, minlength=2 * int(symbols.max()) + 2)
         self._symbols, self._bounds = symbols, bounds_of(sizes)[::2]
         self._for_smaller = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
         self._larger_before, self._smaller_before = np.roll(symbols * ~smaller, 1), np.roll(symbols * smaller, 1)
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """The order of all suffixes that follows from an order of the leftmost smaller ones."""
-        size, buckets = len(self._symbols), self._symbols[seeds]
+        size, buckets = len(self._symbols), self._symbols.take(seeds).astype(np.intp)
         # Suffix 0 has no predecessor, so it can fill the slots that the first scan has to pass over.
-        order = np.where(self._for_smaller, 0, _PENDING)
+        order = ~self._for_smaller * _PENDING
         order[self._bounds[buckets + 1] - np.bincount(buckets).cumsum()[buckets] + np.arange(len(seeds))] = seeds
         _scan(order, self._larger_before, self._bounds[:-1].copy())
-        order[1:][self._for_smaller[1:]] = _PENDING
+        order[1:] |= self._for_smaller[1:] * _PENDING
         backwards = order[::-1].copy()
         _scan(backwards, self._smaller_before, size - self._bounds[1:])
         return backwards[::-1]
@@ -81,7 +83,7 @@ def _names(symbols: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np
     # If a substring is as long as the one before it, that one's symbols lie that far back.
     differs = spelled != spelled.take(np.arange(len(spelled)) - sizes.repeat(sizes))
     is_new = (sizes[1:] != sizes[:-1]) | np.logical_or.reduceat(differs, bounds_of(sizes)[1:-1])
-    names = np.empty(len(ranking), np.intp)
+    names = np.empty(len(ranking), np.min_scalar_type(is_new.sum()))
     names[ranking] = bounds_of(is_new)
     return names
 
@@ -89,15 +91,18 @@ def _names(symbols: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of two or more symbols, of which the last is the only 0."""
     smaller = _classify(symbols)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
+    leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
     buckets = _Buckets(symbols, smaller)
-    numbers = np.full(len(symbols), -1, np.int32)
-    numbers[leftmost] = np.arange(len(leftmost))
-    ranking = numbers.take(buckets.induce(leftmost.take(symbols.take(leftmost).argsort(kind="stable"))))
-    ranking = ranking.compress(ranking >= 0)
+    order = buckets.induce(leftmost.take(symbols.take(leftmost).argsort(kind="stable")))
+    ranking = is_leftmost.cumsum(dtype=np.int32).take(order.compress(is_leftmost.take(order))) - 1
     names = _names(symbols, leftmost, ranking)
-    if names.max() + 1 < len(names):
-        ranking = _sort_suffixes(names)
+    is_tied = (np.bincount(names) > 1).take(names)
+    if is_tied.any():
+        # A unique name is in its place already, and matters to others only where it ends a run of tied ones.
+        needed = is_tied | np.roll(is_tied, 1)
+        needed[-1] = True
+        ranking[needed.take(ranking)] = np.flatnonzero(needed).take(_sort_suffixes(names.compress(needed)))
     return buckets.induce(leftmost.take(ranking))
 
 
@@ -116,16 +121,17 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """
     size = len(data)
     symbols = np.append(data.astype(np.int16), np.int16(-1))
-    previous = np.empty(size, np.intp)
-    previous[order] = np.append(size, order)[:-1]
-    positions = np.arange(size)
-    match_ends = np.zeros(size, np.intp)
-    pending = np.flatnonzero(symbols[positions - 1] != symbols[previous - 1])
-    partners, matched = previous[pending], 0
+    previous, match_ends = np.zeros((2, size), np.int32)
+    previous[order] = np.append(np.int32(size), order)[:-1]
+    preceding = np.roll(symbols, 1)
+    pending = np.flatnonzero(preceding[:-1] != preceding.take(previous))
+    partners, matched = previous.take(pending), 0
     while len(pending):
-        stride = matched + np.arange(max(1, min(matched + 4, _MAX_COMPARED // len(pending))))[:, None]
-        differs = symbols.take(pending + stride, mode="clip") != symbols.take(partners + stride, mode="clip")
-        ended = differs.any(axis=0)
-        match_ends[pending[ended]] = pending[ended] + matched + differs[:, ended].argmax(axis=0)
-        pending, partners, matched = pending[~ended], partners[~ended], matched + len(stride)
-    return np.maximum.accumulate(match_ends) - positions
+        stride = max(16, min(matched, _MAX_COMPARED // len(pending)))
+        ahead = sliding_window_view(np.pad(symbols[matched:], (0, stride)), stride)
+        differs = ahead[pending] != ahead[partners]
+        firsts = differs.argmax(axis=1)
+        match_ends[pending] = pending + matched + firsts
+        going_on = (firsts == 0) & ~differs[:, 0]
+        pending, partners, matched = pending.compress(going_on), partners.compress(going_on), matched + stride
+    return np.maximum.accumulate(match_ends) - np.arange(size, dtype=np.int32)

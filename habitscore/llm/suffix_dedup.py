@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitscore.llm.blocks import (
-    BLOCK_BYTES,
     SPANS,
     Runs,
     Texts,
@@ -51,11 +50,12 @@ from habitscore.llm.frames import (
 )
 from habitscore.llm.packets import ONLY, PACKETS, deliver, pack, same_hash
 from habitscore.llm.suffix_array import permuted_common_prefixes, suffix_array
-from habitscore.llm.words import RabinKarp, find_in_own_list, scramble
+from habitscore.llm.words import BASE, find_in_own_list, scramble
 from habitscore.operators.joins import lookup_join
 
 _SECTION_BYTES = 4096
-_HASHED_AT_ONCE = BLOCK_BYTES // 32
+# Few enough positions for their hashes to stay in the processor's cache.
+_HASHED_AT_ONCE = 12_000
 _PASSAGES = "doc_id long, text_hash long, offset long, home long, size long, passage binary"
 _FINDINGS = f"doc_id long, text_hash long, spans {SPANS}, undecided binary"
 _RESULT = f"struct<n_bytes: long, n_removed: long, removed: {SPANS}, kept_bytes: binary>"
@@ -63,7 +63,14 @@ _RESULT = f"struct<n_bytes: long, n_removed: long, removed: {SPANS}, kept_bytes:
 
 def _least_hashes(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     """The anchor of the string at every position that has ``length`` bytes left."""
-    least = RabinKarp(scramble(np.arange(256)).take(data)).sliding(anchor_length)
+    # A substring's hash folds together the mixed eight-byte words that cover it.
+    width, count = min(anchor_length, 8), len(data) - anchor_length + 1
+    mixed = (np.ndarray(len(data), "<u8", np.pad(data, (0, 7)), strides=(1,)) << 64 - 8 * width) + np.uint64(BASE)
+    mixed ^= mixed >> 29
+    mixed *= np.uint64(BASE)
+    least = mixed[anchor_length - width :][:count].astype(np.int64)
+    for offset in range(0, anchor_length - width, 8):
+        least += (least << 5) + mixed[offset : offset + count].view(np.int64)
     seen, wanted = 1, length - anchor_length + 1
     while seen < wanted:
         step = min(seen, wanted - seen)
@@ -102,15 +109,18 @@ def _shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFr
     """For each ``doc_id``, the ``anchors`` that it shares with another document, and their homes."""
     buckets = shuffle_partitions(texts)
     make_packets = partial(_anchor_packets, length=length, anchor_length=anchor_length, buckets=buckets)
-    return (
+    shared = stored(
         deliver(map_blocks(texts, make_packets, f"{PACKETS}, section array<long>"), buckets)
         .withColumns({"holders": F.count("*").over(same_hash()), "home": F.min("section").over(same_hash())})
         .where((F.col("holders") > 1) | (F.col("role") != ONLY))
-        # The scattered later holders learn the home from the first holder in their block.
-        .withColumn("home", F.min_by("home", "role").over(Window.partitionBy("hash", "block")))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("hash", "home")).alias("anchors"))
+        .select("doc_id", "hash", "home", "role", "block"),
+        "anchor-homes",
     )
+    # The scattered later holders learn the home from the first holder in their block.
+    learned = F.min_by("home", "role").over(Window.partitionBy("hash", "block"))
+    is_only = F.col("role") == ONLY
+    homes = shared.where(is_only).union(shared.where(~is_only).withColumn("home", learned))
+    return homes.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("hash", "home")).alias("anchors"))
 
 
 def _passages(block: pa.RecordBatch, length: int, anchor_length: int) -> pa.RecordBatch:
@@ -231,8 +241,7 @@ def remove_repeated_bytes(
     if not 1 <= anchor_length <= length:
         raise ValueError("an anchor needs at least one byte, and no more than a string has")
     texts = docs.select(doc_id(), text_bytes()).where("doc_id IS NOT NULL")
-    anchors = stored(_shared_anchors(texts, length, anchor_length), "shared-anchors")
-    anchored = texts.join(anchors, "doc_id").select("*", text_hash())
+    anchored = texts.join(_shared_anchors(texts, length, anchor_length), "doc_id").select("*", text_hash())
     passages = map_blocks(anchored, partial(_passages, length=length, anchor_length=anchor_length), _PASSAGES)
     findings = stored(_search(stored(passages, "passages"), length, shard_bytes), "shard-findings")
 
