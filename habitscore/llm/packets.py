@@ -1,7 +1,7 @@
 """Shuffling one hash for nearly every word of a corpus.
 
 A row apiece would be several times the size of the text. So a block of documents sends each partition one packet
-of arrays, which Spark unpacks after the shuffle. Only the block's first holder of a hash goes to that hash's
+of arrays, which is unpacked after the shuffle. Only the block's first holder of a hash goes to that hash's
 partition, and later holders are scattered. A passage that is in every document thus costs its partition one row per
 block.
 """
@@ -39,6 +39,14 @@ def pack(hashes: np.ndarray, routes: np.ndarray, ids: np.ndarray, buckets: int,
     return pa.record_batch(labels | {name: lists(values[sent], bounds) for name, values in arrays.items()})
 
 
+def unpack(packets: pa.RecordBatch) -> pa.RecordBatch:
+    """Give each entry of some packets a row."""
+    labels, arrays = packets.schema.names[:3], packets.schema.names[3:]
+    of_packet = packets["hash"].value_parent_indices()
+    repeated = {name: packets[name].take(of_packet) for name in labels}
+    return pa.record_batch(repeated | {name: packets[name].flatten() for name in arrays})
+
+
 def deliver(packets: DataFrame, buckets: int) -> DataFrame:
     """Shuffle the packets and give each of their entries a row."""
     labels, arrays = packets.columns[:3], packets.columns[3:]

@@ -15,6 +15,7 @@ Hashes decide only where bytes are compared, never whether they are equal.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ from habitscore.llm.frames import (
     with_fields,
     with_found,
 )
-from habitscore.llm.packets import ONLY, PACKETS, deliver, pack, same_hash
+from habitscore.llm.packets import ONLY, PACKETS, pack, unpack
 from habitscore.llm.suffix_array import permuted_common_prefixes, suffix_array
 from habitscore.llm.words import BASE, find_in_own_list, scramble
 from habitscore.operators.joins import lookup_join
@@ -56,6 +57,8 @@ from habitscore.operators.joins import lookup_join
 _SECTION_BYTES = 4096
 # Few enough positions for their hashes to stay in the processor's cache.
 _HASHED_AT_ONCE = 12_000
+_ANCHORS_PER_PARTITION = 1_500_000
+_ENTRIES = "bucket int, role int, block long, hash long, doc_id long, home long"
 _PASSAGES = "doc_id long, text_hash long, offset long, home long, size long, passage binary"
 _FINDINGS = f"doc_id long, text_hash long, spans {SPANS}, undecided binary"
 _RESULT = f"struct<n_bytes: long, n_removed: long, removed: {SPANS}, kept_bytes: binary>"
@@ -102,20 +105,36 @@ def _anchor_packets(block: pa.RecordBatch, length: int, anchor_length: int, buck
     rows = owners(runs.bounds)
     ids = block["doc_id"].to_numpy()[rows]
     sections = scramble(ids).view(np.int64) + (runs.starts - texts.bounds[rows]) // _SECTION_BYTES
-    return pack(anchors, anchors, ids, buckets, section=sections)
+    return pack(anchors, anchors, ids, buckets, home=sections)
+
+
+def _agree_on_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of a partition's shared anchors, each with the home that its anchor's first entry proposed.
+
+    Only those first entries are held, so a frequent anchor takes no more memory than a rare one.
+    """
+    held, was_shared = [], np.zeros(0, bool)
+    for packets in batched(batches, 4):
+        entries = pa.concat_batches([*held, *map(unpack, packets)])
+        # Dictionary codes rise in the order in which the values first appear.
+        anchors = entries["hash"].dictionary_encode().indices.to_numpy()
+        is_first = np.diff(np.maximum.accumulate(anchors), prepend=-1) > 0
+        firsts, is_shared = entries.filter(is_first), np.bincount(anchors) > 1
+        is_shared[: len(was_shared)] |= was_shared
+        held, was_shared = [firsts], is_shared
+        others = entries.drop_columns("home").filter(~is_first)
+        yield others.append_column("home", firsts["home"].take(anchors[~is_first]))
+    for firsts in held:
+        yield firsts.filter(was_shared | (firsts["role"].to_numpy() != ONLY))
 
 
 def _shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """For each ``doc_id``, the ``anchors`` that it shares with another document, and their homes."""
-    buckets = shuffle_partitions(texts)
+    expected = 2 * (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // (length - anchor_length + 2)
+    buckets = max(shuffle_partitions(texts), expected // _ANCHORS_PER_PARTITION + 1)
     make_packets = partial(_anchor_packets, length=length, anchor_length=anchor_length, buckets=buckets)
-    shared = stored(
-        deliver(map_blocks(texts, make_packets, f"{PACKETS}, section array<long>"), buckets)
-        .withColumns({"holders": F.count("*").over(same_hash()), "home": F.min("section").over(same_hash())})
-        .where((F.col("holders") > 1) | (F.col("role") != ONLY))
-        .select("doc_id", "hash", "home", "role", "block"),
-        "anchor-homes",
-    )
+    packets = map_blocks(texts, make_packets, f"{PACKETS}, home array<long>").repartitionById(buckets, "bucket")
+    shared = stored(packets.mapInArrow(_agree_on_homes, _ENTRIES).drop("bucket"), "anchor-homes")
     # The scattered later holders learn the home from the first holder in their block.
     learned = F.min_by("home", "role").over(Window.partitionBy("hash", "block"))
     is_only = F.col("role") == ONLY
