@@ -109,21 +109,24 @@ def _anchor_packets(block: pa.RecordBatch, length: int, anchor_length: int, buck
 
 
 def _agree_on_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of a partition's shared anchors, each with the home that its anchor's first entry proposed.
+    """The entries of a partition's shared anchors, all entries of an anchor with the same home.
 
-    Only those first entries are held, so a frequent anchor takes no more memory than a rare one.
+    That is the least one proposed when the anchor first appears, so that neighbouring anchors mostly agree. Only one
+    entry per anchor is held, so a frequent anchor takes no more memory than a rare one.
     """
-    held, was_shared = [], np.zeros(0, bool)
-    for packets in batched(batches, 4):
+    held, settled, was_shared = [], np.zeros(0, np.int64), np.zeros(0, bool)
+    for packets in batched(batches, 8):
         entries = pa.concat_batches([*held, *map(unpack, packets)])
         # Dictionary codes rise in the order in which the values first appear.
         anchors = entries["hash"].dictionary_encode().indices.to_numpy()
-        is_first = np.diff(np.maximum.accumulate(anchors), prepend=-1) > 0
-        firsts, is_shared = entries.filter(is_first), np.bincount(anchors) > 1
+        is_first, is_shared = np.diff(np.maximum.accumulate(anchors), prepend=-1) > 0, np.bincount(anchors) > 1
+        homes = entries["home"].to_numpy()[is_first]
+        np.minimum.at(homes, anchors, entries["home"].to_numpy())
+        homes[: len(settled)] = settled
         is_shared[: len(was_shared)] |= was_shared
-        held, was_shared = [firsts], is_shared
-        others = entries.drop_columns("home").filter(~is_first)
-        yield others.append_column("home", firsts["home"].take(anchors[~is_first]))
+        entries = entries.drop_columns("home").append_column("home", pa.array(homes.take(anchors)))
+        held, settled, was_shared = [entries.filter(is_first)], homes, is_shared
+        yield entries.filter(~is_first)
     for firsts in held:
         yield firsts.filter(was_shared | (firsts["role"].to_numpy() != ONLY))
 

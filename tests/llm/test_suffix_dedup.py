@@ -2,13 +2,15 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from habitscore.llm import queries
+from habitscore.llm.packets import pack
 from habitscore.llm.suffix_array import permuted_common_prefixes, suffix_array
-from habitscore.llm.suffix_dedup import remove_repeated_bytes
+from habitscore.llm.suffix_dedup import _agree_on_homes, remove_repeated_bytes
 from tests.llm.brute_force import intervals, repeated_places, sha256
 from tests.llm.corpus import assert_rows_carried, odd_documents, prose, sample_rows, with_clashing_columns
 
@@ -55,6 +57,15 @@ def test_odd_rows_lose_exactly_the_bytes_of_earlier_strings(odd_docs, options):
         assert row.kept_bytes == without(data, removed)
 
 
+def test_an_anchor_keeps_its_home_however_many_batches_bring_it():
+    anchors = np.random.default_rng(0).integers(600, size=(30, 20))
+    ids = np.arange(600).reshape(30, 20)
+    packets = (pack(own, own, holders, 1, home=-holders) for own, holders in zip(anchors, ids, strict=True))
+    entries = pa.concat_batches(list(_agree_on_homes(packets))).to_pandas()
+    assert sorted(entries.doc_id) == sorted(ids[np.bincount(anchors.ravel())[anchors] > 1])
+    assert set(entries.groupby("hash").home.nunique()) == {1}
+
+
 def test_tables_without_any_string(no_docs, odd_docs):
     assert remove_repeated_bytes(no_docs).collect() == []
     assert [row.kept_bytes for row in remove_repeated_bytes(odd_docs.where("text IS NULL")).collect()] == [b"", b""]
