@@ -121,10 +121,12 @@ class ModelStore:
     def save_gym_networks(self, shared: SequenceModel, groups: Iterable[Mapping[str, Network]]) -> None:
         """Save tuned copies of ``shared``, a group of gym labels at a time, and commit them all together.
 
-        The label is a column and not a folder name, because labels may differ only in case or spaces.
+        The label is a column and not a folder name, because labels may differ only in case or spaces. Without any
+        group, an empty table is saved.
         """
 
         def write(path: str) -> None:
+            small_frame(self._spark, [], _GYM_NETWORKS).write.parquet(path)
             for networks in groups:
                 rows = [(label, *row) for label, network in networks.items() for row in tensor_rows(network)]
                 small_frame(self._spark, rows, _GYM_NETWORKS).write.mode("append").parquet(path)
