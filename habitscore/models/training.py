@@ -1,8 +1,9 @@
 """Data-parallel training of networks. Examples stay in their shards; only weights and sums travel."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,10 @@ _MAX_GRADIENT_NORM = 5.0
 # Epochs run twice as fast in single precision. Weights, losses, scores and whole-data gradients stay in double.
 _WORKING_PRECISION = np.float32
 
+# The shares of an epoch's change that each pass tries. Nearly always the whole change lowers the loss.
+_SHARES_BY_PASS = ([1.0], [0.5**halvings for halvings in range(1, 9)])
+
 _EXAMPLE = ("static", "steps", "label", "weight")
-_MAX_HALVINGS = 8
 _GRADIENT_ROWS = 64
 
 
@@ -54,24 +57,26 @@ class TrainingState:
     kept_share: float = 1.0
 
 
-def measure(shards: Shards, networks: Mapping[int, Network]) -> dict[int, Fit]:
-    """How well each network fits its examples."""
+def measure(shards: Shards, networks_of: Callable[[int], Sequence[Network]]) -> dict[int, list[Fit]]:
+    """How well each of a model's networks fits its examples, all in one pass. Tasks call ``networks_of(model)``."""
 
     def add_up(model: int, shard: int, blocks: Iterator[Block]) -> np.ndarray:
-        sums = np.zeros(2)
-        for block in blocks:
-            logs = networks[model].log_probabilities(block["static"], block["steps"])
-            sums += weighted_loss(logs, block["label"], block["weight"]), (logs.argmax(axis=1) == block["label"]).sum()
-        return sums
+        networks = networks_of(model)
+        return sum(np.hstack([_loss_and_hits(network, block) for network in networks]) for block in blocks)
+
+    means = {model: sums.reshape(-1, 2) / shards.sizes[model] for model, sums in shards.total(add_up).items()}
+    return {model: [Fit(*fit) for fit in fits.tolist()] for model, fits in means.items()}
+
 
-    totals = shards.only(networks).total(add_up)
-    return {model: Fit(*(sums / shards.sizes[model]).tolist()) for model, sums in totals.items()}
+def _loss_and_hits(network: Network, block: Block) -> tuple[float, int]:
+    logs = network.log_probabilities(block["static"], block["steps"])
+    return weighted_loss(logs, block["label"], block["weight"]), (logs.argmax(axis=1) == block["label"]).sum()
 
 
 def start(shards: Shards, network: Network) -> dict[int, TrainingState]:
     """The state of every model before its first epoch, each with its own copy of ``network``."""
-    fits = measure(shards, dict.fromkeys(shards.sizes, network))
-    return {model: TrainingState(network, np.zeros((2, network.layout.size)), 0.0, fit) for model, fit in fits.items()}
+    fits, size = measure(shards, lambda model: [network]), network.layout.size
+    return {model: TrainingState(network, np.zeros((2, size)), 0.0, fit) for model, (fit,) in fits.items()}
 
 
 def _train_on_shard(
@@ -129,14 +134,20 @@ def train_epoch(
     for leg in shards.legs:
         reached = _train_leg(shards, reached, epoch, leg, recipe)
 
-    changes = {model: reached[model].network.weights - state.network.weights for model, state in states.items()}
-    trained = {model: replace(reached[model], network=state.network, kept_share=0.0) for model, state in states.items()}
-    for halvings in range(_MAX_HALVINGS + 1):
-        trials = {model: states[model].network.moved(change / 2**halvings) for model, change in changes.items()}
-        for model, fit in measure(shards, trials).items():
-            if fit.loss < states[model].fit.loss:
-                trained[model] = replace(trained[model], network=trials[model], fit=fit, kept_share=0.5**halvings)
-                del changes[model]
+    origins = {model: state.network for model, state in states.items()}
+    changes = {model: reached[model].network.weights - origin.weights for model, origin in origins.items()}
+    trained = {model: replace(reached[model], network=origin, kept_share=0.0) for model, origin in origins.items()}
+
+    def trials(shares: Sequence[float], model: int) -> list[Network]:
+        return [origins[model].moved(share * changes[model]) for share in shares]
+
+    for shares in _SHARES_BY_PASS:
+        for model, fits in measure(shards.only(changes), partial(trials, shares)).items():
+            for share, network, fit in zip(shares, trials(shares, model), fits, strict=True):
+                if fit.loss < states[model].fit.loss:
+                    trained[model] = replace(trained[model], network=network, fit=fit, kept_share=share)
+                    del changes[model]
+                    break
         if not changes:
             break
     for model, state in trained.items():

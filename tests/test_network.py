@@ -13,7 +13,7 @@ from habitscore.models.cells import CELLS
 from habitscore.models.network import Layout, Network
 from habitscore.models.shards import Dealing, dealt, shard_count
 from habitscore.models.tensors import network_table, read_network, tensor_rows
-from habitscore.models.training import Recipe, start, train_epoch
+from habitscore.models.training import Recipe, measure, start, train_epoch
 from habitscore.schema import NETWORK
 from tests.support.plain_network import Examples
 
@@ -165,3 +165,15 @@ def test_an_epoch_that_would_raise_the_loss_is_shortened_and_says_so(examples, c
     state = trained(examples, SMALL, epochs=1, learning_rate=30)
     assert state.fit.loss <= trained(examples, SMALL, epochs=0).fit.loss
     assert state.kept_share < 1 and f"kept {state.kept_share:g} of its change" in caplog.text
+
+
+def test_one_more_pass_finds_the_longest_step_that_lowers_the_loss(examples, monkeypatch):
+    passes, total = [], sharding.Shards.total
+    with dealt(examples, "id", Dealing(1)) as shards:
+        before = start(shards, Network.random(SMALL, seed=1))
+        monkeypatch.setattr(sharding.Shards, "total", lambda *arguments: passes.append(1) or total(*arguments))
+        after = train_epoch(shards, before, 0, Recipe(32, 3, seed=0))[0]
+        assert 0 < after.kept_share < 0.5 and len(passes) == 3
+        twice_as_far = after.network.moved(after.network.weights - before[0].network.weights)
+        kept, longer = measure(shards, lambda model: [after.network, twice_as_far])[0]
+    assert kept == after.fit and kept.loss < before[0].fit.loss <= longer.loss
