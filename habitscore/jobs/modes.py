@@ -44,6 +44,7 @@ MODES = {
         "train": sequence.train,
         "tune": tuning.tune,
         "inference": sequence.score,
+        "inference_counted": sequence.score_and_count,
         "tune_per_label": gym_networks.tune,
         "inference_per_label": gym_networks.score,
     },

@@ -125,6 +125,16 @@ def score(spark: SparkSession, settings: Settings) -> DataFrame:
     return publish(scores.drop("last_visit"), history, settings.run_time)
 
 
+def score_and_count(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Mode ``inference_counted``: ``score``, returning also how many ``fetched_visits`` the source handed over."""
+    history, model = settings.score_history(spark), load_model(spark, settings)
+    count = settings.visit_count or model.visits_needed
+    fetched = materialize(settings.fetch_for_scoring(spark, count), "fetched-visits")
+    counts = fetched.groupBy("client_id").agg(F.count("*").alias("fetched_visits"))
+    scores = model.score_clients(latest_visits(fetched, count)).drop("last_visit")
+    return publish(scores.join(counts, "client_id"), history, settings.run_time, unstored=["fetched_visits"])
+
+
 def score_door_log(spark: SparkSession, settings: Settings) -> DataFrame:
     """Score every member who has checked in, straight from the door log. Returns the scores with ``last_visit``."""
     history, model = settings.score_history(spark), load_model(spark, settings)

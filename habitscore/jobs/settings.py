@@ -231,14 +231,18 @@ class Settings:
         """Those of ``visits`` that went to the chosen gyms."""
         return at_gyms(self.visits(spark), self.table(spark, "gyms"), self.required("gym_labels"))
 
-    def latest_chosen_visits(self, spark: SparkSession, needed: int) -> DataFrame:
-        """Each client's latest ``visit_count``, or else ``needed``, of those. A database picks them if it can."""
-        count = self.visit_count or needed
-        if _is_database(self.feature_dir or self.data) and (database := self._database(spark, self.data)).ranks_rows:
+    def fetch_for_scoring(self, spark: SparkSession, count: int) -> DataFrame:
+        """At least each client's latest ``count`` of those. A database hands over no others."""
+        if _is_database(self.feature_dir or self.data):
             gym_ids = listed_gyms(self.table(spark, "gyms"), self.required("gym_labels"))
             if gym_ids is not None:
-                return latest_visits(database.read_latest_visits(gym_ids, count, self.cutoff), count)
-        return latest_visits(self.chosen_visits(spark), count)
+                return self._database(spark, self.data).read_latest_visits(gym_ids, count, self.cutoff)
+        return self.chosen_visits(spark)
+
+    def latest_chosen_visits(self, spark: SparkSession, needed: int) -> DataFrame:
+        """Each client's latest ``visit_count``, or else ``needed``, visits to the chosen gyms."""
+        count = self.visit_count or needed
+        return latest_visits(self.fetch_for_scoring(spark, count), count)
 
     def feature_table(self, spark: SparkSession) -> VisitFeatures:
         return VisitFeatures(spark, self.required("feature_dir"))

@@ -29,19 +29,46 @@ def _bound(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return bind(rows.toDF(*map(str.lower, rows.columns)), schema, table)
 
 
+def _eligible(row: str, stored: Mapping[str, str], gym_ids: Sequence[int], cutoff: datetime | None) -> str:
+    """The condition that the visit under the alias ``row`` has a client, is in time and went to one of the gyms."""
+    client, date, gym = (f'{row}."{stored[name]}"' for name in ("client_id", "visit_date", "gym_id"))
+    in_time = f"<= CAST('{cutoff.isoformat(' ')}' AS TIMESTAMP)" if cutoff else "IS NOT NULL"
+    gyms = ", ".join(f"{gym_id:d}" for gym_id in gym_ids)
+    return f"{client} IS NOT NULL AND {date} {in_time} AND " + (f"{gym} IN ({gyms})" if gyms else "1 = 0")
+
+
 def latest_visits_query(
     table: str, stored: Mapping[str, str], gym_ids: Sequence[int], count: int, cutoff: datetime | None
 ) -> str:
     """Standard SQL for each client's latest ``count`` visits to some gyms. ``stored`` gives the columns' spellings."""
-    visit, client, date, gym = (f'"{stored[name]}"' for name in ("visit_id", "client_id", "visit_date", "gym_id"))
-    in_time = f"<= TIMESTAMP '{cutoff.isoformat(' ')}'" if cutoff else "IS NOT NULL"
-    gyms = ", ".join(f"{gym_id:d}" for gym_id in gym_ids) or "NULL"
+    visit, client, date = (f'"{stored[name]}"' for name in ("visit_id", "client_id", "visit_date"))
     return f"""SELECT * FROM (
         SELECT v.*, ROW_NUMBER() OVER (PARTITION BY {client} ORDER BY {date} DESC, {visit} DESC) AS "visit_recency"
-        FROM {table} v WHERE {client} IS NOT NULL AND {date} {in_time} AND {gym} IN ({gyms})
+        FROM {table} v WHERE {_eligible("v", stored, gym_ids, cutoff)}
     ) ranked WHERE "visit_recency" <= {count:d}"""
 
 
+def latest_visits_query_without_windows(
+    table: str, stored: Mapping[str, str], gym_ids: Sequence[int], count: int, cutoff: datetime | None
+) -> str:
+    """The same rows from a database that cannot rank within groups. A large table needs an index on the client id.
+
+    The oldest visit to keep is looked up once per client, not once per row, so a busy client costs only two sorts.
+    """
+    visit, client, date = (f'"{stored[name]}"' for name in ("visit_id", "client_id", "visit_date"))
+    others = ", ".join(f'v."{spelling}"' for name, spelling in stored.items() if name != "client_id")
+    # As a range, because for an equality Derby hashes the whole table anew for each client and ignores the index.
+    same_client = f"o.{client} BETWEEN c.{client} AND c.{client}"
+    oldest_kept = f"""FROM {table} o WHERE {same_client} AND {_eligible("o", stored, gym_ids, cutoff)}
+        ORDER BY o.{date} DESC, o.{visit} DESC OFFSET {count - 1:d} ROWS FETCH FIRST 1 ROW ONLY"""
+    # Every client has a match. The join is an outer one only to make the database start from the clients.
+    return f"""SELECT b.{client}, {others} FROM (
+        SELECT c.{client}, (SELECT o.{date} {oldest_kept}) AS since, (SELECT o.{visit} {oldest_kept}) AS since_id
+        FROM (SELECT DISTINCT e.{client} FROM {table} e WHERE {_eligible("e", stored, gym_ids, cutoff)}) c
+    ) b LEFT JOIN {table} v ON v.{client} = b.{client} AND {_eligible("v", stored, gym_ids, cutoff)}
+        AND (b.since IS NULL OR v.{date} > b.since OR (v.{date} = b.since AND v.{visit} >= b.since_id))"""
+
+
 class Database:
     """A database address and Spark's JDBC options for it, such as ``user`` or ``numPartitions``.
 
@@ -58,8 +85,7 @@ class Database:
         tables: Mapping[str, str] | None = None,
     ):
         self._spark, self._prefix, self._tables = spark, prefix, tables or {}
-        # Derby's ROW_NUMBER takes no PARTITION BY.
-        self.ranks_rows = not url.startswith("jdbc:derby:")
+        self.url = url
         self._options = {"url": url, "numPartitions": _CONNECTIONS, **(options or {})}
         # Except for PostgreSQL, Spark hands local times to JDBC as UTC instants, which JDBC then shows in the
         # JVM's zone. That shift is undone on both ways, so the database holds the times as written.
@@ -87,7 +113,7 @@ class Database:
         dealt = f'(SELECT t.*, ABS(MOD("{key}", {readers})) AS "reader" FROM {table} t) dealt'
         return self._reader().load(dbtable=dealt, partitionColumn="reader", lowerBound=0, upperBound=readers)
 
-    def _source(self, name: str) -> str:
+    def source(self, name: str) -> str:
         """What stands for a declared table in a ``FROM`` clause."""
         source = self._tables.get(name, name)
         return f"({source})" if re.match(r"\s*(SELECT|WITH)\s", source, re.IGNORECASE) else self._prefix + source
@@ -100,7 +126,7 @@ class Database:
         return _bound(rows, schema, table), stored
 
     def _scan(self, name: str, schema: T.StructType) -> DataFrame:
-        table = self._source(name)
+        table = self.source(name)
         rows, stored = self._whole(table, schema)
         if _ROW_KEYS.get(name) in stored:
             return _bound(self._by_ranges(table, stored[_ROW_KEYS[name]]), schema, table)
@@ -111,10 +137,12 @@ class Database:
         return self._unshifted(self._scan(name, schema or TABLES[name]), writing=False)
 
     def read_latest_visits(self, gym_ids: Sequence[int], count: int, cutoff: datetime | None) -> DataFrame:
-        """Have a database that ``ranks_rows`` hand over only each client's latest visits to some gyms."""
-        table = self._source("visits")
+        """Have the database hand over only each client's latest visits to some gyms."""
+        # Derby's ROW_NUMBER takes no PARTITION BY.
+        query = latest_visits_query_without_windows if self.url.startswith("jdbc:derby:") else latest_visits_query
+        table = self.source("visits")
         _, stored = self._whole(table, VISITS)
-        latest = self._dealt_out(f"({latest_visits_query(table, stored, gym_ids, count, cutoff)})", stored["client_id"])
+        latest = self._dealt_out(f"({query(table, stored, gym_ids, count, cutoff)})", stored["client_id"])
         return self._unshifted(_bound(latest, VISITS, table), writing=False)
 
     def read_visits(self, cutoff: datetime) -> DataFrame:
@@ -126,7 +154,7 @@ class Database:
         """Append rows, creating the table if it is missing. NaN and infinities are stored as null."""
         storable = self._unshifted(non_finite_to_null(rows), writing=True)
         options = {"batchsize": _ROWS_PER_TRIP, **self._options}
-        storable.write.format("jdbc").options(**options).save(dbtable=self._source(name), mode="append")
+        storable.write.format("jdbc").options(**options).save(dbtable=self.source(name), mode="append")
 
 
 class DatabaseScoreHistory:

@@ -243,3 +243,12 @@ def test_the_statement_for_a_database_picks_the_latest_visits(spark, odd_dir, cu
     statement = latest_visits_query("visits", {name: name for name in VISITS.names}, [1, 2, 3], 5, cutoff)
     expected = recent_visits(spark, odd_dir, 5, cutoff).select(VISITS.names)
     assert_same_rows(sql(odd_dir, statement).select(VISITS.names), expected)
+
+
+@pytest.mark.parametrize("count, cutoff", [(5, None), (5, TRAINING_CUTOFF), (1, None)])
+def test_a_database_without_window_functions_hands_over_only_the_latest_visits(spark, odd_dir, count, cutoff):
+    database = scratch_database(spark)
+    database.append("visits", read_table(spark, odd_dir, "visits"))
+    expected = non_finite_to_null(recent_visits(spark, odd_dir, count, cutoff).select(VISITS.names))
+    assert_same_rows(database.read_latest_visits([1, 2, 3], count, cutoff), expected)
+    assert database.read_latest_visits([], count, cutoff).isEmpty()
