@@ -85,7 +85,7 @@ class Training:
 
     dimensions: int = 8
     epochs: int = 3
-    min_steps: int = 200
+    min_steps: int = 600
     rate: float = 30.0
     shrinkage: float = 3e-5
     seed: int = 0
