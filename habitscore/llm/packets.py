@@ -20,10 +20,28 @@ PACKETS = "bucket int, role int, block long, hash array<long>, doc_id array<long
 ONLY, FIRST, LATER = range(3)
 
 
+def may_repeat(hashes: np.ndarray) -> np.ndarray:
+    """Mark every hash that occurs more than once, and the few others that share their high bits with another."""
+    # A hash's place goes into its low bits, because sorting values is much quicker than ranking them.
+    low = (1 << len(hashes).bit_length()) - 1
+    placed = np.sort(hashes & ~low | np.arange(len(hashes)))
+    pairs = np.flatnonzero((placed[1:] | low) == (placed[:-1] | low))
+    marked = np.zeros(len(hashes), bool)
+    marked[placed[pairs] & low] = marked[placed[pairs + 1] & low] = True
+    return marked
+
+
+def first_places(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the place where it first appears."""
+    places, suspects = np.arange(len(hashes)), np.flatnonzero(may_repeat(hashes))
+    _, firsts, groups = np.unique(hashes[suspects], return_index=True, return_inverse=True)
+    places[suspects] = suspects[firsts[groups]]
+    return places
+
+
 def pack(hashes: np.ndarray, routes: np.ndarray, ids: np.ndarray, buckets: int, **more: np.ndarray) -> pa.RecordBatch:
     """The packets of a block. ``ids`` must ascend, and equal items must have equal ``hashes`` and ``routes``."""
-    _, firsts, groups = np.unique(hashes, return_index=True, return_inverse=True)
-    first = firsts[groups]
+    first = first_places(hashes)
     later = ids != ids[first]
     roles = np.where(later, LATER, ONLY)
     roles[first[later]] = FIRST

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from habitscore.llm import queries
+from habitscore.llm import queries, suffix_dedup
 from habitscore.llm.packets import pack
 from habitscore.llm.suffix_array import permuted_common_prefixes, suffix_array
 from habitscore.llm.suffix_dedup import _agree_on_homes, remove_repeated_bytes
@@ -66,6 +66,26 @@ def test_an_anchor_keeps_its_home_however_many_batches_bring_it():
     assert set(entries.groupby("hash").home.nunique()) == {1}
 
 
+def test_a_shard_sorts_only_the_bytes_that_may_repeat(monkeypatch):
+    draw, sorted_bytes = random.Random(3), []
+    common = draw.randbytes(90)
+    passages = [draw.randbytes(400) + own + draw.randbytes(400) for own in (common, common[:60], common[10:], b"")]
+    places = {"offset": [7] * 4, "size": list(map(len, passages)), "is_split": [False] * 4}
+    shard = pa.record_batch({"doc_id": [1, 2, 3, 4], "text_hash": [0] * 4, "passage": passages, **places})
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda data: sorted_bytes.append(len(data)) or suffix_array(data))
+    rows = [row for batch in suffix_dedup._search_shard(shard, 50) for row in batch.to_pylist()]
+    spans = [(row["doc_id"], span["start"], span["end"]) for row in rows for span in row["spans"]]
+    assert (spans, sorted_bytes) == ([(2, 407, 467), (3, 407, 487)], [90 + 60 + 80])
+
+
+def test_shared_anchors_are_stored_in_packets_and_not_a_row_each(spark, monkeypatch):
+    tables, store, text = {}, suffix_dedup.stored, random.Random(4).randbytes(50_000).hex()
+    monkeypatch.setattr(suffix_dedup, "stored", lambda rows, name: tables.setdefault(name, store(rows, name)))
+    docs = spark.range(2, numPartitions=2).selectExpr("id AS doc_id", f"'{text}' AS text")
+    assert dict(remove_repeated_bytes(docs).select("doc_id", "n_removed").collect()) == {0: 0, 1: len(text)}
+    assert tables["anchor-homes"].count() < 200
+
+
 def test_tables_without_any_string(no_docs, odd_docs):
     assert remove_repeated_bytes(no_docs).collect() == []
     assert [row.kept_bytes for row in remove_repeated_bytes(odd_docs.where("text IS NULL")).collect()] == [b"", b""]
