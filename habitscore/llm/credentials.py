@@ -92,6 +92,7 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
         .withColumns(
             {
                 "start": F.col("end") - length,
+                "match_start": F.col("end") - F.length("match"),
                 "value_hash": F.sha2(value, 256),
                 "plausible": varied & ~value.rlike(_STAND_INS),
                 "telling": F.col("kind").isin(*BASE_KINDS) | restless & value.rlike("[A-Z]") & value.rlike("[a-z]"),
@@ -122,9 +123,10 @@ def _with_reach(spans: Column, end: str) -> Column:
 def _with_secrets(docs: DataFrame, name: str, ownership: Ownership) -> SecretScan:
     candidates = stored(_candidates(docs, ownership), "secret-candidates")
     values = stored(_values(candidates, ownership), "secret-values")
-    places = candidates.select(*ROW_KEY, "kind", "start", "end", "byte_end", "value_hash")
+    places = candidates.select(*ROW_KEY, "kind", "start", "end", "byte_end", "value_hash", "match_start")
     order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
-    span = F.struct("start", order, "end", "byte_end", "kind", "verdict", "n_repositories", "n_owners", "value_hash")
+    of_value = ("verdict", "n_repositories", "n_owners", "value_hash")
+    span = F.struct("start", order, "end", "byte_end", "kind", *of_value, "match_start")
     new = F.filter(_with_reach(F.col("spans"), "end"), lambda one: one.kind.isin(*BASE_KINDS) | (one.end > one.reach))
     found = (
         salted_join(places, values, "value_hash", spread_by="doc_id")
@@ -143,6 +145,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> SecretS
     A secret has a ``kind``, the ``start`` and ``end`` of its value (code points from 0, the end excluded), that end
     in bytes, the value's hash, its numbers of repositories and owners in the whole corpus, and a ``verdict``:
     ``example`` if it is widely copied, ``placeholder`` if it does not look real, and otherwise ``live``.
+    ``match_start`` is where the whole match begins: at the keyword of an assignment, and otherwise at the value.
 
     All matches of the base kinds are reported, even where they overlap. A ``bare`` value, without keyword or known
     form, is added if it is live, lies in no other secret, and either looks generated or is a base match anywhere.

@@ -90,9 +90,10 @@ def jaccard_classes(texts, width=5, threshold=0.8):
     return classes(texts, [(left, right) for left, right in combinations(sets, 2) if similar(sets[left], sets[right])])
 
 
-def base_secrets(text):
+def base_secrets(text, group=1):
+    """The spans of the values, or with group 0 those of the whole matches."""
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in SECRET_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
