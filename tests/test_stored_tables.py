@@ -14,12 +14,14 @@ from habitscore.jobs.intake import load_exports, quarantine_visits
 from habitscore.jobs.modes import run
 from habitscore.jobs.scores import CurrentScores
 from habitscore.jobs.settings import Settings
+from habitscore.operators.imports import unseen_visits
 from habitscore.plans.door_log_sql import VISIT_FEATURES
 from habitscore.plans.intake_sql import PARSED_EXPORTS
 from habitscore.plans.score_history_sql import CURRENT_SCORES
+from habitscore.sources.keyed import BUCKET_BYTES, KeyedTable
 from habitscore.sources.tables import read_table
 from habitscore.sources.versions import VersionedFolder
-from tests.support.compare import assert_same_rows, sql
+from tests.support.compare import assert_same_rows, final_plan, sql
 from tests.support.odd_tables import RUNS
 from tests.support.stops import Stopped, stop_before_commit
 
@@ -111,6 +113,34 @@ def test_imported_visits_keep_their_ids_and_their_repeats(spark, odd_dir, tmp_pa
         features.import_visits(whole.drop("gender"))
 
 
+def test_an_import_neither_rewrites_nor_shuffles_what_is_stored(spark, odd_dir, tmp_path, configure):
+    configure({BUCKET_BYTES: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    visits, features = read_table(spark, odd_dir, "visits").drop("visit_id"), VisitFeatures(spark, str(tmp_path))
+    features.import_visits(visits.where("month < 7"))
+    features.import_visits(visits)
+    assert features.visits.superseded() == []
+    assert "Exchange" not in final_plan(features.visits.read())
+
+
+def test_frequent_rows_are_numbered_along_with_the_rare_ones(spark, odd_dir, small_pieces):
+    visits = nans_to_null(read_table(spark, odd_dir, "visits"))
+    frequent = visits.orderBy("visit_id").limit(1).crossJoin(spark.range(12_000)).drop("id")
+    source = visits.union(frequent).drop("visit_id")
+    digest = F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in source.columns))), 256)
+    found = sorted(unseen_visits(source, None).select("visit_id", digest).collect())
+    assert found == list(enumerate(sorted(row[0] for row in source.select(digest).collect()), 1))
+
+
+def test_inserts_and_upserts_can_be_mixed_and_folded(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], max_changes=2), dict.fromkeys(range(5000), 0)
+    table.insert(spark.range(5000).withColumn("value", F.lit(0)))
+    for value, key in enumerate([5000, 5001, 3, 5002, 5003], 1):
+        write = table.upsert if key in expected else table.insert
+        write(spark.range(key, key + 1, numPartitions=1).withColumn("value", F.lit(value)))
+        expected[key] = value
+        assert sorted(table.read().collect()) == sorted(expected.items())
+
+
 def test_current_scores_do_not_depend_on_the_order_of_deliveries(spark, odd_dir, tmp_path):
     history, current = read_table(spark, odd_dir, "client_scores"), CurrentScores(spark, str(tmp_path))
     for run in (RUNS[2], RUNS[3], RUNS[0], RUNS[2], RUNS[1]):
