@@ -129,6 +129,21 @@ def test_candidates_that_differ_only_in_iterations_share_a_fit(spark, settings,
     assert finished[1].fold_scores[:1] == folds.scores(booster, [finished[1].params], 0) != finished[3].fold_scores[:1]
 
 
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_a_forest_cut_off_equals_a_shallower_fit(settings, folds, impurity):
+    forest, params = learner(settings, FOREST), {"numTrees": 20, "maxDepth": 4, "impurity": impurity}
+    cut_off = forest.fit(folds.rows, {**params, "maxDepth": 8}).top_levels(params["maxDepth"])
+    expected = forest.fit(folds.rows, params).predict(folds.rows).drop("features")
+    assert_same_rows(cut_off.predict(folds.rows).drop("features"), expected, tolerance=0)
+
+
+def test_small_forests_that_differ_only_in_depth_share_a_fit(spark, settings, folds, fitted, tmp_path):
+    forest = learner(settings, FOREST)
+    shallow, deep = search_grid(folds, forest, TINY_FORESTS, VersionedFolder(spark, str(tmp_path)), parallel_fits=4)
+    assert fitted == [deep.params] * 2
+    assert shallow.fold_scores[:1] == folds.scores(forest, [shallow.params], 0) != deep.fold_scores[:1]
+
+
 def test_feature_rules_that_give_the_same_count_share_a_fit(spark, settings, folds, fitted, tmp_path):
     forest, grid = learner(settings, FOREST), {"numTrees": [3], "featureSubsetStrategy": ["sqrt", "log2", "2"]}
     by_sqrt, by_log2, _ = search_grid(folds, forest, grid, VersionedFolder(spark, str(tmp_path)), parallel_fits=4)
