@@ -194,6 +194,33 @@ def test_a_bounded_search_samples_its_folds_but_refits_on_all_train_visits(spark
     assert 150 < sum(on_folds) < 250 < refitted == training.experiment.side("train").count()
 
 
+@pytest.fixture
+def overlaps(monkeypatch):
+    """For every fit that a test causes, how many were running once it had started."""
+    running, seen, fit = [], [], TreeLearner.fit
+
+    def counted(self, rows, params):
+        running.append(params)
+        seen.append(len(running))
+        model = fit(self, rows, params)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(TreeLearner, "fit", counted)
+    return seen
+
+
+def test_fits_take_turns_only_when_they_cannot_all_be_cached(spark, odd_dir, overlaps, monkeypatch):
+    def best():
+        return trees.train(spark, forest_settings(spark, odd_dir, {"numTrees": [3]}, folds=2)).served.best
+
+    with_room = best()
+    assert max(overlaps) == 2
+    overlaps.clear()
+    monkeypatch.setattr(trees, "cache_room", lambda spark: 1000)
+    assert (best(), overlaps) == (with_room, [1, 1, 1])
+
+
 def test_test_clients_do_not_influence_the_model(spark, odd_dir):
     def train(visits):
         return trees.train_on(visits, forest_settings(spark, odd_dir, TINY_FORESTS, folds=2, fold_unit="client"))
