@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from habitscore.errors import NoExamplesError, SavedStateError
 from habitscore.frames import small_frame
 from habitscore.models import shards as sharding
+from habitscore.models import training
 from habitscore.models.cells import CELLS
 from habitscore.models.network import Layout, Network
 from habitscore.models.shards import Dealing, dealt, shard_count
@@ -177,3 +178,15 @@ def test_one_more_pass_finds_the_longest_step_that_lowers_the_loss(examples, mon
         twice_as_far = after.network.moved(after.network.weights - before[0].network.weights)
         kept, longer = measure(shards, lambda model: [after.network, twice_as_far])[0]
     assert kept == after.fit and kept.loss < before[0].fit.loss <= longer.loss
+
+
+def test_many_examples_are_measured_only_until_a_step_lowers_the_loss(examples, monkeypatch):
+    tried = []
+    with dealt(examples, "id", Dealing(1)) as shards:
+        before = start(shards, Network.random(SMALL, seed=1))
+        expected = train_epoch(shards, before, 0, Recipe(32, 3, seed=0))[0]
+        monkeypatch.setattr(training, "_MANY_EXAMPLES", 3000)
+        monkeypatch.setattr(training, "measure", lambda part, of: tried.extend(of(0)) or measure(part, of))
+        found = train_epoch(shards, before, 0, Recipe(32, 3, seed=0))[0]
+    assert found.fit == expected.fit and np.array_equal(found.network.weights, expected.network.weights)
+    assert found.kept_share == 0.5 ** (len(tried) - 1) and len(tried) < 9
