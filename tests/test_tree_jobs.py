@@ -306,6 +306,12 @@ def test_a_backtest_covers_the_days_after_each_cutoff(spark, odd_dir):
     assert mean_recall(found["category_id"], found["prediction"]) >= 0.45
 
 
+def test_a_backtest_fits_its_cutoffs_in_turn_when_they_cannot_all_be_cached(spark, odd_dir, overlaps, monkeypatch):
+    monkeypatch.setattr(trees, "cache_room", lambda spark: 1000)
+    tree_models.rolling_cutoff_backtest(spark, odd_dir)
+    assert overlaps == [1, 1, 1]
+
+
 def test_a_backtest_does_not_see_past_its_cutoff(spark, odd_dir, tmp_path):
     before_any_visit, cutoff = datetime(1969, 12, 20), datetime(2023, 7, 1)
     relabelled = odd_rows()["visits"]
