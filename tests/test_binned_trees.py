@@ -61,3 +61,7 @@ def test_other_parameters_are_left_to_spark_ml(rows, monkeypatch):
     monkeypatch.setattr(trees, "_MANY_ROWS", 0)
     model = replace(BOOSTER, seed=1).fit(rows, {"maxIter": 1, "minInstancesPerNode": 10_000})
     assert [stage.totalNumNodes for stage in model.stages] == [1, 1]
+
+
+def test_weighted_boosting_is_the_same(rows):
+    assert_same_model(replace(BOOSTER, family="weighted_boosting"), rows, {"maxIter": 3, "maxDepth": 3})
