@@ -65,3 +65,23 @@ def test_other_parameters_are_left_to_spark_ml(rows, monkeypatch):
 
 def test_weighted_boosting_is_the_same(rows):
     assert_same_model(replace(BOOSTER, family="weighted_boosting"), rows, {"maxIter": 3, "maxDepth": 3})
+
+
+@pytest.mark.parametrize(
+    "params",
+    [
+        {"numTrees": 20, "maxDepth": 6},
+        {"numTrees": 3, "maxDepth": 10, "impurity": "entropy", "featureSubsetStrategy": "3", "subsamplingRate": 0.7},
+        {"numTrees": 1, "maxDepth": 0},
+    ],
+)
+def test_a_forest_is_the_same_and_can_be_saved(spark, rows, params, tmp_path):
+    model = assert_same_model(replace(BOOSTER, family="random_forest"), rows, params)
+    assert_same_rows(reloaded(spark, model, tmp_path).predict(rows), model.predict(rows), tolerance=0)
+
+
+@pytest.mark.parametrize("family", ["random_forest", "sampled_boosting"])
+@pytest.mark.parametrize("condition", ["visit_id < 9", "category_id = 2"])
+def test_empty_partitions_and_a_single_class_give_the_same_model(rows, family, condition):
+    size = {"numTrees": 5} if family == "random_forest" else {"maxIter": 1}
+    assert_same_model(replace(BOOSTER, family=family), rows, {**size, "maxDepth": 2}, condition)
