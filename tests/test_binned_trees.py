@@ -85,3 +85,13 @@ def test_a_forest_is_the_same_and_can_be_saved(spark, rows, params, tmp_path):
 def test_empty_partitions_and_a_single_class_give_the_same_model(rows, family, condition):
     size = {"numTrees": 5} if family == "random_forest" else {"maxIter": 1}
     assert_same_model(replace(BOOSTER, family=family), rows, {**size, "maxDepth": 2}, condition)
+
+
+def test_the_folds_of_a_search_share_one_bootstrap(rows):
+    forest = replace(BOOSTER, family="random_forest", bootstraps=ensembles.Bootstraps(rows))
+    with patch.object(ensembles.draws, "bootstrap", wraps=ensembles.draws.bootstrap) as drawn:
+        deep = assert_same_model(forest, rows, {"numTrees": 6, "maxDepth": 8}, "visit_id % 5 != 0")
+        assert_same_model(forest, rows, {"numTrees": 6, "maxDepth": 2}, "visit_id % 5 != 1")
+    assert drawn.call_count == 1
+    shallow = forest.fit(rows.where("visit_id % 5 != 0"), {"numTrees": 6, "maxDepth": 4})
+    assert_same_rows(deep.top_levels(4).predict(rows), shallow.predict(rows), tolerance=0)
