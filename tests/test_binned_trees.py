@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.ml import Estimator
 
-from habitscore.models import ensembles, trees
+from habitscore.models import bins, ensembles, trees
 from habitscore.models.store import ModelStore
 from habitscore.models.trees import TreeLearner, fitting_rows
 from habitscore.operators.lags import Lags
+from habitscore.session import BATCHES_BY_ROW_COUNT
 from habitscore.sources.workspace import pinned
 from tests.support.compare import assert_same_rows
 
@@ -95,3 +96,12 @@ def test_the_folds_of_a_search_share_one_bootstrap(rows):
     assert drawn.call_count == 1
     shallow = forest.fit(rows.where("visit_id % 5 != 0"), {"numTrees": 6, "maxDepth": 4})
     assert_same_rows(deep.top_levels(4).predict(rows), shallow.predict(rows), tolerance=0)
+
+
+def test_blocks_reach_the_tasks_without_being_recoded_as_rows(spark, rows):
+    ids = bins.packed(rows, lambda table: {"ids": table["visit_id"].to_numpy()})
+    with bins.cached_blocks(ids) as blocks:
+        found = blocks.collect()
+    assert {type(block) for block in found} == {dict}
+    assert np.hstack([block["ids"] for block in found]).tolist() == rows.toArrow()["visit_id"].to_pylist()
+    assert all(spark.conf.get(name, None) is None for name in BATCHES_BY_ROW_COUNT)
