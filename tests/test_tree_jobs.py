@@ -210,6 +210,16 @@ def overlaps(monkeypatch):
     return seen
 
 
+def test_fits_on_bins_share_the_room_that_one_by_spark_ml_would_fill(spark, settings, monkeypatch):
+    def at_once(rows, **more):
+        grids = {FOREST: {"numTrees": [20], "maxDepth": [4, 6], **more}}
+        return trees._parallel_fits(spark, replace(settings, grids=grids, parallel_fits=5), [FOREST], rows)
+
+    monkeypatch.setattr(trees, "cache_room", lambda spark: 18 * 10**9)
+    assert [at_once(millions * 10**6) for millions in (15, 90, 900)] == [5, 2, 1]
+    assert at_once(15 * 10**6, maxDepth=[4, 12]) == at_once(15 * 10**6, minInstancesPerNode=[5]) == 1
+
+
 def test_fits_take_turns_only_when_they_cannot_all_be_cached(spark, odd_dir, overlaps, monkeypatch):
     def best():
         return trees.train(spark, forest_settings(spark, odd_dir, {"numTrees": [3]}, folds=2)).served.best
