@@ -334,3 +334,13 @@ def test_a_backtest_does_not_see_past_its_cutoff(spark, odd_dir, tmp_path):
     )
     assert {row.cutoff for row in original.collect()} == {cutoff}
     assert_same_rows(altered.drop("category_id"), original.drop("category_id"))
+
+
+def test_a_restart_keeps_the_folds_without_ranking_the_visits_again(spark, odd_dir, monkeypatch):
+    settings, visits = forest_settings(spark, odd_dir, test_share=0), training_visits(spark, odd_dir)
+    with trees.Experiment(visits, settings).folds() as first:
+        expected = first.rows.toArrow()
+    monkeypatch.setattr("habitscore.operators.splits._ranked_in_class", lambda keys: pytest.fail("ranked again"))
+    with trees.Experiment(visits, settings).folds() as second:
+        assert second.rows.toArrow().equals(expected)
+    assert second.name == first.name and all(second.sizes.values())
