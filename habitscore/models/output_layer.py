@@ -30,9 +30,9 @@ def _encoded(shards: Shards, network: Network) -> Shards:
         for batch in filter(len, batches):
             features = np.c_[network.features(dense(batch["static"]), dense(batch["steps"])), np.ones(len(batch))]
             rows = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * features.shape[1], features.ravel())
-            yield batch.select(["model", "shard", "label", "weight"]).append_column("features", rows)
+            yield batch.select(["model", "shard", "leg", "label", "weight"]).append_column("features", rows)
 
-    schema = "model int, shard int, label int, weight double, features array<double>"
+    schema = "model int, shard int, leg int, label int, weight double, features array<double>"
     return Shards(shards.frame.mapInArrow(encode, schema), shards.sizes, shards.dealing)
 
 

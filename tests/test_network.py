@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from habitscore.errors import NoExamplesError, SavedStateError
 from habitscore.frames import small_frame
+from habitscore.functions.shuffling import draw
 from habitscore.models import shards as sharding
 from habitscore.models import training
 from habitscore.models.cells import CELLS
@@ -120,6 +121,26 @@ def test_legs_share_a_models_examples_evenly(tagged, count_and_add):
     assert [totals[3][0] for totals in legs] == pytest.approx([2900 / 3] * 3, rel=0.1)
 
 
+def test_a_leg_is_read_from_its_own_files_in_the_dealt_order(spark, tagged, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.maxRecordsPerFile": "50"})
+    places = dict(tagged.select("class_weight", draw("id", 1)).collect())
+    with dealt(tagged, "id", Dealing(1, leg_rows=250)) as shards:
+        source = F.spark_partition_id().alias("task"), F.input_file_name().alias("file")
+        rows = shards.frame.select("model", "shard", "leg", "weight", *source).toPandas()
+    parts = rows.groupby(["model", "shard", "leg", "task", "file"])
+    assert len(parts) == rows.task.nunique() == rows.file.nunique() == 1 + 4 * 3
+    assert all(part.weight.map(places).is_monotonic_increasing for _, part in parts)
+    assert sorted(rows.weight) == sorted(places)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "2000"
+
+
+def test_sums_over_all_legs_see_every_example_once(tagged, count_and_add, monkeypatch):
+    monkeypatch.setattr(sharding, "_FAN_IN", 4)
+    with dealt(tagged, "id", Dealing(1, leg_rows=250)) as shards:
+        totals = shards.total(count_and_add)
+    assert {model: list(sums) for model, sums in totals.items()} == {7: [100, 4950], 3: [2900, sum(range(100, 3000))]}
+
+
 def test_no_examples_is_an_error(examples):
     with pytest.raises(NoExamplesError), dealt(examples.limit(0), "id", Dealing(1)):
         pass
