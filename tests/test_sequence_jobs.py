@@ -7,6 +7,7 @@ import pytest
 
 from habitscore.errors import NoExamplesError, SavedStateError
 from habitscore.jobs import gym_networks, selection, sequence, tuning
+from habitscore.models import training
 from habitscore.models.network import Layout
 from habitscore.operators.extracts import without_short_histories
 from habitscore.operators.scaling import Scalers
@@ -256,6 +257,16 @@ def test_training_starts_from_the_layout_that_won_on_the_validation_clients(spar
     assert altered.toPandas().drop(columns="test_macro_f1").equals(trials.drop(columns="test_macro_f1"))
 
 
+def test_layouts_that_differ_only_in_dropout_share_their_starting_loss(spark, odd_dir, monkeypatch):
+    measured, measure = [], training.measure
+    monkeypatch.setattr(training, "measure", lambda shards, of: measured.extend(of(0)) or measure(shards, of))
+    grid = {"cell": ["rnn"], "units": [5], "static_units": [3], "dropout": [0.1, 0.5]}
+    settings = fresh_settings(spark, odd_dir, epochs=1, learning_rate=0.02, layout_grid=grid)
+    trials = selection.search_layouts(spark, settings).toPandas()
+    assert sum(not network.tensors["output_bias"].any() for network in measured) == 1
+    assert list(trials.dropout) == grid["dropout"] and trials.train_loss.nunique() == 2
+
+
 def test_the_search_crosses_all_parts_of_the_layout_and_learns(spark, sample_dir):
     trials = sequence_models.search_network_layout(spark, sample_dir).toPandas()
     layouts = set(zip(trials.cell, trials.units, trials.dropout, trials.sequence_length))
