@@ -103,5 +103,6 @@ def test_blocks_reach_the_tasks_without_being_recoded_as_rows(spark, rows):
     with bins.cached_blocks(ids) as blocks:
         found = blocks.collect()
     assert {type(block) for block in found} == {dict}
-    assert np.hstack([block["ids"] for block in found]).tolist() == rows.toArrow()["visit_id"].to_pylist()
+    partitions = [[row.visit_id for row in part] for part in rows.select("visit_id").rdd.glom().collect()]
+    assert sorted(block["ids"].tolist() for block in found) == sorted(partitions)
     assert all(spark.conf.get(name, None) is None for name in BATCHES_BY_ROW_COUNT)
