@@ -1,5 +1,6 @@
 """The network's arithmetic, its table form, and how its examples are dealt out and summed over."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +13,7 @@ from habitscore.functions.shuffling import draw
 from habitscore.models import shards as sharding
 from habitscore.models import training
 from habitscore.models.cells import CELLS
-from habitscore.models.network import Layout, Network
+from habitscore.models.network import Layout, Network, log_softmax
 from habitscore.models.shards import Dealing, dealt, shard_count
 from habitscore.models.tensors import network_table, read_network, tensor_rows
 from habitscore.models.training import Recipe, measure, start, train_epoch
@@ -34,6 +35,16 @@ def trends(count, seed):
     return np.zeros((count, 6)), steps, labels
 
 
+def peak_bytes(action):
+    """The most memory that ``action`` takes at any one time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     static, steps, labels = trends(3000, seed=1)
@@ -50,6 +61,26 @@ def test_probabilities_follow_the_formula_even_for_huge_inputs():
     np.testing.assert_allclose(found, Examples(None, static, steps).log_probabilities(network.tensors), atol=1e-9)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("cell", CELLS)
+@pytest.mark.parametrize("length", [1, 4])
+def test_scoring_gives_every_example_the_loss_that_training_sees(cell, length):
+    network, random = noisy(replace(SMALL, cell=cell)), np.random.default_rng(3)
+    static, steps = random.normal(size=(300, 6)), random.normal(size=(300, length, 7))
+    labels, steps[::5, -1], steps[::7, 0, 2] = random.integers(3, size=300), 57_000, -1e150
+    alone = zip(static[:, None], steps[:, None], labels[:, None], strict=True)
+    expected = [network.gradient(*example, np.ones(1))[0] for example in alone]
+    found = network.log_probabilities(static, steps)
+    np.testing.assert_allclose(-found[np.arange(300), labels], expected, rtol=1e-12)
+    logits = network.features(static, steps) @ network.tensors["output_kernel"] + network.tensors["output_bias"]
+    np.testing.assert_allclose(log_softmax(logits), found, rtol=1e-12)
+
+
+def test_scoring_does_not_hold_the_states_of_all_examples():
+    network, (static, steps, _) = noisy(Layout()), trends(10_000, seed=1)
+    assert peak_bytes(lambda: network.log_probabilities(static, steps)) < 10_000 * network.layout.units * 8
+
+
 @pytest.mark.parametrize("cell", CELLS)
 @pytest.mark.parametrize(("length", "dropout_seed"), [(4, None), (3, 8), (1, None)])
 def test_gradients_match_finite_differences(cell, length, dropout_seed):
