@@ -13,7 +13,7 @@ from habitscore.functions.shuffling import draw
 from habitscore.models import shards as sharding
 from habitscore.models import training
 from habitscore.models.cells import CELLS
-from habitscore.models.network import Layout, Network, log_softmax
+from habitscore.models.network import Backpropagation, Layout, Network, log_softmax
 from habitscore.models.shards import Dealing, dealt, shard_count
 from habitscore.models.tensors import network_table, read_network, tensor_rows
 from habitscore.models.training import Recipe, measure, start, train_epoch
@@ -94,6 +94,41 @@ def test_gradients_match_finite_differences(cell, length, dropout_seed):
     np.testing.assert_allclose(gradient(0)[1], differences, atol=1e-7)
 
 
+@pytest.mark.parametrize("cell", CELLS)
+@pytest.mark.parametrize("length", [1, 4])
+def test_batches_that_share_arrays_do_not_affect_each_other(cell, length):
+    network, random = noisy(replace(SMALL, cell=cell)), np.random.default_rng(4)
+    backpropagate = Backpropagation(network, 9, length)
+    for seed in range(3):
+        inputs = random.normal(size=(9, 6)), random.normal(size=(9, length, 7))
+        batch = *inputs, random.integers(3, size=9), random.random(9)
+        _, gradient = backpropagate(*batch, np.random.default_rng(seed))
+        assert np.array_equal(gradient, network.gradient(*batch, np.random.default_rng(seed))[1])
+        network.weights -= 0.1 * gradient
+
+
+def test_a_batch_needs_little_memory_beyond_the_shared_arrays():
+    network, batch = noisy(Layout()), (*trends(32, seed=1), np.ones(32))
+    backpropagate = Backpropagation(network, 32, 4)
+    assert peak_bytes(lambda: backpropagate(*batch)) < 2 * network.weights.nbytes
+
+
+def test_a_shard_is_trained_as_adam_is_written():
+    (static, steps, labels), first = trends(70, seed=1), noisy(SMALL)
+    block = {"static": static + 1, "steps": steps, "label": labels, "weight": 1.0 + 20 * labels}
+    state = training.TrainingState(first, np.zeros((2, SMALL.size)), 0.0, None)
+    sums = training._train_on_shard(state, [block], Recipe(32, 0.01, seed=0), np.random.default_rng(5))
+
+    random, network, mean, square = np.random.default_rng(5), first, 0, 0
+    for update, batch in enumerate(np.split(random.permutation(70), [32, 64]), 1):
+        gradient = network.gradient(*(values[batch] for values in block.values()), random)[1] / len(batch)
+        gradient *= min(1, 5 / np.linalg.norm(gradient))
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        network = network.moved(-0.01 * (1 - 0.999**update) ** 0.5 / (1 - 0.9**update) * mean / (square**0.5 + 1e-7))
+    expected = np.concatenate(([1, 3], network.weights - first.weights, mean, square))
+    np.testing.assert_allclose(sums / 70, expected, rtol=1e-4, atol=1e-6)
+
+
 @pytest.mark.parametrize("cell", CELLS)
 def test_weights_survive_their_table_exactly(spark, cell):
     network = noisy(replace(SMALL, cell=cell))
