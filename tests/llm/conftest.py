@@ -1,8 +1,16 @@
 import pytest
 
+from habitscore.llm.frames import ARROW_BATCH_BYTES
 from tests.llm.corpus import DOCUMENTS, frame, odd_documents
 
 
+@pytest.fixture(scope="module", autouse=True)
+def own_arrow_batch_size(spark):
+    """The text operators set a batch size for the whole session, which other tests must not inherit."""
+    yield
+    spark.conf.unset(ARROW_BATCH_BYTES)
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     return frame(spark, odd_documents(), DOCUMENTS)
